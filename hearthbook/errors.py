@@ -1,21 +1,25 @@
 """The ways in which a job refuses to run."""
 
 
-class ConfigError(ValueError):
+class HearthbookError(Exception):
+    """The base of all refusals."""
+
+
+class ConfigError(HearthbookError, ValueError):
     """A setting or parameter is unknown, missing or out of range."""
 
 
-class InputError(ValueError):
+class InputError(HearthbookError, ValueError):
     """The input is empty, too small, too large or lacks a column that the job needs."""
 
 
-class QualityError(RuntimeError):
+class QualityError(HearthbookError):
     """Rows broke a rule that the job was asked to enforce."""
 
 
-class NotFoundError(LookupError):
+class NotFoundError(HearthbookError, LookupError):
     """A table, dataset or model that the job needs is not stored."""
 
 
-class ConcurrentWriteError(RuntimeError):
+class ConcurrentWriteError(HearthbookError):
     """Another writer committed first. Nothing was changed, so the job can simply be run again."""

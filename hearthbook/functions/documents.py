@@ -66,13 +66,15 @@ def keep_number_spelling(text: Column | str, fields: Iterable[str]) -> Column:
 def ascii_json_string(text: Column | str) -> Column:
     """`text` as a quoted JSON string in printable ASCII, with lower-case hex escapes per UTF-16 unit.
 
-    Every unit is first written as an escape. Printable ones are then rewritten as percent codes and decoded.
+    Unless the text is plain already, every unit is first written as an escape. The printable ones are then
+    rewritten as percent codes and decoded.
     """
     escaped = F.regexp_replace(F.lower(F.hex(F.encode(text, "UTF-16BE"))), "....", r"\\u$0")
     for character, letter in _SHORT_ESCAPES.items():
         escaped = F.replace(escaped, F.lit(f"\\u{ord(character):04x}"), F.lit(f"%5c%{ord(letter):02x}"))
     printable = F.url_decode(F.regexp_replace(escaped, r"\\u00([2-6].|7[^f])", "%$1"))
-    return F.concat(F.lit('"'), printable, F.lit('"'))
+    is_plain = ~F.regexp_like(text, F.lit(r"[^ !#-\[\]-~]"))
+    return F.concat(F.lit('"'), F.when(is_plain, F.concat(text)).otherwise(printable), F.lit('"'))
 
 
 def json_object(*fields: Column | str) -> Column:

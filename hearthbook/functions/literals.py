@@ -1,0 +1,15 @@
+"""Constant lists as column expressions."""
+
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def array_literal(elements: Iterable[object], element_type: str) -> Column:
+    """An array of plain values, or of dicts for a struct type.
+
+    It is passed as one JSON text that Spark folds into a constant, where `lit` would call the JVM per element.
+    """
+    return F.from_json(F.lit(json.dumps(list(elements))), f"array<{element_type}>", {"mode": "FAILFAST"})

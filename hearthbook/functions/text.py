@@ -6,6 +6,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hearthbook.functions.literals import array_literal
+
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -26,7 +28,7 @@ def replace_words(text: Column | str, replacements: Mapping[str, str]) -> Column
     if not replacements:
         return F.concat(text)
     pattern = F.lit(_whole_words(replacements))
-    table = F.map_from_arrays(F.lit(list(replacements)), F.lit(list(replacements.values())))
+    table = F.map_from_arrays(array_literal(replacements, "string"), array_literal(replacements.values(), "string"))
     pieces = F.zip_with(
         F.split(text, pattern),
         F.regexp_extract_all(text, pattern, 0),
@@ -41,8 +43,9 @@ def remove_words(text: Column | str, terms: Sequence[str]) -> Column:
 
 
 def _whole_words(terms: Iterable[str]) -> str:
-    # Java looks behind by UTF-16 units; {1,2} lets it see a letter that takes two of them.
-    return rf"(?<!{_WORD_CHARACTER}{{1,2}})(?:{'|'.join(map(re.escape, terms))})(?!{_WORD_CHARACTER})"
+    # Java looks behind by one UTF-16 unit. The second, slower test also sees a letter that takes two of them.
+    word_start = rf"(?<!{_WORD_CHARACTER})(?<!{_WORD_CHARACTER}{{1,2}})"
+    return rf"{word_start}(?:{'|'.join(map(re.escape, terms))})(?!{_WORD_CHARACTER})"
 
 
 def strip(text: Column | str) -> Column:

@@ -10,7 +10,7 @@ on leave-one-out counts, which keeps a signal from being trusted for merely memo
 interpolation; Jelinek and Mercer, 1980). A round is one sum over a narrow table.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
@@ -20,6 +20,7 @@ from pyspark.sql.types import ArrayType, FloatType, FractionalType, StructType
 
 from hearthbook.config import ModelParams, read_section
 from hearthbook.errors import InputError
+from hearthbook.functions.literals import array_literal
 from hearthbook.operators.rows import require_columns, with_costly_column
 from hearthbook.schemas import INT, LONG, TEXT, record
 from hearthbook.sources.files import Location
@@ -27,7 +28,8 @@ from hearthbook.workspace import collect_bounded, materialize
 
 MAX_CLASSES = 10_000
 
-_SPREADS = record(signal=INT, value=TEXT, support=LONG, shares=ArrayType(FloatType()))
+# `shares` has one entry per class, in the order of the model's classes; `leader` is the index of the largest.
+_SPREADS = record(signal=INT, value=TEXT, support=LONG, leader=INT, shares=ArrayType(FloatType()))
 _MIN_WEIGHT = 1e-9
 
 
@@ -38,23 +40,20 @@ class Signal(NamedTuple):
     expression: str
 
 
-class Weights(NamedTuple):
-    """The say of the overall spread and of each signal."""
-
-    prior: float
-    signals: Sequence[float]
-
-
 @dataclass(frozen=True)
 class CountMixture:
-    """A fitted model. `history` holds the weights after each round; predictions use the last."""
+    """A fitted model.
+
+    `history` holds the weights after each round, and predictions use the last. The first weight is that of the
+    overall spread; the others belong to the signals, which are numbered from 1.
+    """
 
     params: ModelParams
     features: Sequence[str]
     signals: Sequence[Signal]
     classes: Sequence[int]
     class_counts: Sequence[int]
-    history: Sequence[Weights]
+    history: Sequence[Sequence[float]]
     spreads: DataFrame
 
     @classmethod
@@ -65,18 +64,16 @@ class CountMixture:
         if not counted:
             raise InputError("there are no examples to learn from")
         classes, class_counts = (list(column) for column in zip(*counted))
-        signals = _signals(examples.drop("_label").schema, params)
-        spreads = materialize(_count_spreads(examples, signals, classes))
-        unweighted = cls(params, list(features), signals, classes, class_counts, [], spreads)
-        held_out = materialize(unweighted._leave_one_out(examples))
-        history = [Weights(1.0, [1.0] * len(signals))]
+        signals = _signals(StructType(examples.schema.fields[1:]), params)
+        class_index = f"int(array_position({_array(classes, 'L')}, _label)) - 1 AS _class"
+        values = examples.selectExpr(class_index, *_signal_values(signals))
+
+        model = cls(params, list(features), signals, classes, class_counts, [], _count_spreads(values, len(classes)))
+        held_out = materialize(model._leave_one_out(values))
+        history = [[1.0] * (len(signals) + 1)]
         for _ in range(params.rounds):
             history.append(_reweigh(held_out, history[-1]))
-        return replace(unweighted, history=history[1:])
-
-    @property
-    def example_count(self) -> int:
-        return sum(self.class_counts)
+        return replace(model, history=history[1:])
 
     def at_size(self, rounds: int) -> "CountMixture":
         """The model as it was after fewer rounds."""
@@ -84,127 +81,126 @@ class CountMixture:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `model_class` and `model_probability`. Among equally probable classes the lowest wins."""
-        return self._with_answer(rows).select(*rows.columns, "model_class", "model_probability")
+        return self._answer(rows, [self.params.rounds]).select(*rows.columns, "model_class", "model_probability")
+
+    def predict_by_size(self, rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
+        """Repeat each row for every size in `rounds`, with the `model_class` of the model of that size."""
+        return self._answer(rows, sizes).selectExpr(*rows.columns, "_rounds AS rounds", "model_class")
 
     def class_probabilities(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every `class_id`, with its `probability`."""
-        per_class = f"inline(arrays_zip({_array(self.classes, 'L')}, _masses)) AS (class_id, _mass)"
+        per_class = f"transform({_array(self.classes, 'L')}, (class_id, k) -> struct(class_id, {self._mass('k')}))"
         return (
-            self._with_answer(rows)
-            .selectExpr(*rows.columns, "_total", per_class)
+            self._weigh(rows, [self.params.rounds])
+            .selectExpr(*rows.columns, "_total", f"inline({per_class}) AS (class_id, _mass)")
             .selectExpr(*rows.columns, "class_id", "least(1D, _mass / _total) AS probability")
         )
 
-    def predict_by_size(self, rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
-        """Repeat each row for every size in `rounds`, with the `model_class` of the model of that size."""
-        masses = ", ".join(f"{size}, {self._masses(self.history[size - 1])}" for size in sizes)
-        return (
-            self._with_spreads(rows)
-            .selectExpr(*rows.columns, f"stack({len(sizes)}, {masses}) AS (rounds, _masses)")
-            .selectExpr(*rows.columns, "rounds", f"{_array(self.classes, 'L')}[{_BEST_INDEX}] AS model_class")
-        )
-
     def explain(self, rows: DataFrame) -> DataFrame:
         """Predict, and repeat each row for every `feature` with its `feature_value` and its `contribution`.
 
         Contributions are exact: added to the predicted class's `base_probability`, they give `model_probability`.
         """
         pushes = {feature: [] for feature in self.features}
-        for index, (signal, weight) in enumerate(zip(self.signals, self.history[-1].signals)):
-            lift = f"double(_shares{index}[_best]) - base_probability"
-            pushes[signal.feature].append(f"{weight!r}D * _trust{index} * ({lift}) / _total")
-        lines = ", ".join(f"'{name}', string(`{name}`), {' + '.join(terms)}" for name, terms in pushes.items())
+        for n, signal in enumerate(self.signals, 1):
+            pushes[signal.feature].append(f"coalesce(_say{n} * (_shares{n}[_best] - base_probability), 0)")
+        contributions = ", ".join(f"({' + '.join(terms)}) / _total" for terms in pushes.values())
+        kept = [*rows.columns, "model_class", "model_probability", "base_probability"]
+        lines = ", ".join(f"'{name}', string(`{name}`), _contributions[{place}]" for place, name in enumerate(pushes))
         return (
-            self._with_answer(rows)
-            .withColumn("base_probability", F.expr(f"double({self._prior}[_best])"))
-            .selectExpr(
-                *rows.columns,
-                "model_class",
-                "model_probability",
-                "base_probability",
-                f"stack({len(pushes)}, {lines}) AS (feature, feature_value, contribution)",
-            )
+            self._answer(rows, [self.params.rounds])
+            .selectExpr("*", f"double({self._prior}[_best]) AS base_probability")
+            .selectExpr(*kept, f"array({contributions}) AS _contributions")
+            .selectExpr(*kept, f"stack({len(pushes)}, {lines}) AS (feature, feature_value, contribution)")
         )
 
     def save(self, folder: Location) -> None:
         self.spreads.write.parquet((folder / "spreads").path)
-        described = {name: getattr(self, name) for name in ("features", "signals", "classes", "class_counts", "history")}
-        (folder / "model.json").write_json({"params": asdict(self.params), **described})
+        lists = {name: getattr(self, name) for name in ("features", "signals", "classes", "class_counts", "history")}
+        (folder / "model.json").write_json({"params": asdict(self.params), **lists})
 
     @classmethod
     def load(cls, folder: Location) -> "CountMixture":
         stored = (folder / "model.json").read_json()
-        return cls(
-            params=read_section(ModelParams, stored["params"]),
-            features=stored["features"],
-            signals=[Signal(*signal) for signal in stored["signals"]],
-            classes=stored["classes"],
-            class_counts=stored["class_counts"],
-            history=[Weights(*weights) for weights in stored["history"]],
-            spreads=folder.spark.read.schema(_SPREADS).parquet((folder / "spreads").path),
-        )
+        stored["params"] = read_section(ModelParams, stored["params"])
+        stored["signals"] = [Signal(*signal) for signal in stored["signals"]]
+        return cls(**stored, spreads=folder.spark.read.schema(_SPREADS).parquet((folder / "spreads").path))
+
+    @property
+    def _numbers(self) -> range:
+        return range(1, len(self.signals) + 1)
 
     @property
     def _prior(self) -> str:
         """The overall spread, rounded like a stored one, so that a signal with a single value equals it exactly."""
-        shares = [count / self.example_count for count in self.class_counts]
-        return f"CAST({_array(shares, 'D')} AS array<float>)"
+        total = sum(self.class_counts)
+        return f"CAST({_array([count / total for count in self.class_counts], 'D')} AS array<float>)"
+
+    def _leave_one_out(self, values: DataFrame) -> DataFrame:
+        """Per example and signal, the trust in its value and the trusted share of its class, from the other examples."""
+        others = f"(support - 1 + {self.params.smoothing!r}D)"
+        pairs = self.spreads.selectExpr("*", "posexplode(shares) AS (_class, share)").where("share > 0")
+        for n in self._numbers:
+            of_signal = pairs.where(f"signal = {n}").selectExpr(
+                f"value AS _value{n}",
+                "_class",
+                f"float((support - 1) / {others}) AS trust{n}",
+                f"float((rint(double(share) * support) - 1) / {others}) AS hit{n}",
+            )
+            values = values.join(of_signal, [f"_value{n}", "_class"], "left")
+        found = [f"{name}{n}" for n in self._numbers for name in ("trust", "hit")]
+        return values.selectExpr("1F AS trust0", f"{self._prior}[_class] AS hit0", *found)
 
-    def _look_up(self, rows: DataFrame, keep: Callable[[int], list[str]]) -> DataFrame:
-        """Join each signal's `_support` and `_shares` in turn, and keep the expressions that `keep` makes of them.
+    def _weigh(self, rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
+        """Look up each row's spreads, and repeat it for every size with each signal's `_say` and their `_total`.
 
-        The stored side is a plain scan, so Spark broadcasts the signals that prove small and splits the hot values
-        of the others.
+        The stored side of every join is a plain scan, so Spark broadcasts the signals that prove small and splits
+        the hot values of the others.
         """
         require_columns(rows, self.features)
-        for index, signal in enumerate(self.signals):
-            stored = self.spreads.where(f"signal = {index}").toDF("_signal", "_value", "_support", "_shares")
-            joined = rows.join(stored, F.expr(f"{signal.expression} = _value"), "left")
-            rows = joined.selectExpr("* EXCEPT (_signal, _value, _support, _shares)", *keep(index))
-        return rows
-
-    def _leave_one_out(self, examples: DataFrame) -> DataFrame:
-        """Per example and signal, the trust in its value and the trusted share of its label among the other examples."""
-        others = f"(_support - 1 + {self.params.smoothing!r}D)"
-
-        def keep(index: int) -> list[str]:
-            agreeing = "greatest(rint(double(_shares[_class]) * _support) - 1, 0)"
-            return [f"float((_support - 1) / {others}) AS trust{index}", f"float({agreeing} / {others}) AS hit{index}"]
-
-        indexed = examples.selectExpr("*", f"int(array_position({_array(self.classes, 'L')}, _label)) - 1 AS _class")
-        found = self._look_up(indexed, keep).selectExpr("*", f"{self._prior}[_class] AS prior_hit")
-        return found.drop(*indexed.columns)
-
-    def _with_spreads(self, rows: DataFrame) -> DataFrame:
-        def keep(index: int) -> list[str]:
-            return [
-                f"coalesce(_support / (_support + {self.params.smoothing!r}D), 0) AS _trust{index}",
-                f"coalesce(_shares, array_repeat(0F, {len(self.classes)})) AS _shares{index}",
-            ]
-
-        return self._look_up(rows, keep)
-
-    def _masses(self, weights: Weights) -> str:
-        """Each class's probability, times the row's total weight."""
-        terms = [f"{weight!r}D * _trust{index} * _shares{index}[place]" for index, weight in enumerate(weights.signals)]
-        return f"transform({self._prior}, (share, place) -> {weights.prior!r}D * share + {' + '.join(terms)})"
-
-    def _with_answer(self, rows: DataFrame) -> DataFrame:
-        weights = self.history[-1]
+        rows = rows.selectExpr("*", *_signal_values(self.signals))
+        for n in self._numbers:
+            of_signal = self.spreads.where(f"signal = {n}").selectExpr(
+                f"value AS _value{n}",
+                f"support / (support + {self.params.smoothing!r}D) AS _trust{n}",
+                f"leader AS _leader{n}",
+                f"shares AS _shares{n}",
+            )
+            rows = rows.join(of_signal, f"_value{n}", "left")
+        says = ["_weights[0] AS _say0", *[f"coalesce(_weights[{n}] * _trust{n}, 0) AS _say{n}" for n in self._numbers]]
+        total = " + ".join(f"_say{n}" for n in range(len(says)))
+        weighted = _with_weights(rows, {size: self.history[size - 1] for size in sizes})
+        return weighted.selectExpr("*", *says).selectExpr("*", f"{total} AS _total")
+
+    def _mass(self, index: str) -> str:
+        """The probability of the class at `index`, times `_total`."""
+        terms = [f"coalesce(_say{n} * _shares{n}[{index}], 0)" for n in self._numbers]
+        return " + ".join([f"_say0 * {self._prior}[{index}]", *terms])
+
+    def _answer(self, rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
+        """Find the most probable class, and its index `_best`.
+
+        The leader of the most reliable signal is tried first. With over half of the probability it cannot be
+        beaten, which spares most rows the search through all classes.
+        """
+        reliable_first = sorted(self._numbers, key=lambda n: -self.history[-1][n])
+        guess = f"coalesce({', '.join(f'_leader{n}' for n in reliable_first)}, 0)"
+        search = f"array_min(transform({self._prior}, (share, k) -> struct(-({self._mass('k')}) AS negated, k AS k)))"
+        winner = F.expr(f"IF(2 * _guess_mass > _total, struct(-_guess_mass AS negated, _guess AS k), {search})")
         return (
-            with_costly_column(self._with_spreads(rows), "_masses", F.expr(self._masses(weights)))
-            .selectExpr("*", f"{_BEST_INDEX} AS _best", f"{_weighted_sum(weights, '1', '_trust')} AS _total")
+            self._weigh(rows, sizes)
+            .selectExpr("*", f"{guess} AS _guess")
+            .selectExpr("*", f"{self._mass('_guess')} AS _guess_mass")
+            .transform(with_costly_column, "_winner", winner)
             .selectExpr(
                 "*",
-                f"{_array(self.classes, 'L')}[_best] AS model_class",
-                "least(1D, _masses[_best] / _total) AS model_probability",
+                "_winner.k AS _best",
+                f"{_array(self.classes, 'L')}[_winner.k] AS model_class",
+                "least(1D, -_winner.negated / _total) AS model_probability",
             )
         )
 
 
-_BEST_INDEX = "int(array_position(_masses, array_max(_masses))) - 1"
-
-
 def _signals(features: StructType, params: ModelParams) -> list[Signal]:
     """The signals of all features. Those of text come first: they may need a shuffle, and rows are narrow still."""
     texts, numbers = [], []
@@ -222,45 +218,50 @@ def _signals(features: StructType, params: ModelParams) -> list[Signal]:
     return texts + numbers
 
 
-def _count_spreads(examples: DataFrame, signals: Sequence[Signal], classes: Sequence[int]) -> DataFrame:
-    """One row per value of a signal. Examples are pre-aggregated, so a value gathers one count per class at most."""
-    values = ", ".join(f"{index}, {signal.expression}" for index, signal in enumerate(signals))
-    shares = f"transform({_array(classes, 'L')}, class -> float(coalesce(try_element_at(counts, class), 0) / support))"
-    return (
-        examples.selectExpr("_label", f"stack({len(signals)}, {values}) AS (signal, value)")
-        .groupBy("signal", "value", "_label")
+def _signal_values(signals: Sequence[Signal]) -> list[str]:
+    return [f"{signal.expression} AS _value{n}" for n, signal in enumerate(signals, 1)]
+
+
+def _count_spreads(values: DataFrame, class_count: int) -> DataFrame:
+    """Store one row per value of a signal. Examples are pre-aggregated, so a value gathers one count per class."""
+    shares = f"transform(sequence(0, {class_count - 1}), k -> float(coalesce(try_element_at(counts, k), 0) / support))"
+    return materialize(
+        values.selectExpr("_class", "posexplode(array(* EXCEPT (_class))) AS (position, value)")
+        .groupBy("position", "value", "_class")
         .count()
-        .groupBy("signal", "value")
-        .agg(F.expr("sum(count) AS support"), F.expr("map_from_entries(collect_list(struct(_label, count))) AS counts"))
-        .sortWithinPartitions("signal")
-        .selectExpr("signal", "value", "support", f"{shares} AS shares")
+        .groupBy("position", "value")
+        .agg(
+            F.expr("sum(count) AS support"),
+            F.expr("max_by(_class, count) AS leader"),
+            F.expr("map_from_entries(collect_list(struct(_class, count))) AS counts"),
+        )
+        .sortWithinPartitions("position")
+        .selectExpr("position + 1 AS signal", "value", "support", "leader", f"{shares} AS shares")
     )
 
 
-def _reweigh(held_out: DataFrame, weights: Weights) -> Weights:
-    """One round: each weight is scaled by its part in explaining the true labels over its part in the say."""
-    ratios = [
-        f"coalesce(try_divide(sum(hit{index} / explained), sum(trust{index} / say)), 1)"
-        for index in range(len(weights.signals))
-    ]
+def _with_weights(rows: DataFrame, weights_by_size: dict[int, Sequence[float]]) -> DataFrame:
+    """Repeat each row for every size. As data rather than as constants, new weights need no new generated code."""
+    entries = [{"_rounds": size, "_weights": weights} for size, weights in weights_by_size.items()]
+    return rows.select("*", F.inline(array_literal(entries, "struct<_rounds int, _weights array<double>>")))
+
+
+def _reweigh(held_out: DataFrame, weights: Sequence[float]) -> list[float]:
+    """One round: each weight is scaled by its part in explaining the true classes over its part in the say."""
+    numbers = range(len(weights))
     factors = (
-        held_out.selectExpr(
+        _with_weights(held_out, {0: weights})
+        .selectExpr(
             "*",
-            f"{_weighted_sum(weights, 'prior_hit', 'hit')} AS explained",
-            f"{_weighted_sum(weights, '1', 'trust')} AS say",
+            f"1 / ({' + '.join(f'_weights[{n}] * hit{n}' for n in numbers)}) AS per_hit",
+            f"1 / ({' + '.join(f'_weights[{n}] * trust{n}' for n in numbers)}) AS per_trust",
         )
-        .selectExpr("sum(prior_hit / explained) / sum(1 / say)", *ratios)
+        .selectExpr(*[f"coalesce(try_divide(sum(hit{n} * per_hit), sum(trust{n} * per_trust)), 1)" for n in numbers])
         .first()
     )
-    scaled = [weight * factor for weight, factor in zip([weights.prior, *weights.signals], factors)]
+    scaled = [weight * factor for weight, factor in zip(weights, factors)]
     # Rounding hides the order in which tasks were summed, so that a fit can be repeated.
-    prior, *signals = (max(round(weight / sum(scaled), 9), _MIN_WEIGHT) for weight in scaled)
-    return Weights(prior, signals)
-
-
-def _weighted_sum(weights: Weights, prior_term: str, prefix: str) -> str:
-    terms = [f"{weight!r}D * {prefix}{index}" for index, weight in enumerate(weights.signals)]
-    return " + ".join([f"{weights.prior!r}D * {prior_term}", *terms])
+    return [max(round(weight / sum(scaled), 9), _MIN_WEIGHT) for weight in scaled]
 
 
 def _array(numbers: Sequence[float], suffix: str) -> str:

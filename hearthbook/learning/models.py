@@ -24,6 +24,9 @@ class SizeScore(NamedTuple):
     accuracy: float
 
 
+SIZE_SCORE_TYPE = "struct<rounds int, weighted_f1 double, accuracy double>"
+
+
 def model_kind(name: str) -> type[Model]:
     if name not in MODEL_KINDS:
         raise ConfigError(f"unknown model kind {name!r}; known are {sorted(MODEL_KINDS)}")

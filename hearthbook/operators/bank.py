@@ -10,7 +10,7 @@ from hearthbook.operators.keyed import last_per_key
 from hearthbook.operators.rejects import as_rejects
 from hearthbook.operators.rows import first_problem, numbered_elements, with_costly_column
 from hearthbook.operators.schedule import bank_start
-from hearthbook.operators.transactions import TRANSACTION_COUNT, explode_transactions, finish_parsing, with_problem
+from hearthbook.operators.transactions import LEDGER_CHECKS, TRANSACTION_COUNT, explode_transactions, finish_parsing
 from hearthbook.schemas import ACCOUNT_SUMMARY, BALANCES, DATE, LONG, REPORTED_TRANSACTION, TEXT, TIMESTAMP, record
 
 SOURCE = "bank"
@@ -21,12 +21,12 @@ _NUMERIC_ID_FIELDS = ("chargedAmount", "identifier")
 
 READING_ORDER = ("scraped_at", "scrape_id", "account_position")
 
-# A merged document holds each top-level field as JSON, with the run that last set it.
+# A merged document holds each top-level field, nested as it was reported, with the run that last set it.
 DOCUMENTS = record(
     document_key=TEXT,
     start_date=DATE,
     account_number=TEXT,
-    fields=MapType(TEXT, record(scraped_at=TIMESTAMP, scrape_id=LONG, json=TEXT)),
+    fields=MapType(TEXT, record(scraped_at=TIMESTAMP, scrape_id=LONG, value=VariantType())),
 )
 DOCUMENT_RUNS = record(scrape_id=LONG, scraped_at=TIMESTAMP, document_key=TEXT)
 _DOCUMENT_COLUMNS = ("document_key", "start_date", "account_number")
@@ -48,7 +48,7 @@ def parse_runs(runs: DataFrame, check_start: bool = True) -> DataFrame:
 
 def transactions(parsed: DataFrame) -> DataFrame:
     """Every reported transaction with its `problem`. Bank references repeat, so `id` is derived from content."""
-    return with_problem(with_costly_column(explode_transactions(parsed), "id", _content_id()))
+    return explode_transactions(parsed).withColumns({"id": _content_id(), "problem": first_problem(LEDGER_CHECKS)})
 
 
 def _content_id() -> Column:
@@ -107,7 +107,7 @@ def run_documents(parsed: DataFrame) -> DataFrame:
     """
     fields = F.transform_values(
         parse_document("payload", MapType(TEXT, VariantType())),
-        lambda _, value: F.struct("scraped_at", "scrape_id", F.to_json(value).alias("json")),
+        lambda _, value: F.struct("scraped_at", "scrape_id", value.alias("value")),
     )
     return (
         parsed.withColumns({"start_date": F.col("start"), "account_number": F.expr("get(accounts, 0).accountNumber")})
@@ -137,7 +137,7 @@ def merge_documents(documents: DataFrame) -> DataFrame:
     """
     fields = documents.select(*_DOCUMENT_COLUMNS, F.explode("fields").alias("name", "field"))
     newest = last_per_key(fields, [*_DOCUMENT_COLUMNS, "name"], ["field.scraped_at", "field.scrape_id"])
-    merged = F.map_from_entries(F.array_sort(F.collect_list(F.struct("name", "field"))))
+    merged = F.map_from_entries(F.collect_list(F.struct("name", "field")))
     return newest.groupBy(*_DOCUMENT_COLUMNS).agg(merged.alias("fields"))
 
 
@@ -146,11 +146,11 @@ def describe_documents(documents: DataFrame, document_runs: DataFrame) -> DataFr
     runs = document_runs.groupBy("document_key").agg(
         F.expr("count(*) AS run_count"), F.expr("max(struct(scraped_at, scrape_id)).scrape_id AS last_scrape_id")
     )
-    summaries = documents.transform(
-        with_costly_column, "accounts", F.from_json(F.expr("try_element_at(fields, 'accounts').json"), _ACCOUNTS)
-    ).selectExpr(
+    outline = "array<struct<summary: struct<balance: double>, txns: array<struct<type: string>>>>"
+    accounts = F.expr(f"try_variant_get(try_element_at(fields, 'accounts').value, '$', '{outline}')")
+    summaries = with_costly_column(documents, "accounts", accounts).selectExpr(
         *_DOCUMENT_COLUMNS,
-        "try_variant_get(parse_json(try_element_at(fields, 'notice').json), '$', 'string') AS notice",
+        "try_variant_get(try_element_at(fields, 'notice').value, '$', 'string') AS notice",
         "bigint(array_size(accounts)) AS account_count",
         f"{TRANSACTION_COUNT} AS transaction_count",
         "get(accounts, 0).summary.balance AS balance",

@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType
 
 from hearthbook.errors import ConfigError
 from hearthbook.functions.dates import month_text
+from hearthbook.functions.literals import array_literal
 from hearthbook.functions.money import to_cents
 from hearthbook.operators.mart import month_to_date
 from hearthbook.operators.rows import require_columns
@@ -58,10 +59,13 @@ class Budget:
         if not self.limits or any(limit < 0 for limit in self.limits.values()):
             raise ConfigError(f"limits must be given and not negative: {dict(self.limits)}")
 
+    def themes(self) -> Column:
+        return array_literal(self.limits, "string")
+
     def limit_cents(self) -> Column:
         """The limit of a row's `theme`, null for a theme without one."""
         cents = [round(limit * 100) for limit in self.limits.values()]
-        return F.try_element_at(F.map_from_arrays(F.lit(list(self.limits)), F.lit(cents)), "theme").cast("bigint")
+        return F.try_element_at(F.map_from_arrays(self.themes(), array_literal(cents, "bigint")), "theme")
 
 
 def with_theme(rows: DataFrame, budget: Budget, keep_unowned: bool = False) -> DataFrame:

@@ -13,7 +13,7 @@ from hearthbook.functions.dates import utc_day
 from hearthbook.functions.documents import has_key, is_well_formed, parse_document
 from hearthbook.operators.keyed import first_per_key
 from hearthbook.operators.rejects import as_rejects
-from hearthbook.operators.rows import with_costly_column
+from hearthbook.operators.rows import first_problem, with_costly_column
 from hearthbook.operators.transactions import (
     LEDGER_CHECKS,
     REPORT_ORDER,
@@ -21,7 +21,6 @@ from hearthbook.operators.transactions import (
     explode_transactions,
     finish_parsing,
     rejected_transactions,
-    with_problem,
 )
 from hearthbook.schemas import CARD_ACCOUNT, DOUBLE, INSTALLMENTS, LONG, REPORTED_TRANSACTION, TEXT, record
 from hearthbook.workspace import materialize
@@ -46,13 +45,15 @@ ARCHIVE = record(
     installments=INSTALLMENTS,
 )
 
+_LEDGER_CHECKS = {"identifier": "txn.identifier IS NULL", **LEDGER_CHECKS}
+
 # The quality rules, each with the condition under which it is broken.
 RUN_RULES = {
     "unreadable": "layout = 'unreadable'",
     "no_transactions": f"layout != 'unreadable' AND {TRANSACTION_COUNT} = 0",
 }
 TRANSACTION_RULES = {
-    **LEDGER_CHECKS,
+    **_LEDGER_CHECKS,
     "currency": "txn.originalCurrency IS NULL",
     "type": "(txn.type IN ('normal', 'installments')) IS NOT TRUE",
     "status": "(txn.status IN ('completed', 'pending')) IS NOT TRUE",
@@ -65,9 +66,8 @@ def parse_runs(runs: DataFrame) -> DataFrame:
     Other layouts are 'unreadable', 'empty' and 'unknown'; they are also the run's `problem`. The usual
     layout is recognized and read in a single scan of the payload.
     """
-    as_object = F.when(
-        F.regexp_like("payload", F.lit(r"\A\s*\{")), parse_document("payload", record(accounts=ArrayType(CARD_ACCOUNT)))
-    )
+    is_object = F.startswith(F.ltrim("payload", F.lit(" \t\r\n")), F.lit("{"))
+    as_object = F.when(is_object, parse_document("payload", record(accounts=ArrayType(CARD_ACCOUNT))))
     runs = with_costly_column(runs, "listed", as_object["accounts"])
     runs = with_costly_column(runs, "layout", F.nvl2("listed", F.lit("accounts"), _inspect_layout("payload")))
     transaction_list = F.struct(
@@ -112,7 +112,8 @@ def layouts(parsed: DataFrame) -> DataFrame:
 
 def transactions(parsed: DataFrame, keep_empty_runs: bool = False) -> DataFrame:
     """Every reported transaction with its `problem`. A card's identifier is unique and serves as `id`."""
-    return with_problem(explode_transactions(parsed, keep_empty_runs).selectExpr("*", "txn.identifier AS id"))
+    reported = explode_transactions(parsed, keep_empty_runs)
+    return reported.withColumns({"id": F.col("txn.identifier"), "problem": first_problem(_LEDGER_CHECKS)})
 
 
 def archive_rows(reported: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.text import search_query, without_town
 from hearthbook.operators.keyed import first_per_key, join_on
-from hearthbook.operators.rules import RuleBook
+from hearthbook.operators.rules import RuleBook, first_rule
 from hearthbook.schemas import FEATURE_CACHE, LONG, PROVIDER_ANSWER, PROVIDER_RESPONSES, TIMESTAMP, record
 from hearthbook.workspace import materialize
 
@@ -61,7 +61,7 @@ def with_business(rows: DataFrame, answers: Answers, rules: RuleBook, column: st
         "coalesce(get(organic_results, 0).title, knowledge_graph.title) AS name",
         "nvl2(knowledge_graph.title, knowledge_graph.type, NULL) AS provider_type",
     ).withColumnRenamed("cache_key", "query")
-    business_type = without_town(F.coalesce(rules.first_replacement("name_type", "query"), "provider_type"))
+    business_type = without_town(F.coalesce(first_rule(rules["name_type"], "query")["replacement"], "provider_type"))
     return (
         join_on(rows.withColumn("query", search_query(column)), found, ["query"])
         .withColumns({"source": F.expr("coalesce(source, 'none')"), "type": business_type})
@@ -152,11 +152,12 @@ def ask_provider(
 
 def business_types(cache: DataFrame, rules: RuleBook) -> DataFrame:
     """Each business type in the cache, without its town and folded into a canonical type where a rule applies."""
+    rule = first_rule(rules["type_normalization"], "raw_type")
     return (
         cache.groupBy(F.expr("coalesce(knowledge_graph.type, place_results.type) AS raw_type"))
         .agg(F.expr("count(*) AS entry_count"))
         .where("raw_type IS NOT NULL")
         .withColumn("base_type", without_town("raw_type"))
-        .withColumn("normalized_type", F.coalesce(rules.first_replacement("type_normalization", "raw_type"), "base_type"))
+        .withColumn("normalized_type", F.coalesce(rule["replacement"], "base_type"))
         .select("raw_type", "base_type", "normalized_type", "entry_count")
     )

@@ -11,14 +11,14 @@ from hearthbook.schemas import TRAINING_EXTRACT
 
 LABEL = "category"
 TRAIN, VALIDATION = "train", "validation"
+SCORING_COLUMNS = ("id", "processed_date", "charged_amount", "description", "category_raw", "account_number")
 
 _DRAW_RANGE = 1_000_000
 
 
 def scoring_extract(ledger: DataFrame, period: Period) -> DataFrame:
     """The rows purchased in a period, labelled or not."""
-    purchased = ledger.where(F.col("date").between(*period))
-    return purchased.select("id", "processed_date", "charged_amount", "description", "category_raw", "account_number")
+    return ledger.where(F.col("date").between(*period)).select(*SCORING_COLUMNS)
 
 
 def labelled_rows(ledger: DataFrame, categories: DataFrame) -> DataFrame:

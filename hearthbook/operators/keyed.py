@@ -34,17 +34,6 @@ def join_on(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "l
     return rows.join(other.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
-def without_stored_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key `stored` lacks.
-
-    The stored keys are first narrowed to those on offer. When the offer is small enough for Spark to broadcast,
-    the stored table is thus only scanned for its key, not shuffled.
-    """
-    key = list(key)
-    known = stored.select(key).distinct().join(rows.select(key), key, "left_semi")
-    return rows.join(known, key, "left_anti")
-
-
 def updated_rows(stored: DataFrame, updates: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The stored rows that `updates` (one per key) changes in `columns`, with the new values. Null overwrites."""
     offered = updates.select(*key, F.struct(*columns).alias("_new"))

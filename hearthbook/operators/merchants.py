@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.text import remove_words, replace_words, split_words, strip
 from hearthbook.operators.rows import with_costly_column
-from hearthbook.operators.rules import RuleBook, first_match, term_in_text
+from hearthbook.operators.rules import RuleBook, first_rule
 
 
 def with_normalized_name(rows: DataFrame, rules: RuleBook, column: str = "description") -> DataFrame:
@@ -15,11 +15,11 @@ def with_normalized_name(rows: DataFrame, rules: RuleBook, column: str = "descri
     that it contains. Last, stop words and outer white space are removed.
     """
     switched = F.lower(replace_words(column, rules.replacements("switch_term")))
-    brands = [(term.lower(), term.lower()) for term in rules.terms("brand")]
+    brands = [rule._replace(term=rule.term.lower()) for rule in rules["brand"]]
     normalized = strip(remove_words(F.coalesce("brand", "_switched"), rules.terms("stop_word")))
     return (
         rows.transform(with_costly_column, "_switched", switched)
-        .withColumn("brand", first_match("_switched", brands, term_in_text, "string"))
+        .withColumn("brand", first_rule(brands, "_switched")["term"])
         .transform(with_costly_column, "normalized", normalized)
         .drop("_switched")
     )
@@ -33,7 +33,7 @@ def merchant_names(ledger: DataFrame, rules: RuleBook) -> DataFrame:
 
 def names_of_interest(ledger: DataFrame, rules: RuleBook) -> DataFrame:
     """The distinct normalized names, without transfers, fees and the others that contain a term to ignore."""
-    ignored = first_match("normalized", [(term, True) for term in rules.terms("ignore_term")], term_in_text, "boolean")
+    ignored = first_rule(rules["ignore_term"], "normalized")
     return merchant_names(ledger, rules).where(F.isnull(ignored)).select("normalized").distinct()
 
 

@@ -60,7 +60,7 @@ def drilldown(expense_rows: DataFrame, budget: Budget) -> DataFrame:
     empty = (
         budget.accounts.select("household_id")
         .distinct()
-        .withColumn("theme", F.explode(F.lit(list(budget.limits))))
+        .withColumn("theme", F.explode(budget.themes()))
         .join(numbered.select(group).distinct(), group, "left_anti")
         .withColumns({"line_number": F.lit(0), "line": F.lit(NOTHING_FOUND)})
     )

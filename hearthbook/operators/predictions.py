@@ -3,13 +3,13 @@
 from collections.abc import Mapping, Sequence
 from types import MappingProxyType
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.functions.dates import month_text
 from hearthbook.functions.money import to_cents
 from hearthbook.operators.mart import NON_EXPENSE_CATEGORIES
-from hearthbook.operators.rules import Match, RuleBook, first_match, term_equals_text, text_in_term
+from hearthbook.operators.rules import RULE_TYPE, Match, RuleBook, first_rule, term_equals_text, text_in_term
 from hearthbook.schemas import BOOLEAN, DOUBLE, LONG, TEXT, record
 
 # The class rule sets in the order in which they are tried, each with the feature it looks at and how.
@@ -63,22 +63,14 @@ def with_deciding_rule(rows: DataFrame, rules: RuleBook, cascade: Mapping[str, t
 
     All three are null without a match. A rule whose class is null still decides: it says to give no category.
     """
-    ordered, matches = [], []
-    for rule_set, (feature, match) in cascade.items():
-        if feature in rows.columns:
-            places = [(rule.term, place) for place, rule in enumerate(rules[rule_set], len(ordered))]
-            matches.append(first_match(feature, places, match, "int"))
-            ordered += rules[rule_set]
-
-    def of_rule(field: str, kind: str) -> Column:
-        values = F.lit([getattr(rule, field) for rule in ordered]).cast(f"array<{kind}>")
-        return F.get(values, "_rule_place")
-
-    return rows.withColumn("_rule_place", F.coalesce(*matches, F.expr("int(NULL)"))).select(
-        *rows.columns,
-        of_rule("rule_set", "string").alias("rule_set"),
-        of_rule("rule_id", "bigint").alias("rule_id"),
-        of_rule("category_id", "bigint").alias("rule_class"),
+    matches = [
+        first_rule(rules[rule_set], feature, match)
+        for rule_set, (feature, match) in cascade.items()
+        if feature in rows.columns
+    ]
+    deciding = F.coalesce(*matches, F.lit(None).cast(RULE_TYPE))
+    return rows.withColumn("_rule", deciding).selectExpr(
+        "* EXCEPT (_rule)", "_rule.rule_set", "_rule.rule_id", "_rule.category_id AS rule_class"
     )
 
 

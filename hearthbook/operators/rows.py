@@ -14,12 +14,6 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
-def literal_rows(spark: SparkSession, rows: Iterable[Iterable[object]], schema: str) -> DataFrame:
-    """A few figures that were already computed, as a table that needs no Python worker to be read."""
-    structs = F.array(*[F.struct(*map(F.lit, row)) for row in rows]).cast(f"array<struct<{schema}>>")
-    return spark.range(0, 1, 1, 1).select(F.inline(structs))
-
-
 def require_columns(rows: DataFrame, columns: Iterable[str]) -> None:
     """Refuse input that lacks any of `columns`."""
     if missing := [name for name in columns if name not in rows.columns]:

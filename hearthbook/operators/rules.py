@@ -6,25 +6,27 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthbook.functions.literals import array_literal
 from hearthbook.workspace import collect_bounded
 
 MAX_RULES = 10_000
 
-# How a rule's term is tested against a text. All tests are literal and case-sensitive.
-Match = Callable[[Column | str, Column], Column]
+# A way to test terms against a text column. It gives the position, from 1, of the first term that fits, or 0.
+# All tests are literal and case-sensitive.
+Match = Callable[[str, Column], Column]
 
 
-def term_equals_text(text: Column | str, term: Column) -> Column:
-    return F.equal_null(text, term)
+def term_equals_text(text: str, terms: Column) -> Column:
+    return F.array_position(terms, F.col(text))
 
 
-def term_in_text(text: Column | str, term: Column) -> Column:
-    return F.contains(text, term)
+def term_in_text(text: str, terms: Column) -> Column:
+    return F.array_position(F.transform(terms, lambda term: F.contains(text, term)), True)
 
 
-def text_in_term(text: Column | str, term: Column) -> Column:
-    """Matches names that were cut off, and therefore also the empty name."""
-    return F.contains(term, text)
+def text_in_term(text: str, terms: Column) -> Column:
+    """Fits names that were cut off, and therefore also the empty name."""
+    return F.array_position(F.transform(terms, lambda term: F.contains(term, text)), True)
 
 
 class Rule(NamedTuple):
@@ -35,8 +37,11 @@ class Rule(NamedTuple):
     category_id: int | None = None
 
 
+RULE_TYPE = "struct<rule_id bigint, rule_set string, term string, replacement string, category_id bigint>"
+
+
 class RuleBook:
-    """All rule sets. People maintain them, so they are few enough to be compiled into column expressions."""
+    """All rule sets. People maintain them, so they are few enough to be part of the plan."""
 
     def __init__(self, rules: Iterable[Rule]) -> None:
         self._rules = sorted(rules, key=lambda rule: rule.rule_id)
@@ -59,12 +64,8 @@ class RuleBook:
             found.setdefault(rule.term, rule.replacement)
         return found
 
-    def first_replacement(self, rule_set: str, text: Column | str) -> Column:
-        """The replacement of the set's first rule whose term occurs in `text`, or null."""
-        return first_match(text, list(self.replacements(rule_set).items()), term_in_text, "string")
-
 
-def first_match(text: Column | str, outcomes: Sequence[tuple[str, object]], match: Match, kind: str) -> Column:
-    """The outcome, of SQL type `kind`, that is paired with the first matching term, or null."""
-    candidates = [F.when(match(text, F.lit(term)), outcome) for term, outcome in outcomes]
-    return F.coalesce(*candidates, F.expr(f"CAST(NULL AS {kind})"))
+def first_rule(rules: Sequence[Rule], text: str, match: Match = term_in_text) -> Column:
+    """The first of `rules` that matches the column `text`, as a struct with the fields of `Rule`, or null."""
+    position = match(text, array_literal((rule.term for rule in rules), "string"))
+    return F.get(array_literal([None, *(rule._asdict() for rule in rules)], RULE_TYPE), position)

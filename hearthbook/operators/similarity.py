@@ -1,5 +1,10 @@
 """Suggesting categories by similarity, from given embeddings or from the words of merchant names."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,42 +24,41 @@ def nearest_category(items: DataFrame, size: int = EMBEDDING_SIZE) -> DataFrame:
     """For each `vec_id`, the `label` whose mean embedding has the highest cosine with its own (ties: the lowest).
 
     Vectors of another size, with gaps or without length are not used and get no label. There is one centroid
-    per category, so they all travel with the plan and the items are never shuffled.
+    per category, so all of them go to every task, which compares a batch of items in one matrix product.
     """
     usable = f"""
         array_size(embedding) = {size} AND array_size(array_compact(embedding)) = {size}
-        AND greatest(array_max(embedding), -array_min(embedding)) BETWEEN 4.9E-324D AND 1.7976931348623157E308D
+        AND greatest(array_max(embedding), -array_min(embedding)) NOT IN (0, double('inf'), double('nan'))
     """
-    vectors = with_costly_column(items, "vector", F.expr(f"IF({usable}, CAST(embedding AS array<double>), NULL)"))
-    centroids = materialize(
+    vectors = with_costly_column(items, "vector", F.expr(f"IF({usable}, embedding, NULL)"))
+    means = (
         vectors.where("label IS NOT NULL")
         .select("label", F.posexplode("vector").alias("position", "value"))
         .groupBy("label", "position")
         .agg(F.avg("value").alias("value"))
         .groupBy("label")
         .agg(F.expr("sort_array(collect_list(struct(position, value))).value AS mean"))
-        .selectExpr("label", "mean", f"sqrt({_dot('mean', 'mean')}) AS length")
-        .where("length > 0")
-    )
-    collect_bounded(centroids.select("label"), MAX_LABELS, "labels")
-    best = f"""
-        IF(vector IS NULL, NULL, array_min(transform(centroids, centroid -> struct(
-            -{_dot("vector", "centroid.mean")} / centroid.length AS negated_projection, centroid.label AS label
-        ))))
-    """
-    return (
-        vectors.withColumn("centroids", centroids.selectExpr("collect_list(struct(*))").scalar())
-        .transform(with_costly_column, "best", F.expr(best))
-        .selectExpr(
-            "vec_id",
-            "best.label AS nearest_label",
-            f"-best.negated_projection / sqrt({_dot('vector', 'vector')}) AS similarity",
-        )
     )
+    lowest_label: dict[tuple[float, ...], int] = {}
+    for label, mean in sorted(collect_bounded(means, MAX_LABELS, "labels")):
+        if length := math.hypot(*mean):
+            lowest_label.setdefault(tuple(value / length for value in mean), label)
+    directions, labels = list(lowest_label), list(lowest_label.values())
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centroids, centroid_labels = np.array(directions).reshape(-1, size), np.array(labels, np.int32)
+        for batch in batches:
+            answered = batch["vector"].is_valid().to_numpy(zero_copy_only=False) & bool(labels)
+            nearest, similarity = np.zeros(len(batch), np.int32), np.zeros(len(batch))
+            if answered.any():
+                matrix = batch["vector"].flatten().to_numpy().astype(np.float64).reshape(-1, size)
+                projections = matrix @ centroids.T
+                nearest[answered] = centroid_labels[projections.argmax(axis=1)]
+                similarity[answered] = projections.max(axis=1) / np.linalg.norm(matrix, axis=1)
+            answers = [pa.array(column, mask=~answered) for column in (nearest, similarity)]
+            yield pa.record_batch([batch["vec_id"], *answers], ["vec_id", "nearest_label", "similarity"])
 
-def _dot(left: str, right: str) -> str:
-    return f"aggregate(zip_with({left}, {right}, (x, y) -> x * y), 0D, (total, product) -> total + product)"
+    return vectors.select("vec_id", "vector").mapInArrow(compare, "vec_id bigint, nearest_label int, similarity double")
 
 
 def semantic_category_match(ledger: DataFrame, categories: DataFrame, lookups: Lookups) -> DataFrame:

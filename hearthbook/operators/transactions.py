@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.dates import parse_timestamp, parse_timestamp_day
 from hearthbook.operators.rejects import as_rejects
-from hearthbook.operators.rows import first_problem, numbered_elements
+from hearthbook.operators.rows import numbered_elements
 from hearthbook.schemas import INT, LEDGER, LONG, TEXT, TIMESTAMP, record
 
 # The account number of transactions that were reported without an account.
@@ -25,7 +25,6 @@ TRACED_LEDGER = record(LEDGER, loaded_by=TEXT, scraped_at=TIMESTAMP, scrape_id=L
 
 # What keeps a transaction out of the ledger, in the order of checking.
 LEDGER_CHECKS = {
-    "identifier": "id IS NULL",
     "description": "txn.description IS NULL",
     "amounts": "txn.chargedAmount IS NULL OR txn.originalAmount IS NULL",
     "dates": "date IS NULL OR processed_date IS NULL",
@@ -62,11 +61,6 @@ def explode_transactions(parsed: DataFrame, keep_empty_runs: bool = False) -> Da
     )
 
 
-def with_problem(transactions: DataFrame) -> DataFrame:
-    """Add `problem`: why a transaction with an `id` column cannot enter the ledger, or null if it can."""
-    return transactions.withColumn("problem", first_problem(LEDGER_CHECKS))
-
-
 def flat_transactions(transactions: DataFrame) -> DataFrame:
     """Exploded transactions with typed top-level columns, valid or not."""
     return transactions.withColumns(

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from hearthbook.config import Config
 from hearthbook.errors import QualityError
 from hearthbook.learning.models import Model
-from hearthbook.operators.examples import scoring_extract
+from hearthbook.operators.examples import SCORING_COLUMNS, scoring_extract
 from hearthbook.operators.features import Lookups, with_features
 from hearthbook.operators.predictions import final_predictions, most_probable
 from hearthbook.periods import resolve_period
 from hearthbook.sources.warehouse import Warehouse
-from hearthbook.workspace import cached
+from hearthbook.workspace import materialize, run_together
 
 
 @dataclass(frozen=True)
@@ -43,16 +43,21 @@ def score_rows(rows: DataFrame, warehouse: Warehouse) -> None:
     """Categorize ledger rows with the latest model. Ids that have a stored prediction keep it and are not scored."""
     table = warehouse.predictions
     scorer, unscored = Scorer.latest(warehouse), table.missing(rows)
-    with cached(scorer.predict(unscored, warehouse.lookups())) as predictions:
-        made, ids = predictions.selectExpr("count(*)", "count(DISTINCT id)").first()
-        if not made == ids == (expected := unscored.count()):
+
+    def check_one_per_row(predictions: DataFrame) -> None:
+        expected, (made, ids) = run_together(
+            warehouse.spark, unscored.count, predictions.selectExpr("count(*)", "count(DISTINCT id)").first
+        )
+        if not expected == made == ids:
             raise QualityError(f"{expected} rows gave {made} predictions for {ids} ids")
-        table.append(predictions)
+
+    table.append(scorer.predict(unscored, warehouse.lookups()), check=check_one_per_row)
 
 
 def with_outside_answers(ledger: DataFrame, scores: DataFrame, lookups: Lookups, config: Config = Config()) -> DataFrame:
     """The ledger rows that another classifier has scored, with their features and its most probable class."""
-    scored = ledger.join(most_probable(scores), "id")
+    # Features read their input twice, so the join is stored first.
+    scored = materialize(ledger.select(*SCORING_COLUMNS).join(most_probable(scores), "id"))
     return with_features(scored, lookups, config)
 
 

@@ -89,7 +89,7 @@ def budget_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def scrape_to_budget_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The budget report of the ledger itself, after loading both collectors and categorizing the unlabelled rows."""
     warehouse = temporary_warehouse(spark, sf_dir)
-    runs = warehouse.sources.table("card_scrapes"), warehouse.sources.table("bank_scrapes")
+    runs = warehouse.sources.documents("card_scrapes"), warehouse.sources.documents("bank_scrapes")
     return _with_day_as_text(refresh_everything(*runs, warehouse, REPORT_DAY))
 
 

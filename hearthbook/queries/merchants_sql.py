@@ -29,12 +29,16 @@ def _first_rule(rule_set: str, condition: str, result: str) -> str:
     return f"(SELECT arg_min({result}, rule_id) FROM domain_rules WHERE rule_set = '{rule_set}' AND {condition})"
 
 
+# DuckDB's lower() does not know that a Greek capital sigma has its own small form at the end of a word.
+_LOWER_TEXT = r"lower(regexp_replace(text, '([\p{Lu}\p{Ll}])Σ([.\pC]*\z|[.\p{Cf}]*[^.\p{Cf}\p{Lu}\p{Ll}])', '\1ς\2', 'g'))"
+
 NAMES = rf"""
 texts AS (SELECT description, description AS text, count(*) AS transaction_count FROM credit_transaction GROUP BY ALL),
 {_one_pass("switched", "texts", "switch_term", "replacement")},
 branded AS (
-    SELECT description, brand, coalesce(brand, lower(text)) AS text
-    FROM (SELECT *, {_first_rule("brand", "contains(lower(text), lower(term))", "lower(term)")} AS brand FROM switched)
+    SELECT description, brand, coalesce(brand, lowered) AS text
+    FROM (SELECT *, {_first_rule("brand", "contains(lowered, lower(term))", "lower(term)")} AS brand
+          FROM (SELECT description, {_LOWER_TEXT} AS lowered FROM switched))
 ),
 {_one_pass("cleaned", "branded", "stop_word", "''")},
 names AS (

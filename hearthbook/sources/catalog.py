@@ -28,6 +28,8 @@ SOURCE_SCHEMAS = {
     "provider_responses": schemas.PROVIDER_RESPONSES,
 }
 
+DOCUMENT_BYTES_PER_TASK = 128 * 1024
+
 
 @dataclass(frozen=True)
 class Catalog:
@@ -46,6 +48,18 @@ class Catalog:
             raise ConfigError(f"unknown source table {kind!r}; known are {sorted(SOURCE_SCHEMAS)}")
         return self.spark.read.schema(SOURCE_SCHEMAS[kind]).parquet(self.location(name).path)
 
+    def documents(self, name: str) -> DataFrame:
+        """Read a table of JSON documents for parsing.
+
+        JSON compresses so well that a few megabytes, which Spark would give to one task, are a lot of work.
+        A table that would leave cores idle is therefore spread out by its id. A large one is left as it is.
+        """
+        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+        if (tasks := rows.rdd.getNumPartitions()) >= cores:
+            return rows
+        wanted = min(cores, self.location(name).size() // DOCUMENT_BYTES_PER_TASK)
+        return rows.repartition(wanted, rows.columns[0]) if wanted > tasks else rows
+
     @cached_property
     def rules(self) -> RuleBook:
         return RuleBook.from_table(self.table("domain_rules"))

@@ -32,6 +32,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def child_count(self) -> int:
         return len(self._listing())
 

@@ -1,7 +1,7 @@
 """Parquet tables whose changes are all-or-nothing."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any, NamedTuple
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthbook.errors import NotFoundError
-from hearthbook.operators.keyed import join_on, last_per_key, without_stored_keys
+from hearthbook.operators.keyed import join_on, last_per_key
 from hearthbook.operators.rows import no_rows
 from hearthbook.schemas import INT, record
 from hearthbook.sources.files import Location, VersionLog
@@ -31,6 +31,8 @@ class Batch(NamedTuple):
 class _Version:
     number: int = 0
     schema: dict[str, Any] | None = None
+    key: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
     folders: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
@@ -62,6 +64,14 @@ class Table:
     partition_by: Sequence[str] = ()
     starts_from: str | None = None
 
+    @classmethod
+    def open(cls, location: Location) -> "Table":
+        """The table that was written at a location, with the columns, key and layout that it was written with."""
+        version = cls(location)._current()
+        if not version.number:
+            raise NotFoundError(f"no table is stored at {location.path}")
+        return cls(location, StructType.fromJson(version.schema), version.key, version.partition_by)
+
     def exists(self) -> bool:
         """Whether the table has first content or has ever been written."""
         version = self._current()
@@ -69,8 +79,9 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later changes do not show in the returned DataFrame."""
-        version = self._current()
-        schema = self._schema_of(version)
+        if self.schema is None:
+            return Table.open(self.location).read()
+        version, schema = self._current(), self.schema
         if not version.patches:
             return self._scan(version.folders, schema)
         patches = self._scan(version.patches, record(schema, **{_PATCH_NUMBER: INT}))
@@ -81,16 +92,30 @@ class Table:
         unpatched = join_on(self._scan(version.folders, schema), patches.select(*self.key), self.key, "left_anti")
         return unpatched.unionByName(newest)
 
+    def matching(self, rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+        """The stored rows that agree with one of `rows` in `columns`, by default in the key.
+
+        If `rows` are few enough for Spark to broadcast, as in a micro-batch, the table is scanned but not shuffled.
+        """
+        columns = columns or self.key
+        return join_on(self.read(), rows.select(*columns), columns, "left_semi")
+
     def missing(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` whose key is not stored."""
-        return without_stored_keys(rows, self.read(), self.key) if self.exists() else rows
+        return rows.join(self.read(), list(self.key), "left_anti") if self.exists() else rows
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows without looking at the stored ones."""
+    def append(
+        self, rows: DataFrame, batch: Batch | None = None, check: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        """Add rows without looking at the stored ones. `check` sees them as written, and can raise to keep them out."""
         version = self._current()
-        if not version.holds(batch):
-            rows = self._conform(rows)
-            self._commit(replace(version, folders=[*version.folders, self._write(rows)]), rows.schema, batch)
+        if version.holds(batch):
+            return
+        rows = self._conform(rows)
+        folder = self._write(rows)
+        if check:
+            check(self._scan([folder], rows.schema))
+        self._commit(replace(version, folders=[*version.folders, folder]), rows.schema, batch)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet. Their keys must be unique and not null."""
@@ -131,14 +156,10 @@ class Table:
 
     def _commit(self, version: _Version, schema: StructType, batch: Batch | None = None) -> None:
         batches = {**version.batches, batch.stream: batch.number} if batch else version.batches
-        following = replace(version, number=version.number + 1, schema=schema.jsonValue(), batches=batches)
+        layout = {"schema": schema.jsonValue(), "key": self.key, "partition_by": self.partition_by}
+        following = replace(version, number=version.number + 1, batches=batches, **layout)
         VersionLog(self.location).publish(following.number, asdict(following))
 
-    def _schema_of(self, version: _Version) -> StructType:
-        if not self.schema and not version.schema:
-            raise NotFoundError(f"no table is stored at {self.location.path}")
-        return self.schema or StructType.fromJson(version.schema)
-
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.schema.names).to(self.schema) if self.schema else rows
 

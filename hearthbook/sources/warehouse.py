@@ -43,9 +43,13 @@ class Warehouse:
     def location(self, name: str) -> Location:
         return Location(self.spark, str(self.folder)) / name
 
-    def table(self, name: str, *key: str) -> Table:
+    def table(self, name: str) -> Table:
         """A table that takes its columns from the rows written to it, such as a report."""
-        return Table(self.location(name), key=key)
+        return Table(self.location(name))
+
+    def read(self, name: str) -> DataFrame:
+        """The rows of any table that a job has written."""
+        return Table.open(self.location(name)).read()
 
     @property
     def ledger(self) -> Table:

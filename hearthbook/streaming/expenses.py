@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 from hearthbook.functions.dates import utc_day
 from hearthbook.functions.money import to_cents
 from hearthbook.operators import budget, mart
-from hearthbook.operators.keyed import join_on
 from hearthbook.schemas import CLEAN_TRANSACTIONS, DATE, LONG, TEXT, record
 from hearthbook.sources.table import Batch, Table
 from hearthbook.sources.warehouse import Warehouse
@@ -52,8 +51,7 @@ def stream_daily_expenses(transactions: DataFrame, warehouse: Warehouse, interva
             F.expr("sum(IF(is_late, NULL, cents)) AS daily_cents"),
             F.expr("count_if(is_late) AS late_count"),
         )
-        touched = join_on(totals.read(), added.select(*mart.DAY_KEY), mart.DAY_KEY, "left_semi")
-        totals.upsert(added.unionByName(touched).groupBy(*mart.DAY_KEY).agg(*sums), batch)
+        totals.upsert(added.unionByName(totals.matching(added)).groupBy(*mart.DAY_KEY).agg(*sums), batch)
 
     def apply_batch(rows: DataFrame, batch: Batch) -> None:
         with cached(rows) as expenses:

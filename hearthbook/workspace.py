@@ -41,9 +41,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the length of a block. Lost parts are computed again."""
+    """Compute `rows` and keep them on the executors for the length of a block. Lost parts are computed again."""
     rows.persist()
     try:
+        # Actions that start together would otherwise each compute the rows, on whichever executors they reach.
+        rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

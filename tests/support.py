@@ -9,16 +9,19 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hearthbook.sources.catalog import SOURCE_SCHEMAS
+from hearthbook.sources.files import VersionLog
+from hearthbook.sources.table import Table
 
 
 def write_rows(path: Path, rows: list[dict], schema: StructType) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), path)
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), path, row_group_size=500)
 
 
 def write_sources(folder: Path, tables: Mapping[str, list[dict]]) -> str:
@@ -89,4 +92,22 @@ def settings(spark: SparkSession, changed: Mapping[str, object]) -> Iterator[Non
         yield
     finally:
         for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def stop_at_commit(table: Table) -> Iterator[None]:
+    """Expect the block to be stopped when its data for `table` is written but not yet committed."""
+    publish = VersionLog.publish
+
+    def stop_or_publish(log: VersionLog, number: int, content: dict) -> None:
+        if log.folder.path == table.location.path:
+            raise InterruptedError
+        publish(log, number, content)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(VersionLog, "publish", stop_or_publish)
+        yield
