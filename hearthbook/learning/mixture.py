@@ -87,13 +87,18 @@ class CountMixture:
         """Repeat each row for every size in `rounds`, with the `model_class` of the model of that size."""
         return self._answer(rows, sizes).selectExpr(*rows.columns, "_rounds AS rounds", "model_class")
 
-    def class_probabilities(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for every `class_id`, with its `probability`."""
-        per_class = f"transform({_array(self.classes, 'L')}, (class_id, k) -> struct(class_id, {self._mass('k')}))"
+    def likeliest_classes(self, rows: DataFrame, count: int) -> DataFrame:
+        """Repeat each row for its `count` most probable classes, each with `place`, `class_id` and `probability`."""
+        per_class = f"transform({_array(self.classes, 'L')}, (class_id, k) -> struct(-({self._mass('k')}), class_id))"
         return (
             self._weigh(rows, [self.params.rounds])
-            .selectExpr(*rows.columns, "_total", f"inline({per_class}) AS (class_id, _mass)")
-            .selectExpr(*rows.columns, "class_id", "least(1D, _mass / _total) AS probability")
+            .selectExpr("*", f"posexplode(slice(sort_array({per_class}), 1, {count})) AS (_position, _entry)")
+            .selectExpr(
+                *rows.columns,
+                "_position + 1 AS place",
+                "_entry.class_id",
+                "least(1D, -_entry.col1 / _total) AS probability",
+            )
         )
 
     def explain(self, rows: DataFrame) -> DataFrame:

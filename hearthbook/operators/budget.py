@@ -117,19 +117,19 @@ def totals(spending: DataFrame) -> DataFrame:
     )
 
 
-def add_to_theme_months(stored: DataFrame, expenses: DataFrame, budget: Budget) -> DataFrame:
-    """The rows of `THEME_MONTHS` that further expenses touch, with those expenses added.
+def theme_days(expenses: DataFrame, budget: Budget) -> DataFrame:
+    """The `cents` of single expenses per household, month, theme and day."""
+    themed = with_theme(expenses, budget).withColumn("yearmonth", month_text("date"))
+    return themed.groupBy(*THEME_MONTH_KEY, "date").agg(F.sum(to_cents("charged")).alias("cents"))
+
+
+def add_theme_days(theme_months: DataFrame, added: DataFrame, budget: Budget) -> DataFrame:
+    """Rows of `THEME_MONTHS` after adding further daily sums.
 
     `breach_date` is the first day at whose end the month's spending was over the limit, null if there is none.
     """
     key = list(THEME_MONTH_KEY)
-    added = (
-        with_theme(expenses, budget)
-        .withColumn("yearmonth", month_text("date"))
-        .groupBy(*key, "date")
-        .agg(F.sum(to_cents("charged")).alias("cents"))
-    )
-    earlier = stored.join(added.select(key), key, "left_semi").select(*key, F.inline("days"))
+    earlier = theme_months.select(*key, F.inline("days"))
     days = added.unionByName(earlier).repartition(*key).groupBy(*key, "date").agg(F.expr("sum(cents) AS cents"))
     return (
         days.withColumn("so_far", F.sum("cents").over(Window.partitionBy(key).orderBy("date")))

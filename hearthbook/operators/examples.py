@@ -1,5 +1,7 @@
 """From ledger rows to the examples that the classifier learns from, and to the rows that it scores."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from hearthbook.periods import Period
 from hearthbook.schemas import TRAINING_EXTRACT
 
 LABEL = "category"
+# The label that some tools store in place of none.
+NO_LABEL = 0
 TRAIN, VALIDATION = "train", "validation"
 SCORING_COLUMNS = ("id", "processed_date", "charged_amount", "description", "category_raw", "account_number")
 
@@ -27,6 +31,11 @@ def labelled_rows(ledger: DataFrame, categories: DataFrame) -> DataFrame:
     return ledger.join(names, LABEL).select(TRAINING_EXTRACT.names)
 
 
+def recent_extract(ledger: DataFrame, categories: DataFrame, after: date) -> DataFrame:
+    """The labelled rows billed after a day, on which a model that was trained up to then can be tested."""
+    return labelled_rows(ledger.where((F.col("processed_date") > after) & (F.col(LABEL) != NO_LABEL)), categories)
+
+
 def training_extract(ledger: DataFrame, categories: DataFrame, period: Period, limit: int | None = None) -> DataFrame:
     """The labelled rows billed in a period. With a `limit`, only that many of the newest, by `place`."""
     extract = labelled_rows(ledger.where(F.col("processed_date").between(*period)), categories)

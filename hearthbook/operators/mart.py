@@ -148,9 +148,8 @@ def weekly_snapshots(mart: DataFrame, first_report_day: date, last_report_day: d
 
 
 def add_daily_expenses(mart: DataFrame, daily: DataFrame) -> DataFrame:
-    """The mart rows after adding further daily sums, for just the accounts, categories and months that they touch."""
-    touched = join_on(mart, daily.select(*MONTH_KEY), MONTH_KEY, "left_semi")
-    return running_totals(_sum_days(touched.select(daily.columns).unionByName(daily)))
+    """Mart rows after adding further daily sums. `mart` must hold the whole of each month that they fall in."""
+    return running_totals(_sum_days(mart.select(daily.columns).unionByName(daily)))
 
 
 def mart_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -65,3 +65,25 @@ def search_names(ledger: DataFrame, rules: RuleBook, term: str) -> DataFrame:
             F.expr("sort_array(collect_set(category)) AS labels"),
         )
     )
+
+
+def label_conflicts(ledger: DataFrame, categories: DataFrame, rules: RuleBook) -> DataFrame:
+    """The merchants whose transactions carry different hand labels, and the share of their commonest one.
+
+    No classifier that goes by the merchant can be right on the other rows, so these are the labels to review.
+    """
+    spellings = ledger.groupBy("description", "category").count()
+    labelled = spellings.join(categories.selectExpr("id AS category"), "category", "left_semi")
+    return (
+        with_normalized_name(labelled, rules)
+        .groupBy("normalized", "category")
+        .agg(F.expr("sum(count) AS count"))
+        .groupBy("normalized")
+        .agg(
+            F.expr("sum(count) AS labelled_count"),
+            F.expr("count(*) AS label_count"),
+            F.expr("min_by(category, struct(-count, category)) AS top_label"),
+            F.expr("max(count) / sum(count) AS top_share"),
+        )
+        .where("label_count > 1")
+    )

@@ -11,8 +11,8 @@ from pyspark.sql.types import AtomicType, DateType, FractionalType, IntegralType
 
 from hearthbook.functions.dates import month_text
 
-# 2^16 registers give a standard error of 0.4% and take 32 kB per sketch.
-HLL_LOG_REGISTERS = 16
+# 2^14 registers give a standard error of 0.8% and take 8 kB per sketch.
+HLL_LOG_REGISTERS = 14
 # Quantiles are off by at most this fraction of the rows: 1 / 2,000.
 QUANTILE_ACCURACY = 2_000
 AMOUNT_QUANTILES: Mapping[str, float] = MappingProxyType(

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthbook.config import Config
 from hearthbook.errors import QualityError
@@ -13,7 +14,7 @@ from hearthbook.operators.features import Lookups, with_features
 from hearthbook.operators.predictions import final_predictions, most_probable
 from hearthbook.periods import resolve_period
 from hearthbook.sources.warehouse import Warehouse
-from hearthbook.workspace import materialize, run_together
+from hearthbook.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,11 @@ class Scorer:
         """Final predictions for ledger rows: the model's answer, corrected by rules and withheld where unreliable."""
         return final_predictions(self.model.predict(with_features(rows, lookups, self.config)), lookups.rules)
 
+    def suggest(self, rows: DataFrame, lookups: Lookups, count: int = 5) -> DataFrame:
+        """The model's most probable categories for each ledger row, for a person to choose from."""
+        suggestions = self.model.likeliest_classes(with_features(rows, lookups, self.config), count)
+        return suggestions.select("id", "description", "place", "class_id", "probability")
+
 
 def score_period(warehouse: Warehouse, start: date | None = None, months: int = 1, today: date | None = None) -> None:
     """Categorize the ledger rows purchased in a period, which by default begins two weeks before today."""
@@ -41,13 +47,12 @@ def score_period(warehouse: Warehouse, start: date | None = None, months: int =
 
 def score_rows(rows: DataFrame, warehouse: Warehouse) -> None:
     """Categorize ledger rows with the latest model. Ids that have a stored prediction keep it and are not scored."""
-    table = warehouse.predictions
-    scorer, unscored = Scorer.latest(warehouse), table.missing(rows)
+    table, scorer = warehouse.predictions, Scorer.latest(warehouse)
+    unscored = materialize(table.missing(rows.select(*SCORING_COLUMNS)))
 
     def check_one_per_row(predictions: DataFrame) -> None:
-        expected, (made, ids) = run_together(
-            warehouse.spark, unscored.count, predictions.selectExpr("count(*)", "count(DISTINCT id)").first
-        )
+        counts = predictions.select(F.count("*"), F.count_distinct("id"))
+        made, ids, expected = counts.withColumn("expected", unscored.select(F.count("*")).scalar()).first()
         if not expected == made == ids:
             raise QualityError(f"{expected} rows gave {made} predictions for {ids} ids")
 

@@ -12,7 +12,7 @@ from hearthbook.errors import InputError, NotFoundError
 from hearthbook.learning.models import Model, SizeScore, best_size, feature_importance, fit_model, score_sizes
 from hearthbook.learning.registry import Registration
 from hearthbook.operators import evaluation, examples
-from hearthbook.operators.examples import LABEL, TRAIN, VALIDATION
+from hearthbook.operators.examples import LABEL, NO_LABEL, TRAIN, VALIDATION
 from hearthbook.operators.features import with_features
 from hearthbook.operators.predictions import fuse_with_rules
 from hearthbook.periods import Period, resolve_period
@@ -21,9 +21,6 @@ from hearthbook.workspace import materialize, run_together
 
 MIN_EXTRACT_ROWS = 201
 
-# The label that old tools store in place of none.
-NO_LABEL = 0
-
 
 @dataclass(frozen=True)
 class TrainingRun:

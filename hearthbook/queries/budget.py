@@ -106,6 +106,13 @@ def budget_progress_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lines.select("household_id", "theme", "bar", "amounts")
 
 
+def budget_outbox_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The finished texts that each household is sent, in their order: the dated status, then one per theme."""
+    sources = Catalog(spark, sf_dir)
+    terms = _budget(sources)
+    return messages.outbox_messages(budget.theme_spending(_snapshot(sources), terms), terms, REPORT_DAY)
+
+
 def theme_drilldown(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The month's expense lines behind each theme of each household."""
     sources = Catalog(spark, sf_dir)

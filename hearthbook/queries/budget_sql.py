@@ -104,14 +104,14 @@ FROM (SELECT household_id, count(*) AS theme_count, count(*) FILTER (reports.spe
       FROM reports GROUP BY ROLLUP (household_id))
 """
 
-BUDGET_PROGRESS_MESSAGES = f"""
+_PROGRESS = f"""
 WITH {_REPORT},
 lines AS (
     SELECT household_id, theme, (100 * spent)::BIGINT AS cents, nullif(allowed, 0)::BIGINT AS allowed
     FROM (SELECT household_id, theme, spent, allowed FROM reports
           UNION ALL SELECT household_id, 'total', sum(spent), sum(allowed) FROM reports GROUP BY household_id)
 )
-SELECT household_id, theme,
+SELECT household_id, theme, cents,
        CASE WHEN k <= 20 THEN repeat('▓', greatest(k, 0)) || repeat('░', 20 - k)
             WHEN k > 20 THEN repeat('▓', 20) || repeat('█', k - 20) END AS bar,
        {_one_decimal("cents", "100")} || ' ₪ / ' || allowed || '.0 ₪ (' || {_one_decimal("cents", "allowed")} || '%)'
@@ -119,6 +119,18 @@ SELECT household_id, theme,
 FROM (SELECT *, sign(cents) * (abs(cents) // (5 * allowed)) AS k FROM lines)
 """
 
+BUDGET_PROGRESS_MESSAGES = f"SELECT household_id, theme, bar, amounts FROM ({_PROGRESS})"
+
+BUDGET_OUTBOX_MESSAGES = f"""
+SELECT household_id,
+       coalesce(list_position(['total', 'fixed', 'groceries', 'variable_second', 'variable_first', 'variable_shared',
+                               'transport'], theme), 8)::BIGINT AS position,
+       theme,
+       concat_ws(chr(10) || chr(10), IF(theme = 'total', 'Daily status :: 2024-06-20', NULL), theme, bar,
+                 coalesce(amounts, {_one_decimal("cents", "100")} || ' ₪')) AS text
+FROM ({_PROGRESS})
+"""
+
 THEME_DRILLDOWN = f"""
 WITH lines AS (
     SELECT *, concat(' - ', strftime(date, '%d/%m'), chr(9), ' <b>', description, '</b> ', chr(9), chr(9),

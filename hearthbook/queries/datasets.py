@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from hearthbook.config import Config
 from hearthbook.operators import examples
 from hearthbook.periods import resolve_period
-from hearthbook.queries.settings import NEWEST_EXAMPLES, SCORING_TODAY, TRAINING_PERIOD, temporary_warehouse
+from hearthbook.queries.settings import (
+    BACKTEST_AFTER,
+    NEWEST_EXAMPLES,
+    SCORING_TODAY,
+    TRAINING_PERIOD,
+    temporary_warehouse,
+)
 from hearthbook.sources.catalog import Catalog
 
 
@@ -21,6 +27,12 @@ def training_extract_newest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _training_extract(Catalog(spark, sf_dir), NEWEST_EXAMPLES)
 
 
+def recent_labelled_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The labelled transactions that are newer than the backtest's training data."""
+    sources = Catalog(spark, sf_dir)
+    return examples.recent_extract(sources.table("credit_transaction"), sources.table("categories"), BACKTEST_AFTER)
+
+
 def training_snapshot_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training extract as read back from its CSV snapshot. Storing it a second time finds the first copy."""
     warehouse = temporary_warehouse(spark, sf_dir)

@@ -7,13 +7,16 @@ SELECT id, processed_date, charged_amount, description, category_raw, account_nu
 WHERE date BETWEEN DATE '2024-01-31' AND DATE '2024-02-29'
 """
 
-TRAINING_EXTRACT = """
+_LABELLED = """
 SELECT ledger.id, processed_date, charged_amount, description, categories.category AS category_name, ledger.category,
        category_raw, account_number
 FROM credit_transaction ledger JOIN categories ON ledger.category = categories.id
-WHERE processed_date BETWEEN DATE '2020-01-01' AND DATE '2023-08-01'
 """
 
+TRAINING_EXTRACT = f"{_LABELLED} WHERE processed_date BETWEEN DATE '2020-01-01' AND DATE '2023-08-01'"
+
+RECENT_LABELLED_EXTRACT = f"{_LABELLED} WHERE processed_date > DATE '2022-02-01' AND ledger.category != 0"
+
 TRAINING_EXTRACT_NEWEST = f"""
 SELECT *, (row_number() OVER (ORDER BY processed_date DESC, id))::INT AS place FROM ({TRAINING_EXTRACT})
 QUALIFY place <= 1000

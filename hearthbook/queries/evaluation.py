@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.operators import evaluation
+from hearthbook.queries.settings import WATCHED_CATEGORIES
 from hearthbook.sources.catalog import Catalog
 
 
@@ -39,6 +40,14 @@ def prediction_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def watched_category_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The wrong predictions that take a transaction out of a watched category or put it into one."""
+    sources = Catalog(spark, sf_dir)
+    errors = evaluation.errors_involving(_cases(sources), WATCHED_CATEGORIES)
+    shown = errors.select("id", "description", "proba", "true_class", "predicted_class")
+    return evaluation.with_class_names(shown, sources.table("categories"))
+
+
 def precise_class_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The categories that are predicted precisely enough to trust, and how much they cover."""
     return evaluation.precise_class_coverage(_cases(Catalog(spark, sf_dir)))

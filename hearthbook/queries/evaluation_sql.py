@@ -62,6 +62,12 @@ SELECT id, row_number() OVER (ORDER BY proba DESC, id) AS place, proba, true_cla
 FROM (SELECT *, {_NAMES} FROM predicted WHERE NOT is_correct)
 """
 
+WATCHED_CATEGORY_ERRORS = f"""
+WITH {_CASES}
+SELECT id, description, proba, true_class, predicted_class, {_NAMES} FROM predicted
+WHERE NOT is_correct AND list_has_any([true_class, predicted_class], [4, 17, 18, 20, 34])
+"""
+
 PRECISE_CLASS_COVERAGE = f"""
 WITH {_CASES}
 SELECT class_id, coalesce(sum(given), 0)::BIGINT AS predicted_count, sum(correct) / sum(given) AS precision_score,

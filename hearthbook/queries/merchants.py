@@ -28,6 +28,12 @@ def merchant_name_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     return merchants.search_names(sources.table("credit_transaction"), sources.rules, SEARCH_TERM)
 
 
+def merchant_label_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The merchants that were labelled by hand in more than one way."""
+    sources = Catalog(spark, sf_dir)
+    return merchants.label_conflicts(sources.table("credit_transaction"), sources.table("categories"), sources.rules)
+
+
 def search_cache_misses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The search queries of the ledger that are not cached yet."""
     sources = Catalog(spark, sf_dir)

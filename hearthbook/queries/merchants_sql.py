@@ -106,6 +106,16 @@ SELECT normalized, count(*) AS transaction_count, count(DISTINCT description) AS
 FROM credit_transaction JOIN names USING (description) WHERE contains(normalized, 'market') GROUP BY normalized
 """
 
+MERCHANT_LABEL_CONFLICTS = f"""
+WITH RECURSIVE {NAMES}
+SELECT normalized, (sum(n) OVER merchant)::BIGINT AS labelled_count, count(*) OVER merchant AS label_count,
+       category AS top_label, n / sum(n) OVER merchant AS top_share
+FROM (SELECT normalized, category, count(*) AS n FROM credit_transaction JOIN names USING (description)
+      WHERE category IN (SELECT id FROM categories) GROUP BY ALL)
+WINDOW merchant AS (PARTITION BY normalized)
+QUALIFY label_count > 1 AND row_number() OVER (PARTITION BY normalized ORDER BY n DESC, category) = 1
+"""
+
 SEARCH_CACHE_MISSES = f"""
 SELECT {_QUERY} AS query, count(*) AS transaction_count, count(DISTINCT description) AS description_count,
        max(date) AS last_date

@@ -25,6 +25,9 @@ SCORING_TODAY = date(2024, 2, 14)
 
 SEARCH_TERM = "market"
 
+# The everyday categories whose mistakes are watched: lunch, fuel, transit, food and power.
+WATCHED_CATEGORIES = (4, 17, 18, 20, 34)
+
 
 def temporary_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
     return Warehouse.temporary(Catalog(spark, sf_dir))

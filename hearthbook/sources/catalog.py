@@ -28,7 +28,8 @@ SOURCE_SCHEMAS = {
     "provider_responses": schemas.PROVIDER_RESPONSES,
 }
 
-DOCUMENT_BYTES_PER_TASK = 128 * 1024
+MIN_DOCUMENT_BYTES_PER_TASK = 128 * 2**10
+SPLIT_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -52,13 +53,11 @@ class Catalog:
         """Read a table of JSON documents for parsing.
 
         JSON compresses so well that a few megabytes, which Spark would give to one task, are a lot of work.
-        A table that would leave cores idle is therefore spread out by its id. A large one is left as it is.
+        A table of less than one full split per core is therefore spread out by its id. A larger one stays as it is.
         """
-        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
-        if (tasks := rows.rdd.getNumPartitions()) >= cores:
-            return rows
-        wanted = min(cores, self.location(name).size() // DOCUMENT_BYTES_PER_TASK)
-        return rows.repartition(wanted, rows.columns[0]) if wanted > tasks else rows
+        rows, cores, size = self.table(name), self.spark.sparkContext.defaultParallelism, self.location(name).size()
+        tasks = min(cores, size // MIN_DOCUMENT_BYTES_PER_TASK)
+        return rows.repartition(tasks, rows.columns[0]) if tasks > 1 and size < cores * SPLIT_BYTES else rows
 
     @cached_property
     def rules(self) -> RuleBook:

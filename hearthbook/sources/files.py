@@ -48,13 +48,6 @@ class Location:
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
-    def make_temporary_folder(self) -> None:
-        """Make a folder that did not exist before and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self.make_folder()
-        self._file_system.deleteOnExit(self._hadoop_path)
-
     def move_to(self, target: "Location") -> None:
         """Rename this file or folder. An existing target is never replaced."""
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
@@ -76,6 +69,19 @@ class Location:
             stream.close()
 
 
+class ScratchFolder(Location):
+    """A new, uniquely named folder inside `parent`. It is removed when discarded or when the application ends."""
+
+    def __init__(self, parent: Location) -> None:
+        super().__init__(parent.spark, (parent / f"hearthbook-{uuid.uuid4().hex}").path)
+        self.make_folder()
+        self._file_system.deleteOnExit(self._hadoop_path)
+
+    def discard(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)
+
+
 @dataclass(frozen=True)
 class VersionLog:
     """JSON entries numbered from 1 in `<folder>/_versions`. An entry appears whole or not at all."""

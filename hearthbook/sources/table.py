@@ -33,6 +33,7 @@ class _Version:
     schema: dict[str, Any] | None = None
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
     folders: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
@@ -54,6 +55,7 @@ class Table:
         schema: The columns. Without it, the table takes those of the rows it is given.
         key: The columns that identify a row for `insert_new` and `upsert`.
         partition_by: The columns by which the files are laid out.
+        sort_by: The columns by which each file is sorted, so that a filter on them skips most of its pages.
         starts_from: Existing Parquet data that is the table's first content. It is read in place, and columns
             that it lacks are null.
     """
@@ -62,6 +64,7 @@ class Table:
     schema: StructType | None = None
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
     starts_from: str | None = None
 
     @classmethod
@@ -70,7 +73,7 @@ class Table:
         version = cls(location)._current()
         if not version.number:
             raise NotFoundError(f"no table is stored at {location.path}")
-        return cls(location, StructType.fromJson(version.schema), version.key, version.partition_by)
+        return cls(location, StructType.fromJson(version.schema), version.key, version.partition_by, version.sort_by)
 
     def exists(self) -> bool:
         """Whether the table has first content or has ever been written."""
@@ -84,13 +87,11 @@ class Table:
         version, schema = self._current(), self.schema
         if not version.patches:
             return self._scan(version.folders, schema)
-        patches = self._scan(version.patches, record(schema, **{_PATCH_NUMBER: INT}))
-        newest = patches if len(version.patches) == 1 else last_per_key(patches, self.key, [_PATCH_NUMBER])
-        newest = newest.select(schema.names)
+        newest = self._newest(version.patches).select(schema.names)
         if not version.folders:
             return newest
-        unpatched = join_on(self._scan(version.folders, schema), patches.select(*self.key), self.key, "left_anti")
-        return unpatched.unionByName(newest)
+        patched_keys = self._scan(version.patches, schema).select(*self.key)
+        return join_on(self._scan(version.folders, schema), patched_keys, self.key, "left_anti").unionByName(newest)
 
     def matching(self, rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
         """The stored rows that agree with one of `rows` in `columns`, by default in the key.
@@ -127,10 +128,10 @@ class Table:
         if version.holds(batch):
             return
         rows = self._conform(rows)
-        patch = self._write(rows.withColumn(_PATCH_NUMBER, F.lit(version.number)))
-        self._commit(replace(version, patches=[*version.patches, patch]), rows.schema, batch)
-        if len(version.patches) >= MAX_PATCHES:
-            self.compact()
+        patches = [*version.patches, self._write(rows.withColumn(_PATCH_NUMBER, F.lit(version.number)))]
+        if len(patches) > MAX_PATCHES:
+            patches = [self._write(self._newest(patches))]
+        self._commit(replace(version, patches=patches), rows.schema, batch)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content. They may be derived from the table itself."""
@@ -156,15 +157,20 @@ class Table:
 
     def _commit(self, version: _Version, schema: StructType, batch: Batch | None = None) -> None:
         batches = {**version.batches, batch.stream: batch.number} if batch else version.batches
-        layout = {"schema": schema.jsonValue(), "key": self.key, "partition_by": self.partition_by}
-        following = replace(version, number=version.number + 1, batches=batches, **layout)
+        layout = {"key": self.key, "partition_by": self.partition_by, "sort_by": self.sort_by}
+        following = replace(version, number=version.number + 1, schema=schema.jsonValue(), batches=batches, **layout)
         VersionLog(self.location).publish(following.number, asdict(following))
 
+    def _newest(self, patches: list[str]) -> DataFrame:
+        rows = self._scan(patches, record(self.schema, **{_PATCH_NUMBER: INT}))
+        return rows if len(patches) == 1 else last_per_key(rows, self.key, [_PATCH_NUMBER])
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.schema.names).to(self.schema) if self.schema else rows
 
     def _write(self, rows: DataFrame) -> str:
         folder = (self.location / "data" / uuid.uuid4().hex).path
+        rows = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
         rows.write.partitionBy(*self.partition_by).parquet(folder)
         return folder
 

@@ -1,5 +1,6 @@
 """The tables that the jobs maintain, all under one folder."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -34,7 +35,7 @@ class Warehouse:
     @classmethod
     def temporary(cls, sources: Catalog) -> "Warehouse":
         """A new warehouse in shared scratch space that lasts as long as the application."""
-        return cls(sources, scratch_folder(sources.spark))
+        return cls(sources, scratch_folder(sources.spark).path)
 
     @property
     def spark(self) -> SparkSession:
@@ -53,15 +54,15 @@ class Warehouse:
 
     @property
     def ledger(self) -> Table:
-        return self._continued("credit_transaction", transactions.TRACED_LEDGER, "id")
+        return self._continued("credit_transaction", transactions.TRACED_LEDGER, ["id"], sort_by=["date"])
 
     @property
     def balances(self) -> Table:
-        return self._continued("bank_balance", schemas.BALANCES, "account_number", "date")
+        return self._continued("bank_balance", schemas.BALANCES, ["account_number", "date"])
 
     @property
     def feature_cache(self) -> Table:
-        return self._continued("feature_cache", enrichment.TRACED_CACHE, *enrichment.CACHE_KEY)
+        return self._continued("feature_cache", enrichment.TRACED_CACHE, enrichment.CACHE_KEY)
 
     @property
     def card_archive(self) -> Table:
@@ -112,6 +113,7 @@ class Warehouse:
         answers = enrichment.Answers(self.feature_cache.read(), self.sources.table("provider_responses"))
         return Lookups(self.sources.rules, answers)
 
-    def _continued(self, name: str, schema: StructType, *key: str) -> Table:
+    def _continued(self, name: str, schema: StructType, key: Sequence[str], sort_by: Sequence[str] = ()) -> Table:
         source = self.sources.location(name)
-        return Table(self.location(name), schema, key, starts_from=source.path if source.exists() else None)
+        first_content = source.path if source.exists() else None
+        return Table(self.location(name), schema, key, sort_by=sort_by, starts_from=first_content)

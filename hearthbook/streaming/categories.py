@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthbook.operators.enrichment import CACHE_KEY, merge_answers
+from hearthbook.operators.examples import SCORING_COLUMNS
 from hearthbook.plans.scoring import Scorer
 from hearthbook.schemas import PROVIDER_RESPONSES
 from hearthbook.sources.table import Batch, Table
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.streaming.runner import start_stream
-from hearthbook.workspace import materialize
+from hearthbook.workspace import materialized
 
 
 def fetch_log(warehouse: Warehouse) -> Table:
@@ -25,10 +26,10 @@ def stream_provider_answers(responses: DataFrame, warehouse: Warehouse, interval
     log, cache = fetch_log(warehouse), warehouse.feature_cache
 
     def apply_batch(rows: DataFrame, batch: Batch) -> None:
-        fresh = _unseen(rows, log)
-        earlier = log.matching(fresh.select(*CACHE_KEY).distinct(), CACHE_KEY)
-        cache.upsert(merge_answers(cache.read(), fresh.unionByName(earlier)), batch)
-        log.append(fresh, batch)
+        with materialized(_unseen(rows, log)) as fresh:
+            keys = fresh.select(*CACHE_KEY).distinct()
+            cache.upsert(merge_answers(cache.matching(keys), fresh.unionByName(log.matching(keys, CACHE_KEY))), batch)
+            log.append(fresh, batch)
 
     return start_stream(responses, warehouse, "answer_stream", apply_batch, interval)
 
@@ -38,13 +39,14 @@ def stream_predictions(ledger_rows: DataFrame, warehouse: Warehouse, interval: s
     scorer, table = Scorer.latest(warehouse), warehouse.predictions
 
     def apply_batch(rows: DataFrame, batch: Batch) -> None:
-        table.append(scorer.predict(_unseen(rows, table), warehouse.lookups()), batch)
+        with materialized(_unseen(rows, table)) as fresh:
+            table.append(scorer.predict(fresh, warehouse.lookups()), batch)
 
-    return start_stream(ledger_rows, warehouse, "prediction_stream", apply_batch, interval)
+    return start_stream(ledger_rows.select(*SCORING_COLUMNS), warehouse, "prediction_stream", apply_batch, interval)
 
 
 def _unseen(rows: DataFrame, table: Table) -> DataFrame:
-    """One row for each key of a batch that the table lacks. They are stored, so the table is searched only once."""
+    """One row for each key of a batch that the table lacks."""
     key = list(table.key)
     distinct = rows.dropDuplicates(key)
-    return materialize(distinct.join(table.matching(distinct), key, "left_anti"))
+    return distinct.join(table.matching(distinct), key, "left_anti")

@@ -7,7 +7,7 @@ its batch number, which keeps a repeated batch from counting twice.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,7 +29,7 @@ DAILY_TOTALS = record(
 
 
 def daily_totals(warehouse: Warehouse) -> Table:
-    return Table(warehouse.location("daily_totals"), DAILY_TOTALS, mart.DAY_KEY)
+    return Table(warehouse.location("daily_totals"), DAILY_TOTALS, mart.DAY_KEY, sort_by=["date"])
 
 
 def late_expenses(warehouse: Warehouse) -> Table:
@@ -37,7 +37,7 @@ def late_expenses(warehouse: Warehouse) -> Table:
 
 
 def theme_months(warehouse: Warehouse) -> Table:
-    return Table(warehouse.location("theme_months"), budget.THEME_MONTHS, budget.THEME_MONTH_KEY)
+    return Table(warehouse.location("theme_months"), budget.THEME_MONTHS, budget.THEME_MONTH_KEY, sort_by=["yearmonth"])
 
 
 def stream_daily_expenses(transactions: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -46,20 +46,21 @@ def stream_daily_expenses(transactions: DataFrame, warehouse: Warehouse, interva
     sums = [F.sum(name).alias(name) for name in DAILY_TOTALS.names if name not in mart.DAY_KEY]
 
     def add_totals(expenses: DataFrame, batch: Batch) -> None:
-        added = expenses.groupBy(*mart.DAY_KEY).agg(
+        summed = expenses.groupBy(*mart.DAY_KEY).agg(
             F.expr("count_if(NOT is_late) AS transaction_count"),
             F.expr("sum(IF(is_late, NULL, cents)) AS daily_cents"),
             F.expr("count_if(is_late) AS late_count"),
         )
-        totals.upsert(added.unionByName(totals.matching(added)).groupBy(*mart.DAY_KEY).agg(*sums), batch)
+        with cached(summed) as added:
+            touched = totals.matching(added).where(_within_range(added, "date"))
+            totals.upsert(added.unionByName(touched).groupBy(*mart.DAY_KEY).agg(*sums), batch)
 
-    def apply_batch(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows) as expenses:
-            run_together(
-                warehouse.spark,
-                lambda: add_totals(expenses, batch),
-                lambda: late_expenses(warehouse).append(expenses.where("is_late"), batch),
-            )
+    def apply_batch(expenses: DataFrame, batch: Batch) -> None:
+        run_together(
+            warehouse.spark,
+            lambda: add_totals(expenses, batch),
+            lambda: late_expenses(warehouse).append(expenses.where("is_late"), batch),
+        )
 
     staged = mart.stage_expenses(transactions).where("date IS NOT NULL")
     is_late = F.datediff(utc_day("loaded_at"), "date") > LATE_AFTER_DAYS
@@ -71,12 +72,10 @@ def stream_mart(transactions: DataFrame, warehouse: Warehouse, interval: str | N
     """Keep the expense mart current. A late row also corrects the later days of its month."""
     table = warehouse.expense_mart
 
-    def apply_batch(rows: DataFrame, batch: Batch) -> None:
-        with cached(mart.daily_expenses(rows)) as daily:
-            # Naming the batch's months lets the scan skip the mart's other partitions.
-            months = daily.agg(F.collect_set("yearmonth")).first()[0]
-            stored = table.read().where(F.col("yearmonth").isin(months))
-            table.upsert(mart.add_daily_expenses(stored, daily), batch)
+    def apply_batch(expenses: DataFrame, batch: Batch) -> None:
+        with cached(mart.daily_expenses(expenses)) as added:
+            touched = table.matching(added, mart.MONTH_KEY).where(_within_range(added, "yearmonth"))
+            table.upsert(mart.add_daily_expenses(touched, added), batch)
 
     staged = mart.stage_expenses(transactions).where("date IS NOT NULL").select(*mart.DAY_KEY, "category", "charged")
     return start_stream(staged, warehouse, "mart_stream", apply_batch, interval)
@@ -96,7 +95,14 @@ def stream_breaches(
     terms = budget.Budget(warehouse.categories, warehouse.sources.table("household_accounts"), limits)
 
     def apply_batch(expenses: DataFrame, batch: Batch) -> None:
-        table.upsert(budget.add_to_theme_months(table.read(), expenses, terms), batch)
+        with cached(budget.theme_days(expenses, terms)) as added:
+            touched = table.matching(added).where(_within_range(added, "yearmonth"))
+            table.upsert(budget.add_theme_days(touched, added, terms), batch)
 
     counted = mart.stage_expenses(transactions).select(*mart.DAY_KEY, "charged").dropna()
     return start_stream(counted, warehouse, "breach_stream", apply_batch, interval)
+
+
+def _within_range(batch_rows: DataFrame, column: str) -> Column:
+    """A filter for the span of time that a batch covers, which lets the scan of a table skip its other months."""
+    return F.col(column).between(*batch_rows.select(F.min(column), F.max(column)).first())

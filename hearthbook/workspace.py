@@ -12,14 +12,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from hearthbook.errors import ConfigError, InputError
-from hearthbook.sources.files import Location
+from hearthbook.sources.files import Location, ScratchFolder
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder under `spark.checkpoint.dir`. It is removed when the application ends."""
-    folder = Location(spark, _shared_folder(spark)) / f"hearthbook-{uuid.uuid4().hex}"
-    folder.make_temporary_folder()
-    return folder.path
+def scratch_folder(spark: SparkSession) -> ScratchFolder:
+    """Make a new folder under `spark.checkpoint.dir`, which every executor can reach."""
+    return ScratchFolder(Location(spark, _shared_folder(spark)))
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -33,10 +31,22 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared storage and read them back, without their lineage."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but only for the length of a block, so that a stream does not pile up scratch files."""
+    folder = scratch_folder(rows.sparkSession)
+    try:
+        yield _store(rows, folder)
+    finally:
+        folder.discard()
+
+
+def _store(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager

@@ -96,10 +96,14 @@ def test_weights_and_answers_equal_the_plain_version(model, new_rows):
     assert answers == [(id, label, pytest.approx(p, abs=1e-6)) for id, (label, p) in enumerate(expected)]
 
 
-def test_class_probabilities_equal_the_plain_version(model, new_rows):
+def test_the_likeliest_classes_equal_the_plain_version(model, new_rows):
     _, probabilities = plain_model()
-    expected = [(row[0], label, pytest.approx(p, abs=1e-6)) for row in NEW_ROWS for label, p in probabilities(row).items()]
-    assert values(model.class_probabilities(new_rows), "id", "class_id", "probability") == expected
+    expected = [
+        (row[0], place, label, pytest.approx(probability, abs=1e-6))
+        for row in NEW_ROWS
+        for place, (label, probability) in enumerate(Counter(probabilities(row)).most_common(3), 1)
+    ]
+    assert values(model.likeliest_classes(new_rows, 3), "id", "place", "class_id", "probability") == expected
 
 
 def test_contributions_add_up_to_the_probability(model, new_rows):

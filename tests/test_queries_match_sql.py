@@ -53,11 +53,13 @@ STATEMENTS = {
     budget.budget_report: budget_sql.BUDGET_REPORT,
     budget.budget_totals: budget_sql.BUDGET_TOTALS,
     budget.budget_progress_messages: budget_sql.BUDGET_PROGRESS_MESSAGES,
+    budget.budget_outbox_messages: budget_sql.BUDGET_OUTBOX_MESSAGES,
     budget.theme_drilldown: budget_sql.THEME_DRILLDOWN,
     budget.budget_weekly_history: budget_sql.BUDGET_WEEKLY_HISTORY,
     merchants.merchant_name_normalize: merchants_sql.MERCHANT_NAME_NORMALIZE,
     merchants.merchant_word_frequencies: merchants_sql.MERCHANT_WORD_FREQUENCIES,
     merchants.merchant_name_search: merchants_sql.MERCHANT_NAME_SEARCH,
+    merchants.merchant_label_conflicts: merchants_sql.MERCHANT_LABEL_CONFLICTS,
     merchants.search_cache_misses: merchants_sql.SEARCH_CACHE_MISSES,
     merchants.search_enrichment: merchants_sql.SEARCH_ENRICHMENT,
     merchants.place_enrichment: merchants_sql.PLACE_ENRICHMENT,
@@ -68,6 +70,7 @@ STATEMENTS = {
     merchants.nearest_category: merchants_sql.NEAREST_CATEGORY,
     datasets.scoring_extract: datasets_sql.SCORING_EXTRACT,
     datasets.training_extract_newest: datasets_sql.TRAINING_EXTRACT_NEWEST,
+    datasets.recent_labelled_extract: datasets_sql.RECENT_LABELLED_EXTRACT,
     datasets.training_set_clean: datasets_sql.TRAINING_SET_CLEAN,
     predictions.rule_cascade: predictions_sql.RULE_CASCADE,
     predictions.rule_hit_report: predictions_sql.RULE_HIT_REPORT,
@@ -79,6 +82,7 @@ STATEMENTS = {
     evaluation.confusion_matrix: evaluation_sql.CONFUSION_MATRIX,
     evaluation.classification_report: evaluation_sql.CLASSIFICATION_REPORT,
     evaluation.prediction_errors: evaluation_sql.PREDICTION_ERRORS,
+    evaluation.watched_category_errors: evaluation_sql.WATCHED_CATEGORY_ERRORS,
     evaluation.precise_class_coverage: evaluation_sql.PRECISE_CLASS_COVERAGE,
     evaluation.precise_class_errors: evaluation_sql.PRECISE_CLASS_ERRORS,
     evaluation.confusable_categories: evaluation_sql.CONFUSABLE_CATEGORIES,

@@ -4,13 +4,14 @@ import math
 import random
 import re
 from fractions import Fraction
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from hearthbook.operators.ranking import exact_quantiles, number_rows, sort_rows
 from hearthbook.queries import budget, collection, datasets, evaluation, merchants, predictions
-from hearthbook.workspace import materialize, scratch_folder
+from hearthbook.workspace import materialize, materialized
 from tests.builders import cached_answer, ledger_row
 from tests.support import frame, settings, values, write_sources
 
@@ -101,5 +102,10 @@ def test_filters_and_columns_reach_the_scan_and_all_work_stays_in_the_jvm(spark,
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
-def test_scratch_space_is_in_the_configured_shared_folder(spark):
-    assert scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
+def test_scratch_space_is_shared_and_only_its_own_folder_is_removed(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    kept = materialize(spark.range(3))
+    before = set(shared.iterdir())
+    with materialized(spark.range(3)) as rows:
+        assert all(str(shared) in file for file in rows.inputFiles())
+    assert (set(shared.iterdir()), kept.count()) == (before, 3)

@@ -73,12 +73,15 @@ def test_a_batch_is_applied_once_per_stream(table, pairs):
     assert values(table.read()) == [("one", 0), ("one", 1), ("other", 0)]
 
 
-def test_many_patches_are_compacted(table, pairs, monkeypatch):
+def test_many_patches_are_merged_without_rewriting_the_other_rows(table, pairs, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_PATCHES", 2)
-    for value in range(3):
+    table.append(pairs(("a", 9), ("b", 9)))
+    first_files = set(table.read().inputFiles())
+    for value in range(4):
         table.upsert(pairs(("a", value)))
-    assert values(table.read()) == [("a", 2)]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+    assert values(table.read()) == [("a", 3), ("b", 9)]
+    assert first_files < set(table.read().inputFiles())
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
 
 
 def test_first_content_is_read_in_place_and_left_alone(spark, tmp_path, pairs):
