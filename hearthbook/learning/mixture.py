@@ -142,7 +142,7 @@ class CountMixture:
         return f"CAST({_array([count / total for count in self.class_counts], 'D')} AS array<float>)"
 
     def _leave_one_out(self, values: DataFrame) -> DataFrame:
-        """Per example and signal, the trust in its value and the trusted share of its class, from the other examples."""
+        """Per example and signal, how far the other examples trust its value and back its class."""
         others = f"(support - 1 + {self.params.smoothing!r}D)"
         pairs = self.spreads.selectExpr("*", "posexplode(shares) AS (_class, share)").where("share > 0")
         for n in self._numbers:

@@ -60,7 +60,8 @@ def feature_importance(model: Model, rows: DataFrame) -> DataFrame:
 
     If nothing moved them, as with a single class, the features share equally.
     """
-    moves = model.explain(rows.select(*model.features)).groupBy("feature").agg(F.expr("sum(abs(contribution)) AS moved"))
+    explained = model.explain(rows.select(*model.features))
+    moves = explained.groupBy("feature").agg(F.expr("sum(abs(contribution)) AS moved"))
     return (
         moves.selectExpr("sum(moved) AS total", "sort_array(collect_list(struct(-moved, feature, moved))) AS ranked")
         .selectExpr("total", "posexplode(ranked) AS (position, entry)")

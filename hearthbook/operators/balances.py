@@ -12,8 +12,12 @@ def month_end_balances(balances: DataFrame) -> DataFrame:
     Of several balances on one day the lowest counts. History is first reduced to one row per account and month,
     and each such row is then repeated until the account's next one, which needs no range join.
     """
-    newest_first = [F.negative(F.unix_date("date")), "balance", "credit_limit", "credit_utilization", "balance_currency"]
-    closing = first_per_key(balances.withColumn("month", F.trunc("date", "month")), ["account_number", "month"], newest_first)
+    newest_first = F.negative(F.unix_date("date"))
+    closing = first_per_key(
+        balances.withColumn("month", F.trunc("date", "month")),
+        ["account_number", "month"],
+        [newest_first, "balance", "credit_limit", "credit_utilization", "balance_currency"],
+    )
     next_month = F.lead("month").over(Window.partitionBy("account_number").orderBy("month"))
     last_month = balances.select(F.trunc(F.max("date"), "month")).scalar()
     return (

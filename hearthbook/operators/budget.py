@@ -44,7 +44,11 @@ _THEME = """
         CASE holder WHEN 'first' THEN 'variable_first' WHEN 'second' THEN 'variable_second' ELSE 'variable_shared' END
     ) AS theme
 """
-_AMOUNTS = ("expense_cents / 100 AS expense", "limit_cents / 100 AS budget_limit", "(limit_cents - expense_cents) / 100 AS diff")
+_AMOUNTS = (
+    "expense_cents / 100 AS expense",
+    "limit_cents / 100 AS budget_limit",
+    "(limit_cents - expense_cents) / 100 AS diff",
+)
 
 
 @dataclass(frozen=True)
@@ -108,7 +112,11 @@ def report(spending: DataFrame) -> DataFrame:
 def totals(spending: DataFrame) -> DataFrame:
     """One day's theme spending summed per household and, under a null household, over all of them."""
     counted = spending.selectExpr(
-        "household_id", "expense_cents", "limit_cents", "1 AS theme_count", "int(expense_cents > limit_cents) over_count"
+        "household_id",
+        "expense_cents",
+        "limit_cents",
+        "1 AS theme_count",
+        "int(expense_cents > limit_cents) AS over_count",
     )
     sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counted.columns if name != "household_id"]
     households = counted.groupBy("household_id").agg(*sums)

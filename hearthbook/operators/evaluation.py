@@ -245,9 +245,8 @@ def confidence_extremes(cases: DataFrame, most: int = 10, least: int = 40, least
 
 def segment_performance(cases: DataFrame) -> DataFrame:
     """Macro F1 per weekday of billing and exact quartile of the amount."""
-    predicted = materialize(
-        cases.where(_PREDICTED).selectExpr("weekday(processed_date) weekday", "charged_amount", "true_class", "predicted_class")
-    )
+    needed = ("weekday(processed_date) AS weekday", "charged_amount", "true_class", "predicted_class")
+    predicted = materialize(cases.where(_PREDICTED).selectExpr(*needed))
     cuts = exact_quantiles(predicted, "charged_amount", QUARTILES)
     amount_bin = " + ".join(["0", *[f"int(charged_amount > {cut!r}D)" for cut in cuts]])
     segments = overall_scores(predicted.selectExpr("*", f"{amount_bin} AS amount_bin"), ["weekday", "amount_bin"])

@@ -63,4 +63,5 @@ def training_examples(extract: DataFrame, lookups: Lookups, config: Config, drop
 def with_subset(rows: DataFrame, training: Training) -> DataFrame:
     """Add `subset`, 'train' or 'validation'. It is drawn from the id and the seed, so row order plays no part."""
     draw = F.pmod(F.xxhash64(F.lit(training.seed), "id"), F.lit(_DRAW_RANGE))
-    return rows.withColumn("subset", F.when(draw < round(training.train_share * _DRAW_RANGE), TRAIN).otherwise(VALIDATION))
+    is_train = draw < round(training.train_share * _DRAW_RANGE)
+    return rows.withColumn("subset", F.when(is_train, TRAIN).otherwise(VALIDATION))

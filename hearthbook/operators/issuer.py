@@ -75,7 +75,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 def card_accounts(parsed: DataFrame) -> DataFrame:
     """One row per dashboard entry, with its number of vouchers, which is null without a usable statement."""
     return (
-        parsed.selectExpr("response_id", "cards", "transform_values(vouchers, (key, list) -> array_size(list)) AS sizes")
+        parsed.withColumn("sizes", F.transform_values("vouchers", lambda _, listed: F.array_size(listed)))
         .select("response_id", "sizes", numbered_elements("cards").alias("entry_index", "card"))
         .withColumns(
             {
@@ -103,7 +103,7 @@ def installments(parsed: DataFrame) -> DataFrame:
 
 
 def canonical_transactions(parsed: DataFrame) -> DataFrame:
-    """Each dashboard card's vouchers in force, with spending negative. `problem` names a missing or unreadable value."""
+    """Each dashboard card's vouchers in force, with spending negative. `problem` names an unusable value."""
     pairs = """
         flatten(array_compact(transform(cards, card -> transform(
             try_element_at(vouchers, concat('Index', card.cardIndex)), voucher -> struct(card, voucher)
@@ -154,8 +154,9 @@ def _read_vouchers(vouchers: DataFrame) -> DataFrame:
             OR voucher.voucherNumberRatz <=> '{VOIDED_NUMBER}'
             OR voucher.voucherNumberRatzOutbound <=> '{VOIDED_NUMBER}')"""
     )
-    # Domestic vouchers hold null, 0 or false here. They all become null, so that only an amount marks outbound.
-    outbound_sum = F.expr("IF(voucher.dealSumOutbound RLIKE '[1-9]', try_cast(voucher.dealSumOutbound AS double), NULL)")
+    # Domestic vouchers hold null, 0 or false here. Only an amount marks a voucher as outbound.
+    outbound_sum = F.expr("try_cast(nullif(voucher.dealSumOutbound, 'false') AS double)")
+    numbers = f"IF(contains(memo, '{INSTALLMENT_WORD}'), regexp_extract_all(memo, '[0-9]+', 0), NULL) AS numbers"
     chosen = [
         f"IF(voucher.dealSumOutbound != 0, voucher.{outbound}, voucher.{domestic}) AS {name}"
         for name, (domestic, outbound) in _FIELD_PAIRS.items()
@@ -163,7 +164,7 @@ def _read_vouchers(vouchers: DataFrame) -> DataFrame:
     return (
         in_force.withColumn("voucher", F.col("voucher").withField("dealSumOutbound", outbound_sum))
         .selectExpr("*", *chosen, "coalesce(voucher.moreInfo, '') AS memo")
-        .selectExpr("*", f"IF(contains(memo, '{INSTALLMENT_WORD}'), regexp_extract_all(memo, '[0-9]+', 0), NULL) numbers")
+        .selectExpr("*", numbers)
         .selectExpr(
             "* EXCEPT (numbers)",
             "IF(array_size(numbers) >= 2, 'installments', 'normal') AS type",

@@ -34,11 +34,12 @@ def progress(spending: DataFrame) -> DataFrame:
 def outbox_messages(spending: DataFrame, budget: Budget, report_day: date) -> DataFrame:
     """Each household's messages by `position`: the status with the total first, then one per theme."""
     order = [TOTAL, *budget.limits]
+    position = F.coalesce(F.nullifzero(F.array_position(F.lit(order), F.col("theme"))), F.lit(len(order) + 1))
     heading = F.when(F.col("theme") == TOTAL, f"Daily status :: {report_day}")
     without_limit = F.concat(amount_text(F.col("expense_cents")), F.lit(f" {CURRENCY_SIGN}"))
     return progress(spending).select(
         "household_id",
-        F.coalesce(F.nullifzero(F.array_position(F.lit(order), F.col("theme"))), F.lit(len(order) + 1)).alias("position"),
+        position.alias("position"),
         "theme",
         F.concat_ws("\n\n", heading, "theme", "bar", F.coalesce("amounts", without_limit)).alias("text"),
     )

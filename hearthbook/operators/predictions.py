@@ -1,7 +1,6 @@
 """From a classifier's answer to the final prediction: class rules correct it, and unreliable classes are withheld."""
 
 from collections.abc import Mapping, Sequence
-from types import MappingProxyType
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,14 +11,14 @@ from hearthbook.operators.mart import NON_EXPENSE_CATEGORIES
 from hearthbook.operators.rules import RULE_TYPE, Match, RuleBook, first_rule, term_equals_text, text_in_term
 from hearthbook.schemas import BOOLEAN, DOUBLE, LONG, TEXT, record
 
-# The class rule sets in the order in which they are tried, each with the feature it looks at and how.
-CASCADE: Mapping[str, tuple[str, Match]] = MappingProxyType(
-    {
-        "raw_class": ("category_raw", term_equals_text),
-        "type_class": ("type", term_equals_text),
-        "name_class": ("normalized", text_in_term),
-    }
-)
+# Class rule sets in the order in which they are tried, each with the feature that it looks at and how.
+Cascade = Mapping[str, tuple[str, Match]]
+
+CASCADE: Cascade = {
+    "raw_class": ("category_raw", term_equals_text),
+    "type_class": ("type", term_equals_text),
+    "name_class": ("normalized", text_in_term),
+}
 
 # The categories that models predict with low precision. They are only given when certain.
 LOW_PRECISION_CLASSES = (7, 10, 11, 16, 26, 27, 29, 30, 31, 32, 38, 41, 43, 45, 46, 47)
@@ -58,7 +57,7 @@ def top_classes(scores: DataFrame, categories: DataFrame, count: int = 5) -> Dat
     )
 
 
-def with_deciding_rule(rows: DataFrame, rules: RuleBook, cascade: Mapping[str, tuple[str, Match]] = CASCADE) -> DataFrame:
+def with_deciding_rule(rows: DataFrame, rules: RuleBook, cascade: Cascade = CASCADE) -> DataFrame:
     """Add the `rule_set`, `rule_id` and `rule_class` of the first class rule that matches a row's features.
 
     All three are null without a match. A rule whose class is null still decides: it says to give no category.

@@ -3,7 +3,6 @@
 import math
 from collections.abc import Mapping
 from functools import reduce
-from types import MappingProxyType
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +14,7 @@ from hearthbook.functions.dates import month_text
 HLL_LOG_REGISTERS = 14
 # Quantiles are off by at most this fraction of the rows: 1 / 2,000.
 QUANTILE_ACCURACY = 2_000
-AMOUNT_QUANTILES: Mapping[str, float] = MappingProxyType(
-    {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
-)
+AMOUNT_QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 # A frequent-items sketch that tracks n items miscounts by at most this many n-ths of the rows.
 _FREQUENT_ITEMS_ERROR = 3.5
@@ -169,6 +166,7 @@ def approximate_frequent_merchants(ledger: DataFrame, min_share: float = 0.002)
     return (
         sketches.groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(row_count) AS total_count"))
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {tracked})) AS (description, estimated_count)", "total_count")
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {tracked}))", "total_count")
+        .toDF("description", "estimated_count", "total_count")
         .where(f"estimated_count >= {0.75 * min_share}D * total_count")
     )

@@ -9,8 +9,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthbook.functions.literals import array_literal
 from hearthbook.operators.keyed import join_on
-from hearthbook.workspace import materialize
+from hearthbook.workspace import collect_bounded, materialize
+
+# A range is a shuffle partition, so their number is a setting and does not grow with the rows.
+MAX_RANGES = 1_000_000
 
 
 def sort_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -32,15 +36,23 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str], group
     """
     marks = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     placed = materialize(sort_rows(rows, [*group, *order]).withColumns(marks))
-    earlier_ranges = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = (
-        placed.groupBy("_range", *group)
-        .agg(F.count("*").alias("_size"), F.min("_place").alias("_first_place"))
-        .withColumn("_rows_before", F.coalesce(F.sum("_size").over(earlier_ranges), F.lit(0)))
-    )
-    # Without groups there is one shift per range, which is few enough to broadcast.
-    numbered = join_on(placed, shifts if group else F.broadcast(shifts), ["_range", *group], "inner")
-    return numbered.select(*rows.columns, F.expr("_rows_before + _place - _first_place + 1").alias(name))
+    runs = placed.groupBy("_range", *group).agg(F.count("*").alias("_size"), F.min("_place").alias("_first_place"))
+    if group:
+        through_this_range = F.sum("_size").over(Window.partitionBy(*group).orderBy("_range"))
+        shifts = runs.withColumn("_shift", through_this_range - F.expr("_size + _first_place"))
+        shifted = join_on(placed, shifts, ["_range", *group], "inner")
+    else:
+        shifted = placed.withColumn("_shift", F.get(array_literal(_range_shifts(runs), "bigint"), "_range"))
+    return shifted.select(*rows.columns, F.expr("_place + _shift + 1").alias(name))
+
+
+def _range_shifts(runs: DataFrame) -> list[int | None]:
+    """By range, what turns a place into the number of rows before it. There is one run per range, so they are few."""
+    shifts, rows_before = {}, 0
+    for index, size, first_place in sorted(collect_bounded(runs, MAX_RANGES, "ranges")):
+        shifts[index] = rows_before - first_place
+        rows_before += size
+    return [shifts.get(index) for index in range(max(shifts, default=0) + 1)]
 
 
 def exact_quantiles(rows: DataFrame, column: str, shares: Sequence[Fraction]) -> list[Any]:
@@ -51,7 +63,7 @@ def exact_quantiles(rows: DataFrame, column: str, shares: Sequence[Fraction]) ->
     """
     counts = rows.where(F.isnotnull(column)).groupBy(F.col(column).alias("value")).count()
     placed = materialize(counts.repartitionByRange("value").withColumn("range", F.spark_partition_id()))
-    sizes = sorted(placed.groupBy("range").agg(F.sum("count")).collect())
+    sizes = sorted(collect_bounded(placed.groupBy("range").agg(F.sum("count")), MAX_RANGES, "ranges"))
     if not sizes:
         return []
     ends = list(accumulate(size for _, size in sizes))

@@ -135,7 +135,7 @@ def rejected_transactions(transactions: DataFrame, source: str) -> DataFrame:
 
 
 def finish_parsing(runs: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Shape runs that have `accounts` and a `problem`. Only a rejected run keeps its payload, and it has no accounts."""
+    """Shape parsed runs: one with a `problem` has a `rejected_payload` in place of its `accounts`."""
     return runs.selectExpr(
         "scrape_id",
         "scraped_at",

@@ -59,7 +59,9 @@ def score_rows(rows: DataFrame, warehouse: Warehouse) -> None:
     table.append(scorer.predict(unscored, warehouse.lookups()), check=check_one_per_row)
 
 
-def with_outside_answers(ledger: DataFrame, scores: DataFrame, lookups: Lookups, config: Config = Config()) -> DataFrame:
+def with_outside_answers(
+    ledger: DataFrame, scores: DataFrame, lookups: Lookups, config: Config = Config()
+) -> DataFrame:
     """The ledger rows that another classifier has scored, with their features and its most probable class."""
     # Features read their input twice, so the join is stored first.
     scored = materialize(ledger.select(*SCORING_COLUMNS).join(most_probable(scores), "id"))

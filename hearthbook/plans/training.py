@@ -128,16 +128,16 @@ def backtest(warehouse: Warehouse, last_training_day: date, config: Config = Con
     """
     labelled = examples.labelled_rows(warehouse.ledger.read(), warehouse.categories)
     usable = labelled.where(~F.col(LABEL).isin(NO_LABEL, *config.cleaning.excluded_labels))
-    rows = materialize(
-        with_features(usable, warehouse.lookups(), config).select("id", "processed_date", LABEL, *config.training.features)
-    )
+    derived = with_features(usable, warehouse.lookups(), config)
+    rows = materialize(derived.select("id", "processed_date", LABEL, *config.training.features))
     is_past = F.col("processed_date") <= last_training_day
     model = fit_model(examples.trainable_rows(rows.where(is_past), config.cleaning), config)
 
-    answers = warehouse.table(f"backtests/{last_training_day}/answers")
+    folder = f"backtests/{last_training_day}"
+    answers = warehouse.table(f"{folder}/answers")
     answers.replace(model.predict(rows.where(~is_past)).drop(*model.features))
     cases = answers.read().selectExpr(f"{LABEL} AS true_class", "model_class AS predicted_class")
-    warehouse.table(f"backtests/{last_training_day}/classification_report").replace(evaluation.classification_report(cases))
+    warehouse.table(f"{folder}/classification_report").replace(evaluation.classification_report(cases))
     return answers.read()
 
 

@@ -9,7 +9,8 @@ _LEDGER_COLUMNS = """
 def _document(text: str) -> str:
     """DuckDB accepts a comma before a closing bracket, which JSON does not."""
     outside_strings = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '""', 'g')"""
-    return rf"CASE WHEN json_valid({text}) AND NOT regexp_matches({outside_strings}, ',\s*[\]}}]') THEN {text}::JSON END"
+    stray_comma = rf"regexp_matches({outside_strings}, ',\s*[\]}}]')"
+    return f"CASE WHEN json_valid({text}) AND NOT {stray_comma} THEN {text}::JSON END"
 
 
 def _timestamp(text: str) -> str:

@@ -30,7 +30,8 @@ def _first_rule(rule_set: str, condition: str, result: str) -> str:
 
 
 # DuckDB's lower() does not know that a Greek capital sigma has its own small form at the end of a word.
-_LOWER_TEXT = r"lower(regexp_replace(text, '([\p{Lu}\p{Ll}])Σ([.\pC]*\z|[.\p{Cf}]*[^.\p{Cf}\p{Lu}\p{Ll}])', '\1ς\2', 'g'))"
+_FINAL_SIGMA = r"([\p{Lu}\p{Ll}])Σ([.\pC]*\z|[.\p{Cf}]*[^.\p{Cf}\p{Lu}\p{Ll}])"
+_LOWER_TEXT = rf"lower(regexp_replace(text, '{_FINAL_SIGMA}', '\1ς\2', 'g'))"
 
 NAMES = rf"""
 texts AS (SELECT description, description AS text, count(*) AS transaction_count FROM credit_transaction GROUP BY ALL),
@@ -183,5 +184,6 @@ nearest AS (
                     FROM centroids) AS best
     FROM usable
 )
-SELECT vec_id, best.label AS nearest_label, -best.distance AS similarity FROM embeddings LEFT JOIN nearest USING (vec_id)
+SELECT vec_id, best.label AS nearest_label, -best.distance AS similarity
+FROM embeddings LEFT JOIN nearest USING (vec_id)
 """

@@ -25,7 +25,8 @@ def bank_balance_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = temporary_warehouse(spark, sf_dir)
     replay(warehouse.sources.documents("bank_scrapes"), warehouse, collectors.stream_balances, by="scrape_id")
     reading = ("date", "balance", "credit_limit", "credit_utilization", "balance_currency")
-    return collectors.current_balances(warehouse).read().select("account_number", "scrape_id", *reading, "reading_count")
+    balances = collectors.current_balances(warehouse).read()
+    return balances.select("account_number", "scrape_id", *reading, "reading_count")
 
 
 def daily_expenses_stream(spark: SparkSession, sf_dir: str) -> DataFrame:

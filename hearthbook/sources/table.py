@@ -18,6 +18,7 @@ from hearthbook.sources.files import Location, VersionLog
 
 MAX_PATCHES = 32
 _PATCH_NUMBER = "_patch_number"
+_DATA = "data/"
 
 
 class Batch(NamedTuple):
@@ -145,9 +146,9 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of older versions and of failed writes, for a retention policy to clear while no job runs."""
-        version, data = self._current(), self.location / "data"
-        in_use = {folder.rsplit("/", 1)[-1] for folder in version.folders + version.patches}
-        return [(data / name).path for name in data.child_names() if name not in in_use]
+        version = self._current()
+        present = {_DATA + name for name in (self.location / _DATA).child_names()}
+        return [self._path(folder) for folder in sorted(present - {*version.folders, *version.patches})]
 
     def _current(self) -> _Version:
         log = VersionLog(self.location)
@@ -169,17 +170,21 @@ class Table:
         return rows.select(self.schema.names).to(self.schema) if self.schema else rows
 
     def _write(self, rows: DataFrame) -> str:
-        folder = (self.location / "data" / uuid.uuid4().hex).path
+        folder = _DATA + uuid.uuid4().hex
         rows = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
-        rows.write.partitionBy(*self.partition_by).parquet(folder)
+        rows.write.partitionBy(*self.partition_by).parquet(self._path(folder))
         return folder
 
+    def _path(self, folder: str) -> str:
+        """The table's own folders are listed relative to it, so that it can be moved or copied."""
+        return (self.location / folder).path if folder.startswith(_DATA) else folder
+
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        spark = self.location.spark
-        if not folders:
+        spark, paths = self.location.spark, [self._path(folder) for folder in folders]
+        if not paths:
             return no_rows(spark, schema)
         if not self.partition_by:
-            return spark.read.schema(schema).parquet(*folders)
+            return spark.read.schema(schema).parquet(*paths)
         # Spark discovers partition values under one root at a time.
-        scans = [spark.read.schema(schema).parquet(folder) for folder in folders]
+        scans = [spark.read.schema(schema).parquet(path) for path in paths]
         return reduce(DataFrame.unionByName, scans).select(schema.names)

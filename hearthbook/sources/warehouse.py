@@ -115,5 +115,5 @@ class Warehouse:
 
     def _continued(self, name: str, schema: StructType, key: Sequence[str], sort_by: Sequence[str] = ()) -> Table:
         source = self.sources.location(name)
-        first_content = source.path if source.exists() else None
+        first_content = source.uri() if source.exists() else None
         return Table(self.location(name), schema, key, sort_by=sort_by, starts_from=first_content)

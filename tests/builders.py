@@ -91,8 +91,9 @@ def rules(**rule_sets: list) -> list[dict]:
     for rule_set, entries in rule_sets.items():
         for entry in entries:
             term, outcome = entry if isinstance(entry, tuple) else (entry, "")
-            result = {"replacement": outcome} if isinstance(outcome, str) else {"replacement": "", "category_id": outcome}
-            rows.append({"rule_id": len(rows) + 1, "rule_set": rule_set, "term": term, **result})
+            column = "replacement" if isinstance(outcome, str) else "category_id"
+            rule = {"rule_id": len(rows) + 1, "rule_set": rule_set, "term": term, "replacement": ""}
+            rows.append(rule | {column: outcome})
     return rows
 
 

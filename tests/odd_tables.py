@@ -32,14 +32,18 @@ WORDS = [
     *("mkt", "MKT", "market", "Supermarket", "st.mall", "stxmall", "co", "co op", "ltd", "Ltd.", "a+b", "$1", "${x}"),
     *("קפה", 'בע"מ', "דלק", "דלק מנטה", "ΟΔΟΣ", "𝐀co", "😀co", "co_", "fee", "17", "01", "MISSING", "%0A", "\\"),
 ]
-GAPS = [" ", " ", " ", "  ", "-", ".", "\t", "\r\n", "\xa0", "‏", ""]
+GAPS = [" ", " ", " ", "  ", "-", ".", "\t", "\r\n", "\xa0", "\u200f", ""]
 ACCOUNT_NUMBERS = ["0001", "0001", "0002", "0003", "1", ""]
 LABELS = [None, None, 0, 5, 5, 10, 17, 20, 20, 20, 21, 25, 41, 47, 99]
 AMOUNTS = [0.0, -0.04, 0.05, -0.05, 10.25, -35.2, -18.0, -18.0, -420.1, 849.99, 1300.25, -2600.0]
-TIMESTAMPS = [
-    *("2024-04-30T23:59:59.999Z", "2024-05-01T00:00:00.000Z", "2024-02-29T21:00:00.000Z", "2024-06-03T21:30:00.000Z") * 5,
-    *("2023-02-29T00:00:00.000Z", "2024-05-03T24:00:00.000Z", "2024-05-03", "Invalid Date", "", None, ABSENT),
+REAL_TIMES = [
+    "2024-04-30T23:59:59.999Z",
+    "2024-05-01T00:00:00.000Z",
+    "2024-02-29T21:00:00.000Z",
+    "2024-06-03T21:30:00.000Z",
 ]
+UNREAL_TIMES = ["2023-02-29T00:00:00.000Z", "2024-05-03T24:00:00.000Z", "2024-05-03", "Invalid Date", "", None, ABSENT]
+TIMESTAMPS = REAL_TIMES * 5 + UNREAL_TIMES
 START_DATES = [None, None, None, "", "2024-01-31", "2024-05-01", "2000-12-31", "2024-02-30", " 2024-05-01", "1/5/2024"]
 RUN_TIMES = ["2024-05-20T08:00:00", "2024-05-31T23:59:59.999999", "2024-06-01T00:00:00", "2024-06-09T22:30:00"]
 OTHER_PAYLOADS = [
@@ -117,7 +121,9 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         return accounts(*some(reported, 3), **pick([{}, {}, {"notice": None}, {"notice": pick(texts)}]))
 
     def runs(make_payload) -> list[dict]:
-        written = [json.dumps(make_payload(), indent=pick([None, 1]), ensure_ascii=pick([True, False])) for _ in range(70)]
+        written = [
+            json.dumps(make_payload(), indent=pick([None, 1]), ensure_ascii=pick([True, False])) for _ in range(70)
+        ]
         payloads = written + [text[: draw.randrange(1, len(text))] for text in written[:8]] + OTHER_PAYLOADS
         ids = draw.sample(range(1000), len(payloads))
         months = [None, 0, 1, 3, -1]
@@ -174,7 +180,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             charged_amount=pick(AMOUNTS),
             category=pick(LABELS),
             category_raw=pick([None, None, None, "", "MISSING", "fuel", "fuel ", "gifts"]),
-            notes=pick([None, "", "😀", "￿"]),
+            notes=pick([None, "", "😀", "\uffff"]),
         )
         for id in range(30, 530)
     ]
@@ -191,7 +197,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             account_number=usually(pick(ACCOUNT_NUMBERS), None),
             description=usually(pick(texts), None),
             transaction_type=usually("expense", None, "income", "Expense"),
-            category=pick([None, "Gifts", "gifts", "Food", "￿", "😀"]),
+            category=pick([None, "Gifts", "gifts", "Food", "\uffff", "😀"]),
             loaded_at=at(pick(RUN_TIMES)) + timedelta(days=pick([0, 0, 0, 20, 45])),
         )
         for _ in range(600)
@@ -210,7 +216,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     vectors = [[draw.uniform(-1, 1) for _ in range(64)] for _ in range(20)]
     odd_vectors = [None, [], [1.0] * 63, [0.0] * 64, *([value] + [1.0] * 63 for value in (None, float("nan"), -1e999))]
     embeddings = [{"embedding": vector, "label": pick([None, 3, 4, 5])} for vector in vectors + odd_vectors]
-    embeddings += [{"embedding": [sign * 1.0] * 64, "label": label} for sign, label in ((1, 0), (-1, 0), (1, 8), (1, 7))]
+    cancelling_and_tied = [(1.0, 0), (-1.0, 0), (1.0, 8), (1.0, 7)]
+    embeddings += [{"embedding": [value] * 64, "label": label} for value, label in cancelling_and_tied]
 
     return {
         "card_scrapes": runs(card_payload),

@@ -57,7 +57,8 @@ def test_a_refresh_equals_a_rebuild_and_writes_only_touched_months(make_warehous
 
 
 def test_the_report_fills_the_outbox(make_warehouse):
-    rows = [expense("2024-06-02", 100), expense("2024-06-20", 50), expense("2024-06-21", 7), expense("2024-06-03", 5, 25)]
+    rows = [expense("2024-06-02", 100), expense("2024-06-20", 50), expense("2024-06-21", 7)]
+    rows.append(expense("2024-06-03", 5, category_id=25))
     warehouse = make_warehouse(clean_transactions=rows, categories=CATEGORIES, household_accounts=HOUSEHOLDS)
     limits = DEFAULT_LIMITS | {"groceries": 310}
     report = report_budget(warehouse.sources.table("clean_transactions"), warehouse, REPORT_DAY, limits)

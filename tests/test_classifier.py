@@ -1,11 +1,11 @@
 """The classifier against a plain Python version of the same model, on a small table with odd rows."""
 
 import hashlib
-import math
 import random
 import re
 from collections import Counter, defaultdict
 from dataclasses import replace
+from math import copysign, floor, log2, sumprod
 
 import pytest
 
@@ -42,7 +42,7 @@ NEW_ROWS = [*make_rows(80, seed=2), (80, 5, "never seen", "other", 1e9, None)]
 
 def signal_values(row):
     _, _, name, constant, amount, weekday = row
-    band = None if amount is None else math.copysign(math.floor(2 * math.log2(1 + abs(amount))), amount)
+    band = None if amount is None else copysign(floor(2 * log2(1 + abs(amount))), amount)
     return ["overall", name or "", (re.findall(r"[^\W\d]+", name or "") or [""])[0], constant, band, weekday]
 
 
@@ -64,15 +64,15 @@ def plain_model():
         held_out = [evidence(row, row[1], left_out=1) for row in TRAIN_ROWS]
         scaled = [
             weight
-            * sum(hits[n] / math.sumprod(weights, hits) for _, hits in held_out)
-            / sum(trust[n] / math.sumprod(weights, trust) for trust, _ in held_out)
+            * sum(hits[n] / sumprod(weights, hits) for _, hits in held_out)
+            / sum(trust[n] / sumprod(weights, trust) for trust, _ in held_out)
             for n, weight in enumerate(weights)
         ]
         weights = [weight / sum(scaled) for weight in scaled]
 
     def probabilities(row):
         pairs = {label: evidence(row, label, left_out=0) for label in sorted(counts[0, "overall"])}
-        return {label: math.sumprod(weights, hits) / math.sumprod(weights, trust) for label, (trust, hits) in pairs.items()}
+        return {label: sumprod(weights, hits) / sumprod(weights, trust) for label, (trust, hits) in pairs.items()}
 
     return weights, probabilities
 

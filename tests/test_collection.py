@@ -130,7 +130,11 @@ def test_content_ids_hash_the_sorted_json_of_five_fields(spark):
 
 
 def test_content_ids_follow_the_spelling_of_numbers_but_not_the_order_of_fields(spark):
-    spellings = ['"chargedAmount":-1.50,"date":"d"', '"date":"d", "chargedAmount" :\n -1.50', '"chargedAmount":-1.5,"date":"d"']
+    spellings = [
+        '"chargedAmount":-1.50,"date":"d"',
+        '"date":"d", "chargedAmount" :\n -1.50',
+        '"chargedAmount":-1.5,"date":"d"',
+    ]
     listed = ",".join(f'{{{fields},"description":"","processedDate":"p"}}' for fields in spellings)
     parsed = bank.parse_runs(frame(spark, BANK_RUNS, [run(1, f'{{"accounts": [{{"txns": [{listed}]}}]}}')]))
     assert values(bank.content_ids(parsed), "occurrence_count", "account_count") == [(1, 0), (2, 0)]
@@ -184,4 +188,5 @@ def test_options_keep_the_first_account_and_every_installment(spark):
     later_payment = txn(2, type="installments", installments={"number": 2, "total": 3})
     payload = accounts(account("0001", txn(1), later_payment), account("0002", txn(3)))
     reported = cards.transactions(first_account_only(cards.parse_runs(frame(spark, CARD_RUNS, [run(1, payload)]))))
-    assert values(recent_transactions(reported, date(2024, 5, 3), combine_installments=False), "identifier") == ["1", "2"]
+    recent = recent_transactions(reported, date(2024, 5, 3), combine_installments=False)
+    assert values(recent, "identifier") == ["1", "2"]

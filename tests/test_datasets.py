@@ -27,7 +27,7 @@ def store(spark, tmp_path):
 
 def test_any_text_survives_a_snapshot(spark, store):
     draw = random.Random(3)
-    pieces = ['"', ",", "\\", " ", "\t", "\r", "\n", "\0", "#", "%", "%0A", "%NULL", "007", "﻿", "\x85", "ש😀"]
+    pieces = ['"', ",", "\\", " ", "\t", "\r", "\n", "\0", "#", "%", "%0A", "%NULL", "007", "\ufeff", "\x85", "ש😀"]
     texts = [None, "", *pieces] + ["".join(draw.choices(pieces, k=draw.randint(2, 5))) for _ in range(2000)]
     rows = [(text, date(2024, 2, 29), draw.choice([-0.07, 1e12, None]), draw.choice(texts)) for text in texts]
     written = frame(spark, ROWS, [*rows, (None,) * 4, ("", None, None, ""), ("x" * 200_000, None, None, None)])
@@ -77,8 +77,8 @@ def test_fingerprints_notice_every_change_but_order(spark):
 
 
 def test_rare_and_excluded_labels_are_not_trained_on(make_warehouse):
-    labels = [5] * 5 + [10] * 4 + [41] * 5 + [99] * 5
-    warehouse = make_warehouse(credit_transaction=[ledger_row(category=label) for label in labels], categories=CATEGORIES)
+    rows = [ledger_row(category=label) for label in [5] * 5 + [10] * 4 + [41] * 5 + [99] * 5]
+    warehouse = make_warehouse(credit_transaction=rows, categories=CATEGORIES)
     extract = examples.labelled_rows(warehouse.ledger.read(), warehouse.categories)
     repeated = extract.unionByName(extract.where("category = 5"))
     kept = examples.training_examples(repeated, warehouse.lookups(), Config(), drop_repeats=True)

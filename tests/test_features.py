@@ -51,7 +51,8 @@ def test_hebrew_and_latin_merchants_get_their_known_features(make_warehouse):
 
 def test_the_whole_of_a_long_text_is_read(make_warehouse):
     row = ledger_row(1, "x " * 100_000 + "MKT mkt")
-    warehouse = make_warehouse(credit_transaction=[row], domain_rules=rules(switch_term=[("mkt", "shop")], brand=["shop"]))
+    shop_rules = rules(switch_term=[("mkt", "shop")], brand=["shop"])
+    warehouse = make_warehouse(credit_transaction=[row], domain_rules=shop_rules)
     assert values(features_of(warehouse), "normalized") == ["shop"]
 
 
@@ -126,8 +127,9 @@ def test_filling_the_cache_asks_once_and_lists_what_stays_open(make_warehouse):
         assert query != "cached"
         return {"knowledge_graph": {"title": query.upper()}, "ads": []} if query == "new " else None
 
+    fetch = partial(ask_provider, provider=SEARCH, client=client, parallel_calls=2)
     for _ in range(2):
-        unanswered = fill_search_cache(warehouse, partial(ask_provider, provider=SEARCH, client=client, parallel_calls=2))
+        unanswered = fill_search_cache(warehouse, fetch)
         assert values(unanswered, "query") == ["nowhere"]
         cache = values(warehouse.feature_cache.read(), "cache_key", "knowledge_graph.title", "year(update_date) > 2024")
         assert cache == [("cached", None, False), ("new ", "NEW ", True)]

@@ -31,7 +31,11 @@ def random_texts(pieces, count=500):
 @pytest.mark.parametrize(
     ("parse", "valid", "invalid"),
     [
-        (dates.parse_iso_date, "2024-02-29", ["2023-02-29", "2024-2-29", "2024-02-29\n", "2024-02-29T00", "0000-01-01"]),
+        (
+            dates.parse_iso_date,
+            "2024-02-29",
+            ["2023-02-29", "2024-2-29", "2024-02-29\n", "2024-02-29T00", "0000-01-01"],
+        ),
         (dates.parse_day_first_date, "29/02/2024", ["29/02/2023", "29/2/2024", " 29/02/2024", "02/29/2024"]),
         (
             dates.parse_timestamp_day,
@@ -89,7 +93,8 @@ def test_replacing_words_equals_one_regex_pass(spark):
     pattern = re.compile(rf"(?<!\w)({'|'.join(map(re.escape, terms))})(?!\w)")
     replaced = [pattern.sub(lambda match: terms[match[0]], value) for value in texts]
     assert evaluate(spark, text.replace_words("value", terms), texts) == replaced
-    assert evaluate(spark, text.remove_words("value", list(terms)), texts) == [pattern.sub("", value) for value in texts]
+    removed = [pattern.sub("", value) for value in texts]
+    assert evaluate(spark, text.remove_words("value", list(terms)), texts) == removed
 
 
 def test_without_terms_text_stays_as_it_is(spark):
@@ -106,7 +111,7 @@ def test_search_queries_keep_only_letters_and_the_digits_0_and_1(spark):
 
 
 def test_json_strings_equal_pythons(spark):
-    texts = random_texts([*map(chr, range(0x82)), "\\u0041", "%41", "ש", "é", "😀", "￿"], count=2000)
+    texts = random_texts([*map(chr, range(0x82)), "\\u0041", "%41", "ש", "é", "😀", "\uffff"], count=2000)
     assert evaluate(spark, documents.ascii_json_string("value"), texts) == [json.dumps(value) for value in texts]
 
 

@@ -18,8 +18,9 @@ def rule_book(**rule_sets):
 def test_type_rules_correct_the_model_even_without_the_other_rule_features(spark):
     book = rule_book(raw_class=[("Rock", 1)], type_class=[("Car service", 23), ("Rock climbing", 6)])
     rows = [(kind, 10, 0.6) for kind in ("Rock", "Car service", "Rock climbing")]
-    fused = predictions.fuse_with_rules(frame(spark, "type string, model_class long, model_probability double", rows), book)
-    assert values(fused, "type", "fused_class", "proba") == [("Car service", 23, 1), ("Rock", 10, 0.6), ("Rock climbing", 6, 1)]
+    scored = frame(spark, "type string, model_class long, model_probability double", rows)
+    fused = values(predictions.fuse_with_rules(scored, book), "type", "fused_class", "proba")
+    assert fused == [("Car service", 23, 1), ("Rock", 10, 0.6), ("Rock climbing", 6, 1)]
 
 
 def test_how_rules_and_withholding_combine(spark):

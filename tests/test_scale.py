@@ -69,7 +69,9 @@ def test_quantiles_are_exact(spark, size):
     assert found == [amounts[math.ceil(share * size) - 1] for share in shares if size]
 
 
-@pytest.mark.parametrize("query", [merchants.transaction_features, merchants.place_enrichment, merchants.purchase_cadence])
+@pytest.mark.parametrize(
+    "query", [merchants.transaction_features, merchants.place_enrichment, merchants.purchase_cadence]
+)
 def test_the_join_on_a_hot_merchant_is_split(spark, tmp_path, plan_of, query):
     draw = random.Random(1)
     rows = [
@@ -95,7 +97,7 @@ def test_the_join_on_a_hot_merchant_is_split(spark, tmp_path, plan_of, query):
         (evaluation.confusion_matrix, "", "description"),
     ],
 )
-def test_filters_and_columns_reach_the_scan_and_all_work_stays_in_the_jvm(spark, data_dir, plan_of, query, pushed, unread):
+def test_scans_are_pruned_and_all_work_stays_in_the_jvm(spark, data_dir, plan_of, query, pushed, unread):
     plan = plan_of(query(spark, str(data_dir / "sf0.001")))
     assert pushed in plan
     assert not any(unread in schema for schema in re.findall("ReadSchema: .*", plan))

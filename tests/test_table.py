@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 
 import pytest
@@ -95,6 +96,15 @@ def test_first_content_is_read_in_place_and_left_alone(spark, tmp_path, pairs):
     assert source.read_bytes() == content
 
 
+def test_a_copy_of_a_table_reads_its_own_files(spark, tmp_path, table, pairs):
+    table.append(pairs(("a", 1)))
+    table.upsert(pairs(("b", 2)))
+    shutil.copytree(table.location.path, tmp_path / "copy")
+    copied = Table.open(Location(spark, str(tmp_path / "copy"))).read()
+    assert values(copied) == [("a", 1), ("b", 2)]
+    assert all("/copy/" in file for file in copied.inputFiles())
+
+
 def test_a_version_is_published_only_once(table):
     log = VersionLog(table.location)
     log.publish(1, {"writer": "first"})

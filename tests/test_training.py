@@ -9,6 +9,7 @@ import pytest
 
 from hearthbook.config import Config
 from hearthbook.errors import InputError, NotFoundError, QualityError
+from hearthbook.operators.examples import labelled_rows
 from hearthbook.plans import scoring, training
 from hearthbook.queries import models as queries
 from hearthbook.queries.datasets_sql import TRAINING_SET_CLEAN
@@ -99,8 +100,9 @@ def test_training_refuses_200_rows_and_an_unknown_snapshot(make_warehouse):
     warehouse = make_warehouse(credit_transaction=[ledger_row(category=5) for _ in range(200)], categories=CATEGORIES)
     with pytest.raises(InputError, match="has 200"):
         training.train(warehouse, date(2023, 1, 1), 1)
+    dataset_id = warehouse.datasets.write(labelled_rows(warehouse.ledger.read(), warehouse.categories))
     with pytest.raises(InputError, match="has 200"):
-        training.retrain(warehouse, warehouse.datasets.write(warehouse.ledger.read().selectExpr("*", "'' category_name")))
+        training.retrain(warehouse, dataset_id)
     with pytest.raises(NotFoundError):
         training.retrain(warehouse, "abc123")
 
@@ -147,3 +149,47 @@ def test_no_later_label_reaches_the_backtest_model(make_warehouse):
     warehouse = make_warehouse(credit_transaction=past + recent, categories=[*CATEGORIES, {"id": 0}])
     assert values(training.backtest(warehouse, date(2022, 2, 1)), "category", "model_class") == [(10, 5)] * 20
     assert set(values(warehouse.read("backtests/2022-02-01/classification_report"), "f1_score")) == {0}
+
+
+def test_retraining_counts_every_example_under_its_label(spark, folder, labels):
+    rows = queries.retrain_from_snapshot(spark, folder).collect()
+    assert {row.category: row.example_count for row in rows} == Counter(labels.values())
+    assert all(row.correct_count <= row.validation_count <= row.example_count for row in rows)
+    held_out = sum(row.validation_count for row in rows)
+    assert abs(held_out / len(labels) - 0.3) <= 2 / math.sqrt(len(labels))
+    assert sum(row.correct_count for row in rows) > 0.88 * held_out
+
+
+def test_exactly_the_best_of_five_sizes_is_chosen(spark, folder, labels):
+    rows = queries.model_size_selection(spark, folder).collect()
+    assert [(row.rounds, row.example_count) for row in rows] == [(size, len(labels)) for size in range(1, 6)]
+    assert [row for row in rows if row.chosen] == [max(rows, key=lambda row: row.weighted_f1)]
+
+
+def test_the_merchant_outweighs_the_calendar(spark, folder):
+    importance = dict(values(queries.feature_importance(spark, folder), "feature", "importance"))
+    assert set(importance) == set(Config().training.features)
+    assert sum(importance.values()) == pytest.approx(100)
+    assert importance["normalized"] > 50 > importance["weekday"] + importance["day"] + importance["month"]
+
+
+def test_every_held_out_example_is_explained_by_eight_features(spark, folder, trained):
+    explained = queries.prediction_attributions(spark, folder).groupBy("id").count().where("count = 8")
+    assert values(explained, "id") == values(training.subset(trained[1].examples, "validation"), "id")
+
+
+def test_stored_models_answer_like_their_originals(spark, folder, labels):
+    rows = queries.model_registry_roundtrip(spark, folder).collect()
+    assert [(row.version, row.scored_count, row.mismatch_count, row.is_latest) for row in rows] == [
+        (1, len(labels), 0, False),
+        (2, len(labels), 0, True),
+    ]
+    assert rows[0].artifact_id != rows[1].artifact_id
+
+
+def test_every_unlabelled_row_gets_five_suggestions_in_falling_order(spark, folder, ledger):
+    suggestions = defaultdict(list)
+    for id, _, probability in values(queries.category_suggestions(spark, folder), "id", "place", "probability"):
+        suggestions[id].append(probability)
+    assert set(suggestions) == {id for id, row in ledger.items() if row.category not in range(1, 51)}
+    assert all(len(found) == 5 and found == sorted(found, reverse=True) for found in suggestions.values())
