@@ -16,20 +16,21 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType, FractionalType, StructType
+from pyspark.sql.types import ArrayType, FractionalType, StructType
 
 from hearthbook.config import ModelParams, read_section
 from hearthbook.errors import InputError
 from hearthbook.functions.literals import array_literal
 from hearthbook.operators.rows import require_columns, with_costly_column
-from hearthbook.schemas import INT, LONG, TEXT, record
+from hearthbook.schemas import FLOAT, INT, LONG, TEXT, record
 from hearthbook.sources.files import Location
 from hearthbook.workspace import collect_bounded, materialize
 
 MAX_CLASSES = 10_000
 
-# `shares` has one entry per class, in the order of the model's classes; `leader` is the index of the largest.
-_SPREADS = record(signal=INT, value=TEXT, support=LONG, leader=INT, shares=ArrayType(FloatType()))
+# `shares` has one entry per class, in the order of the model's classes. `leader` is the index of the largest share,
+# and `runner_up` is the next largest.
+_SPREADS = record(signal=INT, value=TEXT, support=LONG, leader=INT, runner_up=FLOAT, shares=ArrayType(FLOAT))
 _MIN_WEIGHT = 1e-9
 
 
@@ -169,6 +170,7 @@ class CountMixture:
                 f"value AS _value{n}",
                 f"support / (support + {self.params.smoothing!r}D) AS _trust{n}",
                 f"leader AS _leader{n}",
+                f"runner_up AS _runner_up{n}",
                 f"shares AS _shares{n}",
             )
             rows = rows.join(of_signal, f"_value{n}", "left")
@@ -185,13 +187,20 @@ class CountMixture:
     def _answer(self, rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
         """Find the most probable class, and its index `_best`.
 
-        The leader of the most reliable signal is tried first. With over half of the probability it cannot be
-        beaten, which spares most rows the search through all classes.
+        The leader of the most reliable signal is tried first. It is certain to win if it has over half of the
+        probability, or more than a rival that got the best other share of every signal. That spares most rows the
+        search through all classes.
         """
         reliable_first = sorted(self._numbers, key=lambda n: -self.history[-1][n])
         guess = f"coalesce({', '.join(f'_leader{n}' for n in reliable_first)}, 0)"
         search = f"array_min(transform({self._prior}, (share, k) -> struct(-({self._mass('k')}) AS negated, k AS k)))"
-        winner = F.expr(f"IF(2 * _guess_mass > _total, struct(-_guess_mass AS negated, _guess AS k), {search})")
+        best_others = [
+            f"coalesce(_say{n} * IF(_leader{n} = _guess, _runner_up{n}, _shares{n}[_leader{n}]), 0)"
+            for n in self._numbers
+        ]
+        rival = " + ".join([f"_say0 * array_max({self._prior})", *best_others])
+        is_certain = f"2 * _guess_mass > _total OR _guess_mass > {rival}"
+        winner = F.expr(f"IF({is_certain}, struct(-_guess_mass AS negated, _guess AS k), {search})")
         return (
             self._weigh(rows, sizes)
             .selectExpr("*", f"{guess} AS _guess")
@@ -229,7 +238,9 @@ def _signal_values(signals: Sequence[Signal]) -> list[str]:
 
 def _count_spreads(values: DataFrame, class_count: int) -> DataFrame:
     """Store one row per value of a signal. Examples are pre-aggregated, so a value gathers one count per class."""
-    shares = f"transform(sequence(0, {class_count - 1}), k -> float(coalesce(try_element_at(counts, k), 0) / support))"
+    share = "float(coalesce(try_element_at(counts, k), 0) / support)"
+    shares = f"transform(sequence(0, {class_count - 1}), k -> {share}) AS shares"
+    runner_up = "float(coalesce(get(sort_array(map_values(counts), false), 1), 0) / support) AS runner_up"
     return materialize(
         values.selectExpr("_class", "posexplode(array(* EXCEPT (_class))) AS (position, value)")
         .groupBy("position", "value", "_class")
@@ -241,7 +252,7 @@ def _count_spreads(values: DataFrame, class_count: int) -> DataFrame:
             F.expr("map_from_entries(collect_list(struct(_class, count))) AS counts"),
         )
         .sortWithinPartitions("position")
-        .selectExpr("position + 1 AS signal", "value", "support", "leader", f"{shares} AS shares")
+        .selectExpr("position + 1 AS signal", "value", "support", "leader", runner_up, shares)
     )
 
 

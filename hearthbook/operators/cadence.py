@@ -1,11 +1,13 @@
 """How often and for how much an account buys from a merchant."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.functions.money import to_cents
-from hearthbook.operators.keyed import join_on
-from hearthbook.operators.merchants import merchant_names
+from hearthbook.operators.keyed import join_per_value
+from hearthbook.operators.merchants import with_normalized_name
 from hearthbook.operators.rules import RuleBook
 
 PERIOD_DAYS = 60
@@ -25,9 +27,8 @@ def purchase_cadence(ledger: DataFrame, rules: RuleBook, period_days: int = PERI
     Purchases are first counted per day, so a period holds at most `period_days` rows. Gaps between purchases of
     the same day are all 0 and only need to be counted; the other gaps are listed and sorted.
     """
-    purchases = ledger.where("charged_amount < 0")
     days = (
-        join_on(purchases, merchant_names(purchases, rules), ["description"])
+        join_per_value(ledger.where("charged_amount < 0"), "description", partial(with_normalized_name, rules=rules))
         .groupBy("account_number", "normalized", "date")
         .agg(F.count("*").alias("purchases"), F.sum(to_cents("charged_amount")).alias("cents"))
         .withColumn("day_number", F.unix_date("date"))

@@ -7,6 +7,7 @@ What it adds must depend on that column alone.
 from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from hearthbook.config import Config
 from hearthbook.errors import ConfigError
 from hearthbook.functions.documents import json_object
 from hearthbook.operators.enrichment import Answers, with_business, with_place
-from hearthbook.operators.keyed import join_on
+from hearthbook.operators.keyed import join_per_value
 from hearthbook.operators.merchants import with_normalized_name
 from hearthbook.operators.rows import require_columns
 from hearthbook.operators.rules import RuleBook
@@ -54,22 +55,17 @@ def with_features(rows: DataFrame, lookups: Lookups, config: Config) -> DataFram
     """Add the configured features, and `features`, a JSON record of them that is stored with predictions.
 
     A derived column replaces an input column of the same name, as the business type does with the ledger's `type`.
-    Null text features become `MISSING`; the JSON record still shows null where the input itself was null.
+    Null text in derived columns and features becomes `MISSING`, but the JSON record shows the input's own nulls.
     """
-    derived: set[str] = set()
     for column, steps in _steps_by_column(config).items():
-        rows, added = _apply(rows, column, steps, lookups)
-        derived |= added
-    rows = rows.drop(*config.cleaning.exclude_columns)
-    features, kinds = config.training.features, dict(rows.dtypes)
-    if unknown := [name for name in features if name not in kinds]:
+        require_columns(rows, [column])
+        derive = partial(_run_steps, column=column, steps=steps, lookups=lookups)
+        # Merchant texts repeat a lot, so text is processed once per distinct value and joined back in one go.
+        rows = join_per_value(rows, column, derive) if dict(rows.dtypes)[column] == "string" else derive(rows)
+    rows, features = rows.drop(*config.cleaning.exclude_columns), list(config.training.features)
+    if unknown := [name for name in features if name not in rows.columns]:
         raise ConfigError(f"no configured step provides the features {unknown}")
-    texts = [name for name in features if kinds[name] == "string"]
-    return (
-        rows.fillna(MISSING, [name for name in texts if name in derived])
-        .withColumn("features", json_object(*features))
-        .fillna(MISSING, texts)
-    )
+    return rows.withColumn("features", json_object(*features)).fillna(MISSING, features)
 
 
 def _steps_by_column(config: Config) -> dict[str, list[Step]]:
@@ -82,20 +78,8 @@ def _steps_by_column(config: Config) -> dict[str, list[Step]]:
     return steps
 
 
-def _apply(rows: DataFrame, column: str, steps: list[Step], lookups: Lookups) -> tuple[DataFrame, set[str]]:
-    """Run the steps that read one column, and tell which columns they added.
-
-    Merchant texts repeat a lot, so text is processed once per distinct value and then joined back in one go.
-    """
-
-    def run(values: DataFrame) -> DataFrame:
-        for step in steps:
-            values = step(values, column, lookups)
-        return values
-
-    require_columns(rows, [column])
-    per_value = run(rows.select(column).distinct())
-    added = set(per_value.columns) - {column}
-    if dict(rows.dtypes)[column] == "string":
-        return join_on(rows.drop(*added), per_value, [column]), added
-    return run(rows), added
+def _run_steps(rows: DataFrame, column: str, steps: list[Step], lookups: Lookups) -> DataFrame:
+    derived = rows
+    for step in steps:
+        derived = step(derived, column, lookups)
+    return derived.fillna(MISSING, [name for name in derived.columns if name not in rows.columns])

@@ -5,6 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A value with more rows than this is joined in several parts. Only that many of the commonest are split ahead of time.
+ROWS_PER_PART = 50_000
+MAX_PARTS = 100_000
+MAX_SPLIT_VALUES = 1_000
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key by `order`. Each task passes on one row per key, so hot keys cost nothing extra."""
@@ -34,6 +39,23 @@ def join_on(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "l
     return rows.join(other.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
+def join_per_value(rows: DataFrame, column: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add the columns that `derive` adds to the distinct values of `column`, replacing columns of the same name.
+
+    Values are counted on the way. The rows of the commonest are dealt out over several parts by their input
+    partition, and each part is joined to its own copy of the derived columns. Any other row is in part 0.
+    """
+    parts = F.expr(f"int(least(ceil(count(*) / {ROWS_PER_PART}), {MAX_PARTS})) AS _parts")
+    values = rows.groupBy(column).agg(parts)
+    derived = derive(values).withColumn("_part", F.explode(F.expr("sequence(0, _parts - 1)"))).drop("_parts")
+    commonest = values.where("_parts > 1").orderBy(F.desc("_parts"), column).limit(MAX_SPLIT_VALUES)
+    kept = rows.drop(*set(derived.columns) - {column})
+    dealt = join_on(kept, F.broadcast(commonest), [column]).selectExpr(
+        "* EXCEPT (_parts)", "coalesce(spark_partition_id() % _parts, 0) AS _part"
+    )
+    return join_on(dealt, derived, [column, "_part"]).drop("_part")
+
+
 def updated_rows(stored: DataFrame, updates: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The stored rows that `updates` (one per key) changes in `columns`, with the new values. Null overwrites."""
     offered = updates.select(*key, F.struct(*columns).alias("_new"))

@@ -19,6 +19,7 @@ from pyspark.sql.types import (
 TEXT = StringType()
 INT = IntegerType()
 LONG = LongType()
+FLOAT = FloatType()
 DOUBLE = DoubleType()
 BOOLEAN = BooleanType()
 DATE = DateType()
@@ -81,7 +82,7 @@ MODEL_SCORES = record(transaction_id=TEXT, class_id=LONG, probability=DOUBLE, sc
 HOUSEHOLD_ACCOUNTS = record(account_number=TEXT, household_id=LONG, holder=TEXT)
 CATEGORIES = record(id=LONG, category=TEXT, theme=TEXT)
 DOMAIN_RULES = record(rule_id=LONG, rule_set=TEXT, term=TEXT, replacement=TEXT, category_id=LONG)
-EMBEDDINGS = record(vec_id=LONG, embedding=ArrayType(FloatType()), label=INT)
+EMBEDDINGS = record(vec_id=LONG, embedding=ArrayType(FLOAT), label=INT)
 
 TRAINING_EXTRACT = record(
     id=TEXT,

@@ -3,17 +3,18 @@
 import math
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from hearthbook.operators import keyed
 from hearthbook.operators.ranking import exact_quantiles, number_rows, sort_rows
 from hearthbook.queries import budget, collection, datasets, evaluation, merchants, predictions
 from hearthbook.workspace import materialize, materialized
-from tests.builders import cached_answer, ledger_row
-from tests.support import frame, settings, values, write_sources
+from tests.support import frame, settings, values
 
 # Thresholds under which a few thousand rows behave like a large table.
 LIKE_A_CLUSTER = {
@@ -69,20 +70,24 @@ def test_quantiles_are_exact(spark, size):
     assert found == [amounts[math.ceil(share * size) - 1] for share in shares if size]
 
 
-@pytest.mark.parametrize(
-    "query", [merchants.transaction_features, merchants.place_enrichment, merchants.purchase_cadence]
-)
-def test_the_join_on_a_hot_merchant_is_split(spark, tmp_path, plan_of, query):
-    draw = random.Random(1)
-    rows = [
-        ledger_row(draw.getrandbits(64), f"shop {n % 200}" if n % 3 else "hot", charged_amount=-draw.randrange(10**6))
-        for n in range(9000)
-    ]
-    folder = write_sources(tmp_path, {"credit_transaction": rows, "feature_cache": [cached_answer("hot", "places")]})
+@pytest.mark.parametrize("split_values", [1, 1000])
+def test_hot_values_are_joined_in_parts_without_losing_a_row(spark, monkeypatch, split_values):
+    monkeypatch.setattr(keyed, "ROWS_PER_PART", 50)
+    monkeypatch.setattr(keyed, "MAX_SPLIT_VALUES", split_values)
+    text = "CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 25 = 0 THEN NULL ELSE concat('shop ', id % 200) END AS text"
+    rows = spark.range(0, 9000, 1, 32).selectExpr("id", text)
+    with settings(spark, LIKE_A_CLUSTER | {"spark.sql.adaptive.skewJoin.enabled": False}):
+        joined = keyed.join_per_value(rows, "text", lambda texts: texts.withColumn("loud", F.upper("text")))
+        assert values(joined, "id", "text", "loud") == values(rows, "id", "text", "upper(text)")
+        assert max(Counter(row[0] for row in values(joined, "spark_partition_id()", "loud")).values()) < 2250
+
+
+def test_the_join_on_a_hot_key_can_be_split_after_a_grouping(spark, plan_of):
+    rows = spark.range(0, 9000, 1, 16).selectExpr("xxhash64(id) AS id", "IF(id % 3 = 0, 0, id % 200) AS key")
     with settings(spark, LIKE_A_CLUSTER):
-        result = query(spark, folder)
-        result.collect()
-    assert "skew=true" in plan_of(result)
+        joined = keyed.join_on(rows, rows.groupBy("key").count(), ["key"])
+        assert len(joined.collect()) == 9000
+    assert "skew=true" in plan_of(joined)
 
 
 @pytest.mark.parametrize(
