@@ -102,8 +102,8 @@ class Config:
         """Read a .toml, .json or, where PyYAML is installed, .yaml file."""
         readers = {".toml": tomllib.loads, ".json": json.loads, ".yaml": _read_yaml, ".yml": _read_yaml}
         file = Path(path)
-        if file.suffix not in readers:
-            raise ConfigError(f"a configuration file ends in one of {sorted(readers)}")
+        if file.suffix not in readers or not file.is_file():
+            raise ConfigError(f"{file} is not a file that ends in one of {sorted(readers)}")
         return cls.from_mapping(readers[file.suffix](file.read_text(encoding="utf-8")) or {})
 
     def to_mapping(self) -> dict[str, Any]:

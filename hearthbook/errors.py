@@ -18,7 +18,7 @@ class QualityError(HearthbookError):
 
 
 class NotFoundError(HearthbookError, LookupError):
-    """A table, dataset or model that the job needs is not stored."""
+    """An input, table, dataset or model that the job needs is not there."""
 
 
 class ConcurrentWriteError(HearthbookError):

@@ -1,4 +1,4 @@
-"""Constant lists as column expressions."""
+"""Making columns of names and of constant lists."""
 
 import json
 from collections.abc import Iterable
@@ -7,6 +7,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def as_column(value: Column | str) -> Column:
+    """The column of that name, or the expression itself."""
+    return F.col(value) if isinstance(value, str) else value
+
+
 def array_literal(elements: Iterable[object], element_type: str) -> Column:
     """An array of plain values, or of dicts for a struct type.
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from hearthbook.functions.columns import as_column
 from hearthbook.schemas import BOOLEAN, TEXT, record
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
@@ -74,7 +75,7 @@ def ascii_json_string(text: Column | str) -> Column:
         escaped = F.replace(escaped, F.lit(f"\\u{ord(character):04x}"), F.lit(f"%5c%{ord(letter):02x}"))
     printable = F.url_decode(F.regexp_replace(escaped, r"\\u00([2-6].|7[^f])", "%$1"))
     is_plain = ~F.regexp_like(text, F.lit(r"[^ !#-\[\]-~]"))
-    return F.concat(F.lit('"'), F.when(is_plain, F.concat(text)).otherwise(printable), F.lit('"'))
+    return F.concat(F.lit('"'), F.when(is_plain, as_column(text)).otherwise(printable), F.lit('"'))
 
 
 def json_object(*fields: Column | str) -> Column:

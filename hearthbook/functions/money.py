@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hearthbook.functions.columns import as_column
+
 # The look of budget messages: currency sign, bar width, and the blocks for spent, left and overspent.
 CURRENCY_SIGN = "₪"
 BAR_WIDTH = 20
@@ -11,12 +13,12 @@ SPENT_BLOCK, LEFT_BLOCK, OVER_BLOCK = "▓", "░", "█"
 
 def to_cents(amount: Column | str) -> Column:
     """An amount as a whole number of cents."""
-    return F.rint(_column(amount) * 100).cast("bigint")
+    return F.rint(as_column(amount) * 100).cast("bigint")
 
 
 def from_cents(cents: Column | str) -> Column:
     """The amount that a number of cents stands for."""
-    return _column(cents) / 100
+    return as_column(cents) / 100
 
 
 def amount_text(cents: Column) -> Column:
@@ -61,7 +63,3 @@ def _tenths_text(numerator: Column, denominator: Column) -> Column:
 
 def _divide_whole(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
-
-
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearthbook.functions.literals import array_literal
+from hearthbook.functions.columns import array_literal, as_column
 
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
@@ -26,7 +26,7 @@ _WORD_CHARACTER = r"[\p{L}\p{N}_]"
 def replace_words(text: Column | str, replacements: Mapping[str, str]) -> Column:
     """Replace whole-word terms in one pass from the left. Earlier terms win, and new text is not scanned again."""
     if not replacements:
-        return F.concat(text)
+        return as_column(text)
     pattern = F.lit(_whole_words(replacements))
     table = F.map_from_arrays(array_literal(replacements, "string"), array_literal(replacements.values(), "string"))
     pieces = F.zip_with(
@@ -39,7 +39,7 @@ def replace_words(text: Column | str, replacements: Mapping[str, str]) -> Column
 
 def remove_words(text: Column | str, terms: Sequence[str]) -> Column:
     """Delete whole-word terms in one pass from the left, leaving the spaces around them."""
-    return F.regexp_replace(text, _whole_words(terms), "") if terms else F.concat(text)
+    return F.regexp_replace(text, _whole_words(terms), "") if terms else as_column(text)
 
 
 def _whole_words(terms: Iterable[str]) -> str:

@@ -20,11 +20,11 @@ from pyspark.sql.types import ArrayType, FractionalType, StructType
 
 from hearthbook.config import ModelParams, read_section
 from hearthbook.errors import InputError
-from hearthbook.functions.literals import array_literal
+from hearthbook.functions.columns import array_literal
 from hearthbook.operators.rows import require_columns, with_costly_column
 from hearthbook.schemas import FLOAT, INT, LONG, TEXT, record
 from hearthbook.sources.files import Location
-from hearthbook.workspace import collect_bounded, materialize
+from hearthbook.workspace import collect_bounded, materialize, materialized
 
 MAX_CLASSES = 10_000
 
@@ -70,10 +70,10 @@ class CountMixture:
         values = examples.selectExpr(class_index, *_signal_values(signals))
 
         model = cls(params, list(features), signals, classes, class_counts, [], _count_spreads(values, len(classes)))
-        held_out = materialize(model._leave_one_out(values))
         history = [[1.0] * (len(signals) + 1)]
-        for _ in range(params.rounds):
-            history.append(_reweigh(held_out, history[-1]))
+        with materialized(model._leave_one_out(values)) as held_out:
+            for _ in range(params.rounds):
+                history.append(_reweigh(held_out, history[-1]))
         return replace(model, history=history[1:])
 
     def at_size(self, rounds: int) -> "CountMixture":

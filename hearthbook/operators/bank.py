@@ -53,12 +53,16 @@ def transactions(parsed: DataFrame) -> DataFrame:
 
 def _content_id() -> Column:
     """SHA-256 of the id fields as ASCII JSON. Stored ids were made from this exact text, so it must never change."""
-    values = []
-    for name in ID_FIELDS:
-        as_written = [f"txn.{name}{SPELLING_SUFFIX}"] if name in _NUMERIC_ID_FIELDS else []
-        parsed = ascii_json_string(f"txn.{name}") if _TRANSACTION[name].dataType == TEXT else F.concat(f"txn.{name}")
-        values.append(F.concat(F.lit(f'"{name}": '), F.coalesce(*as_written, parsed, F.lit("null"))))
-    return F.sha2(F.concat(F.lit("{"), F.concat_ws(", ", *values), F.lit("}")), 256)
+    members = [F.concat(F.lit(f'"{name}": '), _json_value(name)) for name in ID_FIELDS]
+    return F.sha2(F.concat(F.lit("{"), F.concat_ws(", ", *members), F.lit("}")), 256)
+
+
+def _json_value(name: str) -> Column:
+    """A field of `txn` as JSON: a number as the payload spelled it, text in quotes, or null."""
+    field = F.col(f"txn.{name}")
+    as_written = [f"txn.{name}{SPELLING_SUFFIX}"] if name in _NUMERIC_ID_FIELDS else []
+    as_parsed = ascii_json_string(field) if _TRANSACTION[name].dataType == TEXT else field.cast(TEXT)
+    return F.coalesce(*as_written, as_parsed, F.lit("null"))
 
 
 def content_ids(parsed: DataFrame) -> DataFrame:

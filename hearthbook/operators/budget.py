@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from hearthbook.errors import ConfigError
+from hearthbook.functions.columns import array_literal
 from hearthbook.functions.dates import month_text
-from hearthbook.functions.literals import array_literal
 from hearthbook.functions.money import to_cents
 from hearthbook.operators.mart import month_to_date
 from hearthbook.operators.rows import require_columns

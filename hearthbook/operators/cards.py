@@ -66,7 +66,7 @@ def parse_runs(runs: DataFrame) -> DataFrame:
     Other layouts are 'unreadable', 'empty' and 'unknown'; they are also the run's `problem`. The usual
     layout is recognized and read in a single scan of the payload.
     """
-    is_object = F.startswith(F.ltrim("payload", F.lit(" \t\r\n")), F.lit("{"))
+    is_object = F.startswith(F.btrim("payload", F.lit(" \t\r\n")), F.lit("{"))
     as_object = F.when(is_object, parse_document("payload", record(accounts=ArrayType(CARD_ACCOUNT))))
     runs = with_costly_column(runs, "listed", as_object["accounts"])
     runs = with_costly_column(runs, "layout", F.nvl2("listed", F.lit("accounts"), _inspect_layout("payload")))

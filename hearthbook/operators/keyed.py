@@ -5,9 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A value with more rows than this is joined in several parts. Only that many of the commonest are split ahead of time.
+# A frequent value is joined in parts of about this many rows, and in at most so many parts.
 ROWS_PER_PART = 50_000
 MAX_PARTS = 100_000
+# How many of the commonest values are split. Any other has under a thousandth of the rows and is joined in one part.
 MAX_SPLIT_VALUES = 1_000
 
 

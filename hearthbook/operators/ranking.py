@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthbook.functions.literals import array_literal
+from hearthbook.functions.columns import array_literal
 from hearthbook.operators.keyed import join_on
 from hearthbook.workspace import collect_bounded, materialize
 

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.functions.literals import array_literal
+from hearthbook.functions.columns import array_literal
 from hearthbook.workspace import collect_bounded
 
 MAX_RULES = 10_000

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from hearthbook.operators.enrichment import SEARCH, first_answers, search_cache_misses
 from hearthbook.sources.warehouse import Warehouse
-from hearthbook.workspace import materialize, run_together
+from hearthbook.workspace import materialized, run_together
 
 
 def fill_search_cache(warehouse: Warehouse, fetch: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
@@ -17,12 +17,12 @@ def fill_search_cache(warehouse: Warehouse, fetch: Callable[[DataFrame], DataFra
     `unanswered_queries` and returned.
     """
     cache, unanswered = warehouse.feature_cache, warehouse.table("unanswered_queries")
-    missing = materialize(search_cache_misses(warehouse.ledger.read(), cache.read()))
-    responses = fetch(missing) if fetch else warehouse.sources.table("provider_responses")
-    answers = first_answers(missing, responses, SEARCH)
-    run_together(
-        warehouse.spark,
-        lambda: cache.append(answers),
-        lambda: unanswered.replace(missing.join(answers.selectExpr("cache_key AS query"), "query", "left_anti")),
-    )
+    with materialized(search_cache_misses(warehouse.ledger.read(), cache.read())) as missing:
+        responses = fetch(missing) if fetch else warehouse.sources.table("provider_responses")
+        answers = first_answers(missing, responses, SEARCH)
+        run_together(
+            warehouse.spark,
+            lambda: cache.append(answers),
+            lambda: unanswered.replace(missing.join(answers.selectExpr("cache_key AS query"), "query", "left_anti")),
+        )
     return unanswered.read()

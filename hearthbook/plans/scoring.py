@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from hearthbook.operators.features import Lookups, with_features
 from hearthbook.operators.predictions import final_predictions, most_probable
 from hearthbook.periods import resolve_period
 from hearthbook.sources.warehouse import Warehouse
-from hearthbook.workspace import materialize
+from hearthbook.workspace import materialize, materialized
 
 
 @dataclass(frozen=True)
@@ -48,24 +49,22 @@ def score_period(warehouse: Warehouse, start: date | None = None, months: int =
 def score_rows(rows: DataFrame, warehouse: Warehouse) -> None:
     """Categorize ledger rows with the latest model. Ids that have a stored prediction keep it and are not scored."""
     table, scorer = warehouse.predictions, Scorer.latest(warehouse)
-    unscored = materialize(table.missing(rows.select(*SCORING_COLUMNS)))
+    with materialized(table.missing(rows.select(*SCORING_COLUMNS))) as unscored:
+        table.append(scorer.predict(unscored, warehouse.lookups()), check=partial(_check_one_per_row, unscored))
 
-    def check_one_per_row(predictions: DataFrame) -> None:
-        counts = predictions.select(F.count("*"), F.count_distinct("id"))
-        made, ids, expected = counts.withColumn("expected", unscored.select(F.count("*")).scalar()).first()
-        if not expected == made == ids:
-            raise QualityError(f"{expected} rows gave {made} predictions for {ids} ids")
 
-    table.append(scorer.predict(unscored, warehouse.lookups()), check=check_one_per_row)
+def _check_one_per_row(rows: DataFrame, predictions: DataFrame) -> None:
+    counts = predictions.select(F.count("*"), F.count_distinct("id"))
+    made, ids, expected = counts.withColumn("expected", rows.select(F.count("*")).scalar()).first()
+    if not expected == made == ids:
+        raise QualityError(f"{expected} rows gave {made} predictions for {ids} ids")
 
 
-def with_outside_answers(
-    ledger: DataFrame, scores: DataFrame, lookups: Lookups, config: Config = Config()
-) -> DataFrame:
+def with_outside_answers(ledger: DataFrame, scores: DataFrame, lookups: Lookups) -> DataFrame:
     """The ledger rows that another classifier has scored, with their features and its most probable class."""
     # Features read their input twice, so the join is stored first.
     scored = materialize(ledger.select(*SCORING_COLUMNS).join(most_probable(scores), "id"))
-    return with_features(scored, lookups, config)
+    return with_features(scored, lookups, Config())
 
 
 def store_outside_predictions(scores: DataFrame, warehouse: Warehouse) -> None:

@@ -17,7 +17,7 @@ from hearthbook.operators.features import with_features
 from hearthbook.operators.predictions import fuse_with_rules
 from hearthbook.periods import Period, resolve_period
 from hearthbook.sources.warehouse import Warehouse
-from hearthbook.workspace import materialize, run_together
+from hearthbook.workspace import materialize, materialized, run_together
 
 MIN_EXTRACT_ROWS = 201
 
@@ -44,7 +44,7 @@ def train(
 ) -> TrainingRun:
     """Train on the labelled ledger rows billed in a period, or on the `limit` newest of them.
 
-    The extract is stored as a snapshot first, so that the run can be repeated whatever happens to the ledger.
+    The extract is also stored as a snapshot, so that the run can be repeated whatever happens to the ledger.
     """
     period = resolve_period(start, months)
     extract = examples.training_extract(warehouse.ledger.read(), warehouse.categories, period, limit)
@@ -92,33 +92,31 @@ def train_on_examples(
     sizes = score_sizes(grown, validation)
     validated = grown.at_size(best_size(sizes))
     final_config = replace(config, model=validated.params)
-    folder = f"model_reports/{warehouse.models.next_version()}"
-    final, *_ = run_together(
-        warehouse.spark,
-        lambda: fit_model(prepared, final_config),
-        *([lambda: _write_reports(validated, validation, warehouse, folder)] if reports else []),
-    )
+    actions = [partial(fit_model, prepared, final_config)]
+    if reports:
+        actions.append(partial(_write_reports, validated, validation, warehouse))
+    final = run_together(warehouse.spark, *actions)[0]
     return TrainingRun(prepared, sizes, validated, warehouse.models.register(final, final_config, dataset_id))
 
 
-def _write_reports(model: Model, validation: DataFrame, warehouse: Warehouse, folder: str) -> None:
-    """Evaluate the model as it will be served: corrected by the class rules."""
+def _write_reports(model: Model, validation: DataFrame, warehouse: Warehouse) -> None:
+    """Evaluate the model with the class rules applied, under the version that its refit is about to get."""
+    folder, categories = f"model_reports/{warehouse.models.next_version()}", warehouse.categories
+
+    def write(name: str, report: DataFrame) -> None:
+        warehouse.table(f"{folder}/{name}").replace(report)
+
     fused = fuse_with_rules(model.predict(validation), warehouse.sources.rules)
-    cases = materialize(
-        fused.selectExpr("id", *model.features, f"{LABEL} AS true_class", "fused_class AS predicted_class", "proba")
-    )
-    reports = {
-        "coverage": lambda: evaluation.overall_coverage(cases),
-        "classification_report": lambda: evaluation.classification_report(cases),
-        "confusion_matrix": lambda: evaluation.confusion_matrix(cases, warehouse.categories),
-        "errors": lambda: evaluation.ranked_errors(cases, warehouse.categories),
-        "feature_importance": lambda: feature_importance(model, validation),
-    }
-
-    def write(name: str) -> None:
-        warehouse.table(f"{folder}/{name}").replace(reports[name]())
-
-    run_together(warehouse.spark, *[partial(write, name) for name in reports])
+    outcome = (f"{LABEL} AS true_class", "fused_class AS predicted_class", "proba")
+    with materialized(fused.selectExpr("id", *model.features, *outcome)) as cases:
+        run_together(
+            warehouse.spark,
+            lambda: write("coverage", evaluation.overall_coverage(cases)),
+            lambda: write("classification_report", evaluation.classification_report(cases)),
+            lambda: write("confusion_matrix", evaluation.confusion_matrix(cases, categories)),
+            lambda: write("errors", evaluation.ranked_errors(cases, categories)),
+            lambda: write("feature_importance", feature_importance(model, validation)),
+        )
 
 
 def backtest(warehouse: Warehouse, last_training_day: date, config: Config = Config()) -> DataFrame:

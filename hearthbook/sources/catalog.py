@@ -47,7 +47,7 @@ class Catalog:
         kind = like or name
         if kind not in SOURCE_SCHEMAS:
             raise ConfigError(f"unknown source table {kind!r}; known are {sorted(SOURCE_SCHEMAS)}")
-        return self.spark.read.schema(SOURCE_SCHEMAS[kind]).parquet(self.location(name).path)
+        return self.spark.read.schema(SOURCE_SCHEMAS[kind]).parquet(self.location(name).required().path)
 
     def documents(self, name: str) -> DataFrame:
         """Read a table of JSON documents for parsing.

@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from hearthbook.errors import ConcurrentWriteError
+from hearthbook.errors import ConcurrentWriteError, NotFoundError
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,12 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def required(self) -> "Location":
+        """This location, which must exist."""
+        if not self.exists():
+            raise NotFoundError(f"there is nothing at {self.path}")
+        return self
+
     def size(self) -> int:
         """The bytes in this file, or in all files under this folder."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()

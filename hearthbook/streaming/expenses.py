@@ -18,7 +18,7 @@ from hearthbook.schemas import CLEAN_TRANSACTIONS, DATE, LONG, TEXT, record
 from hearthbook.sources.table import Batch, Table
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.streaming.runner import start_stream
-from hearthbook.workspace import cached, run_together
+from hearthbook.workspace import materialized, run_together
 
 # A row is late when it arrives more days after its date than the collectors look back.
 LATE_AFTER_DAYS = 31
@@ -51,7 +51,7 @@ def stream_daily_expenses(transactions: DataFrame, warehouse: Warehouse, interva
             F.expr("sum(IF(is_late, NULL, cents)) AS daily_cents"),
             F.expr("count_if(is_late) AS late_count"),
         )
-        with cached(summed) as added:
+        with materialized(summed) as added:
             touched = totals.matching(added).where(_within_range(added, "date"))
             totals.upsert(added.unionByName(touched).groupBy(*mart.DAY_KEY).agg(*sums), batch)
 
@@ -73,7 +73,7 @@ def stream_mart(transactions: DataFrame, warehouse: Warehouse, interval: str | N
     table = warehouse.expense_mart
 
     def apply_batch(expenses: DataFrame, batch: Batch) -> None:
-        with cached(mart.daily_expenses(expenses)) as added:
+        with materialized(mart.daily_expenses(expenses)) as added:
             touched = table.matching(added, mart.MONTH_KEY).where(_within_range(added, "yearmonth"))
             table.upsert(mart.add_daily_expenses(touched, added), batch)
 
@@ -95,7 +95,7 @@ def stream_breaches(
     terms = budget.Budget(warehouse.categories, warehouse.sources.table("household_accounts"), limits)
 
     def apply_batch(expenses: DataFrame, batch: Batch) -> None:
-        with cached(budget.theme_days(expenses, terms)) as added:
+        with materialized(budget.theme_days(expenses, terms)) as added:
             touched = table.matching(added).where(_within_range(added, "yearmonth"))
             table.upsert(budget.add_theme_days(touched, added, terms), batch)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.errors import ConfigError
 from hearthbook.functions import dates, documents, money, text
-from hearthbook.functions.literals import array_literal
+from hearthbook.functions.columns import array_literal
 from hearthbook.periods import resolve_period
 from hearthbook.schemas import INT, record
 from tests.builders import at
