@@ -82,9 +82,11 @@ def semantic_category_match(ledger: DataFrame, categories: DataFrame, lookups: L
         .groupBy("word")
         .agg(F.expr("collect_list(struct(label AS category_id, count)) AS axes"), F.expr("sum(count) + 1 AS uses"))
     )
+    # In an inner join Spark might broadcast the uses, and then all those of a common word would meet in one task.
     closest = (
-        join_on(uses, word_vectors, ["word"], "inner")
-        .select("normalized", "uses", F.inline("axes"))
+        join_on(uses, word_vectors, ["word"], "left")
+        .select("normalized", "uses", F.inline_outer("axes"))
+        .where("category_id IS NOT NULL")
         .groupBy("normalized", "category_id")
         .agg(F.expr("double(sum(CAST(count / uses AS decimal(12, 11)))) AS extent"))
         .groupBy("normalized")

@@ -3,3 +3,32 @@
 They run the jobs and operators with the dates in `settings`. What a job writes goes to a temporary warehouse, so a
 query never changes its sources. Beside each module, `<module>_sql` restates its results in DuckDB SQL for the tests.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+SUBJECTS = (
+    "collection",
+    "budget",
+    "merchants",
+    "datasets",
+    "predictions",
+    "evaluation",
+    "profiling",
+    "models",
+    "streams",
+)
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries: the public functions that the subjects' modules define."""
+    modules = [import_module(f"{__name__}.{subject}") for subject in SUBJECTS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

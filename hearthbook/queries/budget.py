@@ -9,13 +9,8 @@ from hearthbook.operators import budget, mart, messages
 from hearthbook.operators.ranking import sort_rows
 from hearthbook.plans.budget import build_mart, refresh_mart, report_budget
 from hearthbook.plans.refresh import refresh_everything
-from hearthbook.queries.settings import (
-    FIRST_WEEKLY_REPORT,
-    LAST_WEEKLY_REPORT,
-    REPORT_DAY,
-    SECOND_LOAD_FROM,
-    temporary_warehouse,
-)
+from hearthbook.queries.settings import FIRST_WEEKLY_REPORT, LAST_WEEKLY_REPORT, REPORT_DAY, SECOND_LOAD_FROM
+from hearthbook.queries.warehouses import temporary_warehouse
 from hearthbook.sources.catalog import Catalog
 
 

@@ -10,7 +10,8 @@ from hearthbook.functions.money import from_cents, to_cents
 from hearthbook.operators import balances, bank, cards, issuer, schedule
 from hearthbook.operators.transactions import recent_transactions
 from hearthbook.plans import collection
-from hearthbook.queries.settings import RECENT_PURCHASES_FROM, SECOND_LOAD_FROM, temporary_warehouse
+from hearthbook.queries.settings import RECENT_PURCHASES_FROM, SECOND_LOAD_FROM
+from hearthbook.queries.warehouses import temporary_warehouse
 from hearthbook.schemas import CARD_RUNS, LEDGER
 from hearthbook.sources.catalog import Catalog
 from hearthbook.sources.landing import land_runs, read_runs

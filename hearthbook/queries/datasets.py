@@ -4,15 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.config import Config
-from hearthbook.operators import examples
+from hearthbook.operators import drift, examples
+from hearthbook.operators.features import with_features
 from hearthbook.periods import resolve_period
-from hearthbook.queries.settings import (
-    BACKTEST_AFTER,
-    NEWEST_EXAMPLES,
-    SCORING_TODAY,
-    TRAINING_PERIOD,
-    temporary_warehouse,
-)
+from hearthbook.queries.settings import BACKTEST_AFTER, NEWEST_EXAMPLES, SCORING_TODAY, TRAINING_PERIOD
+from hearthbook.queries.warehouses import temporary_warehouse
 from hearthbook.sources.catalog import Catalog
 
 
@@ -54,6 +50,13 @@ def train_validation_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     return examples.with_subset(labelled.select("id", "category"), Config().training)
 
 
+def feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each feature has moved since the end of the training period, as a sign that it is time to retrain."""
+    sources, config = Catalog(spark, sf_dir), Config()
+    derived = with_features(sources.table("credit_transaction"), sources.lookups, config)
+    return drift.feature_drift(derived, config.training.features, F.col("processed_date") > TRAINING_PERIOD.last_day)
+
+
 def _training_extract(sources: Catalog, limit: int | None = None) -> DataFrame:
     ledger, categories = sources.table("credit_transaction"), sources.table("categories")
     return examples.training_extract(ledger, categories, TRAINING_PERIOD, limit)

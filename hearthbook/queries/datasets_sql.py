@@ -27,3 +27,23 @@ WITH RECURSIVE {FEATURES}
 SELECT id, category, {FEATURE_COLUMNS} FROM features WHERE id IN (SELECT id FROM ({TRAINING_EXTRACT}))
 QUALIFY count(*) OVER (PARTITION BY category) >= 5 AND category NOT IN (41, 47)
 """
+
+FEATURE_DRIFT = f"""
+WITH RECURSIVE {FEATURES},
+cells AS (
+    SELECT processed_date > DATE '2023-08-01' AS is_recent, unnest(string_split('{FEATURE_COLUMNS}', ', ')) AS feature,
+           unnest([account_number, weekday::VARCHAR, type, normalized, category_raw,
+                   (sign(charged_amount) * (floor(log2(greatest(abs(charged_amount), 1))) + 1))::VARCHAR,
+                   day::VARCHAR, month::VARCHAR]) AS value
+    FROM features
+),
+shares AS (
+    SELECT *, earlier / nullif(sum(earlier) OVER (PARTITION BY feature), 0) AS earlier_share,
+           recent / nullif(sum(recent) OVER (PARTITION BY feature), 0) AS recent_share
+    FROM (SELECT feature, value, count(*) FILTER (NOT is_recent) AS earlier, count(*) FILTER (is_recent) AS recent
+          FROM cells GROUP BY ALL)
+)
+SELECT feature, count(*) FILTER (earlier = 0) AS new_value_count, sum(recent_share * (earlier = 0)::INT) unseen_share,
+       sum(abs(earlier_share - recent_share)) / 2 AS distance
+FROM shares GROUP BY feature
+"""

@@ -6,7 +6,8 @@ from hearthbook.config import Config
 from hearthbook.operators import cadence, enrichment, merchants, similarity
 from hearthbook.operators.features import with_features
 from hearthbook.plans.enrichment import fill_search_cache
-from hearthbook.queries.settings import SEARCH_TERM, temporary_warehouse
+from hearthbook.queries.settings import SEARCH_TERM
+from hearthbook.queries.warehouses import temporary_warehouse
 from hearthbook.sources.catalog import Catalog
 
 

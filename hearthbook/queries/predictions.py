@@ -6,7 +6,7 @@ from hearthbook.config import Config
 from hearthbook.operators import predictions
 from hearthbook.operators.features import with_features
 from hearthbook.plans.scoring import store_outside_predictions, with_outside_answers
-from hearthbook.queries.settings import temporary_warehouse
+from hearthbook.queries.warehouses import temporary_warehouse
 from hearthbook.sources.catalog import Catalog
 
 

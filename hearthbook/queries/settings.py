@@ -2,11 +2,7 @@
 
 from datetime import date, datetime, timezone
 
-from pyspark.sql import SparkSession
-
 from hearthbook.periods import resolve_period
-from hearthbook.sources.catalog import Catalog
-from hearthbook.sources.warehouse import Warehouse
 
 REPORT_DAY = date(2024, 6, 20)
 FIRST_WEEKLY_REPORT, LAST_WEEKLY_REPORT = date(2023, 4, 2), date(2024, 6, 30)
@@ -27,7 +23,3 @@ SEARCH_TERM = "market"
 
 # The everyday categories whose mistakes are watched: lunch, fuel, transit, food and power.
 WATCHED_CATEGORIES = (4, 17, 18, 20, 34)
-
-
-def temporary_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
-    return Warehouse.temporary(Catalog(spark, sf_dir))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.money import from_cents
 from hearthbook.operators import budget, enrichment, mart
-from hearthbook.queries.models import warehouse_with_model
-from hearthbook.queries.settings import TRAINING_PERIOD, temporary_warehouse
+from hearthbook.queries.settings import TRAINING_PERIOD
+from hearthbook.queries.warehouses import temporary_warehouse, warehouse_with_model
 from hearthbook.schemas import LEDGER
 from hearthbook.streaming import categories, collectors, expenses
 from hearthbook.streaming.runner import replay
@@ -15,7 +15,7 @@ from hearthbook.streaming.runner import replay
 def card_load_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows that the card stream adds to the ledger, each with the run that it came from."""
     warehouse = temporary_warehouse(spark, sf_dir)
-    replay(warehouse.sources.documents("card_scrapes"), warehouse, collectors.stream_cards, by="scrape_id")
+    replay(warehouse.sources.documents("card_scrapes"), warehouse, collectors.stream_cards, by="scraped_at")
     added = warehouse.ledger.read().where(F.col("loaded_by") == collectors.CARD_STREAM)
     return added.select(*LEDGER.names, "scrape_id").drop("category")
 
@@ -23,7 +23,7 @@ def card_load_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bank_balance_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each bank account's current balance, as the stream of bank runs leaves it."""
     warehouse = temporary_warehouse(spark, sf_dir)
-    replay(warehouse.sources.documents("bank_scrapes"), warehouse, collectors.stream_balances, by="scrape_id")
+    replay(warehouse.sources.documents("bank_scrapes"), warehouse, collectors.stream_balances, by="scraped_at")
     reading = ("date", "balance", "credit_limit", "credit_utilization", "balance_currency")
     balances = collectors.current_balances(warehouse).read()
     return balances.select("account_number", "scrape_id", *reading, "reading_count")
@@ -54,7 +54,8 @@ def budget_breach_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 def feature_cache_upsert_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feature cache after merging the stream of provider responses into it."""
     warehouse = temporary_warehouse(spark, sf_dir)
-    replay(warehouse.sources.table("provider_responses"), warehouse, categories.stream_provider_answers, by="fetch_id")
+    responses = warehouse.sources.table("provider_responses")
+    replay(responses, warehouse, categories.stream_provider_answers, by="fetched_at")
     return warehouse.feature_cache.read().selectExpr(
         *enrichment.CACHE_KEY, *enrichment.FLAT_ANSWER, "coalesce(fetch_count, 0) AS fetch_count", "last_fetched_at"
     )
@@ -64,5 +65,5 @@ def category_scoring_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The predictions for the ledger rows that arrive after the training period."""
     warehouse = warehouse_with_model(spark, sf_dir)
     arriving = warehouse.sources.table("credit_transaction").where(F.col("date") > TRAINING_PERIOD.last_day)
-    replay(arriving, warehouse, categories.stream_predictions, by="id")
+    replay(arriving, warehouse, categories.stream_predictions, by="date")
     return warehouse.predictions.read().drop("features", "overruled")

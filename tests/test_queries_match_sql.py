@@ -20,6 +20,7 @@ from hearthbook.queries import (
     streams,
     streams_sql,
 )
+from hearthbook.streaming.runner import replay
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, settings, write_sources
 
@@ -72,6 +73,7 @@ STATEMENTS = {
     datasets.training_extract_newest: datasets_sql.TRAINING_EXTRACT_NEWEST,
     datasets.recent_labelled_extract: datasets_sql.RECENT_LABELLED_EXTRACT,
     datasets.training_set_clean: datasets_sql.TRAINING_SET_CLEAN,
+    datasets.feature_drift: datasets_sql.FEATURE_DRIFT,
     predictions.rule_cascade: predictions_sql.RULE_CASCADE,
     predictions.rule_hit_report: predictions_sql.RULE_HIT_REPORT,
     predictions.rule_fusion: predictions_sql.RULE_FUSION,
@@ -112,6 +114,16 @@ def test_on_odd_rows_in_a_far_time_zone(spark, odd_dir, query):
         assert_matches_sql(query(spark, odd_dir), odd_dir, STATEMENTS[query])
 
 
+@pytest.mark.parametrize("query", [query for query in STATEMENTS if query.__module__ == streams.__name__])
+def test_streams_end_the_same_when_odd_rows_arrive_in_no_order(spark, odd_dir, query, monkeypatch):
+    def replay_shuffled(rows, warehouse, start, by):
+        shuffled = rows.selectExpr("*", "timestamp_seconds(hash(monotonically_increasing_id())) AS arrival")
+        replay(shuffled, warehouse, lambda stream, target: start(stream.drop("arrival"), target), "arrival")
+
+    monkeypatch.setattr(streams, "replay", replay_shuffled)
+    assert_matches_sql(query(spark, odd_dir), odd_dir, STATEMENTS[query])
+
+
 @each_query
 def test_on_sample_tables(spark, data_dir, query):
     folder = str(data_dir / "sf0.01")

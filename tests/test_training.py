@@ -13,7 +13,8 @@ from hearthbook.operators.examples import labelled_rows
 from hearthbook.plans import scoring, training
 from hearthbook.queries import models as queries
 from hearthbook.queries.datasets_sql import TRAINING_SET_CLEAN
-from hearthbook.queries.settings import TRAINING_MONTHS, TRAINING_START, temporary_warehouse
+from hearthbook.queries.settings import TRAINING_MONTHS, TRAINING_START
+from hearthbook.queries.warehouses import temporary_warehouse
 from hearthbook.queries.streams import category_scoring_stream
 from hearthbook.schemas import LEDGER
 from hearthbook.sources.warehouse import Warehouse
