@@ -1,5 +1,7 @@
 """Every query whose result can be stated exactly gives the same rows as its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hearthbook.queries import (
@@ -100,7 +102,18 @@ STATEMENTS = {
     streams.feature_cache_upsert_stream: streams_sql.MERGED_FEATURE_CACHE,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+STREAMS = [query for query in STATEMENTS if query.__module__ == streams.__name__]
+
+
+def compare_side_by_side(request, spark, folder):
+    """Compare the queries of the selected tests that use this fixture, several at a time. Each test reports its own."""
+
+    def compare(query):
+        assert_matches_sql(query(spark, folder), folder, STATEMENTS[query])
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {query: pool.submit(compare, query) for query in (test.callspec.params["query"] for test in tests)}
 
 
 @pytest.fixture(scope="module")
@@ -108,23 +121,38 @@ def odd_dir(tmp_path_factory):
     return write_sources(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
 
 
-@each_query
-def test_on_odd_rows_in_a_far_time_zone(spark, odd_dir, query):
+@pytest.fixture(scope="module")
+def sample_outcomes(request, spark, data_dir):
+    return compare_side_by_side(request, spark, str(data_dir / "sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def odd_outcomes(request, spark, odd_dir):
     with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
-        assert_matches_sql(query(spark, odd_dir), odd_dir, STATEMENTS[query])
+        return compare_side_by_side(request, spark, odd_dir)
 
 
-@pytest.mark.parametrize("query", [query for query in STATEMENTS if query.__module__ == streams.__name__])
-def test_streams_end_the_same_when_odd_rows_arrive_in_no_order(spark, odd_dir, query, monkeypatch):
+@pytest.fixture(scope="module")
+def shuffled_outcomes(request, spark, odd_dir):
     def replay_shuffled(rows, warehouse, start, by):
         shuffled = rows.selectExpr("*", "timestamp_seconds(hash(monotonically_increasing_id())) AS arrival")
         replay(shuffled, warehouse, lambda stream, target: start(stream.drop("arrival"), target), "arrival")
 
-    monkeypatch.setattr(streams, "replay", replay_shuffled)
-    assert_matches_sql(query(spark, odd_dir), odd_dir, STATEMENTS[query])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(streams, "replay", replay_shuffled)
+        return compare_side_by_side(request, spark, odd_dir)
+
+
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_on_sample_tables(sample_outcomes, query):
+    sample_outcomes[query].result()
+
+
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_on_odd_rows_in_a_far_time_zone(odd_outcomes, query):
+    odd_outcomes[query].result()
 
 
-@each_query
-def test_on_sample_tables(spark, data_dir, query):
-    folder = str(data_dir / "sf0.01")
-    assert_matches_sql(query(spark, folder), folder, STATEMENTS[query])
+@pytest.mark.parametrize("query", STREAMS)
+def test_streams_end_the_same_when_odd_rows_arrive_in_no_order(shuffled_outcomes, query):
+    shuffled_outcomes[query].result()
