@@ -61,7 +61,7 @@ def with_business(rows: DataFrame, answers: Answers, rules: RuleBook, column: st
         "coalesce(get(organic_results, 0).title, knowledge_graph.title) AS name",
         "nvl2(knowledge_graph.title, knowledge_graph.type, NULL) AS provider_type",
     ).withColumnRenamed("cache_key", "query")
-    business_type = without_town(F.coalesce(first_rule(rules["name_type"], "query")["replacement"], "provider_type"))
+    business_type = without_town(F.coalesce(first_rule(rules.of("name_type"), "query")["replacement"], "provider_type"))
     return (
         join_on(rows.withColumn("query", search_query(column)), found, ["query"])
         .withColumns({"source": F.expr("coalesce(source, 'none')"), "type": business_type})
@@ -152,7 +152,7 @@ def ask_provider(
 
 def business_types(cache: DataFrame, rules: RuleBook) -> DataFrame:
     """Each business type in the cache, without its town and folded into a canonical type where a rule applies."""
-    rule = first_rule(rules["type_normalization"], "raw_type")
+    rule = first_rule(rules.of("type_normalization"), "raw_type")
     return (
         cache.groupBy(F.expr("coalesce(knowledge_graph.type, place_results.type) AS raw_type"))
         .agg(F.expr("count(*) AS entry_count"))

@@ -15,7 +15,7 @@ def with_normalized_name(rows: DataFrame, rules: RuleBook, column: str = "descri
     that it contains. Last, stop words and outer white space are removed.
     """
     switched = F.lower(replace_words(column, rules.replacements("switch_term")))
-    brands = [rule._replace(term=rule.term.lower()) for rule in rules["brand"]]
+    brands = [rule._replace(term=rule.term.lower()) for rule in rules.of("brand")]
     normalized = strip(remove_words(F.coalesce("brand", "_switched"), rules.terms("stop_word")))
     return (
         rows.transform(with_costly_column, "_switched", switched)
@@ -33,7 +33,7 @@ def merchant_names(ledger: DataFrame, rules: RuleBook) -> DataFrame:
 
 def names_of_interest(ledger: DataFrame, rules: RuleBook) -> DataFrame:
     """The distinct normalized names, without transfers, fees and the others that contain a term to ignore."""
-    ignored = first_rule(rules["ignore_term"], "normalized")
+    ignored = first_rule(rules.of("ignore_term"), "normalized")
     return merchant_names(ledger, rules).where(F.isnull(ignored)).select("normalized").distinct()
 
 

@@ -63,7 +63,7 @@ def with_deciding_rule(rows: DataFrame, rules: RuleBook, cascade: Cascade = CASC
     All three are null without a match. A rule whose class is null still decides: it says to give no category.
     """
     matches = [
-        first_rule(rules[rule_set], feature, match)
+        first_rule(rules.of(rule_set), feature, match)
         for rule_set, (feature, match) in cascade.items()
         if feature in rows.columns
     ]

@@ -50,17 +50,17 @@ class RuleBook:
     def from_table(cls, rules: DataFrame) -> "RuleBook":
         return cls(Rule(*row) for row in collect_bounded(rules.select(*Rule._fields), MAX_RULES, "domain rules"))
 
-    def __getitem__(self, rule_set: str) -> list[Rule]:
+    def of(self, rule_set: str) -> list[Rule]:
         """The rules of one set, in their order."""
         return [rule for rule in self._rules if rule.rule_set == rule_set]
 
     def terms(self, rule_set: str) -> list[str]:
-        return [rule.term for rule in self[rule_set]]
+        return [rule.term for rule in self.of(rule_set)]
 
     def replacements(self, rule_set: str) -> dict[str, str]:
         """Each term of a set with the replacement of its first rule, in their order."""
         found: dict[str, str] = {}
-        for rule in self[rule_set]:
+        for rule in self.of(rule_set):
             found.setdefault(rule.term, rule.replacement)
         return found
 

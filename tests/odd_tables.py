@@ -4,7 +4,9 @@ Everything is made up for the tests, and the documents are corrupted on purpose.
 """
 
 import json
+import math
 import random
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from tests.builders import (
@@ -65,172 +67,206 @@ RULES = rules(
 )
 
 
+class Dice(random.Random):
+    """Random choices, and a stock of merchant texts that all tables share."""
+
+    def __init__(self, seed: int) -> None:
+        super().__init__(seed)
+        self.texts = ["", " ", *(self._text() for _ in range(70))]
+
+    def _text(self) -> str:
+        return "".join(self.choice(GAPS) + self.choice(WORDS) for _ in range(self.randint(1, 4)))
+
+    def pick(self, *options: object) -> object:
+        return self.choice(options)
+
+    def usually(self, value: object, *otherwise: object) -> object:
+        """`value` nine times out of ten; else one of `otherwise`, by default null or absent."""
+        return value if self.random() < 0.9 else self.choice(otherwise or [None, ABSENT])
+
+    def some(self, make: Callable[["Dice"], object], most: int) -> list:
+        return [make(self) for _ in range(self.randint(0, most))]
+
+    def day(self, first: str, span: int) -> str:
+        return str(date.fromisoformat(first) + timedelta(days=self.randrange(span)))
+
+
 def odd_tables(seed: int) -> dict[str, list[dict]]:
-    draw = random.Random(seed)
-    pick = draw.choice
-
-    def some(make, most: int) -> list:
-        return [make() for _ in range(draw.randint(0, most))]
-
-    def usually(value: object, *otherwise: object) -> object:
-        return value if draw.random() < 0.9 else pick(otherwise or [None, ABSENT])
-
-    def a_day(first: date, span: int) -> str:
-        return str(first + timedelta(days=draw.randrange(span)))
-
-    texts = ["", " "] + ["".join(pick(GAPS) + pick(WORDS) for _ in range(draw.randint(1, 4))) for _ in range(70)]
-
-    def transaction() -> dict | None:
-        identifier = draw.randrange(60)
-        reported = txn(
-            usually(pick([identifier, str(identifier)])),
-            date=pick(TIMESTAMPS),
-            processedDate=usually("2024-06-02T00:00:00.000Z"),
-            description=usually(pick(texts[:8])),
-            chargedAmount=usually(pick([-18, -35.2, 0, 12345678.9])),
-            originalAmount=usually(-18),
-            originalCurrency=usually(""),
-            type=usually(pick(["normal", "installments"]), None, "Normal"),
-            status=usually("pending", ABSENT, "void"),
-            category=pick([None, ABSENT, "", "fuel"]),
-            memo=pick([None, "", "note"]),
-            installments=pick([ABSENT, None, {}, {"number": 1, "total": 3}, {"number": 2, "total": None}]),
-        )
-        return reported if draw.random() < 0.97 else None
-
-    def card_payload() -> object:
-        def card(**fields: object) -> dict:
-            return account(usually(pick(ACCOUNT_NUMBERS)), *some(transaction, 4), **fields)
-
-        return pick(
-            [
-                accounts(*some(card, 3), None, {"txns": None}),
-                accounts(card()),
-                [txn(draw.randrange(60)), *some(transaction, 3)],
-                [{"9": card(index="0"), "1": card(), "5": None}, None, {"2": card(index="7")}],
-            ]
-        )
-
-    def bank_payload() -> dict:
-        def reported() -> dict:
-            limit = usually(pick([0, 5000]), None)
-            return bank_account(
-                usually(pick(ACCOUNT_NUMBERS)), *some(transaction, 3), balance=pick(AMOUNTS), creditLimit=limit
-            )
-
-        return accounts(*some(reported, 3), **pick([{}, {}, {"notice": None}, {"notice": pick(texts)}]))
-
-    def runs(make_payload) -> list[dict]:
-        written = [
-            json.dumps(make_payload(), indent=pick([None, 1]), ensure_ascii=pick([True, False])) for _ in range(70)
-        ]
-        payloads = written + [text[: draw.randrange(1, len(text))] for text in written[:8]] + OTHER_PAYLOADS
-        ids = draw.sample(range(1000), len(payloads))
-        months = [None, 0, 1, 3, -1]
-        return [
-            run(scrape_id, payload, pick(RUN_TIMES), start_date=pick(START_DATES), future_months=pick(months))
-            for scrape_id, payload in zip(ids, payloads)
-        ]
-
-    def a_voucher() -> dict:
-        return voucher(
-            usually(f"{draw.randrange(50):09d}", None, "n/a", " 17"),
-            dealSumType=pick([None, "0", "0", "1"]),
-            currencyId=pick(["NIS", 'ש"ח', "nis", "USD", None]),
-            moreInfo=pick([None, "", "תשלום 2 מתוך 12", "תשלום 3", "הנחה 5 עד 2025", "תשלום 01/03/2024"]),
-            fullPurchaseDate=usually(pick(["03/05/2024", "11/06/2023", "10/06/2023"]), "31/04/2024", "3/5/2024", None),
-            dealSumOutbound=pick([None, 0, 0.0, False, 12.5, -3]),
-            voucherNumberRatzOutbound=usually("000000900", None, "000000000"),
-            fullPurchaseDateOutbound="04/05/2024",
-            fullSupplierNameOutbound=usually("ABROAD ", None),
-            paymentSumOutbound=44,
-        )
-
-    def an_issuer_response(response_id: int) -> dict:
-        def card() -> dict:
-            index, billed = pick(["0", "0", "1", "12", "7", "x", None]), usually("02/06/2024", "", None)
-            return {"cardIndex": index, "cardNumber": usually(pick(ACCOUNT_NUMBERS), None), "billingDate": billed}
-
-        start = pick([None, "01/01/2024", "01/01/2001", "2024-05-04", "04/05/2024"])
-        lists = {index: some(a_voucher, 5) for index in ("0", "1", "12")}
-        row = issuer_response(response_id, lists, some(card, 4), start_date=start)
-        for answer in ("dashboard", "month_statement"):
-            failed = row[answer].replace('"Status": "1"', '"Status": "-2"')
-            row[answer] = usually(row[answer], None, row[answer][:-1], failed, '{"Header": {"Status": "1"}}')
-        return row
-
-    def answer() -> dict:
-        types = [None, "", "Cafe", "Wine bar in Haifa", "Shop in a mall in Acre", " in Haifa"]
-        return {
-            "knowledge_graph": pick([None, graph(pick([None, "Title"]), pick(types))]),
-            "organic_results": pick([None, [], [None], [{"title": None}, {"title": "Second"}], [{"title": "First"}]]),
-            "place_results": pick([None, graph(pick([None, "Place"]), pick(types))]),
-        }
-
-    keys = sorted({*texts[:30], *(word for word in WORDS), *(" " + word for word in WORDS)})
-    providers = ["search", "places"]
-    responses = [response(n, pick(keys), pick(RUN_TIMES), pick(providers), **answer()) for n in range(150)]
-
-    ledger = [
-        ledger_row(
-            id,
-            pick(texts),
-            pick([a_day(date(2023, 5, 1), 100), a_day(date(2024, 1, 29), 35)]),
-            account_number=pick(ACCOUNT_NUMBERS),
-            charged_amount=pick(AMOUNTS),
-            category=pick(LABELS),
-            category_raw=pick([None, None, None, "", "MISSING", "fuel", "fuel ", "gifts"]),
-            notes=pick([None, "", "😀", "\uffff"]),
-        )
-        for id in range(30, 530)
-    ]
-    scores = [
-        score(row["id"], class_id, pick([0.0, 0.2, 0.5, 0.5] if place else [0.49, 0.5, 0.9, 0.9, 0.9, 1.0]))
-        for row in [*ledger[:350], ledger_row("stray", category=5)]
-        for place, class_id in enumerate(dict.fromkeys([row["category"] or 10, *some(lambda: pick(LABELS[3:]), 7)]))
-    ]
-    expenses = [
-        expense(
-            usually(pick([a_day(date(2024, 6, 15), 8), a_day(date(2024, 4, 25), 70)]), None),
-            usually(pick(AMOUNTS) * pick([1, -1]), None),
-            pick(LABELS),
-            account_number=usually(pick(ACCOUNT_NUMBERS), None),
-            description=usually(pick(texts), None),
-            transaction_type=usually("expense", None, "income", "Expense"),
-            category=pick([None, "Gifts", "gifts", "Food", "\uffff", "😀"]),
-            loaded_at=at(pick(RUN_TIMES)) + timedelta(days=pick([0, 0, 0, 20, 45])),
-        )
-        for _ in range(600)
+    dice = Dice(seed)
+    ledger = [_ledger_row(dice, id) for id in range(30, 530)]
+    expenses, balances = [_expense(dice) for _ in range(600)], [_balance(dice) for _ in range(20)]
+    keys, providers = sorted({*dice.texts[:30], *WORDS, *(" " + word for word in WORDS)}), ["search", "places"]
+    responses = [
+        response(n, dice.choice(keys), dice.choice(RUN_TIMES), dice.choice(providers), **_answer(dice))
+        for n in range(150)
     ]
-    balances = [
-        {
-            "account_number": pick(ACCOUNT_NUMBERS),
-            "date": pick([date(2023, 11, 30), date(2024, 1, 31), date(2024, 2, 1), date(2024, 5, 1)]),
-            "balance": pick(AMOUNTS[:3]),
-            "credit_limit": pick([0.0, 300.0]),
-            "credit_utilization": pick([0.0, 100.0]),
-            "balance_currency": pick(["ILS", "ils"]),
-        }
-        for _ in range(20)
-    ]
-    vectors = [[draw.uniform(-1, 1) for _ in range(64)] for _ in range(20)]
-    odd_vectors = [None, [], [1.0] * 63, [0.0] * 64, *([value] + [1.0] * 63 for value in (None, float("nan"), -1e999))]
-    embeddings = [{"embedding": vector, "label": pick([None, 3, 4, 5])} for vector in vectors + odd_vectors]
-    cancelling_and_tied = [(1.0, 0), (-1.0, 0), (1.0, 8), (1.0, 7)]
-    embeddings += [{"embedding": [value] * 64, "label": label} for value, label in cancelling_and_tied]
-
+    cache = [cached_answer(key, provider, **_answer(dice)) for provider in providers for key in dice.sample(keys, 35)]
     return {
-        "card_scrapes": runs(card_payload),
-        "bank_scrapes": runs(bank_payload),
-        "issuer_responses": [an_issuer_response(n) for n in range(40)],
+        "card_scrapes": _runs(dice, _card_payload),
+        "bank_scrapes": _runs(dice, _bank_payload),
+        "issuer_responses": [_issuer_response(dice, n) for n in range(40)],
         "credit_transaction": ledger,
-        "model_scores": scores,
+        "model_scores": [entry for row in [*ledger[:350], ledger_row("stray")] for entry in _scores(dice, row)],
         "clean_transactions": expenses + expenses[:40],
         "bank_balance": balances + balances[:3],
-        "feature_cache": [cached_answer(key, name, **answer()) for name in providers for key in draw.sample(keys, 35)],
+        "feature_cache": cache,
         "provider_responses": responses + responses[:20],
-        "embeddings": [{"vec_id": n, **row} for n, row in enumerate(embeddings)],
-        "domain_rules": draw.sample(RULES, len(RULES)),
+        "embeddings": _embeddings(dice),
+        "domain_rules": dice.sample(RULES, len(RULES)),
         "categories": CATEGORIES,
         "household_accounts": [*HOUSEHOLDS, {"account_number": "0009", "household_id": 9, "holder": "joint"}],
     }
+
+
+def _transaction(dice: Dice) -> dict | None:
+    identifier = dice.randrange(60)
+    reported = txn(
+        dice.usually(dice.pick(identifier, str(identifier))),
+        date=dice.choice(TIMESTAMPS),
+        processedDate=dice.usually("2024-06-02T00:00:00.000Z"),
+        description=dice.usually(dice.choice(dice.texts[:8])),
+        chargedAmount=dice.usually(dice.pick(-18, -35.2, 0, 12345678.9)),
+        originalAmount=dice.usually(-18),
+        originalCurrency=dice.usually(""),
+        type=dice.usually(dice.pick("normal", "installments"), None, "Normal"),
+        status=dice.usually("pending", ABSENT, "void"),
+        category=dice.pick(None, ABSENT, "", "fuel"),
+        memo=dice.pick(None, "", "note"),
+        installments=dice.pick(ABSENT, None, {}, {"number": 1, "total": 3}, {"number": 2, "total": None}),
+    )
+    return reported if dice.random() < 0.97 else None
+
+
+def _card_account(dice: Dice, **fields: object) -> dict:
+    return account(dice.usually(dice.choice(ACCOUNT_NUMBERS)), *dice.some(_transaction, 4), **fields)
+
+
+def _card_payload(dice: Dice) -> object:
+    first_period = {"9": _card_account(dice, index="0"), "1": _card_account(dice), "5": None}
+    return dice.pick(
+        accounts(*dice.some(_card_account, 3), None, {"txns": None}),
+        accounts(_card_account(dice)),
+        [txn(dice.randrange(60)), *dice.some(_transaction, 3)],
+        [first_period, None, {"2": _card_account(dice, index="7")}],
+    )
+
+
+def _bank_account(dice: Dice) -> dict:
+    summary = {"balance": dice.choice(AMOUNTS), "creditLimit": dice.usually(dice.pick(0, 5000), None)}
+    return bank_account(dice.usually(dice.choice(ACCOUNT_NUMBERS)), *dice.some(_transaction, 3), **summary)
+
+
+def _bank_payload(dice: Dice) -> dict:
+    notice = dice.pick({}, {}, {"notice": None}, {"notice": dice.choice(dice.texts)})
+    return accounts(*dice.some(_bank_account, 3), **notice)
+
+
+def _runs(dice: Dice, make_payload: Callable[[Dice], object]) -> list[dict]:
+    whole = [
+        json.dumps(make_payload(dice), indent=dice.pick(None, 1), ensure_ascii=dice.pick(True, False))
+        for _ in range(70)
+    ]
+    payloads = whole + [text[: dice.randrange(1, len(text))] for text in whole[:8]] + OTHER_PAYLOADS
+    return [
+        run(scrape_id, payload, dice.choice(RUN_TIMES))
+        | {"start_date": dice.choice(START_DATES), "future_months": dice.pick(None, 0, 1, 3, -1)}
+        for scrape_id, payload in zip(dice.sample(range(1000), len(payloads)), payloads)
+    ]
+
+
+def _voucher(dice: Dice) -> dict:
+    purchased = dice.pick("03/05/2024", "11/06/2023", "10/06/2023")
+    return voucher(
+        dice.usually(f"{dice.randrange(50):09d}", None, "n/a", " 17"),
+        dealSumType=dice.pick(None, "0", "0", "1"),
+        currencyId=dice.pick("NIS", 'ש"ח', "nis", "USD", None),
+        moreInfo=dice.pick(None, "", "תשלום 2 מתוך 12", "תשלום 3", "הנחה 5 עד 2025", "תשלום 01/03/2024"),
+        fullPurchaseDate=dice.usually(purchased, "31/04/2024", "3/5/2024", None),
+        dealSumOutbound=dice.pick(None, 0, 0.0, False, 12.5, -3),
+        voucherNumberRatzOutbound=dice.usually("000000900", None, "000000000"),
+        fullPurchaseDateOutbound="04/05/2024",
+        fullSupplierNameOutbound=dice.usually("ABROAD ", None),
+        paymentSumOutbound=44,
+    )
+
+
+def _dashboard_card(dice: Dice) -> dict:
+    return {
+        "cardIndex": dice.pick("0", "0", "1", "12", "7", "x", None),
+        "cardNumber": dice.usually(dice.choice(ACCOUNT_NUMBERS), None),
+        "billingDate": dice.usually("02/06/2024", "", None),
+    }
+
+
+def _issuer_response(dice: Dice, response_id: int) -> dict:
+    start = dice.pick(None, "01/01/2024", "01/01/2001", "2024-05-04", "04/05/2024")
+    vouchers = {index: dice.some(_voucher, 5) for index in ("0", "1", "12")}
+    row = issuer_response(response_id, vouchers, dice.some(_dashboard_card, 4), start_date=start)
+    for answer in ("dashboard", "month_statement"):
+        failed = row[answer].replace('"Status": "1"', '"Status": "-2"')
+        row[answer] = dice.usually(row[answer], None, row[answer][:-1], failed, '{"Header": {"Status": "1"}}')
+    return row
+
+
+def _answer(dice: Dice) -> dict:
+    types = [None, "", "Cafe", "Wine bar in Haifa", "Shop in a mall in Acre", " in Haifa"]
+    return {
+        "knowledge_graph": dice.pick(None, graph(dice.pick(None, "Title"), dice.choice(types))),
+        "organic_results": dice.pick(None, [], [None], [{"title": None}, {"title": "Second"}], [{"title": "First"}]),
+        "place_results": dice.pick(None, graph(dice.pick(None, "Place"), dice.choice(types))),
+    }
+
+
+def _ledger_row(dice: Dice, id: int) -> dict:
+    return ledger_row(
+        id,
+        dice.choice(dice.texts),
+        dice.pick(dice.day("2023-05-01", 100), dice.day("2024-01-29", 35)),
+        account_number=dice.choice(ACCOUNT_NUMBERS),
+        charged_amount=dice.choice(AMOUNTS),
+        category=dice.choice(LABELS),
+        category_raw=dice.pick(None, None, None, "", "MISSING", "fuel", "fuel ", "gifts"),
+        notes=dice.pick(None, "", "😀", "\uffff"),
+    )
+
+
+def _scores(dice: Dice, row: dict) -> list[dict]:
+    """Scores that mostly favour the hand label, with ties and with values at the threshold."""
+    others = {label: dice.pick(0.0, 0.2, 0.5, 0.5) for label in dice.choices(LABELS[3:], k=dice.randint(0, 7))}
+    favoured = {row.get("category") or 10: dice.pick(0.49, 0.5, 0.9, 0.9, 0.9, 1.0)}
+    return [score(row["id"], class_id, probability) for class_id, probability in (others | favoured).items()]
+
+
+def _expense(dice: Dice) -> dict:
+    return expense(
+        dice.usually(dice.pick(dice.day("2024-06-15", 8), dice.day("2024-04-25", 70)), None),
+        dice.usually(dice.choice(AMOUNTS) * dice.pick(1, -1), None),
+        dice.choice(LABELS),
+        account_number=dice.usually(dice.choice(ACCOUNT_NUMBERS), None),
+        description=dice.usually(dice.choice(dice.texts), None),
+        transaction_type=dice.usually("expense", None, "income", "Expense"),
+        category=dice.pick(None, "Gifts", "gifts", "Food", "\uffff", "😀"),
+        loaded_at=at(dice.choice(RUN_TIMES)) + timedelta(days=dice.pick(0, 0, 0, 20, 45)),
+    )
+
+
+def _balance(dice: Dice) -> dict:
+    return {
+        "account_number": dice.choice(ACCOUNT_NUMBERS),
+        "date": dice.pick(date(2023, 11, 30), date(2024, 1, 31), date(2024, 2, 1), date(2024, 5, 1)),
+        "balance": dice.choice(AMOUNTS[:3]),
+        "credit_limit": dice.pick(0.0, 300.0),
+        "credit_utilization": dice.pick(0.0, 100.0),
+        "balance_currency": dice.pick("ILS", "ils"),
+    }
+
+
+def _embeddings(dice: Dice) -> list[dict]:
+    usable = [[dice.uniform(-1, 1) for _ in range(64)] for _ in range(20)]
+    unusable = [None, [], [1.0] * 63, [0.0] * 64, *([value] + [1.0] * 63 for value in (None, math.nan, -math.inf))]
+    items = [(vector, dice.pick(None, 3, 4, 5)) for vector in usable + unusable]
+    cancelling_and_tied = [([value] * 64, label) for value, label in [(1.0, 0), (-1.0, 0), (1.0, 8), (1.0, 7)]]
+    return [
+        {"vec_id": vec_id, "embedding": vector, "label": label}
+        for vec_id, (vector, label) in enumerate(items + cancelling_and_tied)
+    ]

@@ -1,4 +1,4 @@
-"""Training and scoring jobs on the sample ledger, judged by their accuracy on rows that they did not see."""
+"""Training and scoring jobs on the sample ledger, measured by their accuracy on rows that they did not see."""
 
 import json
 import math
@@ -13,6 +13,7 @@ from hearthbook.operators.examples import labelled_rows
 from hearthbook.plans import scoring, training
 from hearthbook.queries import models as queries
 from hearthbook.queries.datasets_sql import TRAINING_SET_CLEAN
+from hearthbook.queries.predictions_sql import RULE_CASCADE
 from hearthbook.queries.settings import TRAINING_MONTHS, TRAINING_START
 from hearthbook.queries.streams import category_scoring_stream
 from hearthbook.queries.warehouses import temporary_warehouse
@@ -130,6 +131,8 @@ def test_batch_and_stream_score_later_rows_alike_and_accurately(spark, folder, l
     answers = streamed.collect()
     assert sorted(row.id for row in answers) == sorted(id for id, row in ledger.items() if row.date > date(2023, 8, 1))
     assert_beats_lookup(answers, labels, ledger)
+    decided = {id: (rule_id is not None, label) for id, _, rule_id, label in query_duckdb(folder, RULE_CASCADE)[1]}
+    assert all((row.rule_matched, row.rule_class) == decided[row.id] for row in answers)
 
     batch = {row.id: row for row in queries.category_scoring(spark, folder).select(streamed.columns).collect()}
     assert set(batch) == {id for id, row in ledger.items() if date(2023, 8, 1) <= row.date <= date(2024, 1, 1)}
