@@ -130,7 +130,7 @@ def with_class_names(rows: DataFrame, categories: DataFrame) -> DataFrame:
 
 def confusion_matrix(cases: DataFrame, categories: DataFrame) -> DataFrame:
     """`case_count` for every ordered pair of the classes that occur, 0 included, with their names."""
-    counts = confusion_counts(cases)
+    counts = materialize(confusion_counts(cases))
     # The grid is spread out from one list of the classes. Its size depends on the categories, not on the cases.
     zeros = (
         counts.selectExpr("array_union(collect_set(true_class), collect_set(predicted_class)) AS classes")
@@ -144,7 +144,7 @@ def confusion_matrix(cases: DataFrame, categories: DataFrame) -> DataFrame:
 
 def confusable_pairs(cases: DataFrame) -> DataFrame:
     """The pairs of classes that are taken for each other, with those mistakes' share of the pair's true cases."""
-    counts = confusion_counts(cases)
+    counts = materialize(confusion_counts(cases))
     support = counts.groupBy("true_class").agg(F.sum("case_count"))
     return (
         counts.groupBy(
@@ -210,14 +210,20 @@ def precise_class_coverage(cases: DataFrame, threshold: Fraction = PRECISE) -> D
 
 def precise_class_errors(cases: DataFrame, low: Fraction = PRECISE, high: Fraction = NEARLY_PERFECT) -> DataFrame:
     """The mistakes on true classes whose precision lies strictly between `low` and `high`."""
+    predicted = _stored_predictions(cases)
     classes = (
-        _predicted_classes(cases.where(_PREDICTED))
+        _predicted_classes(predicted)
         .where(f"{_precision_is('>', low)} AND {_precision_is('<', high)}")
         .selectExpr("class_id AS true_class", "correct / predicted AS class_precision")
     )
     # A class with correct predictions is a true class, so there is at most one row per category.
-    errors = cases.where(_WRONG).join(F.broadcast(classes), "true_class")
-    return errors.select("id", "description", "true_class", "predicted_class", "proba", "class_precision")
+    errors = predicted.where(_WRONG).join(F.broadcast(classes), "true_class")
+    return errors.select(*predicted.columns, "class_precision")
+
+
+def _stored_predictions(cases: DataFrame) -> DataFrame:
+    """The predicted cases, for listings that would otherwise repeat the join behind them."""
+    return materialize(cases.where(_PREDICTED).select("id", "description", "true_class", "predicted_class", "proba"))
 
 
 def _predicted_classes(cases: DataFrame) -> DataFrame:
@@ -233,7 +239,7 @@ def _precision_is(comparison: str, bound: Fraction) -> str:
 
 def confidence_extremes(cases: DataFrame, most: int = 10, least: int = 40, least_errors: int = 30) -> DataFrame:
     """The most and the least confident predictions and the least confident mistakes, each list by `place`."""
-    predicted = cases.where(_PREDICTED).select("id", "description", "true_class", "predicted_class", "proba")
+    predicted = _stored_predictions(cases)
     lists = {
         "most_confident": top_rows(predicted, most, [F.desc("proba"), "id"]),
         "least_confident": top_rows(predicted, least, ["proba", "id"]),
