@@ -5,6 +5,11 @@ value of a signal the model stores how many examples had it and how they were sp
 is the average of those spreads and of the overall one, weighted by how reliable each signal is and by how often its
 value was seen. A value that was never seen has no say.
 
+    trust = support / (support + smoothing)      where support is the number of examples with the value
+    say = weight of the signal * trust
+    mass of a class = sum of say * share         over the signals and the overall spread
+    probability of a class = mass / sum of say
+
 The spreads are counted in one aggregation. The reliabilities are then fitted in rounds of expectation-maximization
 on leave-one-out counts, which keeps a signal from being trusted for merely memorizing its own examples (deleted
 interpolation; Jelinek and Mercer, 1980). A round is one sum over a narrow table.
