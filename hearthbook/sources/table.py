@@ -159,7 +159,9 @@ class Table:
     def _commit(self, version: _Version, schema: StructType, batch: Batch | None = None) -> None:
         batches = {**version.batches, batch.stream: batch.number} if batch else version.batches
         layout = {"key": self.key, "partition_by": self.partition_by, "sort_by": self.sort_by}
-        following = replace(version, number=version.number + 1, schema=schema.jsonValue(), batches=batches, **layout)
+        # Parquet is always read back as nullable, whatever was known about the rows when they were written.
+        as_read = schema.toNullable().jsonValue()
+        following = replace(version, number=version.number + 1, schema=as_read, batches=batches, **layout)
         VersionLog(self.location).publish(following.number, asdict(following))
 
     def _newest(self, patches: list[str]) -> DataFrame:

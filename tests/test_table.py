@@ -105,6 +105,13 @@ def test_a_copy_of_a_table_reads_its_own_files(spark, tmp_path, table, pairs):
     assert all("/copy/" in file for file in copied.inputFiles())
 
 
+def test_an_opened_table_can_be_compacted_although_its_columns_were_never_null(spark, tmp_path):
+    location = Location(spark, str(tmp_path))
+    Table(location).replace(spark.range(2).selectExpr("id", "array(struct(id)) AS nested"))
+    Table.open(location).compact()
+    assert values(Table.open(location).read()) == [(0, [(0,)]), (1, [(1,)])]
+
+
 def test_a_version_is_published_only_once(table):
     log = VersionLog(table.location)
     log.publish(1, {"writer": "first"})
