@@ -55,12 +55,13 @@ class Bands:
     """How far a text may be from the medians of its peers, under every vocabulary.
 
     Peers have its language and script. If fewer than `min_peers` do, they are all texts of its script; if those are too
-    few as well, there is no band.
+    few as well, there is no band. Short texts vary more, so for n words the bands are wider by `slack` / sqrt(n).
     """
 
-    chars_per_token: tuple[float, float] = (0.7, 2.0)  # As multiples of the median.
+    chars_per_token: tuple[float, float] = (0.8, 2.0)  # As multiples of the median.
     extra_fallback_share: float = 0.1
-    entropy_share: float = 0.75  # As a multiple of the median.
+    entropy_share: float = 0.9  # As a multiple of the median.
+    slack: float = 0.5
     min_peers: int = 20
 
 
@@ -104,11 +105,13 @@ def _medians(measured: DataFrame, n_vocabularies: int, min_peers: int) -> DataFr
 
 
 def _outside(bands: Bands, own: Column, median: Column) -> Column:
-    lowest, highest = (factor * median["chars_per_token"] for factor in bands.chars_per_token)
+    slack = bands.slack / F.sqrt(F.greatest("n_words", F.lit(1)))
+    lowest, highest = bands.chars_per_token
+    usual = median["chars_per_token"]
     broken = {
-        "chars_per_token": ~own["chars_per_token"].between(lowest, highest),
-        "fallback_share": own["fallback_share"] > median["fallback_share"] + bands.extra_fallback_share,
-        "entropy_share": own["entropy_share"] < median["entropy_share"] * bands.entropy_share,
+        "chars_per_token": ~own["chars_per_token"].between((lowest - slack) * usual, (highest + slack) * usual),
+        "fallback_share": own["fallback_share"] > median["fallback_share"] + bands.extra_fallback_share + slack,
+        "entropy_share": own["entropy_share"] < (bands.entropy_share - slack) * median["entropy_share"],
     }
     return F.array_compact(F.array(*[F.when(condition, name) for name, condition in broken.items()]))
 

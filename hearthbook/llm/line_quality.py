@@ -4,7 +4,9 @@ A line is described by the make-up of its characters and words, and by that of t
 adds a weight for each pair of neighbouring labels. Forward-backward gives every line its probability of being good, and
 a document's quality is their mean, weighted by the lengths of the lines.
 
-Labels exist for documents only, so in training each line takes that of its document.
+Labels exist for documents only, so in training each line takes that of its document. Labels then never change along
+a chain, and the transition weights would grow until lines hardly mattered, were they not held back in proportion to the
+number of lines.
 """
 
 from dataclasses import dataclass
@@ -24,7 +26,8 @@ BYTE_KINDS = tuple(map(byte_class, (rb"[A-Z]", rb"[0-9]", rb"[.,;:'\"()-]", rb"[
 SENTENCE_END = byte_class(rb"[.!?\"']")
 N_FEATURES = len(BYTE_KINDS) + 9
 
-WEIGHT_DECAY = 1.0
+WEIGHT_DECAY = 0.1
+TRANSITION_DECAY_PER_LINE = 0.002
 STEPS = 60
 # Fitting holds all lines in memory, so the sample ends with the last text that keeps their number within this.
 MAX_TRAINING_LINES = 250_000
@@ -95,12 +98,14 @@ class LineQualityModel:
         parts = [_Lines.of(texts[part]) for part in arrays.chunks(texts[:n_texts])]
         lines = _Lines(*map(np.concatenate, zip(*parts)))
         truth = np.repeat(good[:n_texts], lines.counts).astype(int)
+        decay = np.full(3 * N_FEATURES + 5, WEIGHT_DECAY)
+        decay[-5:-1] += TRANSITION_DECAY_PER_LINE * len(truth)
 
         def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
             value, gradient = cls._at(point)._negative_log_likelihood(lines, truth)
-            return value + WEIGHT_DECAY * point @ point / 2, gradient + WEIGHT_DECAY * point
+            return value + decay * point @ point / 2, gradient + decay * point
 
-        return cls._at(minimize(loss, np.zeros(3 * N_FEATURES + 5), STEPS))
+        return cls._at(minimize(loss, np.zeros_like(decay), STEPS))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `line_scores`, each line's probability of being good, and their length-weighted mean `score`.
