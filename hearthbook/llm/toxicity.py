@@ -7,6 +7,7 @@ for others, and differences between their logits are penalized (counterfactual l
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from hearthbook.llm import arrays
 from hearthbook.llm.training import SampleBound, labelled_sample, minimize, sigmoid
-from hearthbook.llm.words import LETTERS, Words, hash_strings
+from hearthbook.llm.words import LETTERS, Words, hash_strings, occurrences
 
 # Terms for groups of people. Those of one line can stand in for each other.
 IDENTITY_TERMS = (
@@ -33,7 +34,10 @@ IDENTITY_TERMS = (
 PREFIX_LENGTHS = (3, 4, 5, 6, 7)
 # A feature is used if its log-likelihood ratio for going with toxic texts is beyond chance at the 0.001 level.
 MIN_EVIDENCE = 10.83
-WEIGHT_DECAY = 0.1
+# Toxic texts tend to have several insults, so none would have to be enough by itself. Each telling word of a toxic text
+# is therefore also an example on its own, with this share of the text's weight.
+LONE_WORD_SHARE = 0.05
+WEIGHT_DECAY = 0.3
 STEPS = 200
 
 
@@ -76,16 +80,18 @@ class ToxicityModel:
         texts, toxic = labelled_sample(docs, labels, "toxic", bound)
         texts, toxic = pa.concat_arrays([texts, pa.array([""], texts.type)]), np.append(toxic, 0)
         features = _telling_features(texts, toxic)
-        sample = _presence(texts, features)
-        changes, shares = _counterfactual_changes(texts, identity_terms, features)
-        lost, gained = changes
+        (lost, gained), shares = _counterfactual_changes(texts, identity_terms, features)
+        words, word_shares = _lone_words(texts.filter(toxic == 1), features)
+        sample = _presence(pa.concat_arrays([texts, words]), features)
+        importance, toxic = np.append(np.ones(len(texts)), word_shares), np.append(toxic, np.ones(len(words)))
 
         def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
             weights, logits = point[:-1], sample.times(point[:-1]) + point[-1]
-            errors, gaps = sigmoid(logits) - toxic, lost.times(weights) - gained.times(weights)
+            errors, gaps = importance * (sigmoid(logits) - toxic), lost.times(weights) - gained.times(weights)
             pulls = 2 * pairing * shares * gaps
-            value = (np.logaddexp(0, logits) - toxic * logits).sum() + (pulls @ gaps + WEIGHT_DECAY * point @ point) / 2
+            penalty = (pulls @ gaps + WEIGHT_DECAY * point @ point) / 2
             slopes = sample.transposed_times(errors) + lost.transposed_times(pulls) - gained.transposed_times(pulls)
+            value = importance @ (np.logaddexp(0, logits) - toxic * logits) + penalty
             return value, np.append(slopes, errors.sum()) + WEIGHT_DECAY * point
 
         point = minimize(loss, np.zeros(len(features) + 1), STEPS)
@@ -152,6 +158,16 @@ def _telling_features(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     return features[(evidence >= MIN_EVIDENCE) & (in_toxic > toxic.mean() * in_all) & (features != 0)]
 
 
+def _lone_words(texts: pa.Array, features: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The words of toxic texts that are features, with the weight that each has as an example."""
+    counts: Counter[str] = Counter()
+    for part in arrays.chunks(texts):
+        words = Words.of(pc.utf8_lower(texts[part]), LETTERS)
+        _, first = occurrences(words.hashes, words.owners)
+        counts.update(words.tokens.filter(first & np.isin(words.hashes, features)).to_pylist())
+    return pa.array(list(counts), texts.type), LONE_WORD_SHARE * np.array(list(counts.values()))
+
+
 def counterfactuals(text: str, identity_terms: Sequence[Sequence[str]]) -> Iterator[tuple[str, list[str]]]:
     """Each sentence that has an identity term, with its copies in which one term is swapped for another of its kind."""
     kinds = {term: terms for terms in identity_terms for term in terms}

@@ -170,7 +170,7 @@ def _fields(stream: BinaryIO) -> dict[str, str]:
     fields, name = {}, ""
     while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
         if name and line[0] in " \t":
-            fields[name] += f" {line.strip()}"
+            fields[name] = f"{fields[name]} {line.strip()}".strip()
         else:
             name, value = line.partition(":")[0].lower(), line.partition(":")[2]
             fields[name] = value.strip()
