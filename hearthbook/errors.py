@@ -23,3 +23,7 @@ class NotFoundError(HearthbookError, LookupError):
 
 class ConcurrentWriteError(HearthbookError):
     """Another writer committed first. Nothing was changed, so the job can simply be run again."""
+
+
+class LostCheckpointError(HearthbookError):
+    """A stream has started afresh on a table that holds its earlier batches, so their numbers would be confused."""

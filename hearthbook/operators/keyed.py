@@ -1,15 +1,19 @@
 """Choosing, matching and changing rows by key, in ways that hold up when one key is very frequent."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A frequent value is joined in parts of about this many rows, and in at most so many parts.
-ROWS_PER_PART = 50_000
-MAX_PARTS = 100_000
-# How many of the commonest values are split. Any other has under a thousandth of the rows and is joined in one part.
-MAX_SPLIT_VALUES = 1_000
+from hearthbook.workspace import materialize, shuffle_partitions
+
+# A frequent value is cut into parts so small that this many fill a partition, which they then do evenly by chance.
+PARTS_PER_PARTITION = 16
+# A value with fewer rows than this is never worth splitting.
+MIN_ROWS_PER_PART = 50_000
+# A sieve has this many words of 64 bits. A million wanted keys let through one other row in 67.
+SIEVE_WORDS = 2**20
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -40,21 +44,49 @@ def join_on(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "l
     return rows.join(other.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
+def value_counts(rows: DataFrame, column: str) -> DataFrame:
+    """The distinct values of `column` with their `count`, stored."""
+    return materialize(rows.groupBy(column).count())
+
+
+def join_salted(rows: DataFrame, table: DataFrame, column: str, counts: DataFrame | None = None) -> DataFrame:
+    """Left-join `table`, which has one row per value of `column`, so that no value overfills a shuffle partition.
+
+    A value with more rows than one part is dealt over several by its input partition, and each part meets its own
+    copy of the table's row. Fewer than `PARTS_PER_PARTITION` values per partition can be that frequent, which bounds
+    the list that is broadcast. `counts` spares counting `rows`; it only affects the balance.
+    """
+    counts = value_counts(rows, column) if counts is None else counts
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    part_rows = max(MIN_ROWS_PER_PART, math.ceil(total / (PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))))
+    parts = counts.where(f"count > {part_rows}").selectExpr(column, f"int(ceil(count / {part_rows})) AS _parts")
+
+    def with_part(side: DataFrame, part: str) -> DataFrame:
+        return join_on(side, F.broadcast(parts), [column]).selectExpr("* EXCEPT (_parts)", f"{part} AS _part")
+
+    dealt = with_part(rows, "coalesce(spark_partition_id() % _parts, 0)")
+    copies = with_part(table, "explode(sequence(0, coalesce(_parts, 1) - 1))")
+    return join_on(dealt, copies, [column, "_part"]).drop("_part")
+
+
 def join_per_value(rows: DataFrame, column: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Add the columns that `derive` adds to the distinct values of `column`, replacing columns of the same name.
+    """Add the columns that `derive` adds to the distinct values of `column`, replacing columns of the same name."""
+    counts = value_counts(rows, column)
+    derived = derive(counts.select(column))
+    return join_salted(rows.drop(*set(derived.columns) - {column}), derived, column, counts)
+
+
+def sifted(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All of `rows` whose key occurs in `wanted`, and a few others, without shuffling `rows`.
 
-    Values are counted on the way. The rows of the commonest are dealt out over several parts by their input
-    partition, and each part is joined to its own copy of the derived columns. Any other row is in part 0.
+    The wanted keys set bits in a sieve of fixed size, which is broadcast however many they are. An exact join that
+    follows then costs in proportion to `wanted`.
     """
-    parts = F.expr(f"int(least(ceil(count(*) / {ROWS_PER_PART}), {MAX_PARTS})) AS _parts")
-    values = rows.groupBy(column).agg(parts)
-    derived = derive(values).withColumn("_part", F.explode(F.expr("sequence(0, _parts - 1)"))).drop("_parts")
-    commonest = values.where("_parts > 1").orderBy(F.desc("_parts"), column).limit(MAX_SPLIT_VALUES)
-    kept = rows.drop(*set(derived.columns) - {column})
-    dealt = join_on(kept, F.broadcast(commonest), [column]).selectExpr(
-        "* EXCEPT (_parts)", "coalesce(spark_partition_id() % _parts, 0) AS _part"
-    )
-    return join_on(dealt, derived, [column, "_part"]).drop("_part")
+    digest = f"xxhash64({', '.join(f'`{name}`' for name in key)})"
+    word, bit = f"pmod(shiftright({digest}, 6), {SIEVE_WORDS})", f"shiftleft(1L, int({digest} & 63))"
+    keys = wanted.select([F.col(name).cast(rows.schema[name].dataType) for name in key])
+    sieve = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    return rows.join(F.broadcast(sieve), F.expr(f"{word} = _word AND (_bits & {bit}) != 0"), "left_semi")
 
 
 def updated_rows(stored: DataFrame, updates: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # With over 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # JSON compresses so well that a small file is a lot of work, so small files are still shared out over all cores.
+    "spark.sql.files.openCostInBytes": "256k",
     # Streams and training repeat the same plans; the default of 100 classes makes them compile again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building plans.

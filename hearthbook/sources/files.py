@@ -1,6 +1,7 @@
 """Small files and folders on any file system that Spark can reach."""
 
 import json
+import re
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
@@ -42,18 +43,14 @@ class Location:
             raise NotFoundError(f"there is nothing at {self.path}")
         return self
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files under this folder."""
-        return self._file_system.getContentSummary(self._hadoop_path).getLength()
-
-    def child_count(self) -> int:
-        return len(self._listing())
-
     def child_names(self) -> list[str]:
-        return sorted(status.getPath().getName() for status in self._listing())
-
-    def _listing(self) -> Any:
-        return self._file_system.listStatus(self._hadoop_path) if self.exists() else []
+        if not self.exists():
+            return []
+        # Joined in the JVM, since asking it for each name would take a round trip per file.
+        jvm, listing = self.spark._jvm, self._file_system.listStatus(self._hadoop_path)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
+        listed = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listed[1:-1]}".split(f",{self.uri()}/")[1:])
 
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
@@ -99,8 +96,9 @@ class VersionLog:
     folder: Location
 
     def latest_number(self) -> int:
-        """The number of the newest entry, 0 if there is none."""
-        return (self.folder / "_versions").child_count()
+        """The number of the newest entry, 0 if there is none. Files that are no entries are ignored."""
+        entries = (re.fullmatch(r"(\d{8,})\.json", name) for name in (self.folder / "_versions").child_names())
+        return max((int(entry[1]) for entry in entries if entry), default=0)
 
     def read(self, number: int) -> dict[str, Any]:
         return self._entry(number).read_json()

@@ -1,31 +1,33 @@
 """Parquet tables whose changes are all-or-nothing."""
 
+import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthbook.errors import NotFoundError
-from hearthbook.operators.keyed import join_on, last_per_key
+from hearthbook.errors import LostCheckpointError, NotFoundError
+from hearthbook.operators.keyed import join_on, sifted
 from hearthbook.operators.rows import no_rows
-from hearthbook.schemas import INT, record
 from hearthbook.sources.files import Location, VersionLog
 
-MAX_PATCHES = 32
-_PATCH_NUMBER = "_patch_number"
 _DATA = "data/"
 
 
 class Batch(NamedTuple):
-    """A micro-batch of a named stream. A table that is given the same batch twice ignores the second time."""
+    """A micro-batch of a named stream. A table that is given the same batch twice ignores the second time.
+
+    `query_id` is the identity that Spark keeps in the stream's checkpoint, within which batches are numbered.
+    """
 
     stream: str
     number: int
+    query_id: str = ""
 
 
 @dataclass(frozen=True)
@@ -35,22 +37,29 @@ class _Version:
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
-    folders: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
+    # Whole folders, and the remaining files of folders that are partly superseded.
+    paths: list[str] = field(default_factory=list)
+    last_batches: dict[str, Sequence[Any]] = field(default_factory=dict)
 
     def holds(self, batch: Batch | None) -> bool:
-        return batch is not None and self.batches.get(batch.stream, -1) >= batch.number
+        if batch is None or batch.stream not in self.last_batches:
+            return False
+        last = Batch(*self.last_batches[batch.stream])
+        if last.query_id != batch.query_id:
+            raise LostCheckpointError(
+                f"the table holds batches of {batch.stream} from query {last.query_id}, not {batch.query_id}; "
+                "restore the stream's checkpoint or use a new warehouse"
+            )
+        return last.number >= batch.number
 
 
 @dataclass(frozen=True)
 class Table:
     """A table made of ordinary Parquet folders, with one writer at a time.
 
-    Every change is a Spark write to a new folder, followed by a small version file that lists the folders in
+    Every change is a Spark write to a new folder, followed by a small version file that lists the paths in
     use. A job that stops in between leaves the table as it was, and nothing is ever overwritten or deleted.
-    Upserts are kept as patches that are laid over the older rows on reading, so that a change costs in
-    proportion to its own size.
+    Reading is a plain scan. A change scans the stored keys, but shuffles and rewrites only what its batch touches.
 
     Attributes:
         schema: The columns. Without it, the table takes those of the rows it is given.
@@ -78,33 +87,24 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has first content or has ever been written."""
-        version = self._current()
-        return bool(version.folders or version.patches)
+        return bool(self._current().paths)
 
     def read(self) -> DataFrame:
         """The rows as of now. Later changes do not show in the returned DataFrame."""
         if self.schema is None:
             return Table.open(self.location).read()
-        version, schema = self._current(), self.schema
-        if not version.patches:
-            return self._scan(version.folders, schema)
-        newest = self._newest(version.patches).select(schema.names)
-        if not version.folders:
-            return newest
-        patched_keys = self._scan(version.patches, schema).select(*self.key)
-        return join_on(self._scan(version.folders, schema), patched_keys, self.key, "left_anti").unionByName(newest)
+        return self._scan(self._current().paths, self.schema)
 
     def matching(self, rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-        """The stored rows that agree with one of `rows` in `columns`, by default in the key.
-
-        If `rows` are few enough for Spark to broadcast, as in a micro-batch, the table is scanned but not shuffled.
-        """
+        """The stored rows that agree with one of `rows` in `columns`, by default in the key. `rows` is read twice."""
         columns = columns or self.key
-        return join_on(self.read(), rows.select(*columns), columns, "left_semi")
+        return join_on(sifted(self.read(), rows, columns), rows.select(*columns), columns, "left_semi")
 
     def missing(self, rows: DataFrame) -> DataFrame:
-        """Those of `rows` whose key is not stored."""
-        return rows.join(self.read(), list(self.key), "left_anti") if self.exists() else rows
+        """Those of `rows` whose key is not stored. Their keys are read twice."""
+        if not self.exists():
+            return rows
+        return rows.join(sifted(self.read().select(*self.key), rows, self.key).distinct(), list(self.key), "left_anti")
 
     def append(
         self, rows: DataFrame, batch: Batch | None = None, check: Callable[[DataFrame], None] | None = None
@@ -117,76 +117,111 @@ class Table:
         folder = self._write(rows)
         if check:
             check(self._scan([folder], rows.schema))
-        self._commit(replace(version, folders=[*version.folders, folder]), rows.schema, batch)
+        self._commit(replace(version, paths=[*version.paths, folder]), rows.schema, batch)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet. Their keys must be unique and not null."""
         self.append(self.missing(rows))
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows, replacing stored rows of the same key. Their keys must be unique; nulls match nulls."""
+        """Add rows, replacing stored rows of the same key. Their keys must be unique; nulls match nulls.
+
+        The files that hold such stored rows are written again without them. All other files stay as they are.
+        """
         version = self._current()
         if version.holds(batch):
             return
         rows = self._conform(rows)
-        patches = [*version.patches, self._write(rows.withColumn(_PATCH_NUMBER, F.lit(version.number)))]
-        if len(patches) > MAX_PATCHES:
-            patches = [self._write(self._newest(patches))]
-        self._commit(replace(version, patches=patches), rows.schema, batch)
+        paths, added = version.paths, self._write(rows)
+        keys = self._scan([added], rows.schema).select(*self.key)
+        if paths and (touched := self._files_holding(keys, self._scan(paths, rows.schema))):
+            others = join_on(self._scan(sorted(touched), rows.schema), keys, self.key, "left_anti")
+            paths = [*self._without(touched, paths, rows.schema), self._write(others)]
+        self._commit(replace(version, paths=[*paths, added]), rows.schema, batch)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content. They may be derived from the table itself."""
         version = self._current()
         rows = self._conform(rows)
-        self._commit(replace(version, folders=[self._write(rows)], patches=[]), rows.schema)
+        self._commit(replace(version, paths=[self._write(rows)]), rows.schema)
+
+    def replace_partition(self, rows: DataFrame, value: str) -> None:
+        """Make those of `rows` that have `value` in the first partition column the content of that partition."""
+        version, column = self._current(), self.partition_by[0]
+        rows = self._conform(rows).where(F.col(column) == value)
+        old = {file for file in self._files(version.paths, rows.schema) if f"/{column}={value}/" in unquote(file)}
+        paths = [*self._without(old, version.paths, rows.schema), self._write(rows)]
+        self._commit(replace(version, paths=paths), rows.schema)
 
     def compact(self) -> None:
         """Rewrite the same rows into one folder, which makes reading cheaper after many small changes."""
         self.replace(self.read())
 
-    def unused_folders(self) -> list[str]:
-        """Folders of older versions and of failed writes, for a retention policy to clear while no job runs."""
-        version = self._current()
-        present = {_DATA + name for name in (self.location / _DATA).child_names()}
-        return [self._path(folder) for folder in sorted(present - {*version.folders, *version.patches})]
+    def unused_paths(self) -> list[str]:
+        """What older versions and failed writes have left, for a retention policy to clear while no job runs."""
+        paths = self._current().paths
+        in_use = {_folder_of(path) for path in paths if path.startswith(_DATA)}
+        folders = {_DATA + name for name in (self.location / _DATA).child_names()} - in_use
+        files = self._files(sorted(in_use - set(paths)), self.read().schema) - set(paths)
+        return [self._path(path) for path in sorted(folders | files)]
 
     def _current(self) -> _Version:
         log = VersionLog(self.location)
         if number := log.latest_number():
             return _Version(**log.read(number))
-        return _Version(folders=[self.starts_from] if self.starts_from else [])
+        return _Version(paths=[Location(self.location.spark, self.starts_from).uri()] if self.starts_from else [])
 
     def _commit(self, version: _Version, schema: StructType, batch: Batch | None = None) -> None:
-        batches = {**version.batches, batch.stream: batch.number} if batch else version.batches
+        batches = version.last_batches | ({batch.stream: batch} if batch else {})
         layout = {"key": self.key, "partition_by": self.partition_by, "sort_by": self.sort_by}
         # Parquet is always read back as nullable, whatever was known about the rows when they were written.
         as_read = schema.toNullable().jsonValue()
-        following = replace(version, number=version.number + 1, schema=as_read, batches=batches, **layout)
+        following = replace(version, number=version.number + 1, schema=as_read, last_batches=batches, **layout)
         VersionLog(self.location).publish(following.number, asdict(following))
 
-    def _newest(self, patches: list[str]) -> DataFrame:
-        rows = self._scan(patches, record(self.schema, **{_PATCH_NUMBER: INT}))
-        return rows if len(patches) == 1 else last_per_key(rows, self.key, [_PATCH_NUMBER])
+    def _files_holding(self, keys: DataFrame, stored: DataFrame) -> set[str]:
+        stored = stored.select(*self.key, F.col("_metadata.file_path").alias("_file"))
+        for column in set(self.partition_by) & set(self.key):
+            partitions = [value for (value,) in keys.select(column).distinct().collect()]
+            stored = stored.where(F.col(column).isin(partitions) | F.isnull(column))
+        held = join_on(sifted(stored, keys, self.key), keys, self.key, "left_semi")
+        return self._as_listed(uri for (uri,) in held.select("_file").distinct().collect())
+
+    def _without(self, files: set[str], paths: list[str], schema: StructType) -> list[str]:
+        """`paths` less some files. A folder that has one of them gives way to its other files."""
+        parents = {file[: slash.start()] for file in files for slash in re.finditer("/", file)}
+        opened = self._files([path for path in paths if path in parents], schema)
+        return [path for path in [*paths, *sorted(opened)] if path not in parents and path not in files]
+
+    def _files(self, paths: list[str], schema: StructType) -> set[str]:
+        return self._as_listed(self._scan(paths, schema).inputFiles())
+
+    def _as_listed(self, uris: Iterable[str]) -> set[str]:
+        """The table's own files are listed relative to it, so that it can be moved or copied."""
+        root = f"{self.location.uri()}/"
+        return {unquote(uri).replace(":///", ":/", 1).removeprefix(root) for uri in uris}
+
+    def _path(self, listed: str) -> str:
+        return (self.location / listed).path if listed.startswith(_DATA) else listed
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.schema.names).to(self.schema) if self.schema else rows
 
     def _write(self, rows: DataFrame) -> str:
-        folder = _DATA + uuid.uuid4().hex
-        rows = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
+        # Named like a partition, so that one scan can discover the partitions inside all folders.
+        folder = f"{_DATA}write=v{uuid.uuid4().hex}"
+        rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by) if self.sort_by else rows
         rows.write.partitionBy(*self.partition_by).parquet(self._path(folder))
         return folder
 
-    def _path(self, folder: str) -> str:
-        """The table's own folders are listed relative to it, so that it can be moved or copied."""
-        return (self.location / folder).path if folder.startswith(_DATA) else folder
-
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        spark, paths = self.location.spark, [self._path(folder) for folder in folders]
+    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
         if not paths:
-            return no_rows(spark, schema)
+            return no_rows(self.location.spark, schema)
+        reader, located = self.location.spark.read.schema(schema), [self._path(path) for path in paths]
         if not self.partition_by:
-            return spark.read.schema(schema).parquet(*paths)
-        # Spark discovers partition values under one root at a time.
-        scans = [spark.read.schema(schema).parquet(path) for path in paths]
-        return reduce(DataFrame.unionByName, scans).select(schema.names)
+            return reader.parquet(*located)
+        return reader.option("basePath", self._path(_DATA)).parquet(*located).select(schema.names)
+
+
+def _folder_of(path: str) -> str:
+    return _DATA + path.removeprefix(_DATA).partition("/")[0]

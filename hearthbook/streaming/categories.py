@@ -47,6 +47,4 @@ def stream_predictions(ledger_rows: DataFrame, warehouse: Warehouse, interval: s
 
 def _unseen(rows: DataFrame, table: Table) -> DataFrame:
     """One row for each key of a batch that the table lacks."""
-    key = list(table.key)
-    distinct = rows.dropDuplicates(key)
-    return distinct.join(table.matching(distinct), key, "left_anti")
+    return table.missing(rows).dropDuplicates(list(table.key))

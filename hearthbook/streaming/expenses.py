@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hearthbook.functions.dates import utc_day
+from hearthbook.functions.dates import month_text, utc_day
 from hearthbook.functions.money import to_cents
 from hearthbook.operators import budget, mart
 from hearthbook.schemas import CLEAN_TRANSACTIONS, DATE, LONG, TEXT, record
@@ -23,13 +23,13 @@ from hearthbook.workspace import materialized, run_together
 # A row is late when it arrives more days after its date than the collectors look back.
 LATE_AFTER_DAYS = 31
 
-DAILY_TOTALS = record(
-    account_number=TEXT, category_id=LONG, date=DATE, transaction_count=LONG, daily_cents=LONG, late_count=LONG
-)
+_DAILY_SUMS = {"transaction_count": LONG, "daily_cents": LONG, "late_count": LONG}
+DAILY_TOTALS = record(account_number=TEXT, category_id=LONG, date=DATE, **_DAILY_SUMS, yearmonth=TEXT)
+BY_MONTH = ("yearmonth",)
 
 
 def daily_totals(warehouse: Warehouse) -> Table:
-    return Table(warehouse.location("daily_totals"), DAILY_TOTALS, mart.DAY_KEY, sort_by=["date"])
+    return Table(warehouse.location("daily_totals"), DAILY_TOTALS, mart.MART_KEY, BY_MONTH)
 
 
 def late_expenses(warehouse: Warehouse) -> Table:
@@ -37,23 +37,23 @@ def late_expenses(warehouse: Warehouse) -> Table:
 
 
 def theme_months(warehouse: Warehouse) -> Table:
-    return Table(warehouse.location("theme_months"), budget.THEME_MONTHS, budget.THEME_MONTH_KEY, sort_by=["yearmonth"])
+    return Table(warehouse.location("theme_months"), budget.THEME_MONTHS, budget.THEME_MONTH_KEY, BY_MONTH)
 
 
 def stream_daily_expenses(transactions: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Sum expenses per account, category and day. Late rows are only counted, and set aside in `late_expenses`."""
     totals = daily_totals(warehouse)
-    sums = [F.sum(name).alias(name) for name in DAILY_TOTALS.names if name not in mart.DAY_KEY]
+    sums = [F.sum(name).alias(name) for name in _DAILY_SUMS]
 
     def add_totals(expenses: DataFrame, batch: Batch) -> None:
-        summed = expenses.groupBy(*mart.DAY_KEY).agg(
+        summed = expenses.groupBy(*mart.MART_KEY).agg(
             F.expr("count_if(NOT is_late) AS transaction_count"),
             F.expr("sum(IF(is_late, NULL, cents)) AS daily_cents"),
             F.expr("count_if(is_late) AS late_count"),
         )
         with materialized(summed) as added:
-            touched = totals.matching(added).where(_within_range(added, "date"))
-            totals.upsert(added.unionByName(touched).groupBy(*mart.DAY_KEY).agg(*sums), batch)
+            touched = totals.matching(added).where(_within_range(added, "yearmonth"))
+            totals.upsert(added.unionByName(touched).groupBy(*mart.MART_KEY).agg(*sums), batch)
 
     def apply_batch(expenses: DataFrame, batch: Batch) -> None:
         run_together(
@@ -64,7 +64,7 @@ def stream_daily_expenses(transactions: DataFrame, warehouse: Warehouse, interva
 
     staged = mart.stage_expenses(transactions).where("date IS NOT NULL")
     is_late = F.datediff(utc_day("loaded_at"), "date") > LATE_AFTER_DAYS
-    flagged = staged.withColumns({"is_late": is_late, "cents": to_cents("charged")})
+    flagged = staged.withColumns({"is_late": is_late, "cents": to_cents("charged"), "yearmonth": month_text("date")})
     return start_stream(flagged, warehouse, "daily_expense_stream", apply_batch, interval)
 
 

@@ -2,9 +2,10 @@
 
 import re
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from hearthbook.errors import ConfigError, InputError
 from hearthbook.sources.files import Location, ScratchFolder
 
+_JOB_FOLDERS: ContextVar[list[ScratchFolder]] = ContextVar("job_folders")
+
 
 def scratch_folder(spark: SparkSession) -> ScratchFolder:
     """Make a new folder under `spark.checkpoint.dir`, which every executor can reach."""
@@ -28,9 +31,38 @@ def _shared_folder(spark: SparkSession) -> str:
     raise ConfigError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into shared storage and read them back, without their lineage."""
-    return _store(rows, scratch_folder(rows.sparkSession))
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute `rows` once into shared storage and read them back, without their lineage.
+
+    The files last until the enclosing `job_scratch` ends, or else the application.
+    """
+    return _store(rows, _job_folder(rows.sparkSession), partition_by)
+
+
+def materialize_outcome(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what a job returns, and discard all that it stored on the way."""
+    folder = _job_folder(spark)
+    with job_scratch():
+        return _store(job(), folder)
+
+
+def _job_folder(spark: SparkSession) -> ScratchFolder:
+    folder = scratch_folder(spark)
+    _JOB_FOLDERS.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def job_scratch() -> Iterator[None]:
+    """Discard what `materialize` stores during a block, or a decorated job, when it ends."""
+    folders: list[ScratchFolder] = []
+    token = _JOB_FOLDERS.set(folders)
+    try:
+        yield
+    finally:
+        _JOB_FOLDERS.reset(token)
+        for folder in folders:
+            folder.discard()
 
 
 @contextmanager
@@ -43,8 +75,8 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         folder.discard()
 
 
-def _store(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path)
+def _store(rows: DataFrame, folder: ScratchFolder, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
@@ -60,6 +92,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
     """Fetch all rows of a table that is small by nature, and fail if it turns out not to be."""
     fetched = rows.limit(bound + 1).collect()
@@ -71,5 +107,5 @@ def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results. All end before one's error is raised."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

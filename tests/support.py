@@ -1,10 +1,13 @@
 """Building small tables and comparing results."""
 
 import math
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from typing import Any
 
 import duckdb
 import pyarrow as pa
@@ -18,6 +21,8 @@ from hearthbook.sources.catalog import SOURCE_SCHEMAS
 from hearthbook.sources.files import VersionLog
 from hearthbook.sources.table import Table
 
+_ONE_STATEMENT_AT_A_TIME = threading.Lock()
+
 
 def write_rows(path: Path, rows: list[dict], schema: StructType) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -47,7 +52,8 @@ def values(rows: DataFrame, *columns: str) -> list:
 
 
 def query_duckdb(folder: Path | str, sql: str) -> tuple[list[str], list[tuple]]:
-    with duckdb.connect() as connection:
+    """Run a statement alone and on one thread, so that it is executed the same way every time."""
+    with _ONE_STATEMENT_AT_A_TIME, duckdb.connect(config={"threads": 1}) as connection:
         for name in SOURCE_SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         result = connection.sql(sql)
@@ -82,6 +88,28 @@ def _same(got: object, wanted: object) -> bool:
     return type(got) is type(wanted) and got == wanted
 
 
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """Compute `rows`, and give the number of rows that each shuffle of the final plan wrote."""
+
+    def below(node: Any) -> Iterator[int]:
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from below(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for place in range(node.children().size()):
+            yield from below(node.children().apply(place))
+
+    rows.collect()
+    return list(below(rows._jdf.queryExecution().executedPlan()))
+
+
+def partition_sizes(rows: DataFrame) -> list[int]:
+    """How many rows each partition has, with all columns computed."""
+    return list(Counter(row[0] for row in rows.selectExpr("spark_partition_id()", "*").collect()).values())
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""

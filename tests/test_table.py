@@ -3,12 +3,11 @@ from pathlib import Path
 
 import pytest
 
-from hearthbook.errors import ConcurrentWriteError, NotFoundError
+from hearthbook.errors import ConcurrentWriteError, LostCheckpointError, NotFoundError
 from hearthbook.schemas import INT, TEXT, record
-from hearthbook.sources import table as table_module
 from hearthbook.sources.files import Location, VersionLog
 from hearthbook.sources.table import Batch, Table
-from tests.support import frame, values, write_rows
+from tests.support import frame, settings, shuffled_rows, values, write_rows
 
 PAIRS = record(key=TEXT, value=INT)
 
@@ -50,7 +49,7 @@ def test_a_reader_keeps_its_version(table, pairs):
     before = table.read()
     table.replace(before.selectExpr("key", "value + 1 AS value"))
     assert (values(before), values(table.read())) == ([("a", 1)], [("a", 2)])
-    assert len(table.unused_folders()) == 1
+    assert len(table.unused_paths()) == 1
 
 
 @pytest.mark.parametrize("change", ["append", "upsert", "replace"])
@@ -74,15 +73,56 @@ def test_a_batch_is_applied_once_per_stream(table, pairs):
     assert values(table.read()) == [("one", 0), ("one", 1), ("other", 0)]
 
 
-def test_many_patches_are_merged_without_rewriting_the_other_rows(table, pairs, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PATCHES", 2)
-    table.append(pairs(("a", 9), ("b", 9)))
+def test_batches_of_a_stream_that_lost_its_checkpoint_are_refused(table, pairs):
+    table.append(pairs(("a", 1)), Batch("one", 3, "first query"))
+    for change in (table.append, table.upsert):
+        with pytest.raises(LostCheckpointError):
+            change(pairs(("b", 2)), Batch("one", 0, "second query"))
+
+
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(table, pairs):
+    table.append(pairs(("a", 9)).union(pairs(("b", 9), ("c", 9))).repartitionByRange(2, "key"))
     first_files = set(table.read().inputFiles())
-    for value in range(4):
+    for value in range(3):
         table.upsert(pairs(("a", value)))
-    assert values(table.read()) == [("a", 3), ("b", 9)]
-    assert first_files < set(table.read().inputFiles())
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    assert values(table.read()) == [("a", 2), ("b", 9), ("c", 9)]
+    (superseded,) = first_files - set(table.read().inputFiles())
+    assert len(first_files) == 2
+    assert Path(superseded).name in {Path(path).name for path in table.unused_paths()}
+
+
+def test_forty_batches_leave_the_other_months_alone(spark, tmp_path):
+    table = Table(Location(spark, str(tmp_path / "a b%20")), record(PAIRS, month=TEXT), ["key", "month"], ["month"])
+    table.upsert(frame(spark, table.schema, [("a", 0, "2024-04"), ("b", 0, "2024-05"), ("b", 0, None)]))
+    april = {file for file in table.read().inputFiles() if "2024-04" in file}
+    for number in range(40):
+        table.upsert(frame(spark, table.schema, [("a", number, "2024-05")]), Batch("stream", number))
+    table.upsert(frame(spark, table.schema, [("b", 1, None)]))
+    assert values(table.read()) == [("a", 0, "2024-04"), ("a", 39, "2024-05"), ("b", 0, "2024-05"), ("b", 1, None)]
+    assert april == {file for file in table.read().inputFiles() if "2024-04" in file}
+    assert len(list(tmp_path.rglob("month=2024-04"))) == 1
+
+
+def test_the_stored_rows_are_not_shuffled_even_if_a_batch_cannot_be_broadcast(spark, table):
+    def numbered(first, end):
+        return spark.range(first, end).selectExpr("string(id) AS key", "int(id) AS value")
+
+    table.append(numbered(0, 50_000))
+    table.upsert(numbered(10, 20))
+    batch = numbered(49_990, 50_020)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert shuffled_rows(table.read()) == []
+        for rows, count in ((table.matching(batch), 10), (table.missing(batch), 20)):
+            assert max(shuffled_rows(rows)) <= 40
+            assert rows.count() == count
+
+
+def test_stray_files_among_the_versions_are_ignored(table, pairs):
+    table.append(pairs(("a", 1)))
+    for name in (".DS_Store", "00000007.json.bak"):
+        Path(table.location.path, "_versions", name).touch()
+    table.append(pairs(("b", 2)))
+    assert values(table.read()) == [("a", 1), ("b", 2)]
 
 
 def test_first_content_is_read_in_place_and_left_alone(spark, tmp_path, pairs):
