@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hearthbook.llm.arrays import binaries, bytes_of, owners_of, positions_in, run_bounds, share_package
-from hearthbook.llm.joins import shuffle_partitions
+from hearthbook.workspace import shuffle_partitions
 
 BLOCK_BYTES = 3 * 2**20
 
@@ -111,7 +111,7 @@ class Census:
     def _look_up(self, entries: Entries, hashes: np.ndarray) -> Entries:
         known = entries["bucket"].astype(np.uint64) * self._bucket_width + entries["key"]
         found = positions_in(self._places(hashes), known)
-        return {name: np.append(entries[name], absent)[found] for name, absent in _UNREPEATED.items() if name in entries}
+        return {name: np.append(entries[name], fill)[found] for name, fill in _UNREPEATED.items() if name in entries}
 
     def _pack(self, entries: Entries) -> pa.Table:
         """One row for each run of entries with the same block and bucket."""

@@ -63,9 +63,9 @@ def format_conversations(turns: DataFrame, budget: Budget = Budget()) -> DataFra
     all its windows if its role is `system`. Turns are never cut: one that does not fit gets a window to itself, which
     is `over_budget`.
 
-    Null roles and texts are empty. Rows without a turn number come last, and ties are ordered by role and text. Repeated
-    rows are separate turns. Rows without a `conv_id` are one conversation. No turns give no windows, and other columns
-    are ignored.
+    Null roles and texts are empty. Rows without a turn number come last, and ties are ordered by role and text.
+    Repeated rows are separate turns. Rows without a `conv_id` are one conversation. No turns give no windows, and other
+    columns are ignored.
     """
     sections = _with_system_turn(_sections(turns, budget))
     room = budget.tokens - F.coalesce(F.col("system.tokens"), F.lit(0))
@@ -148,18 +148,21 @@ def _rendered(windows: DataFrame) -> DataFrame:
         F.concat(F.array_compact(F.array("system")), F.slice("turns", since + 1, end - since)).alias("turns"),
         (start - since + repeats_system.cast("int")).alias("n_repeated"),
     )
-    blocks = F.transform("turns", lambda turn: F.concat(F.lit(OPEN), turn["role"], F.lit(SAYS), turn["text"], F.lit(CLOSE)))
     return chosen.select(
         "conv_id",
         "section",
         "window",
-        F.array_join(blocks, "").alias("text"),
+        F.array_join(F.transform("turns", _written), "").alias("text"),
         F.aggregate("turns", F.lit(0).cast("long"), lambda total, turn: total + turn["tokens"]).alias("n_tokens"),
         "n_repeated",
         _loss_spans().alias("loss_spans"),
     )
 
 
+def _written(turn: Column) -> Column:
+    return F.concat(F.lit(OPEN), turn["role"], F.lit(SAYS), turn["text"], F.lit(CLOSE))
+
+
 def _loss_spans() -> Column:
     """Walk through a window's turns, and note where the texts of the assistant's new ones lie."""
 

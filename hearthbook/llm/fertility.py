@@ -174,5 +174,6 @@ def _scripts(words: Words, lengths: np.ndarray) -> pa.Array:
         return np.where((ranges >= 0) & (points <= np.array(lasts)[ranges]), numbers[ranges], 0)
 
     scripts = words.per_word(script_of)
-    votes = np.bincount(words.owners * len(SCRIPTS) + scripts, lengths * (scripts > 0), len(words.counts) * len(SCRIPTS))
+    ballots = words.owners * len(SCRIPTS) + scripts
+    votes = np.bincount(ballots, lengths * (scripts > 0), len(words.counts) * len(SCRIPTS))
     return pa.array(SCRIPTS).take(votes.reshape(-1, len(SCRIPTS)).argmax(axis=1))

@@ -22,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -33,6 +33,7 @@ from hearthbook.llm.components import smallest_reachable
 from hearthbook.llm.divide_skip import InvertedLists
 from hearthbook.llm.joins import identified, lookup, stored, with_results, with_totals
 from hearthbook.llm.words import NOT_SPACE, Words, occurrences
+from hearthbook.workspace import materialize_outcome
 
 # A cell holds about this many shingles. Each document counts for some more, which also bounds their number.
 CELL_SHINGLES = 400_000
@@ -62,7 +63,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     Of repeated rows one stays. Rows without an id or without words link with nothing, so all of them stay.
     """
     first, number = arrays.spare_name(), arrays.spare_name()
-    linked = stored(_linked_documents(docs, shingle_words, percent).where("n_links > 0"))
+    linked = _linked_documents(docs, shingle_words, percent).where("n_links > 0")
     marked = with_results(docs, linked.select("doc_id", "text_hash", F.expr("doc_id = component_id").alias(first)))
     repeats = Window.partitionBy("doc_id").orderBy("text")
     firsts = marked.where(F.col(first)).withColumn(number, F.row_number().over(repeats)).where(F.col(number) == 1)
@@ -73,6 +74,10 @@ def _linked_documents(docs: DataFrame, shingle_words: int, percent: int) -> Data
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ConfigError("a shingle has at least one word, and the similarity is 1 to 100 percent")
     texts = identified(docs).where("doc_id IS NOT NULL")
+    return materialize_outcome(docs.sparkSession, partial(_link, texts, shingle_words, percent))
+
+
+def _link(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     count, describe = partial(_counted_shingles, shingle_words), partial(_shared_sets, shingle_words, percent)
     sets = stored(Census.sized_for(texts, UPPER_COUNTS).run(texts, count, describe, SETS))
     searched = sets.where("twins IS NOT NULL")

@@ -57,7 +57,8 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        spans = F.transform(secrets, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
+        return F.array_join(spans, ",")
 
     return scanned.select(
         "doc_id",
@@ -106,7 +107,8 @@ def fertility_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's counts for the base rules, and whether it is kept once tokenizer fertility is judged too."""
     judged = judge_fertility(read_table(spark, sf_dir, "documents"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, "base_failed", "kept", "script", F.array_join("outside", ",").alias("outside"))
+    outside = F.array_join("outside", ",").alias("outside")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "script", outside)
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

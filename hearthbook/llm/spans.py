@@ -34,10 +34,10 @@ def merge_spans(spans: Column) -> Column:
 def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
     """Put `replacement` in place of each stretch of code points that the spans cover, in time linear in the text."""
 
-    def kept(merged: Column, characters: Column) -> Column:
+    def kept(merged: Column, signs: Column) -> Column:
         starts = F.concat(F.array(F.lit(0)), merged["end"])
-        ends = F.concat(merged["start"], F.array(F.size(characters)))
-        return F.zip_with(starts, ends, lambda start, end: F.array_join(F.slice(characters, start + 1, end - start), ""))
+        ends = F.concat(merged["start"], F.array(F.size(signs)))
+        return F.zip_with(starts, ends, lambda start, end: F.array_join(F.slice(signs, start + 1, end - start), ""))
 
-    pieces = _let(merge_spans(spans), lambda merged: _let(F.split(text, ""), lambda characters: kept(merged, characters)))
+    pieces = _let(merge_spans(spans), lambda merged: _let(F.split(text, ""), lambda signs: kept(merged, signs)))
     return F.when(F.size(spans) > 0, F.array_join(pieces, replacement)).otherwise(text)

@@ -2,7 +2,7 @@
 
 It is the composition of three machines.
 
-- The *normalizer* reads the space mark as a space, squeezes spaces if the model asks for it, and emits the dummy prefix.
+- The *normalizer* reads the space mark as a space, squeezes spaces if the model says so, and emits the dummy prefix.
   It is deterministic and unweighted, so it is run over whole batches.
 - The *lexicon* is the closure of a trie of the pieces, with a fallback arc for each character that is no piece, which
   emits the character's bytes.

@@ -49,9 +49,9 @@ def write_archives(captures: DataFrame, folder: Location, min_bytes: int = 1000,
     others are revisits of it. Headers are made afresh: ids, digests, lengths, and the date `at`, which defaults to now.
     Spark's writer commits the files, so retried tasks leave nothing twice.
 
-    A null payload is empty. Captures that tie for the largest id are all responses, as are those without an id. Repeated
-    rows give repeated records. A null or empty URL is read back as null, and characters that a URL may not have are
-    percent-encoded. An empty table gives an empty archive. Other columns are ignored.
+    A null payload is empty. Captures that tie for the largest id are all responses, as are those without an id.
+    Repeated rows give repeated records. A null or empty URL is read back as null, and characters that a URL may not
+    have are percent-encoded. An empty table gives an empty archive. Other columns are ignored.
     """
     spark = captures.sparkSession
     share_package(spark)
@@ -95,7 +95,9 @@ def _member(record: bytes) -> bytes:
     return (member + zlib.compress(b"", wbits=31) if member[-1] else member)[:-1]
 
 
-def _record(date: str, page_id: int | None, url: str | None, payload: bytes, digest: str, original: dict | None) -> bytes:
+def _record(
+    date: str, page_id: int | None, url: str | None, payload: bytes, digest: str, original: dict | None
+) -> bytes:
     block = HTTP_HEAD.format(len(payload)).encode() + (b"" if original else payload)
     fields = {
         "WARC-Type": "revisit" if original else "response",
@@ -159,7 +161,8 @@ def _records(path: str, content: bytes) -> Iterator[dict]:
             continue
         fields = _fields(stream)
         length = fields.get("content-length", "")
-        if not line.startswith(b"WARC/") or not length.isdecimal() or len(block := stream.read(int(length))) < int(length):
+        is_record = line.startswith(b"WARC/") and length.isdecimal()
+        if not is_record or len(block := stream.read(int(length))) < int(length):
             raise InputError(f"{path} has a malformed or cut-off record")
         if fields.get("warc-type") in ("response", "revisit"):
             yield {"archive": path} | _described(fields, block)
@@ -190,7 +193,8 @@ def _described(fields: dict[str, str], block: bytes) -> dict:
         digest = base64.b32decode(stated, casefold=True).hex() if len(stated) == 32 else stated.lower()
         return row | {"payload_digest": digest, "payload_bytes": None, "payload": None}
     payload = block.partition(b"\r\n\r\n")[2] if block.startswith(b"HTTP/") else block
-    return row | {"payload_digest": hashlib.sha1(payload).hexdigest(), "payload_bytes": len(payload), "payload": payload}
+    digest = hashlib.sha1(payload).hexdigest()
+    return row | {"payload_digest": digest, "payload_bytes": len(payload), "payload": payload}
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:

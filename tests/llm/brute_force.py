@@ -64,7 +64,7 @@ def jaccard_rows(texts: dict[int, str | None], size: int, percent: int) -> list[
         for shingle in shingles:
             holders[shingle].append(key)
     overlaps = Counter(pair for keys in holders.values() for pair in combinations(keys, 2))
-    links = [(a, b) for (a, b), both in overlaps.items() if 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both)]
+    links = [(a, b) for (a, b), n in overlaps.items() if 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)]
     roots, degrees = components(list(sets), links), Counter(key for link in links for key in link)
     return sorted((key, len(sets[key]), roots[key], degrees[key]) for key in sets)
 
