@@ -5,21 +5,23 @@ All but the last return the columns they were given. Every stage takes nulls in
 repeated rows, extra columns of any name and empty tables; its docstring says what becomes of them.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.llm.decontamination import find_contamination
 from hearthbook.llm.jaccard import drop_near_duplicates
-from hearthbook.llm.joins import stored
+from hearthbook.llm.joins import releasing_shuffles
 from hearthbook.llm.line_quality import LineQualityModel
 from hearthbook.llm.pieces import PieceCodec
 from hearthbook.llm.queries import GOOD_FROM, read_table
 from hearthbook.llm.secrets import SecretLedger, redacted
-from hearthbook.workspace import scratch_folder
+from hearthbook.workspace import materialize_outcome, scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the line classifier, fitted on the folder's labelled documents, rejects. A null text scores as empty."""
+    """Drop what the line classifier, fitted on the folder's labelled documents, rejects. Null counts as empty."""
     model = LineQualityModel.fit(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return model.score(_shielded(docs)).where(F.col("score") >= GOOD_FROM).select("row.*")
 
@@ -68,6 +70,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`. Each one's result is written as Parquet and read by the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    with releasing_shuffles(spark):
+        for _, stage in STAGES:
+            docs = materialize_outcome(spark, partial(stage, spark, docs, sf_dir))
     return docs
