@@ -67,34 +67,48 @@ class ModelParams:
             raise ConfigError("model.smoothing must be above 0")
 
 
+@dataclass(frozen=True)
+class Scoring:
+    """What is done with the model's answer.
+
+    Attributes:
+        use_rules: Whether the class rules may correct it.
+        withheld_classes: The categories that are only given when certain, by default those of low precision.
+    """
+
+    use_rules: bool = True
+    withheld_classes: Sequence[int] = (7, 10, 11, 16, 26, 27, 29, 30, 31, 32, 38, 41, 43, 45, 46, 47)
+
+
 @dataclass(frozen=True)
 class Config:
-    """A whole configuration. `extractors` and `enrichers` map the name of a step to the column that it reads."""
+    """A whole configuration. `extractors` and `enrichers` map the name of a step to the column or columns it reads."""
 
-    extractors: Mapping[str, str] = field(
+    extractors: Mapping[str, str | Sequence[str]] = field(
         default_factory=lambda: {"calendar": "processed_date", "merchant_name": "description"}
     )
-    enrichers: Mapping[str, str] = field(default_factory=lambda: {"search": "description"})
+    enrichers: Mapping[str, str | Sequence[str]] = field(default_factory=lambda: {"search": "description"})
     cleaning: Cleaning = Cleaning()
     training: Training = Training()
     model: ModelParams = ModelParams()
+    scoring: Scoring = Scoring()
 
     @classmethod
     def from_mapping(cls, settings: Mapping[str, Any]) -> "Config":
-        """Validate settings. Every section must be there; options left out of a section take their defaults."""
+        """Validate settings. Every section but `scoring` must be there; options that are left out take defaults."""
+        settings = {"scoring": {}, **settings}
         sections = [section.name for section in fields(cls)]
         if missing := [name for name in sections if not isinstance(settings.get(name), Mapping)]:
             raise ConfigError(f"the configuration lacks the sections {missing}")
         if unknown := sorted(set(settings) - set(sections)):
             raise ConfigError(f"the configuration has unknown sections {unknown}")
-        steps = {name: dict(settings[name]) for name in ("extractors", "enrichers")}
-        if not all(isinstance(column, str) for section in steps.values() for column in section.values()):
-            raise ConfigError("each extractor and enricher takes the name of one column")
         return cls(
-            **steps,
+            extractors=_read_steps(settings["extractors"]),
+            enrichers=_read_steps(settings["enrichers"]),
             cleaning=read_section(Cleaning, settings["cleaning"]),
             training=read_section(Training, settings["training"]),
             model=read_section(ModelParams, settings["model"]),
+            scoring=read_section(Scoring, settings["scoring"]),
         )
 
     @classmethod
@@ -123,6 +137,14 @@ def read_section(section: type, options: Mapping[str, Any]) -> Any:
     return section(**values)
 
 
+def _read_steps(steps: Mapping[str, Any]) -> dict[str, str | Sequence[str]]:
+    for name, columns in steps.items():
+        several = isinstance(columns, list | tuple) and len(columns) > 1 and all(isinstance(c, str) for c in columns)
+        if not several and not isinstance(columns, str):
+            raise ConfigError(f"the step {name} takes the name of a column, or a list of several")
+    return {name: columns if isinstance(columns, str) else tuple(columns) for name, columns in steps.items()}
+
+
 def _read_yaml(text: str) -> Any:
     try:
         import yaml

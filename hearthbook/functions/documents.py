@@ -37,6 +37,11 @@ def is_well_formed(text: Column | str) -> Column:
     return F.coalesce(sound, F.lit(False))
 
 
+def is_damaged(text: Column | str, document: Column | str) -> Column:
+    """Whether `text` is no JSON at all. It is scanned again only where `parse_document` made no `document` of it."""
+    return F.when(F.isnull(document), ~is_well_formed(text)).otherwise(False)
+
+
 def _envelope(text: Column | str, schema: DataType) -> Column:
     """Parse `text` inside an object whose last field is only reached if nothing is missing or left over.
 
@@ -80,4 +85,9 @@ def ascii_json_string(text: Column | str) -> Column:
 
 def json_object(*fields: Column | str) -> Column:
     """A JSON object of `fields` in the given order, with nulls written out."""
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    return json_record(F.struct(*fields))
+
+
+def json_record(struct: Column | str) -> Column:
+    """A struct as a JSON object, with nulls written out."""
+    return F.to_json(struct, {"ignoreNullFields": "false"})

@@ -1,15 +1,18 @@
 """A category classifier whose parameters are a Spark table, so that it grows with merchants and accounts.
 
-Each feature gives one or more signals: a text as it is, the band of an amount, the first word of a name. For every
-value of a signal the model stores how many examples had it and how they were spread over the classes. A prediction
-is the average of those spreads and of the overall one, weighted by how reliable each signal is and by how often its
-value was seen. A value that was never seen has no say.
+Each feature gives one or more signals: a text as it is, the band of an amount, the words of a name. For every value
+of a signal the model stores how its examples were spread over the classes. A prediction is the average of those
+spreads and of the overall one, weighted by how reliable each signal is and by how often its value was seen. A value
+that was never seen has no say.
 
     trust = support / (support + smoothing)      where support is the number of examples with the value
     say = weight of the signal * trust
     mass of a class = sum of say * share         over the signals and the overall spread
     probability of a class = mass / sum of say
 
+Every word of a name has its own say, scaled by the sum of its squared shares, so that a word that goes with one class
+outweighs a town or a payment service that goes with all.
+
 The spreads are counted in one aggregation. The reliabilities are then fitted in rounds of expectation-maximization
 on leave-one-out counts, which keeps a signal from being trusted for merely memorizing its own examples (deleted
 interpolation; Jelinek and Mercer, 1980). A round is one sum over a narrow table.
@@ -19,31 +22,36 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FractionalType, StructType
 
 from hearthbook.config import ModelParams, read_section
 from hearthbook.errors import InputError
 from hearthbook.functions.columns import array_literal
+from hearthbook.operators.keyed import join_salted, value_counts
 from hearthbook.operators.rows import require_columns, with_costly_column
-from hearthbook.schemas import FLOAT, INT, LONG, TEXT, record
+from hearthbook.schemas import INT, LONG, TEXT, record
 from hearthbook.sources.files import Location
-from hearthbook.workspace import collect_bounded, materialize, materialized
+from hearthbook.workspace import collect_bounded, job_scratch, materialize
 
 MAX_CLASSES = 10_000
+# A signal whose measured spreads take no more than this is broadcast. A larger one is joined with salt.
+BROADCAST_BYTES = 8 * 2**20
 
-# `shares` has one entry per class, in the order of the model's classes. `leader` is the index of the largest share,
-# and `runner_up` is the next largest.
-_SPREADS = record(signal=INT, value=TEXT, support=LONG, leader=INT, runner_up=FLOAT, shares=ArrayType(FLOAT))
+# `counts` has one entry per class, in the order of the model's classes, and adds up to `support`.
+_SPREADS = record(value=TEXT, support=LONG, counts=ArrayType(LONG), signal=INT)
+# What is looked up per row and signal. `leader` is the index of the largest share, `runner_up` the next largest share.
+_EVIDENCE = ("_trust", "_shares", "_leader", "_runner_up")
 _MIN_WEIGHT = 1e-9
 
 
 class Signal(NamedTuple):
-    """A SQL expression that turns one feature into text."""
+    """A SQL expression that turns one feature into text. The signal's values are that text, or else its words."""
 
     feature: str
     expression: str
+    by_word: bool = False
 
 
 @dataclass(frozen=True)
@@ -51,12 +59,14 @@ class CountMixture:
     """A fitted model.
 
     `history` holds the weights after each round, and predictions use the last. The first weight is that of the
-    overall spread; the others belong to the signals, which are numbered from 1.
+    overall spread; the others belong to the signals, which are numbered from 1. `sizes` has each signal's number of
+    values and their bytes.
     """
 
     params: ModelParams
     features: Sequence[str]
     signals: Sequence[Signal]
+    sizes: Sequence[Sequence[int]]
     classes: Sequence[int]
     class_counts: Sequence[int]
     history: Sequence[Sequence[float]]
@@ -64,19 +74,21 @@ class CountMixture:
 
     @classmethod
     def fit(cls, examples: DataFrame, label: str, features: Sequence[str], params: ModelParams) -> "CountMixture":
-        """Fit on `examples`. They are read three times, so pass a stored table rather than a long plan."""
+        """Fit on `examples`. They are read several times, so pass a stored table rather than a long plan."""
         examples = examples.selectExpr(f"`{label}` AS _label", *features).where("_label IS NOT NULL")
         counted = sorted(collect_bounded(examples.groupBy("_label").count(), MAX_CLASSES, "classes"))
         if not counted:
             raise InputError("there are no examples to learn from")
         classes, class_counts = (list(column) for column in zip(*counted))
         signals = _signals(StructType(examples.schema.fields[1:]), params)
-        class_index = f"int(array_position({_array(classes, 'L')}, _label)) - 1 AS _class"
-        values = examples.selectExpr(class_index, *_signal_values(signals))
+        examples = examples.selectExpr(f"int(array_position({_array(classes, 'L')}, _label)) - 1 AS _class", *features)
 
-        model = cls(params, list(features), signals, classes, class_counts, [], _count_spreads(values, len(classes)))
+        spreads = _count_spreads(examples, signals, len(classes))
+        sizes = _measure(spreads, len(signals), len(classes))
+        model = cls(params, list(features), signals, sizes, classes, class_counts, [], spreads)
         history = [[1.0] * (len(signals) + 1)]
-        with materialized(model._leave_one_out(values)) as held_out:
+        with job_scratch():
+            held_out = materialize(model._leave_one_out(examples))
             for _ in range(params.rounds):
                 history.append(_reweigh(held_out, history[-1]))
         return replace(model, history=history[1:])
@@ -85,13 +97,30 @@ class CountMixture:
         """The model as it was after fewer rounds."""
         return replace(self, params=replace(self.params, rounds=rounds), history=self.history[:rounds])
 
+    def varies(self, feature: str) -> bool:
+        """Whether the model has seen more than one value of a feature."""
+        return any(self.sizes[n - 1][0] > 1 for n in self._numbers_of(feature))
+
+    def with_evidence(self, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """Add the spreads of those features that `rows` has, in working columns, unless they are there already.
+
+        Predictions do this themselves. Doing it earlier, on a table of distinct merchant texts, spares the single rows
+        those joins. Frequent values are counted in `like`, a cheaper plan for the same rows, if it has the feature.
+        """
+        pending = [n for n in self._numbers if f"_trust{n}" not in rows.columns]
+        features = dict.fromkeys(self.signals[n - 1].feature for n in sorted(pending, key=self._is_small))
+        joined = rows
+        for feature in filter(rows.columns.__contains__, features):
+            joined = self._join_evidence(joined, feature, rows, like if like and feature in like.columns else rows)
+        return joined
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `model_class` and `model_probability`. Among equally probable classes the lowest wins."""
-        return self._answer(rows, [self.params.rounds]).select(*rows.columns, "model_class", "model_probability")
+        return self._answer(rows, [self.params.rounds]).select(*self._own(rows), "model_class", "model_probability")
 
     def predict_by_size(self, rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
         """Repeat each row for every size in `rounds`, with the `model_class` of the model of that size."""
-        return self._answer(rows, sizes).selectExpr(*rows.columns, "_rounds AS rounds", "model_class")
+        return self._answer(rows, sizes).selectExpr(*self._own(rows), "_rounds AS rounds", "model_class")
 
     def likeliest_classes(self, rows: DataFrame, count: int) -> DataFrame:
         """Repeat each row for its `count` most probable classes, each with `place`, `class_id` and `probability`."""
@@ -100,35 +129,59 @@ class CountMixture:
             self._weigh(rows, [self.params.rounds])
             .selectExpr("*", f"posexplode(slice(sort_array({per_class}), 1, {count})) AS (_position, _entry)")
             .selectExpr(
-                *rows.columns,
+                *self._own(rows),
                 "_position + 1 AS place",
                 "_entry.class_id",
                 "least(1D, -_entry.col1 / _total) AS probability",
             )
         )
 
-    def explain(self, rows: DataFrame) -> DataFrame:
-        """Predict, and repeat each row for every `feature` with its `feature_value` and its `contribution`.
+    def attribute(self, rows: DataFrame, other_classes: Sequence[Column] = ()) -> DataFrame:
+        """Predict, and repeat each row for every trained `class_id` among its `model_class` and `other_classes`.
 
-        Contributions are exact: added to the predicted class's `base_probability`, they give `model_probability`.
+        Each gets its probability as `score`, the `base_value` of its class and a `<feature>_effect` per feature.
+        The effects are exact: added to the base value, they give the score.
         """
-        pushes = {feature: [] for feature in self.features}
-        for n, signal in enumerate(self.signals, 1):
-            pushes[signal.feature].append(f"coalesce(_say{n} * (_shares{n}[_best] - base_probability), 0)")
-        contributions = ", ".join(f"({' + '.join(terms)}) / _total" for terms in pushes.values())
-        kept = [*rows.columns, "model_class", "model_probability", "base_probability"]
-        lines = ", ".join(f"'{name}', string(`{name}`), _contributions[{place}]" for place, name in enumerate(pushes))
+
+        def effect(feature: str) -> str:
+            pushes = [f"coalesce(_say{n} * (_shares{n}[_k] - base_value), 0)" for n in self._numbers_of(feature)]
+            return f"({' + '.join(pushes)}) / _total AS `{feature}_effect`"
+
+        wanted = F.array_intersect(F.array("model_class", *other_classes), F.expr(_array(self.classes, "L")))
         return (
             self._answer(rows, [self.params.rounds])
-            .selectExpr("*", f"double({self._prior}[_best]) AS base_probability")
-            .selectExpr(*kept, f"array({contributions}) AS _contributions")
-            .selectExpr(*kept, f"stack({len(pushes)}, {lines}) AS (feature, feature_value, contribution)")
+            .withColumn("class_id", F.explode(wanted))
+            .selectExpr("*", f"int(array_position({_array(self.classes, 'L')}, class_id)) - 1 AS _k")
+            .selectExpr("*", f"double({self._prior}[_k]) AS base_value")
+            .selectExpr(
+                *self._own(rows),
+                "model_class",
+                "class_id",
+                f"least(1D, ({self._mass('_k')}) / _total) AS score",
+                "base_value",
+                *map(effect, self.features),
+            )
+        )
+
+    def explain(self, rows: DataFrame) -> DataFrame:
+        """Predict, and repeat each row for every `feature` with its `feature_value` and its `contribution`.
+
+        Added to the predicted class's `base_probability`, the contributions give `model_probability`.
+        """
+        lines = ", ".join(f"'{name}', string(`{name}`), `{name}_effect`" for name in self.features)
+        return self.attribute(rows).selectExpr(
+            *self._own(rows),
+            "model_class",
+            "score AS model_probability",
+            "base_value AS base_probability",
+            f"stack({len(self.features)}, {lines}) AS (feature, feature_value, contribution)",
         )
 
     def save(self, folder: Location) -> None:
-        self.spreads.write.parquet((folder / "spreads").path)
-        lists = {name: getattr(self, name) for name in ("features", "signals", "classes", "class_counts", "history")}
-        (folder / "model.json").write_json({"params": asdict(self.params), **lists})
+        self.spreads.write.partitionBy("signal").parquet((folder / "spreads").path)
+        lists = ("features", "signals", "sizes", "classes", "class_counts", "history")
+        content = {"params": asdict(self.params)} | {name: getattr(self, name) for name in lists}
+        (folder / "model.json").write_json(content)
 
     @classmethod
     def load(cls, folder: Location) -> "CountMixture":
@@ -141,47 +194,82 @@ class CountMixture:
     def _numbers(self) -> range:
         return range(1, len(self.signals) + 1)
 
+    def _numbers_of(self, feature: str) -> list[int]:
+        return [n for n in self._numbers if self.signals[n - 1].feature == feature]
+
+    def _is_small(self, n: int) -> bool:
+        return self.sizes[n - 1][1] <= BROADCAST_BYTES
+
+    def _own(self, rows: DataFrame) -> list[str]:
+        working = {f"{name}{n}" for name in _EVIDENCE for n in self._numbers}
+        return [name for name in rows.columns if name not in working]
+
     @property
     def _prior(self) -> str:
-        """The overall spread, rounded like a stored one, so that a signal with a single value equals it exactly."""
+        """The overall spread, rounded like a looked-up one, so that a signal with a single value equals it exactly."""
         total = sum(self.class_counts)
         return f"CAST({_array([count / total for count in self.class_counts], 'D')} AS array<float>)"
 
-    def _leave_one_out(self, values: DataFrame) -> DataFrame:
+    def _spreads_of(self, n: int, left_out: int) -> DataFrame:
+        """A signal's `trust` and `shares` per value, as they are with `left_out` examples fewer of any one class."""
+        others = f"(support - {left_out})"
+        spreads = self.spreads.where(f"signal = {n}").selectExpr(
+            f"value AS _value{n}",
+            f"{others} / ({others} + {self.params.smoothing!r}D) AS trust",
+            f"transform(counts, count -> float((count - {left_out}) / greatest({others}, 1))) AS shares",
+            "aggregate(counts, 0D, (total, count) -> total + pow(count / support, 2)) AS focus",
+        )
+        return F.broadcast(spreads) if self._is_small(n) else spreads
+
+    def _join_evidence(
+        self, rows: DataFrame, feature: str, source: DataFrame, like: DataFrame, left_out: int = 0
+    ) -> DataFrame:
+        """Add one feature's evidence in one join. `source` has exactly the values of `rows`, and `like` about those."""
+        n, *by_word = self._numbers_of(feature)
+        key, text = f"_value{n}", F.expr(self.signals[n - 1].expression)
+        evidence = _as_evidence(self._spreads_of(n, left_out), key, n)
+        if by_word:
+            counts = value_counts(source.select(text.alias(key)), key)
+            evidence = self._word_evidence(counts, key, by_word[0], left_out).join(evidence, key, "left")
+        elif self._is_small(n):
+            return rows.withColumn(key, text).join(evidence, key, "left").drop(key)
+        else:
+            counts = value_counts(like.select(text.alias(key)), key)
+        return join_salted(rows.withColumn(key, text), evidence, key, counts).drop(key)
+
+    def _word_evidence(self, names: DataFrame, key: str, n: int, left_out: int) -> DataFrame:
+        """For each of the distinct `names`, the evidence of all its words together."""
+        word, spreads = f"_value{n}", self._spreads_of(n, left_out)
+        words = names.selectExpr(key, f"explode_outer({_words(key)}) AS {word}")
+        known = words.join(spreads, word, "left") if self._is_small(n) else join_salted(words, spreads, word)
+        votes = "sort_array(collect_list(IF(trust > 0, struct(trust * focus AS say, shares), NULL))) AS votes"
+        mean = f"""aggregate(
+            votes,
+            array_repeat(0D, {len(self.classes)}),
+            (sums, vote) -> zip_with(sums, vote.shares, (total, share) -> total + vote.say / trust * share)
+        )"""
+        summed = known.groupBy(key).agg(F.expr(votes))
+        summed = summed.selectExpr("*", "aggregate(votes, 0D, (total, vote) -> total + vote.say) AS trust")
+        return _as_evidence(summed.selectExpr("*", f"CAST({mean} AS array<float>) AS shares"), key, n)
+
+    def _leave_one_out(self, examples: DataFrame) -> DataFrame:
         """Per example and signal, how far the other examples trust its value and back its class."""
-        others = f"(support - 1 + {self.params.smoothing!r}D)"
-        pairs = self.spreads.selectExpr("*", "posexplode(shares) AS (_class, share)").where("share > 0")
-        for n in self._numbers:
-            of_signal = pairs.where(f"signal = {n}").selectExpr(
-                f"value AS _value{n}",
-                "_class",
-                f"float((support - 1) / {others}) AS trust{n}",
-                f"float((rint(double(share) * support) - 1) / {others}) AS hit{n}",
+        rows = examples
+        for feature in self.features:
+            numbers = self._numbers_of(feature)
+            rows = self._join_evidence(rows, feature, examples, examples, left_out=1).selectExpr(
+                *rows.columns,
+                *[f"float(coalesce(_trust{n}, 0)) AS trust{n}" for n in numbers],
+                *[f"float(coalesce(_trust{n} * _shares{n}[_class], 0)) AS hit{n}" for n in numbers],
             )
-            values = values.join(of_signal, [f"_value{n}", "_class"], "left")
-        found = [f"{name}{n}" for n in self._numbers for name in ("trust", "hit")]
-        return values.selectExpr("1F AS trust0", f"{self._prior}[_class] AS hit0", *found)
+        return rows.selectExpr("*", "1F AS trust0", f"{self._prior}[_class] AS hit0").drop(*examples.columns)
 
     def _weigh(self, rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
-        """Look up each row's spreads, and repeat it for every size with each signal's `_say` and their `_total`.
-
-        The stored side of every join is a plain scan, so Spark broadcasts the signals that prove small and splits
-        the hot values of the others.
-        """
+        """Look up each row's spreads, and repeat it for every size with each signal's `_say` and their `_total`."""
         require_columns(rows, self.features)
-        rows = rows.selectExpr("*", *_signal_values(self.signals))
-        for n in self._numbers:
-            of_signal = self.spreads.where(f"signal = {n}").selectExpr(
-                f"value AS _value{n}",
-                f"support / (support + {self.params.smoothing!r}D) AS _trust{n}",
-                f"leader AS _leader{n}",
-                f"runner_up AS _runner_up{n}",
-                f"shares AS _shares{n}",
-            )
-            rows = rows.join(of_signal, f"_value{n}", "left")
         says = ["_weights[0] AS _say0", *[f"coalesce(_weights[{n}] * _trust{n}, 0) AS _say{n}" for n in self._numbers]]
         total = " + ".join(f"_say{n}" for n in range(len(says)))
-        weighted = _with_weights(rows, {size: self.history[size - 1] for size in sizes})
+        weighted = _with_weights(self.with_evidence(rows), {size: self.history[size - 1] for size in sizes})
         return weighted.selectExpr("*", *says).selectExpr("*", f"{total} AS _total")
 
     def _mass(self, index: str) -> str:
@@ -221,43 +309,52 @@ class CountMixture:
 
 
 def _signals(features: StructType, params: ModelParams) -> list[Signal]:
-    """The signals of all features. Those of text come first: they may need a shuffle, and rows are narrow still."""
-    texts, numbers = [], []
+    signals = []
     for field in features:
         value = f"`{field.name}`"
         if isinstance(field.dataType, FractionalType):
             # Two bands per doubling of an amount, and the sign keeps refunds apart.
-            expressions = [f"int(sign({value})) * floor(2 * log2(1 + abs({value})))"]
-        elif field.name in params.name_features:
-            expressions = [value, rf"regexp_extract({value}, r'\p{{L}}+', 0)"]
-        else:
-            expressions = [value]
-        found = [Signal(field.name, f"coalesce(string({expression}), '')") for expression in expressions]
-        (texts if field.dataType == TEXT else numbers).extend(found)
-    return texts + numbers
+            value = f"int(sign({value})) * floor(2 * log2(1 + abs({value})))"
+        signals.append(Signal(field.name, f"coalesce(string({value}), '')"))
+        if field.name in params.name_features:
+            signals.append(signals[-1]._replace(by_word=True))
+    return signals
 
 
-def _signal_values(signals: Sequence[Signal]) -> list[str]:
-    return [f"{signal.expression} AS _value{n}" for n, signal in enumerate(signals, 1)]
+def _words(text: str) -> str:
+    return rf"array_distinct(regexp_extract_all({text}, r'\p{{L}}+', 0))"
 
 
-def _count_spreads(values: DataFrame, class_count: int) -> DataFrame:
-    """Store one row per value of a signal. Examples are pre-aggregated, so a value gathers one count per class."""
-    share = "float(coalesce(try_element_at(counts, k), 0) / support)"
-    shares = f"transform(sequence(0, {class_count - 1}), k -> {share}) AS shares"
-    runner_up = "float(coalesce(get(sort_array(map_values(counts), false), 1), 0) / support) AS runner_up"
-    return materialize(
-        values.selectExpr("_class", "posexplode(array(* EXCEPT (_class))) AS (position, value)")
-        .groupBy("position", "value", "_class")
+def _count_spreads(examples: DataFrame, signals: Sequence[Signal], class_count: int) -> DataFrame:
+    """Store one row per value, each signal apart. Examples are pre-aggregated, so a value gathers a count per class."""
+    values = ", ".join(_words(text) if by_word else f"array({text})" for _, text, by_word in signals)
+    counts = f"transform(sequence(0, {class_count - 1}), k -> coalesce(try_element_at(seen, k), 0)) AS counts"
+    spreads = (
+        examples.selectExpr("_class", f"posexplode(array({values})) AS (position, values)")
+        .selectExpr("_class", "position + 1 AS signal", "explode(values) AS value")
+        .groupBy("signal", "value", "_class")
         .count()
-        .groupBy("position", "value")
-        .agg(
-            F.expr("sum(count) AS support"),
-            F.expr("max_by(_class, count) AS leader"),
-            F.expr("map_from_entries(collect_list(struct(_class, count))) AS counts"),
-        )
-        .sortWithinPartitions("position")
-        .selectExpr("position + 1 AS signal", "value", "support", "leader", runner_up, shares)
+        .groupBy("signal", "value")
+        .agg(F.expr("sum(count) AS support"), F.expr("map_from_entries(collect_list(struct(_class, count))) AS seen"))
+        .selectExpr("value", "support", counts, "signal")
+    )
+    return materialize(spreads, partition_by=["signal"])
+
+
+def _measure(spreads: DataFrame, signal_count: int, class_count: int) -> list[list[int]]:
+    """Each signal's number of values, and about how many bytes their evidence takes."""
+    size = F.sum(F.octet_length("value") + 4 * class_count + 64)
+    found = {n: figures for n, *figures in spreads.groupBy("signal").agg(F.count("*"), size).collect()}
+    return [found.get(n + 1, [0, 0]) for n in range(signal_count)]
+
+
+def _as_evidence(spreads: DataFrame, key: str, n: int) -> DataFrame:
+    return spreads.selectExpr(
+        key,
+        f"trust AS _trust{n}",
+        f"shares AS _shares{n}",
+        f"int(array_position(shares, array_max(shares))) - 1 AS _leader{n}",
+        f"coalesce(get(sort_array(shares, false), 1), 0F) AS _runner_up{n}",
     )
 
 

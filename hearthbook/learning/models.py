@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.config import Config
@@ -11,6 +11,7 @@ from hearthbook.errors import ConfigError, InputError
 from hearthbook.learning.mixture import CountMixture
 from hearthbook.operators.evaluation import overall_scores
 from hearthbook.operators.examples import LABEL
+from hearthbook.workspace import materialize
 
 # The learners that `model.kind` can name. Another one needs the public methods of `CountMixture`.
 MODEL_KINDS = {"CountMixture": CountMixture}
@@ -58,24 +59,38 @@ def best_size(scores: Sequence[SizeScore]) -> int:
 def feature_importance(model: Model, rows: DataFrame) -> DataFrame:
     """Each feature's percentage of all that moved the model's predictions on `rows`, and its `place` by that.
 
-    If nothing moved them, as with a single class, the features share equally.
+    If nothing moved them, as with a single class, the features that have several values share equally; if there are
+    none, all do.
     """
-    explained = model.explain(rows.select(*model.features))
-    moves = explained.groupBy("feature").agg(F.expr("sum(abs(contribution)) AS moved"))
+
+    def measured(name: str) -> Column:
+        varies = F.lit(model.varies(name)) | ~F.min(name).eqNullSafe(F.max(name))
+        moved = F.coalesce(F.sum(F.abs(f"{name}_effect")), F.lit(0.0))
+        return F.struct(F.lit(name).alias("feature"), moved.alias("moved"), varies.cast("int").alias("varies"))
+
+    def share_of(field: str) -> str:
+        return f"try_divide(entry.{field}, aggregate(entries.{field}, 0D, (total, part) -> total + part))"
+
+    share = f"coalesce({share_of('moved')}, {share_of('varies')}, 1 / size(entries))"
+    ranked = f"sort_array(transform(entries, entry -> struct(-100 * {share} AS negated, entry.feature)))"
     return (
-        moves.selectExpr("sum(moved) AS total", "sort_array(collect_list(struct(-moved, feature, moved))) AS ranked")
-        .selectExpr("total", "posexplode(ranked) AS (position, entry)")
-        .selectExpr(
-            "entry.feature",
-            f"100 * coalesce(try_divide(entry.moved, total), 1 / {len(model.features)}) AS importance",
-            "position + 1 AS place",
-        )
+        model.attribute(rows.select(*model.features))
+        .select(F.array(*map(measured, model.features)).alias("entries"))
+        .selectExpr(f"posexplode({ranked}) AS (position, entry)")
+        .selectExpr("entry.feature", "abs(entry.negated) AS importance", "position + 1 AS place")
     )
 
 
+def class_attributions(model: Model, examples: DataFrame, class_id: int) -> DataFrame:
+    """Each feature's effect on an example's probability of `class_id`, of its label and of the model's answer."""
+    effects = [f"{name}_effect" for name in model.features]
+    attributed = model.attribute(examples, [F.lit(class_id), F.col(LABEL)])
+    return attributed.select("id", "class_id", LABEL, "model_class", "score", "base_value", *effects)
+
+
 def disagreement(one: Model, other: Model, rows: DataFrame) -> DataFrame:
     """One row that tells on how many of the `scored_count` rows two models give different classes."""
     first_answers = one.predict(rows).withColumnRenamed("model_class", "first_class").drop("model_probability")
-    return other.predict(first_answers).selectExpr(
+    return other.predict(materialize(first_answers)).selectExpr(
         "count(*) AS scored_count", "count_if(model_class != first_class) AS mismatch_count"
     )

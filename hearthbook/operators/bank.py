@@ -5,9 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, VariantType
 
 from hearthbook.functions.dates import day_text, parse_timestamp_day
-from hearthbook.functions.documents import SPELLING_SUFFIX, ascii_json_string, keep_number_spelling, parse_document
+from hearthbook.functions.documents import (
+    SPELLING_SUFFIX,
+    ascii_json_string,
+    is_damaged,
+    keep_number_spelling,
+    parse_document,
+)
 from hearthbook.operators.keyed import last_per_key
-from hearthbook.operators.rejects import as_rejects
+from hearthbook.operators.rejects import as_rejects, missing_value_checks
 from hearthbook.operators.rows import first_problem, numbered_elements, with_costly_column
 from hearthbook.operators.schedule import bank_start
 from hearthbook.operators.transactions import LEDGER_CHECKS, TRANSACTION_COUNT, explode_transactions, finish_parsing
@@ -20,6 +26,12 @@ ID_FIELDS = ("chargedAmount", "date", "description", "identifier", "processedDat
 _NUMERIC_ID_FIELDS = ("chargedAmount", "identifier")
 
 READING_ORDER = ("scraped_at", "scrape_id", "account_position")
+_READING_CHECKS = missing_value_checks(
+    account=["account_number"],
+    date=["date"],
+    amount=["balance", "credit_limit", "credit_utilization"],
+    currency=["balance_currency"],
+)
 
 # A merged document holds each top-level field, nested as it was reported, with the run that last set it.
 DOCUMENTS = record(
@@ -38,7 +50,7 @@ _ACCOUNTS = ArrayType(record(accountNumber=TEXT, index=TEXT, summary=ACCOUNT_SUM
 def parse_runs(runs: DataFrame, check_start: bool = True) -> DataFrame:
     """One row per run with its `start`, `payload` and `accounts`, or with the `problem` for which it is skipped."""
     document = parse_document(keep_number_spelling("payload", _NUMERIC_ID_FIELDS), record(accounts=_ACCOUNTS))
-    checks = {"unreadable": "document IS NULL", "unknown": "document.accounts IS NULL"}
+    checks = {"unreadable": is_damaged("payload", "document"), "unusable": "document.accounts IS NULL"}
     if check_start:
         checks = {"start_date": "start IS NULL", **checks}
     runs = with_costly_column(runs, "document", document).withColumn("start", bank_start())
@@ -95,13 +107,13 @@ def balance_readings(parsed: DataFrame) -> DataFrame:
             "account.summary.balanceCurrency AS balance_currency",
             *READING_ORDER,
         )
-        .withColumn("problem", first_problem({name: f"{name} IS NULL" for name in BALANCES.names}))
+        .withColumn("problem", first_problem(_READING_CHECKS))
     )
 
 
 def rejected_readings(readings: DataFrame) -> DataFrame:
     """The incomplete readings, as JSON."""
-    return as_rejects(readings, SOURCE, "account", F.to_json(F.struct(*BALANCES.names)), "account_position")
+    return as_rejects(readings, SOURCE, "balance", F.to_json(F.struct(*BALANCES.names)), "account_position")
 
 
 def run_documents(parsed: DataFrame) -> DataFrame:
@@ -115,7 +127,7 @@ def run_documents(parsed: DataFrame) -> DataFrame:
     )
     return (
         parsed.withColumns({"start_date": F.col("start"), "account_number": F.expr("get(accounts, 0).accountNumber")})
-        .withColumn("problem", F.expr("coalesce(problem, IF(account_number IS NULL, 'no_first_account', NULL))"))
+        .withColumn("problem", F.expr("coalesce(problem, IF(account_number IS NULL, 'unusable', NULL))"))
         .select(
             "scrape_id",
             "scraped_at",

@@ -1,6 +1,6 @@
 """Spending against monthly limits, per household and budget theme."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -12,7 +12,8 @@ from hearthbook.errors import ConfigError
 from hearthbook.functions.columns import array_literal
 from hearthbook.functions.dates import month_text
 from hearthbook.functions.money import to_cents
-from hearthbook.operators.mart import month_to_date
+from hearthbook.operators.keyed import join_salted
+from hearthbook.operators.mart import DAY_KEY, month_to_date
 from hearthbook.operators.rows import require_columns
 from hearthbook.schemas import DATE, LONG, TEXT, record
 
@@ -72,26 +73,24 @@ class Budget:
         return F.try_element_at(F.map_from_arrays(self.themes(), array_literal(cents, "bigint")), "theme")
 
 
-def with_theme(rows: DataFrame, budget: Budget, keep_unowned: bool = False) -> DataFrame:
-    """Add `household_id` and `theme`. A category without a theme is variable spending of the account's holder.
-
-    Accounts of no household are left out, unless `keep_unowned`.
-    """
-    require_columns(rows, ["category_id", "account_number"])
-    themes = budget.categories.selectExpr("id AS category_id", "theme AS category_theme")
-    return (
-        rows.join(themes, "category_id", "left")
-        .join(budget.accounts, "account_number", "left" if keep_unowned else "inner")
-        .selectExpr(*rows.columns, "household_id", _THEME)
-    )
+def with_theme(sums: DataFrame, budget: Budget) -> DataFrame:
+    """Add `household_id` and `theme` to sums of which an account has few. Accounts of no household are left out."""
+    require_columns(sums, ["category_id", "account_number"])
+    return _themed(sums.join(budget.accounts, "account_number"), sums.columns, budget)
 
 
 def themed_expense_rows(transactions: DataFrame, budget: Budget, report_day: date) -> DataFrame:
-    """The month's single expenses with household and theme. Unlike the mart, it leaves no category out."""
+    """The month's single expenses with household and theme. Unlike the mart, it leaves no category or account out."""
     shown = ["date", "charged", "category", "description", "account_number", "category_id"]
     require_columns(transactions, [*shown, "transaction_type"])
-    expenses = month_to_date(transactions, report_day).where("transaction_type = 'expense'")
-    return with_theme(expenses.select(shown), budget, keep_unowned=True)
+    expenses = month_to_date(transactions, report_day).where("transaction_type = 'expense'").select(shown)
+    return _themed(join_salted(expenses, budget.accounts, "account_number"), shown, budget)
+
+
+def _themed(owned: DataFrame, columns: Sequence[str], budget: Budget) -> DataFrame:
+    """A category without a theme is variable spending of the account's holder. The category list has a fixed size."""
+    themes = F.broadcast(budget.categories.selectExpr("id AS category_id", "theme AS category_theme"))
+    return owned.join(themes, "category_id", "left").selectExpr(*columns, "household_id", _THEME)
 
 
 def theme_spending(snapshots: DataFrame, budget: Budget) -> DataFrame:
@@ -127,8 +126,9 @@ def totals(spending: DataFrame) -> DataFrame:
 
 def theme_days(expenses: DataFrame, budget: Budget) -> DataFrame:
     """The `cents` of single expenses per household, month, theme and day."""
-    themed = with_theme(expenses, budget).withColumn("yearmonth", month_text("date"))
-    return themed.groupBy(*THEME_MONTH_KEY, "date").agg(F.sum(to_cents("charged")).alias("cents"))
+    days = expenses.groupBy(*DAY_KEY).agg(F.sum(to_cents("charged")).alias("cents"))
+    themed = with_theme(days, budget).withColumn("yearmonth", month_text("date"))
+    return themed.groupBy(*THEME_MONTH_KEY, "date").agg(F.expr("sum(cents) AS cents"))
 
 
 def add_theme_days(theme_months: DataFrame, added: DataFrame, budget: Budget) -> DataFrame:

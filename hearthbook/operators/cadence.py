@@ -2,11 +2,12 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.functions.money import to_cents
-from hearthbook.operators.keyed import join_per_value
+from hearthbook.operators.keyed import join_per_value, join_salted
+from hearthbook.operators.lookups import Lookups
 from hearthbook.operators.merchants import with_normalized_name
 from hearthbook.operators.rules import RuleBook
 
@@ -61,3 +62,19 @@ def purchase_cadence(ledger: DataFrame, rules: RuleBook, period_days: int = PERI
         f"{_GAP_BIN} AS gap_bin",
         " + ".join(f"int(spent >= {start})" for start in SPENT_BAND_STARTS) + " AS spent_bin",
     )
+
+
+def with_cadence(rows: DataFrame, lookups: Lookups, account: str, name: str, day: str) -> DataFrame:
+    """Add the ledger's `purchase_count`, `gap_bin` and `spent_bin` for an account, normalized name and day.
+
+    Where the ledger has no such purchase they are 0, null and null.
+    """
+
+    def purchase(*columns: str) -> Column:
+        return F.struct(*[F.col(column).alias(f"part{place}") for place, column in enumerate(columns)])
+
+    cadence = purchase_cadence(lookups.ledger, lookups.rules).select(
+        purchase("account_number", "normalized", "date").alias("_purchase"), "purchase_count", "gap_bin", "spent_bin"
+    )
+    keyed = rows.drop(*cadence.columns).withColumn("_purchase", purchase(account, name, day))
+    return join_salted(keyed, cadence, "_purchase").drop("_purchase").fillna({"purchase_count": 0})

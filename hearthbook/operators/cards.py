@@ -53,7 +53,10 @@ RUN_RULES = {
     "no_transactions": f"layout != 'unreadable' AND {TRANSACTION_COUNT} = 0",
 }
 TRANSACTION_RULES = {
-    **_LEDGER_CHECKS,
+    "identifier": _LEDGER_CHECKS["identifier"],
+    "description": _LEDGER_CHECKS["description"],
+    "amounts": _LEDGER_CHECKS["amount"],
+    "dates": _LEDGER_CHECKS["date"],
     "currency": "txn.originalCurrency IS NULL",
     "type": "(txn.type IN ('normal', 'installments')) IS NOT TRUE",
     "status": "(txn.status IN ('completed', 'pending')) IS NOT TRUE",
@@ -63,7 +66,7 @@ TRANSACTION_RULES = {
 def parse_runs(runs: DataFrame) -> DataFrame:
     """One row per run with its `layout` and, in one form for all three layouts, its `accounts`.
 
-    Other layouts are 'unreadable', 'empty' and 'unknown'; they are also the run's `problem`. The usual
+    Other layouts are 'unreadable', 'empty' and 'unknown'; such a run has a `problem`. The usual
     layout is recognized and read in a single scan of the payload.
     """
     is_object = F.startswith(F.btrim("payload", F.lit(" \t\r\n")), F.lit("{"))
@@ -82,7 +85,7 @@ def parse_runs(runs: DataFrame) -> DataFrame:
         F.when(F.expr("layout = 'account_list'"), F.flatten(F.transform(periods, F.map_values))),
     )
     runs = with_costly_column(runs, "accounts", accounts)
-    problem = F.expr("IF(layout IN ('unreadable', 'empty', 'unknown'), layout, NULL)")
+    problem = F.expr("IF(layout IN ('unreadable', 'empty'), layout, IF(layout = 'unknown', 'unusable', NULL))")
     return finish_parsing(runs.withColumn("problem", problem), ["layout"])
 
 

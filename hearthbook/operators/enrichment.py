@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthbook.errors import ConfigError
 from hearthbook.functions.text import search_query, without_town
 from hearthbook.operators.keyed import first_per_key, join_on
 from hearthbook.operators.rules import RuleBook, first_rule
@@ -16,11 +17,13 @@ from hearthbook.schemas import FEATURE_CACHE, LONG, PROVIDER_ANSWER, PROVIDER_RE
 from hearthbook.workspace import materialize
 
 SEARCH, PLACES = "search", "places"
+# What each provider is asked about a merchant text.
+QUERY_OF = {SEARCH: search_query, PLACES: F.col}
 CACHE_KEY = ("provider", "cache_key")
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
 # The cache as jobs write it. The added columns describe the responses behind a row; they are null for older rows.
-TRACED_CACHE = record(FEATURE_CACHE, fetch_count=LONG, last_fetched_at=TIMESTAMP)
+TRACED_CACHE = record(FEATURE_CACHE, fetch_count=LONG, last_fetched_at=TIMESTAMP, last_fetch_id=LONG)
 
 FLAT_ANSWER = (
     "knowledge_graph.title AS graph_title",
@@ -76,13 +79,15 @@ def with_place(rows: DataFrame, answers: Answers, column: str = "description") -
     return joined.withColumn("place_source", F.expr("coalesce(place_source, 'none')"))
 
 
-def search_cache_misses(ledger: DataFrame, cache: DataFrame) -> DataFrame:
-    """The ledger's search queries that are not cached, each once, with how much depends on it."""
-    cached = cache.where(F.col("provider") == SEARCH).selectExpr("cache_key AS query")
+def cache_misses(ledger: DataFrame, cache: DataFrame, provider: str = SEARCH) -> DataFrame:
+    """The ledger's queries to a provider that are not cached, each once, with how much depends on it."""
+    if provider not in QUERY_OF:
+        raise ConfigError(f"unknown provider {provider!r}; known are {sorted(QUERY_OF)}")
+    cached = cache.where(F.col("provider") == provider).selectExpr("cache_key AS query")
     return (
         ledger.groupBy("description")
         .agg(F.expr("count(*) AS transactions"), F.expr("max(date) AS date"))
-        .groupBy(search_query("description").alias("query"))
+        .groupBy(QUERY_OF[provider]("description").alias("query"))
         .agg(
             F.expr("sum(transactions) AS transaction_count"),
             F.expr("count(*) AS description_count"),
@@ -96,7 +101,24 @@ def first_answers(queries: DataFrame, responses: DataFrame, provider: str) -> Da
     """Cache rows, stamped with the processing time, from the first response to each `query` that has one."""
     first = first_per_key(responses.where(F.col("provider") == provider), ["cache_key"], FETCH_ORDER)
     return first.join(queries.selectExpr("query AS cache_key"), "cache_key", "left_semi").selectExpr(
-        "*", "current_timestamp() AS update_date", "1L AS fetch_count", "fetched_at AS last_fetched_at"
+        "*",
+        "current_timestamp() AS update_date",
+        "1L AS fetch_count",
+        "fetched_at AS last_fetched_at",
+        "fetch_id AS last_fetch_id",
+    )
+
+
+def place_cache_status(ledger: DataFrame, cache: DataFrame) -> DataFrame:
+    """Per merchant text or cached place: whether it was 'cached' from the start, 'added' since, or is 'unanswered'."""
+    needed = ledger.groupBy(F.col("description").alias("cache_key")).count()
+    return needed.join(cache.where(F.col("provider") == PLACES), "cache_key", "full").selectExpr(
+        "cache_key",
+        "IF(provider IS NULL, 'unanswered', IF(fetch_count IS NULL, 'cached', 'added')) AS status",
+        "last_fetch_id AS fetch_id",
+        "place_results.title AS place_title",
+        "place_results.type AS place_type",
+        "coalesce(count, 0) AS transaction_count",
     )
 
 
@@ -113,6 +135,7 @@ def merge_answers(cache: DataFrame, responses: DataFrame) -> DataFrame:
         ],
         F.expr("count(*) AS fetch_count"),
         F.expr("max(fetched_at) AS last_fetched_at"),
+        F.expr(f"max(struct({order})).fetch_id AS last_fetch_id"),
     )
     return newest.join(cache.select(*CACHE_KEY, *PROVIDER_ANSWER.names), list(CACHE_KEY), "left").selectExpr(
         *CACHE_KEY,
@@ -120,6 +143,7 @@ def merge_answers(cache: DataFrame, responses: DataFrame) -> DataFrame:
         *[f"coalesce(new_{part}, {part}) AS {part}" for part in PROVIDER_ANSWER.names],
         "fetch_count",
         "last_fetched_at",
+        "last_fetch_id",
     )
 
 

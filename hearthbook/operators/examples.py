@@ -1,12 +1,14 @@
 """From ledger rows to the examples that the classifier learns from, and to the rows that it scores."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.config import Cleaning, Config, Training
-from hearthbook.operators.features import Lookups, with_features
+from hearthbook.operators.features import with_features
+from hearthbook.operators.lookups import Lookups
 from hearthbook.operators.ranking import top_rows
 from hearthbook.periods import Period
 from hearthbook.schemas import TRAINING_EXTRACT
@@ -54,9 +56,11 @@ def training_examples(extract: DataFrame, lookups: Lookups, config: Config, drop
     """The `id`, label and features of each trainable row of an extract.
 
     Ledger ids are unique. For an extract from elsewhere, `drop_repeats` removes rows that are equal in everything.
+    Steps that learn from labels are given only those of the train subset.
     """
     rows = trainable_rows(extract, config.cleaning)
     rows = rows.dropDuplicates() if drop_repeats else rows
+    lookups = replace(lookups, labelled=with_subset(rows, config.training).where(F.col("subset") == TRAIN))
     return with_features(rows, lookups, config).select("id", LABEL, *config.training.features)
 
 

@@ -1,12 +1,14 @@
 """The classifier's features, derived by the extractors and enrichers that a configuration names.
 
-To add a step, put a function `(rows, column, lookups) -> rows with more columns` in `EXTRACTORS` or `ENRICHERS`.
-What it adds must depend on that column alone.
+To add a step, put a function `(rows, lookups, *columns) -> rows with more columns` in `EXTRACTORS` or `ENRICHERS`.
+What it adds to a row must depend on those columns of the row alone. Steps that read one column run first, so that the
+others can read what they add.
 """
 
+import inspect
 from collections import defaultdict
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,26 +16,17 @@ from pyspark.sql import functions as F
 
 from hearthbook.config import Config
 from hearthbook.errors import ConfigError
-from hearthbook.functions.documents import json_object
-from hearthbook.operators.enrichment import Answers, with_business, with_place
+from hearthbook.functions.documents import json_record
+from hearthbook.operators.cadence import with_cadence
+from hearthbook.operators.enrichment import with_business, with_place
 from hearthbook.operators.keyed import join_per_value
+from hearthbook.operators.lookups import MISSING, Lookups
 from hearthbook.operators.merchants import with_normalized_name
 from hearthbook.operators.rows import require_columns
-from hearthbook.operators.rules import RuleBook
+from hearthbook.operators.similarity import with_semantic_class
+from hearthbook.workspace import materialize
 
-# What the model sees in place of a null text feature.
-MISSING = "MISSING"
-
-
-@dataclass(frozen=True)
-class Lookups:
-    """What is known about merchants beyond the ledger."""
-
-    rules: RuleBook
-    answers: Answers
-
-
-Step = Callable[[DataFrame, str, Lookups], DataFrame]
+Step = Callable[..., DataFrame]
 
 
 def with_calendar(rows: DataFrame, column: str) -> DataFrame:
@@ -42,44 +35,81 @@ def with_calendar(rows: DataFrame, column: str) -> DataFrame:
 
 
 EXTRACTORS: dict[str, Step] = {
-    "calendar": lambda rows, column, lookups: with_calendar(rows, column),
-    "merchant_name": lambda rows, column, lookups: with_normalized_name(rows, lookups.rules, column),
+    "calendar": lambda rows, lookups, column: with_calendar(rows, column),
+    "merchant_name": lambda rows, lookups, column: with_normalized_name(rows, lookups.rules, column),
+    "cadence": with_cadence,
+    "semantic_class": with_semantic_class,
 }
 ENRICHERS: dict[str, Step] = {
-    "search": lambda rows, column, lookups: with_business(rows, lookups.answers, lookups.rules, column),
-    "places": lambda rows, column, lookups: with_place(rows, lookups.answers, column),
+    "search": lambda rows, lookups, column: with_business(rows, lookups.answers, lookups.rules, column),
+    "places": lambda rows, lookups, column: with_place(rows, lookups.answers, column),
 }
 
 
-def with_features(rows: DataFrame, lookups: Lookups, config: Config) -> DataFrame:
+def with_features(
+    rows: DataFrame, lookups: Lookups, config: Config, annotate: Callable[..., DataFrame] | None = None
+) -> DataFrame:
     """Add the configured features, and `features`, a JSON record of them that is stored with predictions.
 
     A derived column replaces an input column of the same name, as the business type does with the ledger's `type`.
     Null text in derived columns and features becomes `MISSING`, but the JSON record shows the input's own nulls.
+
+    `annotate` is a model's `with_evidence`. It is applied to each table of distinct texts and then to the rows.
     """
-    for column, steps in _steps_by_column(config).items():
-        require_columns(rows, [column])
-        derive = partial(_run_steps, column=column, steps=steps, lookups=lookups)
-        # Merchant texts repeat a lot, so text is processed once per distinct value and joined back in one go.
-        rows = join_per_value(rows, column, derive) if dict(rows.dtypes)[column] == "string" else derive(rows)
-    rows, features = rows.drop(*config.cleaning.exclude_columns), list(config.training.features)
-    if unknown := [name for name in features if name not in rows.columns]:
+    steps_by_columns, features = _steps_by_columns(config), list(config.training.features)
+    is_learned = ~F.col("category").isin(*config.cleaning.excluded_labels)
+    lookups = replace(lookups, labelled=lookups.labelled.where(is_learned))
+    derived = _with_ledger_columns(rows, lookups.ledger, {name for columns in steps_by_columns for name in columns})
+    for columns, steps in steps_by_columns.items():
+        require_columns(derived, columns)
+        derive = partial(_run_steps, columns=columns, steps=steps, lookups=lookups)
+        if len(columns) > 1:
+            derived = derive(materialize(derived))
+        elif dict(derived.dtypes)[columns[0]] == "string":
+            # Merchant texts repeat a lot, so text is processed once per distinct value and joined back in one go.
+            derived = join_per_value(derived, columns[0], partial(derive, annotate=annotate))
+        else:
+            derived = derive(derived)
+    derived = derived.drop(*config.cleaning.exclude_columns)
+    if unknown := [name for name in features if name not in derived.columns]:
         raise ConfigError(f"no configured step provides the features {unknown}")
-    return rows.withColumn("features", json_object(*features)).fillna(MISSING, features)
+    derived = derived.withColumn("features", F.struct(*features)).fillna(MISSING, features)
+    if annotate:
+        derived = annotate(derived, like=rows.fillna(MISSING))
+    return derived.withColumn("features", json_record("features"))
 
 
-def _steps_by_column(config: Config) -> dict[str, list[Step]]:
+def _steps_by_columns(config: Config) -> dict[tuple[str, ...], list[Step]]:
     steps = defaultdict(list)
     for chosen, known in ((config.extractors, EXTRACTORS), (config.enrichers, ENRICHERS)):
-        for name, column in chosen.items():
+        for name, read in chosen.items():
             if name not in known:
                 raise ConfigError(f"unknown step {name!r}; this section supports {sorted(known)}")
-            steps[column].append(known[name])
-    return steps
-
-
-def _run_steps(rows: DataFrame, column: str, steps: list[Step], lookups: Lookups) -> DataFrame:
+            columns = (read,) if isinstance(read, str) else tuple(read)
+            if len(columns) != len(wanted := list(inspect.signature(known[name]).parameters)[2:]):
+                raise ConfigError(f"the step {name!r} reads {wanted}, but is given {list(columns)}")
+            steps[columns].append(known[name])
+    return dict(sorted(steps.items(), key=lambda entry: len(entry[0]) > 1))
+
+
+def _with_ledger_columns(rows: DataFrame, ledger: DataFrame, needed: Iterable[str]) -> DataFrame:
+    """Extracts have only the usual columns. Any other ledger column that a step reads is fetched by id."""
+    lacking = sorted(name for name in needed if name in ledger.columns and name not in rows.columns)
+    return rows.join(ledger.select("id", *lacking), "id", "left") if lacking else rows
+
+
+def _run_steps(
+    rows: DataFrame,
+    columns: tuple[str, ...],
+    steps: list[Step],
+    lookups: Lookups,
+    annotate: Callable[..., DataFrame] | None = None,
+) -> DataFrame:
     derived = rows
     for step in steps:
-        derived = step(derived, column, lookups)
-    return derived.fillna(MISSING, [name for name in derived.columns if name not in rows.columns])
+        derived = step(derived, lookups, *columns)
+    derived = derived.fillna(MISSING, [name for name in derived.columns if name not in rows.columns])
+    if not annotate:
+        return derived
+    # The text itself is hidden meanwhile, since as a join key it must keep its nulls.
+    return annotate(materialize(derived).withColumnRenamed(columns[0], "_text")).withColumnRenamed("_text", columns[0])

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from hearthbook.functions.dates import at_most_a_year_back, parse_day_first_date
-from hearthbook.functions.documents import json_object, parse_document
-from hearthbook.operators.rejects import as_rejects
+from hearthbook.functions.documents import is_damaged, json_object, parse_document
+from hearthbook.operators.rejects import as_rejects, missing_value_checks
 from hearthbook.operators.rows import first_problem, numbered_elements, with_costly_column
 from hearthbook.schemas import DASHBOARD, DATE, DOUBLE, LONG, MONTH_STATEMENT, TEXT, record
 
@@ -40,6 +40,14 @@ _REQUIRED = record(
 )
 TRANSACTION = record(_REQUIRED, memo=TEXT, type=TEXT, installment_number=LONG, installment_total=LONG)
 STATEMENTS = record(response_id=LONG, account_number=TEXT, txns=ArrayType(TRANSACTION))
+_CHECKS = missing_value_checks(
+    account=["account_number"],
+    identifier=["identifier"],
+    date=["date", "processed_date"],
+    description=["description"],
+    amount=["original_amount", "charged_amount"],
+    currency=["currency"],
+)
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -57,12 +65,10 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         )))
     """
     checks = {
-        "dashboard_unreadable": "board IS NULL",
-        "dashboard_status": f"NOT {board_ok}",
-        "statement_unreadable": "statement IS NULL",
-        "statement_status": f"NOT {statement_ok}",
+        "unreadable": is_damaged("dashboard", "board") | is_damaged("month_statement", "statement"),
+        "unusable": f"NOT ({board_ok} AND {statement_ok})",
     }
-    return parsed.withColumn("problem", first_problem(checks)).select(
+    return with_costly_column(parsed, "problem", first_problem(checks)).select(
         "response_id",
         at_most_a_year_back(parse_day_first_date("start_date"), "fetched_at").alias("start"),
         F.expr(f"IF({board_ok}, board.DashboardMonthBean.cardsCharges, NULL) AS cards"),
@@ -104,9 +110,10 @@ def installments(parsed: DataFrame) -> DataFrame:
 
 def canonical_transactions(parsed: DataFrame) -> DataFrame:
     """Each dashboard card's vouchers in force, with spending negative. `problem` names an unusable value."""
-    pairs = """
+    index = r"try_cast(regexp_substr(card.cardIndex, r'\A[0-9]+\z') AS decimal(38))"
+    pairs = f"""
         flatten(array_compact(transform(cards, card -> transform(
-            try_element_at(vouchers, concat('Index', card.cardIndex)), voucher -> struct(card, voucher)
+            try_element_at(vouchers, concat('Index', {index})), voucher -> struct(card, voucher)
         ))))
     """
     vouchers = parsed.select("response_id", "start", numbered_elements(F.expr(pairs)).alias("position", "pair"))
@@ -121,8 +128,7 @@ def canonical_transactions(parsed: DataFrame) -> DataFrame:
             "currency": canonical_currency(F.col("voucher.currencyId")),
         }
     )
-    required = ["account_number", *_REQUIRED.names]
-    return canonical.withColumn("problem", first_problem({name: f"{name} IS NULL" for name in required}))
+    return canonical.withColumn("problem", first_problem(_CHECKS))
 
 
 def canonical_currency(currency: Column) -> Column:
@@ -142,8 +148,8 @@ def statements(canonical: DataFrame) -> DataFrame:
 
 def rejects(parsed: DataFrame, canonical: DataFrame) -> DataFrame:
     """The failed responses and the unreadable vouchers."""
-    responses = as_rejects(parsed, SOURCE, "response", "rejected_answers", run_id="response_id")
-    vouchers = as_rejects(canonical, SOURCE, "voucher", json_object("card", "voucher"), "position", "response_id")
+    responses = as_rejects(parsed, SOURCE, "run", "rejected_answers", run_id="response_id")
+    vouchers = as_rejects(canonical, SOURCE, "transaction", json_object("card", "voucher"), "position", "response_id")
     return responses.unionByName(vouchers)
 
 

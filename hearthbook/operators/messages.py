@@ -5,8 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthbook.errors import ConfigError
 from hearthbook.functions.money import CURRENCY_SIGN, amount_text, progress_bar, progress_text, to_cents
 from hearthbook.operators.budget import Budget
+from hearthbook.operators.keyed import join_salted, value_counts
 from hearthbook.operators.ranking import number_rows
 
 TOTAL = "total"
@@ -14,6 +16,10 @@ NOTHING_FOUND = "nothing found"
 
 # A drill-down line, filled with day and month, merchant text and amount.
 LINE_FORMAT = f" - %s\t <b>%s</b> \t\t%s{CURRENCY_SIGN}"
+# The heading of a drill-down ("breakdown") and the message for a theme without lines, each filled with the theme.
+HEADING_FORMAT = " פירוט%s\n"
+NO_DETAILS_FORMAT = "לא נמצאו פרטים עבור %s"
+PAGE_LINES = 20
 
 
 def progress(spending: DataFrame) -> DataFrame:
@@ -45,8 +51,9 @@ def outbox_messages(spending: DataFrame, budget: Budget, report_day: date) -> Da
     )
 
 
-def drilldown(expense_rows: DataFrame, budget: Budget) -> DataFrame:
-    """The numbered lines behind each theme of each household, newest first. An empty theme gets a line 0."""
+def drilldown(expense_rows: DataFrame, budget: Budget, theme: str | None = None) -> DataFrame:
+    """The numbered lines behind one or each theme of each household, newest first. An empty theme gets a line 0."""
+    expense_rows = expense_rows.where(F.col("theme") == theme) if theme else expense_rows
     line = F.format_string(
         LINE_FORMAT,
         F.date_format("date", "dd/MM"),
@@ -61,8 +68,26 @@ def drilldown(expense_rows: DataFrame, budget: Budget) -> DataFrame:
     empty = (
         budget.accounts.select("household_id")
         .distinct()
-        .withColumn("theme", F.explode(budget.themes()))
+        .withColumn("theme", F.lit(theme) if theme else F.explode(budget.themes()))
         .join(numbered.select(group).distinct(), group, "left_anti")
         .withColumns({"line_number": F.lit(0), "line": F.lit(NOTHING_FOUND)})
     )
     return numbered.select(empty.columns).unionByName(empty)
+
+
+def drilldown_pages(lines: DataFrame, page_lines: int = PAGE_LINES) -> DataFrame:
+    """The lines of a `drilldown` as messages of a heading and up to `page_lines` lines, each line on one `page`."""
+    if page_lines < 1:
+        raise ConfigError("a page holds at least one line")
+    paged = lines.selectExpr(
+        "struct(household_id, theme) AS topic", f"greatest(ceil(line_number / {page_lines}), 1) AS page", "*"
+    )
+    pages = paged.groupBy("topic", "page").agg(
+        F.expr("int(count_if(line_number > 0)) AS line_count"),
+        F.expr("sort_array(collect_list(struct(line_number, line))).line AS lines"),
+    )
+    counts = value_counts(pages, "topic")
+    listing = F.concat_ws("\n", F.format_string(HEADING_FORMAT, "topic.theme"), "lines")
+    message = F.when(F.col("line_count") > 0, listing).otherwise(F.format_string(NO_DETAILS_FORMAT, "topic.theme"))
+    counted = join_salted(pages, counts.withColumnRenamed("count", "page_count"), "topic", counts)
+    return counted.select("topic.*", "page", "page_count", "line_count", message.alias("message"))

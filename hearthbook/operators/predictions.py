@@ -1,15 +1,19 @@
 """From a classifier's answer to the final prediction: class rules correct it, and unreliable classes are withheld."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from functools import reduce
+from itertools import product, starmap
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthbook.config import Scoring
 from hearthbook.functions.dates import month_text
 from hearthbook.functions.money import to_cents
 from hearthbook.operators.mart import NON_EXPENSE_CATEGORIES
 from hearthbook.operators.rules import RULE_TYPE, Match, RuleBook, first_rule, term_equals_text, text_in_term
 from hearthbook.schemas import BOOLEAN, DOUBLE, LONG, TEXT, record
+from hearthbook.workspace import materialize
 
 # Class rule sets in the order in which they are tried, each with the feature that it looks at and how.
 Cascade = Mapping[str, tuple[str, Match]]
@@ -20,8 +24,7 @@ CASCADE: Cascade = {
     "name_class": ("normalized", text_in_term),
 }
 
-# The categories that models predict with low precision. They are only given when certain.
-LOW_PRECISION_CLASSES = (7, 10, 11, 16, 26, 27, 29, 30, 31, 32, 38, 41, 43, 45, 46, 47)
+UNCATEGORIZED = "Uncategorized"
 
 PREDICTIONS = record(
     id=TEXT,
@@ -91,23 +94,56 @@ def fuse_with_rules(scored: DataFrame, rules: RuleBook) -> DataFrame:
     )
 
 
-def final_predictions(scored: DataFrame, rules: RuleBook, withheld: Sequence[int] = LOW_PRECISION_CLASSES) -> DataFrame:
+def final_predictions(scored: DataFrame, rules: RuleBook, scoring: Scoring = Scoring()) -> DataFrame:
     """Rows with features and a model's answer, in the form of `PREDICTIONS`.
 
-    An uncertain prediction of a `withheld` class is `overruled` and gives no category. A negative probability
+    An uncertain prediction of a withheld class is `overruled` and gives no category. A negative probability
     fails the action that computes it, so that nothing of such a batch is stored.
     """
     checked = F.expr(
         "IF(model_probability < 0, raise_error(concat('negative probability for id ', id)), model_probability)"
     )
+    return _decide(scored.withColumn("model_probability", checked), rules, scoring).select(PREDICTIONS.names)
+
+
+def _decide(scored: DataFrame, rules: RuleBook, scoring: Scoring) -> DataFrame:
     return (
-        fuse_with_rules(scored.withColumn("model_probability", checked), rules)
-        .withColumn("overruled", F.expr("proba < 1") & F.col("fused_class").isin(*withheld))
+        fuse_with_rules(scored, rules if scoring.use_rules else RuleBook([]))
+        .withColumn("overruled", F.expr("proba < 1") & F.col("fused_class").isin(*scoring.withheld_classes))
         .withColumn("predicted_category", F.expr("IF(overruled, NULL, fused_class)"))
-        .select(PREDICTIONS.names)
     )
 
 
+def compare_switches(scored: DataFrame, rules: RuleBook, scoring: Scoring = Scoring()) -> DataFrame:
+    """What the rules and the withholding gain and lose against the model alone, with each switched on and off.
+
+    `scored` has features, a model's answer and the true `category`. There is a row per setting and `true_class`, and
+    one with a null class for all. Rows that no setting can tell apart are counted first and decided once.
+    """
+    deciding = [feature for feature, _ in CASCADE.values()]
+    certainty = F.expr("IF(model_probability < 1, 0D, 1D) AS model_probability")
+    kinds = materialize(scored.groupBy(*deciding, "model_class", certainty, F.expr("category AS true_class")).count())
+    is_right, was_right = "predicted_category <=> true_class", "model_class = true_class"
+    counted = {
+        "case_count": "true",
+        "predicted_count": "predicted_category IS NOT NULL",
+        "correct_count": is_right,
+        "gained_count": f"{is_right} AND NOT {was_right}",
+        "lost_count": f"NOT {is_right} AND {was_right}",
+    }
+
+    def under(use_rules: bool, withhold: bool) -> DataFrame:
+        decided = _decide(kinds, rules, Scoring(use_rules, scoring.withheld_classes if withhold else ()))
+        sums = [F.expr(f"sum(IF({condition}, count, 0)) AS {name}") for name, condition in counted.items()]
+        classes = decided.groupBy("true_class").agg(*sums)
+        overall = classes.selectExpr(*[f"coalesce(sum({name}), 0) AS {name}" for name in counted])
+        lines = classes.unionByName(overall, allowMissingColumns=True)
+        return lines.select(F.lit(use_rules).alias("use_rules"), F.lit(withhold).alias("withhold"), "*")
+
+    outcomes = reduce(DataFrame.unionByName, starmap(under, product((True, False), repeat=2)))
+    return outcomes.withColumn("accuracy", F.try_divide("correct_count", "predicted_count"))
+
+
 def rule_hits(decided: DataFrame, rule_table: DataFrame, categories: DataFrame) -> DataFrame:
     """Per class rule, how many of the rows it decides and how often it agrees with their hand labels."""
     hits = (
@@ -171,7 +207,8 @@ def as_clean_transactions(categorized: DataFrame, categories: DataFrame) -> Data
     """Ledger rows with their best category as the mart's input, in which spending is positive.
 
     Money coming in is income if it is uncategorized or its category brings in more than it costs. In any other
-    category it is a refund, which lowers that category's expenses.
+    category it is a refund, which lowers that category's expenses. Every row gets a category name, since budget
+    reports leave out rows without one.
     """
     earning = (
         categorized.where("NOT is_predicted")
@@ -188,6 +225,6 @@ def as_clean_transactions(categorized: DataFrame, categories: DataFrame) -> Data
         "0 - charged_amount AS charged",
         "IF(charged_amount > 0 AND (category_id IS NULL OR is_earning), 'income', 'expense') AS transaction_type",
         "category_id",
-        "name AS category",
+        f"coalesce(name, concat('Category ', category_id), '{UNCATEGORIZED}') AS category",
         "current_timestamp() AS loaded_at",
     )

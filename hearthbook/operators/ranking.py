@@ -55,6 +55,22 @@ def _range_shifts(runs: DataFrame) -> list[int | None]:
     return [shifts.get(index) for index in range(max(shifts, default=0) + 1)]
 
 
+def running_sums(
+    rows: DataFrame, columns: Sequence[str], order: Sequence[Column | str], group: Sequence[str]
+) -> DataFrame:
+    """Add `<column>_so_far`, the sum over each group's rows up to this one by `order`, which must have no ties.
+
+    As in `number_rows`, sums run inside stored, sorted ranges and are shifted by the group's earlier ranges.
+    """
+    placed = materialize(sort_rows(rows, [*group, *order]).withColumn("_range", F.spark_partition_id()))
+    runs = placed.groupBy("_range", *group).agg(*[F.sum(name).alias(name) for name in columns])
+    ranges, within = Window.partitionBy(*group).orderBy("_range"), Window.partitionBy("_range", *group).orderBy(*order)
+    earlier = F.struct(*[(F.sum(name).over(ranges) - F.col(name)).alias(name) for name in columns])
+    shifted = join_on(placed, runs.select("_range", *group, earlier.alias("_earlier")), ["_range", *group], "inner")
+    sums = [(F.col("_earlier")[name] + F.sum(name).over(within)).alias(f"{name}_so_far") for name in columns]
+    return shifted.select(*rows.columns, *sums)
+
+
 def exact_quantiles(rows: DataFrame, column: str, shares: Sequence[Fraction]) -> list[Any]:
     """For each share, the smallest value with at least that share of the non-null values at or below it.
 

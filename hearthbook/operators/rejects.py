@@ -1,5 +1,7 @@
 """The common form in which loads set aside what they cannot use."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,18 @@ from hearthbook.schemas import INT, LONG, TEXT, record
 REJECTS = record(source=TEXT, run_id=LONG, item=TEXT, position=INT, reason=TEXT, content=TEXT)
 REJECT_KEY = ("source", "run_id", "item", "position", "reason")
 
+# Why a transaction or a balance is set aside: the first of these kinds of value that it needs and lacks.
+# A run is set aside for its 'start_date', as 'unreadable' if it is no JSON, or as 'unusable' if it is the wrong JSON.
+VALUE_REASONS = ("account", "identifier", "date", "description", "amount", "currency")
+
+
+def missing_value_checks(**columns: Sequence[str]) -> dict[str, str]:
+    """SQL conditions by reason, in the order of `VALUE_REASONS`, from the columns that must not be null for each."""
+    return {
+        reason: " OR ".join(f"{column} IS NULL" for column in columns[reason])
+        for reason in sorted(columns, key=VALUE_REASONS.index)
+    }
+
 
 def as_rejects(
     rows: DataFrame,
@@ -19,7 +33,7 @@ def as_rejects(
 ) -> DataFrame:
     """The rows that have a `problem`, as rejects.
 
-    `item` says what was rejected (a run, an account, a transaction), `position` where it stands in its run,
+    `item` says what was rejected (a run, a transaction, a balance), `position` where it stands in its run,
     and `content` is its text, kept for repair.
     """
     return (
@@ -27,3 +41,9 @@ def as_rejects(
         .select(F.lit(source), run_id, F.lit(item), position or F.lit(0), "problem", content)
         .toDF(*REJECTS.names)
     )
+
+
+def summarize(rejects: DataFrame) -> DataFrame:
+    """How many items, of how many runs, were set aside per source, item and reason."""
+    counts = F.expr("count(*) AS item_count"), F.expr("count(DISTINCT run_id) AS run_count")
+    return rejects.groupBy("source", "item", "reason").agg(*counts)

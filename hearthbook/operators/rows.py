@@ -39,6 +39,7 @@ def numbered_elements(array: Column | str, keep_empty: bool = False) -> Column:
     return inline(F.transform(array, lambda element, position: F.struct(position, element)))
 
 
-def first_problem(checks: Mapping[str, str]) -> Column:
-    """The name of the first SQL condition in `checks` that holds, or null if none does."""
-    return F.coalesce(*[F.when(F.expr(condition), name) for name, condition in checks.items()])
+def first_problem(checks: Mapping[str, Column | str]) -> Column:
+    """The name of the first condition in `checks` that holds, or null if none does. Text is read as SQL."""
+    conditions = {name: F.expr(check) if isinstance(check, str) else check for name, check in checks.items()}
+    return F.coalesce(*[F.when(condition, name) for name, condition in conditions.items()])

@@ -1,115 +1,154 @@
 """Suggesting categories by similarity, from given embeddings or from the words of merchant names."""
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hearthbook.functions.text import letter_runs
 from hearthbook.operators.enrichment import with_business
-from hearthbook.operators.features import Lookups
-from hearthbook.operators.keyed import join_on
+from hearthbook.operators.keyed import first_per_key, join_per_value, join_salted
+from hearthbook.operators.lookups import MISSING, Lookups
 from hearthbook.operators.merchants import with_normalized_name
 from hearthbook.operators.rows import with_costly_column
-from hearthbook.workspace import collect_bounded, materialize
+from hearthbook.workspace import materialize
 
 EMBEDDING_SIZE = 64
-MAX_LABELS = 10_000
+# A task compares about this many items with about this many centroids, a slice of the items at a time.
+BLOCK_ITEMS, BLOCK_LABELS, SLICE_ITEMS = 100_000, 10_000, 256
+
+# Words are also matched by their runs of this many letters, each of which counts this much beside a whole word.
+FRAGMENT_LETTERS, FRAGMENT_WEIGHT = 4, 0.1
 
 
 def nearest_category(items: DataFrame, size: int = EMBEDDING_SIZE) -> DataFrame:
     """For each `vec_id`, the `label` whose mean embedding has the highest cosine with its own (ties: the lowest).
 
-    Vectors of another size, with gaps or without length are not used and get no label. There is one centroid
-    per category, so all of them go to every task, which compares a batch of items in one matrix product.
+    Vectors of another size, with gaps or without length are not used and get no label. Items and centroids are cut
+    into blocks; each two blocks are compared by matrix products, and each item keeps its best answer.
     """
     usable = f"""
         array_size(embedding) = {size} AND array_size(array_compact(embedding)) = {size}
         AND greatest(array_max(embedding), -array_min(embedding)) NOT IN (0, double('inf'), double('nan'))
     """
     vectors = with_costly_column(items, "vector", F.expr(f"IF({usable}, embedding, NULL)"))
-    means = (
+    centroids = materialize(_directions(vectors))
+
+    def compare(block: pa.Table, candidates: pa.Table) -> pa.Table:
+        def matrix(rows: pa.Table) -> np.ndarray:
+            return rows["vector"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(-1, size)
+
+        answered = block["vector"].is_valid().to_numpy() & (len(candidates) > 0)
+        nearest, similarity = np.zeros(len(block), np.int32), np.zeros(len(block))
+        candidates, places, points = candidates.sort_by("label"), np.flatnonzero(answered), matrix(block)
+        labels, directions = candidates["label"].to_numpy(), matrix(candidates)
+        for first in range(0, len(places), SLICE_ITEMS):
+            part = slice(first, first + SLICE_ITEMS)
+            projections = points[part] @ directions.T
+            nearest[places[part]] = labels[projections.argmax(axis=1)]
+            similarity[places[part]] = projections.max(axis=1) / np.linalg.norm(points[part], axis=1)
+        answers = [pa.array(column, mask=~answered) for column in (nearest, similarity)]
+        return pa.table([block["vec_id"], *answers], ["vec_id", "nearest_label", "similarity"])
+
+    blocks = {"vec_id": math.ceil(items.count() / BLOCK_ITEMS), "label": math.ceil(centroids.count() / BLOCK_LABELS)}
+
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
+        own_block = F.pmod(F.xxhash64(own), F.lit(max(blocks[own], 1))).cast("int").alias(f"{own}_block")
+        other_blocks = F.explode(F.sequence(F.lit(0), F.lit(max(blocks[other], 1) - 1))).alias(f"{other}_block")
+        return rows.select(own, "vector", own_block, other_blocks).groupBy("vec_id_block", "label_block")
+
+    paired = dealt(vectors, "vec_id", "label").cogroup(dealt(centroids, "label", "vec_id"))
+    answers = paired.applyInArrow(compare, "vec_id bigint, nearest_label int, similarity double")
+    return first_per_key(answers, ["vec_id"], [F.isnull("similarity"), -F.col("similarity"), "nearest_label"])
+
+
+def _directions(vectors: DataFrame) -> DataFrame:
+    """The distinct centroids as a `vector` of length 1, each with the lowest `label` that has it."""
+    return (
         vectors.where("label IS NOT NULL")
         .select("label", F.posexplode("vector").alias("position", "value"))
         .groupBy("label", "position")
         .agg(F.avg("value").alias("value"))
         .groupBy("label")
         .agg(F.expr("sort_array(collect_list(struct(position, value))).value AS mean"))
+        .selectExpr("*", "sqrt(aggregate(mean, 0D, (total, value) -> total + value * value)) AS length")
+        .where("length > 0")
+        .groupBy(F.expr("transform(mean, value -> value / length) AS vector"))
+        .agg(F.min("label").alias("label"))
     )
-    lowest_label: dict[tuple[float, ...], int] = {}
-    for label, mean in sorted(collect_bounded(means, MAX_LABELS, "labels")):
-        if length := math.hypot(*mean):
-            lowest_label.setdefault(tuple(value / length for value in mean), label)
-    directions, labels = list(lowest_label), list(lowest_label.values())
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centroids, centroid_labels = np.array(directions).reshape(-1, size), np.array(labels, np.int32)
-        for batch in batches:
-            answered = batch["vector"].is_valid().to_numpy(zero_copy_only=False) & bool(labels)
-            nearest, similarity = np.zeros(len(batch), np.int32), np.zeros(len(batch))
-            if answered.any():
-                matrix = batch["vector"].flatten().to_numpy().astype(np.float64).reshape(-1, size)
-                projections = matrix @ centroids.T
-                nearest[answered] = centroid_labels[projections.argmax(axis=1)]
-                similarity[answered] = projections.max(axis=1) / np.linalg.norm(matrix, axis=1)
-            answers = [pa.array(column, mask=~answered) for column in (nearest, similarity)]
-            yield pa.record_batch([batch["vec_id"], *answers], ["vec_id", "nearest_label", "similarity"])
-
-    return vectors.select("vec_id", "vector").mapInArrow(compare, "vec_id bigint, nearest_label int, similarity double")
 
 
 def semantic_category_match(ledger: DataFrame, categories: DataFrame, lookups: Lookups) -> DataFrame:
     """For each normalized merchant name, the category that is closest to the meaning of its name and type.
 
-    A word is embedded by its use: its vector has one axis per category and holds the share of the labelled
-    merchants with that word in each. A category's own name counts as one such merchant, so categories without
-    labels can still be matched. A merchant's vector is the sum of its words' vectors, and `similarity` is its
-    cosine with the suggested category's axis. A merchant without a known word gets no suggestion.
+    A term, which is a word or a fragment of one, is embedded by its use: its vector has one axis per category and
+    holds the share of the *other* labelled merchants with that term in each, so a merchant's own label has no say.
+    A category's own name counts as one such merchant, so categories without labels can still be matched. A merchant's
+    vector is the sum of its terms' vectors, and `similarity` is its cosine with the suggested category's axis. A
+    merchant without a known term gets no suggestion.
     """
-    merchants = materialize(_merchant_profiles(ledger, categories, lookups))
-    uses = merchants.select("normalized", "label", F.explode(_words("normalized", "type")).alias("word"))
-    own_names = categories.select(F.col("id").alias("label"), F.explode(_words("category")).alias("word"))
-    # One more merchant in the denominator lets a word that was seen once count for less than a proven one.
-    word_vectors = (
-        uses.where("label IS NOT NULL")
-        .select("label", "word")
-        .unionByName(own_names)
-        .groupBy("word", "label")
+    known = ledger.groupBy("description", "category").count()
+    known = known.join(categories.selectExpr("id AS category", "id AS label"), "category", "left")
+    merchants = materialize(_merchant_profiles(known, lookups))
+    own_names = categories.select(F.col("id").alias("label"), F.explode(_terms("category")).alias("term"))
+    names = categories.selectExpr("id AS category_id", "category AS category_name")
+    closest = _closest_labels(merchants.select("normalized", "type"), merchants, own_names).drop("type")
+    return merchants.join(closest.join(names, "category_id"), "normalized", "left").selectExpr(
+        "normalized", "type", "transaction_count", "label AS hand_label", "category_id", "category_name", "similarity"
+    )
+
+
+def with_semantic_class(rows: DataFrame, lookups: Lookups, name: str, business_type: str) -> DataFrame:
+    """Add `semantic_class`: of the labels in `lookups.labelled`, the closest to a normalized name and business type.
+
+    It is found as by `semantic_category_match`. A merchant's own labels have no say, so a model cannot learn its
+    examples' labels from it.
+    """
+    labelled = lookups.labelled.where("category IS NOT NULL").groupBy("description", F.col("category").alias("label"))
+    voters = materialize(_merchant_profiles(labelled.count(), lookups))
+
+    def closest(merchants: DataFrame) -> DataFrame:
+        found = _closest_labels(merchants.select("_merchant.*"), voters)
+        return found.selectExpr("struct(normalized, type) AS _merchant", "category_id AS semantic_class")
+
+    merchant = F.struct(F.col(name).alias("normalized"), F.nullif(business_type, F.lit(MISSING)).alias("type"))
+    return join_per_value(rows.withColumn("_merchant", merchant), "_merchant", closest).drop("_merchant")
+
+
+def _closest_labels(merchants: DataFrame, voters: DataFrame, more_votes: DataFrame | None = None) -> DataFrame:
+    """The `category_id` and `similarity` of those `merchants` that share a term with another of the `voters`."""
+    term = F.explode(_terms("normalized", "type")).alias("term")
+    votes = voters.where("label IS NOT NULL").select("normalized", "label", term)
+    uses = materialize(merchants.select("*", term).join(votes, ["normalized", "term"], "left"))
+    vectors = (
+        (votes.unionByName(more_votes, allowMissingColumns=True) if more_votes else votes)
+        .groupBy("term", "label")
         .count()
-        .groupBy("word")
-        .agg(F.expr("collect_list(struct(label AS category_id, count)) AS axes"), F.expr("sum(count) + 1 AS uses"))
+        .groupBy("term")
+        .agg(F.expr("collect_list(struct(label AS category_id, count)) AS axes"), F.expr("sum(count) AS uses"))
     )
-    # In an inner join Spark might broadcast the uses, and then all those of a common word would meet in one task.
-    closest = (
-        join_on(uses, word_vectors, ["word"], "left")
-        .select("normalized", "uses", F.inline_outer("axes"))
-        .where("category_id IS NOT NULL")
-        .groupBy("normalized", "category_id")
-        .agg(F.expr("double(sum(CAST(count / uses AS decimal(12, 11)))) AS extent"))
-        .groupBy("normalized")
+    # One more merchant in the denominator lets a term that was seen once count for less than a proven one.
+    share = "(count - int(label <=> category_id)) / (uses - int(label IS NOT NULL) + 1)"
+    weight = f"IF(startswith(term, ' '), 1, {FRAGMENT_WEIGHT})"
+    return (
+        join_salted(uses, vectors, "term")
+        .select("*", F.inline_outer("axes"))
+        .where(f"{share} > 0")
+        .groupBy("normalized", "type", "category_id")
+        .agg(F.expr(f"double(sum(CAST({weight} * {share} AS decimal(18, 17)))) AS extent"))
+        .groupBy("normalized", "type")
         .agg(
             F.expr("min(struct(-extent, category_id)).category_id AS category_id"),
             F.expr("least(1D, try_divide(max(extent), sqrt(sum(extent * extent)))) AS similarity"),
         )
     )
-    names = categories.selectExpr("id AS category_id", "category AS category_name")
-    return merchants.join(closest.join(names, "category_id"), "normalized", "left").selectExpr(
-        "normalized", "type", "transaction_count", "label AS hand_label", "category_id", "category_name", "similarity"
-    )
 
 
-def _merchant_profiles(ledger: DataFrame, categories: DataFrame, lookups: Lookups) -> DataFrame:
-    """One row per normalized name with its number of transactions, its commonest type and its commonest label."""
-    spellings = (
-        ledger.groupBy("description", "category")
-        .count()
-        .join(categories.selectExpr("id AS category", "id AS label"), "category", "left")
-        .transform(with_normalized_name, lookups.rules)
-        .transform(with_business, lookups.answers, lookups.rules)
-    )
+def _merchant_profiles(counts: DataFrame, lookups: Lookups) -> DataFrame:
+    """From a `count` per `description` and `label`, each normalized name's total and commonest type and label."""
+    spellings = with_business(with_normalized_name(counts, lookups.rules), lookups.answers, lookups.rules)
     return (
         spellings.groupingSets([["normalized", "type"], ["normalized", "label"]], "normalized", "type", "label")
         .agg(F.expr("sum(count) AS count"), F.expr("grouping(label) = 1 AS by_type"))
@@ -122,5 +161,8 @@ def _merchant_profiles(ledger: DataFrame, categories: DataFrame, lookups: Lookup
     )
 
 
-def _words(*texts: str) -> Column:
-    return F.array_distinct(letter_runs(F.lower(F.concat_ws(" ", *texts))))
+def _terms(*texts: str) -> Column:
+    """The distinct words of some texts, each after a space, and their fragments, which a cut-off word still has."""
+    text = F.lower(F.concat_ws(" ", *texts))
+    fragments = F.regexp_extract_all(text, F.lit(rf"(?=(\p{{L}}{{{FRAGMENT_LETTERS}}}))"), 1)
+    return F.array_union(F.transform(letter_runs(text), lambda word: F.concat(F.lit(" "), word)), fragments)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions.dates import parse_timestamp, parse_timestamp_day
-from hearthbook.operators.rejects import as_rejects
+from hearthbook.operators.rejects import as_rejects, missing_value_checks
 from hearthbook.operators.rows import numbered_elements
 from hearthbook.schemas import INT, LEDGER, LONG, TEXT, TIMESTAMP, record
 
@@ -23,12 +23,10 @@ REPORT_ORDER = ("scraped_at", "scrape_id", "txn_index")
 # The ledger as loads write it. The added columns tell where a row came from; they are null for older rows.
 TRACED_LEDGER = record(LEDGER, loaded_by=TEXT, scraped_at=TIMESTAMP, scrape_id=LONG, txn_index=INT)
 
-# What keeps a transaction out of the ledger, in the order of checking.
-LEDGER_CHECKS = {
-    "description": "txn.description IS NULL",
-    "amounts": "txn.chargedAmount IS NULL OR txn.originalAmount IS NULL",
-    "dates": "date IS NULL OR processed_date IS NULL",
-}
+# What keeps a transaction out of the ledger, by reason, in the order of checking.
+LEDGER_CHECKS = missing_value_checks(
+    date=["date", "processed_date"], description=["txn.description"], amount=["txn.chargedAmount", "txn.originalAmount"]
+)
 
 TRANSACTION_COUNT = "coalesce(aggregate(accounts, 0L, (n, account) -> n + coalesce(array_size(account.txns), 0)), 0L)"
 
@@ -41,11 +39,6 @@ _ACCOUNT_TRANSACTIONS = f"""
 """
 
 
-def first_account_only(parsed: DataFrame) -> DataFrame:
-    """Keep only each run's first account, for collectors whose further accounts belong to someone else."""
-    return parsed.withColumn("accounts", F.slice("accounts", 1, 1))
-
-
 def explode_transactions(parsed: DataFrame, keep_empty_runs: bool = False) -> DataFrame:
     """One row per reported transaction `txn`, numbered by `txn_index` across the accounts of its run.
 
@@ -125,8 +118,8 @@ def ledger_candidates(transactions: DataFrame, loaded_by: str) -> DataFrame:
 
 
 def rejected_runs(parsed: DataFrame, source: str) -> DataFrame:
-    """The runs that gave nothing to load, with their payload."""
-    return as_rejects(parsed, source, "run", "rejected_payload")
+    """The runs that gave nothing to load, with their payload. One that is merely empty needs no repair."""
+    return as_rejects(parsed.where("problem != 'empty'"), source, "run", "rejected_payload")
 
 
 def rejected_transactions(transactions: DataFrame, source: str) -> DataFrame:

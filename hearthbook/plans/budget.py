@@ -10,7 +10,7 @@ from hearthbook.functions.dates import month_text
 from hearthbook.operators import budget, mart, messages
 from hearthbook.operators.keyed import join_on
 from hearthbook.sources.warehouse import Warehouse
-from hearthbook.workspace import materialize, run_together
+from hearthbook.workspace import job_scratch, materialize, run_together
 
 
 def bind_mart_stages(warehouse: Warehouse, source: str = "clean_transactions") -> dict[str, DataFrame]:
@@ -57,20 +57,42 @@ def report_budget(
     """Report each household's month so far against `limits`, and return the report.
 
     The messages to send go to `outbox/<report day>/messages`, and the single expenses behind them to
-    `outbox/<report day>/expenses`. Leave out `rebuild_mart` where refreshes or a stream keep the mart current.
+    `outbox/<report day>/expenses`. The mart's month of the report is rebuilt first; leave out `rebuild_mart` where
+    refreshes or a stream keep it current.
     """
     terms = budget.Budget(warehouse.categories, warehouse.sources.table("household_accounts"), limits)
-    expenses = budget.themed_expense_rows(transactions, terms, report_day)
     outbox = f"outbox/{report_day}"
 
     def write_messages() -> DataFrame:
         if rebuild_mart:
-            build_mart(warehouse, transactions)
+            month = transactions.where(F.col("date").between(report_day.replace(day=1), F.last_day(F.lit(report_day))))
+            warehouse.expense_mart.replace_partition(mart.expense_mart(month), f"{report_day:%Y-%m}")
         spending = materialize(budget.theme_spending(mart.snapshot(warehouse.expense_mart.read(), report_day), terms))
         warehouse.table(f"{outbox}/messages").replace(messages.outbox_messages(spending, terms, report_day))
         return budget.report(spending)
 
+    @job_scratch()
     def write_expenses() -> None:
+        expenses = budget.themed_expense_rows(transactions, terms, report_day)
         warehouse.table(f"{outbox}/expenses").replace(expenses.sortWithinPartitions("household_id", "theme"))
 
     return run_together(warehouse.spark, write_messages, write_expenses)[0]
+
+
+@job_scratch()
+def report_drilldown(
+    transactions: DataFrame,
+    warehouse: Warehouse,
+    report_day: date,
+    page_lines: int = messages.PAGE_LINES,
+    theme: str | None = None,
+) -> DataFrame:
+    """Write the month's expenses of one or every theme as paged messages, and return them.
+
+    They go to `outbox/<report day>/drilldown`, or to `drilldown-<theme>` beside it.
+    """
+    terms = budget.Budget(warehouse.categories, warehouse.sources.table("household_accounts"))
+    lines = messages.drilldown(budget.themed_expense_rows(transactions, terms, report_day), terms, theme)
+    outbox = warehouse.table(f"outbox/{report_day}/drilldown{f'-{theme}' if theme else ''}")
+    outbox.replace(messages.drilldown_pages(lines, page_lines))
+    return outbox.read()

@@ -4,22 +4,25 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from hearthbook.operators.enrichment import SEARCH, first_answers, search_cache_misses
+from hearthbook.operators.enrichment import SEARCH, cache_misses, first_answers
 from hearthbook.sources.warehouse import Warehouse
-from hearthbook.workspace import materialized, run_together
+from hearthbook.workspace import job_scratch, materialized, run_together
 
 
-def fill_search_cache(warehouse: Warehouse, fetch: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Cache one answer for each search query that the ledger needs and the cache lacks. Cached answers never change.
+@job_scratch()
+def fill_cache(
+    warehouse: Warehouse, provider: str = SEARCH, fetch: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Cache one answer of a provider for each query that the ledger needs and the cache lacks. No answer ever changes.
 
     `fetch` turns the missing queries into provider responses, for example through `ask_provider`; by default the
     source table `provider_responses` is used. The queries left without an answer are written to the table
-    `unanswered_queries` and returned.
+    `unanswered_queries/<provider>` and returned.
     """
-    cache, unanswered = warehouse.feature_cache, warehouse.table("unanswered_queries")
-    with materialized(search_cache_misses(warehouse.ledger.read(), cache.read())) as missing:
+    cache, unanswered = warehouse.feature_cache, warehouse.table(f"unanswered_queries/{provider}")
+    with materialized(cache_misses(warehouse.ledger.read(), cache.read(), provider)) as missing:
         responses = fetch(missing) if fetch else warehouse.sources.table("provider_responses")
-        answers = first_answers(missing, responses, SEARCH)
+        answers = first_answers(missing, responses, provider)
         run_together(
             warehouse.spark,
             lambda: cache.append(answers),

@@ -10,12 +10,12 @@ from hearthbook.learning.models import fit_model
 from hearthbook.operators.budget import DEFAULT_LIMITS
 from hearthbook.operators.examples import labelled_rows
 from hearthbook.operators.predictions import as_clean_transactions, unlabelled_rows, with_best_category
-from hearthbook.plans.budget import report_budget
+from hearthbook.plans.budget import build_mart, report_budget
 from hearthbook.plans.collection import run_daily_collection
 from hearthbook.plans.scoring import score_rows
 from hearthbook.plans.training import prepare_examples
 from hearthbook.sources.warehouse import Warehouse
-from hearthbook.workspace import run_together
+from hearthbook.workspace import job_scratch, run_together
 
 
 def refresh_everything(
@@ -32,6 +32,7 @@ def refresh_everything(
     happen meanwhile. The mart's input is kept as the table `clean_transactions`.
     """
 
+    @job_scratch()
     def ensure_model() -> None:
         if warehouse.models.is_empty():
             examples = prepare_examples(labelled_rows(warehouse.ledger.read(), warehouse.categories), warehouse, config)
@@ -44,4 +45,5 @@ def refresh_everything(
     categorized = with_best_category(ledger, warehouse.predictions.read(), warehouse.categories)
     clean = warehouse.table("clean_transactions")
     clean.replace(as_clean_transactions(categorized, warehouse.categories))
-    return report_budget(clean.read(), warehouse, report_day, limits)
+    build_mart(warehouse, clean.read())
+    return report_budget(clean.read(), warehouse, report_day, limits, rebuild_mart=False)

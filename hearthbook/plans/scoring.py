@@ -1,21 +1,23 @@
 """Categorizing ledger rows and storing each prediction once."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.config import Config
+from hearthbook.config import Config, Scoring
 from hearthbook.errors import QualityError
 from hearthbook.learning.models import Model
 from hearthbook.operators.examples import SCORING_COLUMNS, scoring_extract
-from hearthbook.operators.features import Lookups, with_features
+from hearthbook.operators.features import with_features
+from hearthbook.operators.lookups import Lookups
 from hearthbook.operators.predictions import final_predictions, most_probable
 from hearthbook.periods import resolve_period
 from hearthbook.sources.warehouse import Warehouse
-from hearthbook.workspace import materialize, materialized
+from hearthbook.workspace import job_scratch, materialize
 
 
 @dataclass(frozen=True)
@@ -26,31 +28,42 @@ class Scorer:
     config: Config
 
     @classmethod
-    def latest(cls, warehouse: Warehouse) -> "Scorer":
-        """The latest registered model. It is an error if there is none."""
+    def latest(cls, warehouse: Warehouse, scoring: Scoring | None = None) -> "Scorer":
+        """The latest registered model, with `scoring` in place of its own if given. It is an error if there is none."""
         registration = warehouse.models.latest()
-        return cls(warehouse.models.load(registration.location), registration.config)
+        config = replace(registration.config, scoring=scoring or registration.config.scoring)
+        return cls(warehouse.models.load(registration.location), config)
 
     def predict(self, rows: DataFrame, lookups: Lookups) -> DataFrame:
         """Final predictions for ledger rows: the model's answer, corrected by rules and withheld where unreliable."""
-        return final_predictions(self.model.predict(with_features(rows, lookups, self.config)), lookups.rules)
+        return final_predictions(self.model.predict(self._prepared(rows, lookups)), lookups.rules, self.config.scoring)
 
     def suggest(self, rows: DataFrame, lookups: Lookups, count: int = 5) -> DataFrame:
         """The model's most probable categories for each ledger row, for a person to choose from."""
-        suggestions = self.model.likeliest_classes(with_features(rows, lookups, self.config), count)
+        suggestions = self.model.likeliest_classes(self._prepared(rows, lookups), count)
         return suggestions.select("id", "description", "place", "class_id", "probability")
 
+    def _prepared(self, rows: DataFrame, lookups: Lookups) -> DataFrame:
+        return with_features(rows, lookups, self.config, annotate=self.model.with_evidence)
 
-def score_period(warehouse: Warehouse, start: date | None = None, months: int = 1, today: date | None = None) -> None:
+
+def score_period(
+    warehouse: Warehouse,
+    start: date | None = None,
+    months: int = 1,
+    today: date | None = None,
+    scoring: Scoring | None = None,
+) -> None:
     """Categorize the ledger rows purchased in a period, which by default begins two weeks before today."""
-    score_rows(scoring_extract(warehouse.ledger.read(), resolve_period(start, months, today)), warehouse)
+    score_rows(scoring_extract(warehouse.ledger.read(), resolve_period(start, months, today)), warehouse, scoring)
 
 
-def score_rows(rows: DataFrame, warehouse: Warehouse) -> None:
+@job_scratch()
+def score_rows(rows: DataFrame, warehouse: Warehouse, scoring: Scoring | None = None) -> None:
     """Categorize ledger rows with the latest model. Ids that have a stored prediction keep it and are not scored."""
-    table, scorer = warehouse.predictions, Scorer.latest(warehouse)
-    with materialized(table.missing(rows.select(*SCORING_COLUMNS))) as unscored:
-        table.append(scorer.predict(unscored, warehouse.lookups()), check=partial(_check_one_per_row, unscored))
+    table, scorer = warehouse.predictions, Scorer.latest(warehouse, scoring)
+    unscored = materialize(table.missing(rows.select(*SCORING_COLUMNS)))
+    table.append(scorer.predict(unscored, warehouse.lookups()), check=partial(_check_one_per_row, unscored))
 
 
 def _check_one_per_row(rows: DataFrame, predictions: DataFrame) -> None:
@@ -60,15 +73,16 @@ def _check_one_per_row(rows: DataFrame, predictions: DataFrame) -> None:
         raise QualityError(f"{expected} rows gave {made} predictions for {ids} ids")
 
 
-def with_outside_answers(ledger: DataFrame, scores: DataFrame, lookups: Lookups) -> DataFrame:
-    """The ledger rows that another classifier has scored, with their features and its most probable class."""
+def with_outside_answers(ledger: DataFrame, scores: DataFrame, lookups: Lookups, also: Sequence[str] = ()) -> DataFrame:
+    """The ledger rows that another classifier has scored, with its best class, their features and `also` more."""
     # Features read their input twice, so the join is stored first.
-    scored = materialize(ledger.select(*SCORING_COLUMNS).join(most_probable(scores), "id"))
+    scored = materialize(ledger.select(*SCORING_COLUMNS, *also).join(most_probable(scores), "id"))
     return with_features(scored, lookups, Config())
 
 
-def store_outside_predictions(scores: DataFrame, warehouse: Warehouse) -> None:
+@job_scratch()
+def store_outside_predictions(scores: DataFrame, warehouse: Warehouse, scoring: Scoring = Scoring()) -> None:
     """Turn another classifier's class probabilities into final predictions, and store those of new ids."""
     lookups = warehouse.lookups()
     scored = with_outside_answers(warehouse.ledger.read(), scores, lookups)
-    warehouse.predictions.insert_new(final_predictions(scored, lookups.rules))
+    warehouse.predictions.insert_new(materialize(final_predictions(scored, lookups.rules, scoring)))

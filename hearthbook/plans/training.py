@@ -1,5 +1,6 @@
 """Training, evaluating and registering the category classifier."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
@@ -17,7 +18,7 @@ from hearthbook.operators.features import with_features
 from hearthbook.operators.predictions import fuse_with_rules
 from hearthbook.periods import Period, resolve_period
 from hearthbook.sources.warehouse import Warehouse
-from hearthbook.workspace import materialize, materialized, run_together
+from hearthbook.workspace import job_scratch, materialize, materialized, run_together
 
 MIN_EXTRACT_ROWS = 201
 
@@ -99,6 +100,7 @@ def train_on_examples(
     return TrainingRun(prepared, sizes, validated, warehouse.models.register(final, final_config, dataset_id))
 
 
+@job_scratch()
 def _write_reports(model: Model, validation: DataFrame, warehouse: Warehouse) -> None:
     """Evaluate the model with the class rules applied, under the version that its refit is about to get."""
     folder, categories = f"model_reports/{warehouse.models.next_version()}", warehouse.categories
@@ -119,6 +121,29 @@ def _write_reports(model: Model, validation: DataFrame, warehouse: Warehouse) ->
         )
 
 
+def compare_feature_sets(prepared: DataFrame, warehouse: Warehouse, configs: Mapping[str, Config]) -> DataFrame:
+    """Fit one model per named configuration on the train rows, and add each one's answer as `<name>_class`.
+
+    `prepared` has the features of all of them. Each model is registered with its configuration, in the order given, and
+    its classification report on the validation rows is written to `feature_sets/<name>`.
+    """
+
+    def try_out(name: str, config: Config) -> tuple[Model, DataFrame]:
+        model = fit_model(subset(prepared, TRAIN), config)
+        answers = materialize(model.predict(prepared).select("id", LABEL, "subset", "model_class"))
+        cases = subset(answers, VALIDATION).selectExpr(f"{LABEL} AS true_class", "model_class AS predicted_class")
+        warehouse.table(f"feature_sets/{name}").replace(evaluation.classification_report(cases))
+        return model, answers.selectExpr("id", f"model_class AS {name}_class")
+
+    outcomes = run_together(warehouse.spark, *[partial(try_out, name, config) for name, config in configs.items()])
+    compared = prepared
+    for (model, answers), config in zip(outcomes, configs.values()):
+        warehouse.models.register(model, config)
+        compared = compared.join(answers, "id")
+    return compared
+
+
+@job_scratch()
 def backtest(warehouse: Warehouse, last_training_day: date, config: Config = Config()) -> DataFrame:
     """Fit on the labelled rows billed through a day, and answer for those billed after it.
 
@@ -126,9 +151,9 @@ def backtest(warehouse: Warehouse, last_training_day: date, config: Config = Con
     """
     labelled = examples.labelled_rows(warehouse.ledger.read(), warehouse.categories)
     usable = labelled.where(~F.col(LABEL).isin(NO_LABEL, *config.cleaning.excluded_labels))
-    derived = with_features(usable, warehouse.lookups(), config)
-    rows = materialize(derived.select("id", "processed_date", LABEL, *config.training.features))
     is_past = F.col("processed_date") <= last_training_day
+    derived = with_features(usable, replace(warehouse.lookups(), labelled=usable.where(is_past)), config)
+    rows = materialize(derived.select("id", "processed_date", LABEL, *config.training.features))
     model = fit_model(examples.trainable_rows(rows.where(is_past), config.cleaning), config)
 
     folder = f"backtests/{last_training_day}"

@@ -7,7 +7,7 @@ from hearthbook.functions.dates import day_text
 from hearthbook.functions.money import from_cents
 from hearthbook.operators import budget, mart, messages
 from hearthbook.operators.ranking import sort_rows
-from hearthbook.plans.budget import build_mart, refresh_mart, report_budget
+from hearthbook.plans.budget import build_mart, refresh_mart, report_budget, report_drilldown
 from hearthbook.plans.refresh import refresh_everything
 from hearthbook.queries.settings import FIRST_WEEKLY_REPORT, LAST_WEEKLY_REPORT, REPORT_DAY, SECOND_LOAD_FROM
 from hearthbook.queries.warehouses import temporary_warehouse
@@ -84,7 +84,7 @@ def budget_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def scrape_to_budget_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The budget report of the ledger itself, after loading both collectors and categorizing the unlabelled rows."""
     warehouse = temporary_warehouse(spark, sf_dir)
-    runs = warehouse.sources.documents("card_scrapes"), warehouse.sources.documents("bank_scrapes")
+    runs = warehouse.sources.table("card_scrapes"), warehouse.sources.table("bank_scrapes")
     return _with_day_as_text(refresh_everything(*runs, warehouse, REPORT_DAY))
 
 
@@ -115,6 +115,12 @@ def theme_drilldown(spark: SparkSession, sf_dir: str) -> DataFrame:
     return messages.drilldown(budget.themed_expense_rows(sources.table("clean_transactions"), terms, REPORT_DAY), terms)
 
 
+def theme_drilldown_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The month's expense lines of each household and theme as finished messages, in pages."""
+    warehouse = temporary_warehouse(spark, sf_dir)
+    return report_drilldown(warehouse.sources.table("clean_transactions"), warehouse, REPORT_DAY)
+
+
 def budget_weekly_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The budget report as it stood on every Sunday."""
     sources = Catalog(spark, sf_dir)

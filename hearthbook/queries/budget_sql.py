@@ -149,3 +149,12 @@ FROM (SELECT DISTINCT household_id, unnest(
       FROM household_accounts)
 ANTI JOIN lines USING (household_id, theme)
 """
+
+THEME_DRILLDOWN_MESSAGES = f"""
+SELECT household_id, theme, page, count(*) OVER (PARTITION BY household_id, theme) AS page_count,
+       (count(*) FILTER (line_number > 0))::INT AS line_count,
+       IF(max(line_number) = 0, 'לא נמצאו פרטים עבור ' || theme,
+          ' פירוט' || theme || chr(10) || string_agg(chr(10) || line, '' ORDER BY line_number)) AS message
+FROM (SELECT *, greatest(line_number - 1, 0) // 20 + 1 AS page FROM ({THEME_DRILLDOWN}))
+GROUP BY household_id, theme, page
+"""

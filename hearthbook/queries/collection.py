@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.dates import month_text
 from hearthbook.functions.money import from_cents, to_cents
-from hearthbook.operators import balances, bank, cards, issuer, schedule
+from hearthbook.operators import balances, bank, cards, issuer, rejects, schedule
 from hearthbook.operators.transactions import recent_transactions
 from hearthbook.plans import collection
 from hearthbook.queries.settings import RECENT_PURCHASES_FROM, SECOND_LOAD_FROM
@@ -20,21 +20,21 @@ from hearthbook.sources.landing import land_runs, read_runs
 def card_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ledger after loading all card runs, with each transaction inserted once."""
     warehouse = temporary_warehouse(spark, sf_dir)
-    collection.load_cards(warehouse.sources.documents("card_scrapes"), warehouse)
+    collection.load_cards(warehouse.sources.table("card_scrapes"), warehouse)
     return warehouse.ledger.read().select(LEDGER.names)
 
 
 def card_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ledger after taking over the issuer's sector from the last card report of each stored row."""
     warehouse = temporary_warehouse(spark, sf_dir)
-    collection.backfill_ledger(warehouse.sources.documents("card_scrapes"), warehouse, ["category_raw"])
+    collection.backfill_ledger(warehouse.sources.table("card_scrapes"), warehouse, ["category_raw"])
     return warehouse.ledger.read().select(LEDGER.names)
 
 
 def card_archive_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The archive of raw card transactions after two loads, with each identifier once."""
     warehouse = temporary_warehouse(spark, sf_dir)
-    runs, is_early = warehouse.sources.documents("card_scrapes"), F.col("scraped_at") < SECOND_LOAD_FROM
+    runs, is_early = warehouse.sources.table("card_scrapes"), F.col("scraped_at") < SECOND_LOAD_FROM
     collection.archive_cards(runs.where(is_early), warehouse)
     collection.archive_cards(runs.where(~is_early), warehouse)
     return warehouse.card_archive.read()
@@ -43,28 +43,28 @@ def card_archive_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bank_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ledger after loading all bank runs under ids derived from content."""
     warehouse = temporary_warehouse(spark, sf_dir)
-    collection.load_bank(warehouse.sources.documents("bank_scrapes"), warehouse)
+    collection.load_bank(warehouse.sources.table("bank_scrapes"), warehouse)
     return warehouse.ledger.read().select(LEDGER.names)
 
 
 def bank_balance_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The balance table after adding each account's first reading of every new day."""
     warehouse = temporary_warehouse(spark, sf_dir)
-    collection.load_balances(warehouse.sources.documents("bank_scrapes"), warehouse)
+    collection.load_balances(warehouse.sources.table("bank_scrapes"), warehouse)
     return warehouse.balances.read()
 
 
 def bank_document_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A summary of each raw bank document after merging all runs of its start date and account."""
     warehouse = temporary_warehouse(spark, sf_dir)
-    collection.store_bank_documents(warehouse.sources.documents("bank_scrapes"), warehouse)
+    collection.store_bank_documents(warehouse.sources.table("bank_scrapes"), warehouse)
     return bank.describe_documents(warehouse.bank_documents.read(), warehouse.bank_document_runs.read())
 
 
 def daily_collection_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ledger per account and month, by origin of its rows, after a collection that was stopped and resumed."""
     warehouse = temporary_warehouse(spark, sf_dir)
-    runs = warehouse.sources.documents("card_scrapes"), warehouse.sources.documents("bank_scrapes")
+    runs = warehouse.sources.table("card_scrapes"), warehouse.sources.table("bank_scrapes")
     collection.run_daily_collection(*runs, warehouse, last_day=SECOND_LOAD_FROM.date() - timedelta(days=1))
     collection.run_daily_collection(*runs, warehouse)
     return (
@@ -82,45 +82,53 @@ def daily_collection_run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def issuer_statement_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The issuer's vouchers as canonical transactions per card, without voided and old ones."""
     warehouse = temporary_warehouse(spark, sf_dir)
-    collection.load_issuer_statements(warehouse.sources.documents("issuer_responses"), warehouse)
+    collection.load_issuer_statements(warehouse.sources.table("issuer_responses"), warehouse)
     stored = warehouse.issuer_statements.read().select("response_id", "account_number", F.inline("txns"))
     return stored.drop("memo", "type", "installment_number", "installment_total")
 
 
+def quarantine_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the card, bank and issuer loads set aside, counted per source, item and reason."""
+    warehouse = temporary_warehouse(spark, sf_dir)
+    collection.run_daily_collection(*map(warehouse.sources.table, ("card_scrapes", "bank_scrapes")), warehouse)
+    collection.load_issuer_statements(warehouse.sources.table("issuer_responses"), warehouse)
+    return rejects.summarize(warehouse.quarantine.read())
+
+
 def card_transactions_flatten(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per reported card transaction, read from a landing folder of JSON documents."""
     warehouse = temporary_warehouse(spark, sf_dir)
     landing = warehouse.location("landing").path
-    land_runs(warehouse.sources.documents("card_scrapes"), landing)
+    land_runs(warehouse.sources.table("card_scrapes"), landing)
     return collection.flatten_cards(read_runs(spark, landing, CARD_RUNS), warehouse)
 
 
 def card_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many card runs and transactions break each validation rule."""
     warehouse = temporary_warehouse(spark, sf_dir)
-    return collection.check_card_quality(warehouse.sources.documents("card_scrapes"), warehouse)
+    return collection.check_card_quality(warehouse.sources.table("card_scrapes"), warehouse)
 
 
 def scrape_layout_detect(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The layout and number of transactions of each card document."""
-    return cards.layouts(cards.parse_runs(Catalog(spark, sf_dir).documents("card_scrapes")))
+    return cards.layouts(cards.parse_runs(Catalog(spark, sf_dir).table("card_scrapes")))
 
 
 def card_load_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per day, how much of the overlapping card fetch is invalid, new, ignored, or ignored despite a new amount."""
     sources = Catalog(spark, sf_dir)
-    return cards.load_audit(cards.parse_runs(sources.documents("card_scrapes")), sources.table("credit_transaction"))
+    return cards.load_audit(cards.parse_runs(sources.table("card_scrapes")), sources.table("credit_transaction"))
 
 
 def combined_installments_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each card run's recent transactions, with a purchase in installments shown only by its first payment."""
-    reported = cards.transactions(cards.parse_runs(Catalog(spark, sf_dir).documents("card_scrapes")))
+    reported = cards.transactions(cards.parse_runs(Catalog(spark, sf_dir).table("card_scrapes")))
     return recent_transactions(reported, RECENT_PURCHASES_FROM, combine_installments=True)
 
 
 def bank_transaction_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The content id of every reported bank transaction, with how often and in how many accounts it occurs."""
-    return bank.content_ids(bank.parse_runs(Catalog(spark, sf_dir).documents("bank_scrapes"), check_start=False))
+    return bank.content_ids(bank.parse_runs(Catalog(spark, sf_dir).table("bank_scrapes"), check_start=False))
 
 
 def scrape_run_parameters(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -136,12 +144,12 @@ def scrape_month_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def issuer_card_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cards on each issuer dashboard, with billing date and number of vouchers."""
-    return issuer.card_accounts(issuer.parse_responses(Catalog(spark, sf_dir).documents("issuer_responses")))
+    return issuer.card_accounts(issuer.parse_responses(Catalog(spark, sf_dir).table("issuer_responses")))
 
 
 def issuer_installments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every issuer voucher in force, with the installment number and total from its free text."""
-    return issuer.installments(issuer.parse_responses(Catalog(spark, sf_dir).documents("issuer_responses")))
+    return issuer.installments(issuer.parse_responses(Catalog(spark, sf_dir).table("issuer_responses")))
 
 
 def balance_as_of_month_end(spark: SparkSession, sf_dir: str) -> DataFrame:

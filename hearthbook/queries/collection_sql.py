@@ -121,21 +121,19 @@ new_bank AS (
       AND scrape_id IN (SELECT scrape_id FROM bank_runs WHERE start IS NOT NULL)
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY scraped_at, scrape_id, txn_index) = 1
 ),
-readings AS (
-    SELECT * FROM (
-        SELECT scrape_id, scraped_at, account_place,
-               account ->> 'accountNumber' AS account_number,
-               list_max([{_timestamp("stamp")} FOR stamp IN json_extract_string(account, '$.txns[*].date')])::DATE + 1
-                   AS date,
-               (account ->> '$.summary.balance')::DOUBLE AS balance,
-               (account ->> '$.summary.creditLimit')::DOUBLE AS credit_limit,
-               (account ->> '$.summary.creditUtilization')::DOUBLE AS credit_utilization,
-               account ->> '$.summary.balanceCurrency' AS balance_currency
-        FROM (SELECT scrape_id, scraped_at, unnest(accounts) AS account,
-                     generate_subscripts(accounts, 1) AS account_place
-              FROM bank_runs WHERE start IS NOT NULL))
-    WHERE COLUMNS(*) IS NOT NULL
-)"""
+balance_candidates AS (
+    SELECT scrape_id, scraped_at, account_place,
+           account ->> 'accountNumber' AS account_number,
+           list_max([{_timestamp("stamp")} FOR stamp IN json_extract_string(account, '$.txns[*].date')])::DATE + 1
+               AS date,
+           (account ->> '$.summary.balance')::DOUBLE AS balance,
+           (account ->> '$.summary.creditLimit')::DOUBLE AS credit_limit,
+           (account ->> '$.summary.creditUtilization')::DOUBLE AS credit_utilization,
+           account ->> '$.summary.balanceCurrency' AS balance_currency
+    FROM (SELECT scrape_id, scraped_at, unnest(accounts) AS account, generate_subscripts(accounts, 1) AS account_place
+          FROM bank_runs WHERE start IS NOT NULL)
+),
+readings AS (FROM balance_candidates WHERE COLUMNS(*) IS NOT NULL)"""
 
 CARD_LOAD = f"""
 WITH {CARD_TRANSACTIONS}
@@ -321,9 +319,9 @@ in_force AS (
       AND (v ->> 'voucherNumberRatzOutbound') IS DISTINCT FROM '000000000'
 )"""
 
-ISSUER_STATEMENT_LOAD = f"""
-WITH {_ISSUER_ANSWERS}
-SELECT * EXCLUDE (start) FROM (
+_ISSUER_PAIRS = f"""
+{_ISSUER_ANSWERS},
+issuer_pairs AS (
     SELECT cards.response_id, start, card ->> 'cardNumber' AS account_number,
            CASE WHEN regexp_full_match(voucher_number, '[0-9]+') THEN try_cast(voucher_number AS BIGINT) END identifier,
            {_day_first_date("IF(outbound, v ->> 'fullPurchaseDateOutbound', v ->> 'fullPurchaseDate')")} AS date,
@@ -333,8 +331,56 @@ SELECT * EXCLUDE (start) FROM (
            0 - IF(outbound, v ->> 'paymentSumOutbound', v ->> 'paymentSum')::DOUBLE AS charged_amount,
            IF((v ->> 'currencyId') IN ('NIS', 'ש"ח'), 'ILS', v ->> 'currencyId') AS currency
     FROM cards JOIN in_force
-      ON cards.response_id = in_force.response_id AND index_key = 'Index' || (card ->> 'cardIndex'))
-WHERE COLUMNS(*) IS NOT NULL AND date >= start
+      ON cards.response_id = in_force.response_id AND index_key = 'Index' || try_cast(card ->> 'cardIndex' AS HUGEINT)
+    WHERE regexp_full_match(card ->> 'cardIndex', '[0-9]+')
+)"""
+
+ISSUER_STATEMENT_LOAD = f"""
+WITH {_ISSUER_PAIRS} SELECT * EXCLUDE (start) FROM issuer_pairs WHERE COLUMNS(*) IS NOT NULL AND date >= start
+"""
+
+_MISSING_TRANSACTION_VALUE = """
+    WHEN date IS NULL OR processed_date IS NULL THEN 'date' WHEN description IS NULL THEN 'description'
+    WHEN charged_amount + original_amount IS NULL THEN 'amount'
+"""
+
+QUARANTINE_SUMMARY = f"""
+WITH {CARD_TRANSACTIONS}, {BANK_TRANSACTIONS}, {_ISSUER_PAIRS},
+checked(source, item, run_id, reason) AS (
+    SELECT 'card', 'run', scrape_id, CASE layout WHEN 'unreadable' THEN 'unreadable' WHEN 'unknown' THEN 'unusable' END
+    FROM card_runs
+    UNION ALL
+    SELECT 'card', 'transaction', scrape_id,
+           CASE WHEN identifier IS NULL THEN 'identifier' {_MISSING_TRANSACTION_VALUE} END
+    FROM card_transactions
+    UNION ALL
+    SELECT 'bank', 'run', scrape_id,
+           CASE WHEN start IS NULL THEN 'start_date' WHEN doc IS NULL THEN 'unreadable'
+                WHEN (doc ->> '$.accounts[0].accountNumber') IS NULL THEN 'unusable' END
+    FROM bank_runs
+    UNION ALL
+    SELECT 'bank', 'transaction', scrape_id, CASE {_MISSING_TRANSACTION_VALUE} END
+    FROM bank_transactions WHERE scrape_id IN (SELECT scrape_id FROM bank_runs WHERE start IS NOT NULL)
+    UNION ALL
+    SELECT 'bank', 'balance', scrape_id,
+           CASE WHEN account_number IS NULL THEN 'account' WHEN date IS NULL THEN 'date'
+                WHEN balance + credit_limit + credit_utilization IS NULL THEN 'amount'
+                WHEN balance_currency IS NULL THEN 'currency' END
+    FROM balance_candidates
+    UNION ALL
+    SELECT 'issuer', 'run', response_id,
+           CASE WHEN board IS NULL OR statement IS NULL THEN 'unreadable'
+                WHEN (board ->> '$.Header.Status') IS DISTINCT FROM '1'
+                  OR (statement ->> '$.Header.Status') IS DISTINCT FROM '1' THEN 'unusable' END
+    FROM answers
+    UNION ALL
+    SELECT 'issuer', 'transaction', response_id,
+           CASE WHEN account_number IS NULL THEN 'account' WHEN identifier IS NULL THEN 'identifier'
+                {_MISSING_TRANSACTION_VALUE} WHEN currency IS NULL THEN 'currency' END
+    FROM issuer_pairs
+)
+SELECT source, item, reason, count(*) AS item_count, count(DISTINCT run_id) AS run_count
+FROM checked WHERE reason IS NOT NULL GROUP BY ALL
 """
 
 ISSUER_CARD_ACCOUNTS = f"""

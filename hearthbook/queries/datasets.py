@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from hearthbook.config import Config
 from hearthbook.operators import drift, examples
+from hearthbook.operators.associations import associations
 from hearthbook.operators.features import with_features
 from hearthbook.periods import resolve_period
 from hearthbook.queries.settings import BACKTEST_AFTER, NEWEST_EXAMPLES, SCORING_TODAY, TRAINING_PERIOD
 from hearthbook.queries.warehouses import temporary_warehouse
 from hearthbook.sources.catalog import Catalog
+from hearthbook.workspace import materialize
 
 
 def scoring_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -57,6 +59,12 @@ def feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     return drift.feature_drift(derived, config.training.features, F.col("processed_date") > TRAINING_PERIOD.last_day)
 
 
+def feature_associations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How strongly the features of the training examples go with the label and with each other."""
+    rows = materialize(training_set_clean(spark, sf_dir).drop("id"))
+    return associations(rows, rows.columns)
+
+
 def _training_extract(sources: Catalog, limit: int | None = None) -> DataFrame:
     ledger, categories = sources.table("credit_transaction"), sources.table("categories")
     return examples.training_extract(ledger, categories, TRAINING_PERIOD, limit)

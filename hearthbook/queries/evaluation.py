@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthbook.operators import evaluation
+from hearthbook.operators import calibration, evaluation
 from hearthbook.queries.settings import WATCHED_CATEGORIES
 from hearthbook.sources.catalog import Catalog
 
@@ -78,5 +78,11 @@ def evaluation_row_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluation.indexed_outcomes(_cases(Catalog(spark, sf_dir)))
 
 
+def probability_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per category, how well the probabilities rank and match the truth, and from which one they can be trusted."""
+    tables = map(Catalog(spark, sf_dir).table, ("credit_transaction", "model_scores", "categories"))
+    return calibration.probability_quality(*tables)
+
+
 def _cases(sources: Catalog) -> DataFrame:
     return evaluation.scored_cases(*map(sources.table, ("credit_transaction", "model_scores", "categories")))

@@ -127,3 +127,28 @@ SELECT id, row_number() OVER (ORDER BY id) - 1 AS row_index, true_class, predict
             ELSE 'wrong' END AS outcome
 FROM cases
 """
+
+PROBABILITY_QUALITY_REPORT = """
+WITH cases AS (
+    SELECT id AS transaction_id, category FROM credit_transaction
+    WHERE category IN (SELECT id FROM categories) AND id IN (SELECT transaction_id FROM model_scores)
+),
+classes AS (
+    SELECT category AS class_id FROM cases UNION SELECT class_id FROM model_scores JOIN cases USING (transaction_id)
+),
+outcomes AS (
+    SELECT class_id, (class_id = category)::INT AS outcome, coalesce(probability, 0) AS p
+    FROM cases CROSS JOIN classes LEFT JOIN model_scores USING (transaction_id, class_id)
+),
+ranked AS (
+    SELECT *, (rank() OVER up + count(*) OVER up) / 2 AS mean_rank, count(*) OVER down AS at_or_above,
+           p > 0 AND 100 * sum(outcome) OVER down > 85 * count(*) OVER down AS is_trusted
+    FROM outcomes WINDOW up AS (PARTITION BY class_id ORDER BY p), down AS (PARTITION BY class_id ORDER BY p DESC)
+)
+SELECT class_id, sum(outcome)::BIGINT AS positive_count, fsum(p) AS expected_count,
+       favg(pow(p - outcome, 2)) AS brier_score,
+       (sum(mean_rank * outcome) - positive_count * (positive_count + 1) / 2)
+           / nullif(positive_count * (count(*) - positive_count), 0) AS roc_auc,
+       min(p) FILTER (is_trusted) AS threshold, coalesce(max(at_or_above) FILTER (is_trusted), 0) AS trusted_count
+FROM ranked GROUP BY class_id
+"""

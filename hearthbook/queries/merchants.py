@@ -1,11 +1,14 @@
 """Queries on merchant names, provider answers and the features derived from them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.config import Config
 from hearthbook.operators import cadence, enrichment, merchants, similarity
 from hearthbook.operators.features import with_features
-from hearthbook.plans.enrichment import fill_search_cache
+from hearthbook.operators.keyed import join_per_value
+from hearthbook.plans.enrichment import fill_cache
 from hearthbook.queries.settings import SEARCH_TERM
 from hearthbook.queries.warehouses import temporary_warehouse
 from hearthbook.sources.catalog import Catalog
@@ -38,7 +41,7 @@ def merchant_label_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def search_cache_misses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The search queries of the ledger that are not cached yet."""
     sources = Catalog(spark, sf_dir)
-    return enrichment.search_cache_misses(sources.table("credit_transaction"), sources.table("feature_cache"))
+    return enrichment.cache_misses(sources.table("credit_transaction"), sources.table("feature_cache"))
 
 
 def search_enrichment(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -51,18 +54,26 @@ def search_enrichment(spark: SparkSession, sf_dir: str) -> DataFrame:
 def place_enrichment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every transaction with the name and type of its place on the map."""
     sources = Catalog(spark, sf_dir)
-    places = enrichment.with_place(sources.table("credit_transaction"), sources.answers)
+    with_place = partial(enrichment.with_place, answers=sources.answers)
+    places = join_per_value(sources.table("credit_transaction"), "description", with_place)
     return places.selectExpr("id", "place_source AS source", "place_name", "place_type")
 
 
 def feature_cache_fill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feature cache after adding the search answers that the ledger needs."""
     warehouse = temporary_warehouse(spark, sf_dir)
-    fill_search_cache(warehouse)
+    fill_cache(warehouse, enrichment.SEARCH)
     cache = warehouse.feature_cache.read()
     return cache.selectExpr(*enrichment.CACHE_KEY, "fetch_count IS NOT NULL AS is_new", *enrichment.FLAT_ANSWER)
 
 
+def place_cache_fill(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which merchants' map places were cached, added or left unanswered by filling the cache for the ledger."""
+    warehouse = temporary_warehouse(spark, sf_dir)
+    fill_cache(warehouse, enrichment.PLACES)
+    return enrichment.place_cache_status(warehouse.ledger.read(), warehouse.feature_cache.read())
+
+
 def business_type_normalize(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The providers' business types, folded into canonical ones."""
     sources = Catalog(spark, sf_dir)

@@ -42,7 +42,7 @@ branded AS (
           FROM (SELECT description, {_LOWER_TEXT} AS lowered FROM switched))
 ),
 {_one_pass("cleaned", "branded", "stop_word", "''")},
-names AS (
+names AS MATERIALIZED (
     SELECT description, regexp_replace(cleaned.text, '\A[\t-\r\x{{85}}\pZ]+|[\t-\r\x{{85}}\pZ]+\z', '', 'g') normalized,
            brand, transaction_count
     FROM cleaned JOIN branded USING (description) JOIN texts USING (description)
@@ -61,7 +61,7 @@ answers AS (
 
 _BUSINESSES = f"""
 {_ANSWERS},
-businesses AS (
+businesses AS MATERIALIZED (
     SELECT description, query, coalesce(source, 'none') AS source,
            coalesce(organic_results[1].title, knowledge_graph.title) AS name,
            string_split(coalesce({_first_rule("name_type", "contains(query, term)", "replacement")},
@@ -72,7 +72,7 @@ businesses AS (
 
 FEATURES = f"""
 {NAMES}, {_BUSINESSES},
-features AS (
+features AS MATERIALIZED (
     SELECT ledger.* EXCLUDE (type, category_raw), normalized, category_raw AS reported_sector,
            coalesce(businesses.type, 'MISSING') AS type, coalesce(category_raw, 'MISSING') AS category_raw,
            (isodow(processed_date) - 1)::INT AS weekday, day(processed_date)::INT AS day,
@@ -138,6 +138,21 @@ SELECT provider, cache_key, source = 'fetch' AS is_new, {FLAT_ANSWER} FROM answe
 WHERE source = 'cache' OR (provider = 'search' AND cache_key IN (SELECT {_QUERY} FROM credit_transaction))
 """
 
+PLACE_CACHE_FILL = """
+WITH cached AS (SELECT cache_key, place_results FROM feature_cache WHERE provider = 'places'),
+asked AS (SELECT DISTINCT description AS cache_key FROM credit_transaction ANTI JOIN cached ON description = cache_key),
+outcomes AS (
+    SELECT cache_key, 'cached' AS status, NULL AS fetch_id, place_results FROM cached
+    UNION ALL
+    (SELECT cache_key, IF(fetch_id IS NULL, 'unanswered', 'added'), fetch_id, place_results
+     FROM asked LEFT JOIN (FROM provider_responses WHERE provider = 'places') USING (cache_key)
+     QUALIFY row_number() OVER (PARTITION BY cache_key ORDER BY fetched_at, fetch_id) = 1)
+)
+SELECT cache_key, status, fetch_id, place_results.title AS place_title, place_results.type AS place_type,
+       (SELECT count(*) FROM credit_transaction WHERE description = cache_key) AS transaction_count
+FROM outcomes
+"""
+
 BUSINESS_TYPE_NORMALIZE = f"""
 SELECT raw_type, base_type,
        coalesce({_first_rule("type_normalization", "contains(raw_type, term)", "replacement")}, base_type)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.config import Config
 from hearthbook.operators import predictions
+from hearthbook.operators.examples import labelled_rows
 from hearthbook.operators.features import with_features
 from hearthbook.plans.scoring import store_outside_predictions, with_outside_answers
 from hearthbook.queries.warehouses import temporary_warehouse
@@ -29,6 +30,14 @@ def rule_fusion(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fused.select("id", "model_class", "model_probability", "fused_class", "proba", "changed")
 
 
+def rule_switch_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per true category, what the rules and the withholding of classes gain and cost when switched on."""
+    sources = Catalog(spark, sf_dir)
+    labelled = labelled_rows(sources.table("credit_transaction"), sources.table("categories"))
+    scored = with_outside_answers(labelled, sources.table("model_scores"), sources.lookups, also=["category"])
+    return predictions.compare_switches(scored, sources.rules, Config().scoring)
+
+
 def prediction_postprocess(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored final predictions with their features, after withholding the classes of low precision."""
     warehouse = temporary_warehouse(spark, sf_dir)

@@ -3,26 +3,32 @@
 from hearthbook.queries.merchants_sql import FEATURES
 
 BEST_SCORES = """
-best_scores AS (
+best_scores AS MATERIALIZED (
     SELECT transaction_id AS id, class_id AS model_class, probability AS model_probability FROM model_scores
     QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY probability DESC, class_id) = 1
 )"""
 
+_WITHHELD = "(7, 10, 11, 16, 26, 27, 29, 30, 31, 32, 38, 41, 43, 45, 46, 47)"
+
+# Each step is one join between stored results. DuckDB can fail on text that streams through several joins in a row.
 _PREDICTIONS = f"""
 {FEATURES}, {BEST_SCORES},
-decided AS (
-    SELECT features.*, rule_set, rule_id, category_id AS rule_class
-    FROM features LEFT JOIN domain_rules
-      ON (rule_set = 'raw_class' AND term = category_raw) OR (rule_set = 'type_class' AND term = type)
-      OR (rule_set = 'name_class' AND contains(term, normalized))
-    QUALIFY row_number() OVER (
-        PARTITION BY id ORDER BY list_position(['raw_class', 'type_class', 'name_class'], rule_set), rule_id) = 1
+rule_matches AS MATERIALIZED (
+    SELECT id, 1 AS step, rule_id FROM features JOIN domain_rules ON term = category_raw WHERE rule_set = 'raw_class'
+    UNION ALL
+    SELECT id, 2, rule_id FROM features JOIN domain_rules ON term = type WHERE rule_set = 'type_class'
+    UNION ALL
+    SELECT id, 3, rule_id FROM features JOIN domain_rules ON contains(term, normalized) WHERE rule_set = 'name_class'
+),
+deciding_rules AS MATERIALIZED (
+    SELECT id, rule_set, rule_id, category_id AS rule_class
+    FROM (SELECT id, min([step, rule_id])[2] AS rule_id FROM rule_matches GROUP BY id) JOIN domain_rules USING (rule_id)
 ),
-predictions AS (
+decided AS MATERIALIZED (FROM features LEFT JOIN deciding_rules USING (id)),
+predictions AS MATERIALIZED (
     SELECT *, rule_id IS NOT NULL AND (rule_class IS NULL OR rule_class != model_class) AS changed,
            IF(changed, rule_class, model_class) AS fused_class, IF(changed, 1, model_probability) AS proba,
-           proba < 1 AND fused_class IN (7, 10, 11, 16, 26, 27, 29, 30, 31, 32, 38, 41, 43, 45, 46, 47) AS overruled,
-           IF(overruled, NULL, fused_class) AS predicted_category
+           proba < 1 AND fused_class IN {_WITHHELD} AS overruled, IF(overruled, NULL, fused_class) AS predicted_category
     FROM decided JOIN best_scores USING (id)
 )"""
 
@@ -41,6 +47,24 @@ RULE_FUSION = f"""
 WITH RECURSIVE {_PREDICTIONS} SELECT id, model_class, model_probability, fused_class, proba, changed FROM predictions
 """
 
+RULE_SWITCH_COMPARISON = f"""
+WITH RECURSIVE {_PREDICTIONS},
+switches AS (FROM (VALUES (true), (false)) AS a(use_rules), (VALUES (true), (false)) AS b(withhold)),
+cases AS MATERIALIZED (FROM predictions WHERE category IN (SELECT id FROM categories)),
+outcomes AS MATERIALIZED (
+    SELECT use_rules, withhold, category, model_class, IF(use_rules, fused_class, model_class) AS class,
+           IF(withhold AND IF(use_rules, proba, model_probability) < 1 AND class IN {_WITHHELD}, NULL, class) AS given
+    FROM cases, switches
+)
+SELECT use_rules, withhold, true_class, count(category) AS case_count, count(given) AS predicted_count,
+       count(*) FILTER (given = category) AS correct_count,
+       count(*) FILTER (given = category AND model_class != category) AS gained_count,
+       count(*) FILTER (given IS DISTINCT FROM category AND model_class = category) AS lost_count,
+       correct_count / nullif(predicted_count, 0) AS accuracy
+FROM switches LEFT JOIN (SELECT *, unnest([category, NULL]) AS true_class FROM outcomes) USING (use_rules, withhold)
+GROUP BY use_rules, withhold, true_class
+"""
+
 FINAL_PREDICTIONS = f"""
 WITH RECURSIVE {_PREDICTIONS}
 SELECT id, json_object('account_number', account_number, 'weekday', weekday, 'type', type, 'normalized', normalized,

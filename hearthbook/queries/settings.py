@@ -23,3 +23,5 @@ SEARCH_TERM = "market"
 
 # The everyday categories whose mistakes are watched: lunch, fuel, transit, food and power.
 WATCHED_CATEGORIES = (4, 17, 18, 20, 34)
+# The category toward which predictions are explained: food.
+EXPLAINED_CLASS = 20

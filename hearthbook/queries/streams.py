@@ -15,7 +15,7 @@ from hearthbook.streaming.runner import replay
 def card_load_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows that the card stream adds to the ledger, each with the run that it came from."""
     warehouse = temporary_warehouse(spark, sf_dir)
-    replay(warehouse.sources.documents("card_scrapes"), warehouse, collectors.stream_cards, by="scraped_at")
+    replay(warehouse.sources.table("card_scrapes"), warehouse, collectors.stream_cards, by="scraped_at")
     added = warehouse.ledger.read().where(F.col("loaded_by") == collectors.CARD_STREAM)
     return added.select(*LEDGER.names, "scrape_id").drop("category")
 
@@ -23,7 +23,7 @@ def card_load_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bank_balance_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each bank account's current balance, as the stream of bank runs leaves it."""
     warehouse = temporary_warehouse(spark, sf_dir)
-    replay(warehouse.sources.documents("bank_scrapes"), warehouse, collectors.stream_balances, by="scraped_at")
+    replay(warehouse.sources.table("bank_scrapes"), warehouse, collectors.stream_balances, by="scraped_at")
     reading = ("date", "balance", "credit_limit", "credit_utilization", "balance_currency")
     balances = collectors.current_balances(warehouse).read()
     return balances.select("account_number", "scrape_id", *reading, "reading_count")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthbook import schemas
 from hearthbook.errors import ConfigError
 from hearthbook.operators.enrichment import Answers
-from hearthbook.operators.features import Lookups
+from hearthbook.operators.lookups import Lookups
 from hearthbook.operators.rules import RuleBook
 from hearthbook.sources.files import Location
 
@@ -28,9 +28,6 @@ SOURCE_SCHEMAS = {
     "provider_responses": schemas.PROVIDER_RESPONSES,
 }
 
-MIN_DOCUMENT_BYTES_PER_TASK = 128 * 2**10
-SPLIT_BYTES = 128 * 2**20
-
 
 @dataclass(frozen=True)
 class Catalog:
@@ -49,16 +46,6 @@ class Catalog:
             raise ConfigError(f"unknown source table {kind!r}; known are {sorted(SOURCE_SCHEMAS)}")
         return self.spark.read.schema(SOURCE_SCHEMAS[kind]).parquet(self.location(name).required().path)
 
-    def documents(self, name: str) -> DataFrame:
-        """Read a table of JSON documents for parsing.
-
-        JSON compresses so well that a few megabytes, which Spark would give to one task, are a lot of work.
-        A table of less than one full split per core is therefore spread out by its id. A larger one stays as it is.
-        """
-        rows, cores, size = self.table(name), self.spark.sparkContext.defaultParallelism, self.location(name).size()
-        tasks = min(cores, size // MIN_DOCUMENT_BYTES_PER_TASK)
-        return rows.repartition(tasks, rows.columns[0]) if tasks > 1 and size < cores * SPLIT_BYTES else rows
-
     @cached_property
     def rules(self) -> RuleBook:
         return RuleBook.from_table(self.table("domain_rules"))
@@ -69,4 +56,5 @@ class Catalog:
 
     @property
     def lookups(self) -> Lookups:
-        return Lookups(self.rules, self.answers)
+        ledger = self.table("credit_transaction")
+        return Lookups(self.rules, self.answers, ledger, labelled=ledger)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from hearthbook import schemas
 from hearthbook.learning.registry import ModelRegistry
 from hearthbook.operators import bank, cards, enrichment, issuer, mart, predictions, rejects, transactions
-from hearthbook.operators.features import Lookups
+from hearthbook.operators.lookups import Lookups
 from hearthbook.schemas import LONG, TEXT, TIMESTAMP, record
 from hearthbook.sources.catalog import Catalog
 from hearthbook.sources.datasets import DatasetStore
@@ -109,9 +109,10 @@ class Warehouse:
         return self.sources.table("categories")
 
     def lookups(self) -> Lookups:
-        """The rules, and the providers' answers as they are cached now."""
+        """The rules, and the providers' answers and the ledger as they are now."""
         answers = enrichment.Answers(self.feature_cache.read(), self.sources.table("provider_responses"))
-        return Lookups(self.sources.rules, answers)
+        ledger = self.ledger.read()
+        return Lookups(self.sources.rules, answers, ledger, labelled=ledger)
 
     def _continued(self, name: str, schema: StructType, key: Sequence[str], sort_by: Sequence[str] = ()) -> Table:
         source = self.sources.location(name)

@@ -5,7 +5,7 @@ import pytest
 from hearthbook.errors import ConfigError, InputError
 from hearthbook.operators import mart
 from hearthbook.operators.budget import DEFAULT_LIMITS
-from hearthbook.plans.budget import bind_mart_stages, build_mart, refresh_mart, report_budget
+from hearthbook.plans.budget import bind_mart_stages, build_mart, refresh_mart, report_budget, report_drilldown
 from hearthbook.queries import budget as queries
 from hearthbook.schemas import CLEAN_TRANSACTIONS
 from tests.builders import CATEGORIES, HOUSEHOLDS, at, expense
@@ -72,6 +72,26 @@ def test_the_report_fills_the_outbox(make_warehouse):
     assert values(warehouse.read("outbox/2024-06-20/expenses"), "charged") == [5, 50, 100]
 
 
+def test_the_report_rebuilds_only_its_own_month(spark, make_warehouse):
+    warehouse = make_warehouse(clean_transactions=[expense("2024-05-02", 1), expense("2024-06-02", 2)])
+    build_mart(warehouse)
+    corrected = frame(spark, CLEAN_TRANSACTIONS, [expense("2024-05-02", 4), expense("2024-06-30", 8)])
+    report_budget(corrected, warehouse, REPORT_DAY)
+    assert values(warehouse.expense_mart.read(), "yearmonth", "daily_cents") == [("2024-05", 100), ("2024-06", 800)]
+
+
+def test_the_drilldown_of_a_theme_is_paged_under_its_heading(make_warehouse):
+    rows = [expense("2024-06-02", 1.25, description="two\nlines"), expense("2024-06-03", 5), expense("2024-06-03", 5)]
+    tables = {"categories": CATEGORIES, "household_accounts": HOUSEHOLDS}
+    warehouse = make_warehouse(clean_transactions=[*rows, expense("2024-06-04", 9, 17)], **tables)
+    report_drilldown(warehouse.sources.table("clean_transactions"), warehouse, REPORT_DAY, 2, "groceries")
+    assert values(warehouse.read("outbox/2024-06-20/drilldown-groceries")) == [
+        (1, "groceries", 1, 2, 2, " פירוטgroceries\n" + "\n - 03/06\t <b>corner shop</b> \t\t5.0₪" * 2),
+        (1, "groceries", 2, 2, 1, " פירוטgroceries\n\n - 02/06\t <b>two\nlines</b> \t\t1.3₪"),
+        (2, "groceries", 1, 1, 0, "לא נמצאו פרטים עבור groceries"),
+    ]
+
+
 @pytest.mark.parametrize("column", ["category_id", "account_number"])
 def test_the_report_refuses_input_without_a_needed_column(make_warehouse, column):
     warehouse = make_warehouse()

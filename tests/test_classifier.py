@@ -11,7 +11,7 @@ import pytest
 
 from hearthbook.config import Config, ModelParams, Training
 from hearthbook.errors import ConfigError, InputError, NotFoundError
-from hearthbook.learning import models
+from hearthbook.learning import mixture, models
 from hearthbook.learning.registry import ModelRegistry
 from hearthbook.sources.files import Location
 from hearthbook.workspace import materialize
@@ -31,7 +31,7 @@ def make_rows(count, seed):
     for id in range(count):
         name, label = draw.choice(list(merchants.items()))
         noisy_label = label if draw.random() < 0.6 else draw.choice([5, 10, 17, 20, 33])
-        branch = draw.choice([name, f"{name} {draw.randrange(40)}", None])
+        branch = draw.choice([name, f"{name} {draw.randrange(40)}", f"paypal {name} {draw.randrange(40)}", None])
         rows.append((id, noisy_label, branch, "same", draw.choice([0.0, -3.5, -80.0, 80.0, None]), draw.randrange(7)))
     return rows
 
@@ -40,24 +40,33 @@ TRAIN_ROWS = make_rows(300, seed=1)
 NEW_ROWS = [*make_rows(80, seed=2), (80, 5, "never seen", "other", 1e9, None)]
 
 
+WORDS = 2
+
+
 def signal_values(row):
+    """The values of each signal. Only the one numbered `WORDS` can have several, or none."""
     _, _, name, constant, amount, weekday = row
     band = None if amount is None else copysign(floor(2 * log2(1 + abs(amount))), amount)
-    return ["overall", name or "", (re.findall(r"[^\W\d]+", name or "") or [""])[0], constant, band, weekday]
+    return [{"overall"}, {name or ""}, set(re.findall(r"[^\W\d]+", name or "")), {constant}, {band}, {weekday}]
 
 
 def plain_model():
     """The weights after the last round, and a function that gives a row's class probabilities."""
     smoothing, counts = CONFIG.model.smoothing, defaultdict(Counter)
     for row in TRAIN_ROWS:
-        for signal in enumerate(signal_values(row)):
-            counts[signal][row[1]] += 1
+        for signal, found in enumerate(signal_values(row)):
+            for value in found:
+                counts[signal, value][row[1]] += 1
 
     def evidence(row, label, left_out):
-        overall, *seen = [counts[signal] for signal in enumerate(signal_values(row))]
-        trust = [(c.total() - left_out) / (c.total() - left_out + smoothing) for c in seen]
-        hits = [(c[label] - left_out) / (c.total() - left_out + smoothing) for c in seen]
-        return [1, *trust], [overall[label] / overall.total(), *hits]
+        overall = counts[0, "overall"]
+        trust, hits = [1, 0, 0, 0, 0, 0], [overall[label] / overall.total(), 0, 0, 0, 0, 0]
+        for signal, found in list(enumerate(signal_values(row)))[1:]:
+            for c in (counts[signal, value] for value in found):
+                focus = sum((count / c.total()) ** 2 for count in c.values()) if signal == WORDS else 1
+                trust[signal] += focus * (c.total() - left_out) / (c.total() - left_out + smoothing)
+                hits[signal] += focus * (c[label] - left_out) / (c.total() - left_out + smoothing)
+        return trust, hits
 
     weights = [1.0] * 6
     for _ in range(CONFIG.model.rounds):
@@ -106,6 +115,42 @@ def test_the_likeliest_classes_equal_the_plain_version(model, new_rows):
     assert values(model.likeliest_classes(new_rows, 3), "id", "place", "class_id", "probability") == expected
 
 
+def test_signals_too_large_to_broadcast_give_the_same_model(spark, model, new_rows, monkeypatch):
+    expected = values(model.predict(new_rows), "id", "model_class")
+    monkeypatch.setattr(mixture, "BROADCAST_BYTES", 0)
+    joined = models.fit_model(materialize(frame(spark, EXAMPLES, TRAIN_ROWS)), CONFIG)
+    assert joined.history[-1] == pytest.approx(model.history[-1], abs=1e-8)
+    assert values(joined.predict(new_rows), "id", "model_class") == expected
+
+
+def test_an_unseen_merchant_is_classified_by_its_second_word(spark, model):
+    unseen = [(id, None, name, "same", 0.0, 1) for id, name in enumerate(["paypal cinema", "paypal דלק", "new bakery"])]
+    assert values(model.predict(frame(spark, EXAMPLES, unseen)), "id", "model_class") == [(0, 5), (1, 17), (2, 20)]
+
+
+@pytest.mark.parametrize("chosen", [33, 99])
+def test_effects_toward_any_trained_class_add_up_to_its_probability(model, new_rows, chosen):
+    _, probabilities = plain_model()
+    expected = [
+        (row[0], label, pytest.approx(known[label], abs=1e-6), pytest.approx(0, abs=1e-9), 0)
+        for row, known in zip(NEW_ROWS, map(probabilities, NEW_ROWS))
+        for label in sorted({chosen, row[1], max(known, key=known.get)} & set(known))
+    ]
+    rest = "score - base_value - normalized_effect - constant_effect - charged_amount_effect - weekday_effect"
+    attributed = models.class_attributions(model, new_rows, chosen)
+    assert values(attributed, "id", "class_id", "score", rest, "constant_effect") == expected
+
+
+def test_with_a_single_class_only_features_that_vary_share_the_importance(spark):
+    rows = materialize(frame(spark, EXAMPLES, [(id, 5, f"shop {id}", "same", -9.0 - id / 100, 3) for id in range(9)]))
+    assert values(models.feature_importance(models.fit_model(rows, CONFIG), rows)) == [
+        ("charged_amount", 50, 1),
+        ("constant", 0, 3),
+        ("normalized", 50, 2),
+        ("weekday", 0, 4),
+    ]
+
+
 def test_contributions_add_up_to_the_probability(model, new_rows):
     explained = model.explain(new_rows).collect()
     assert len(explained) == 4 * len(NEW_ROWS)

@@ -6,7 +6,7 @@ import pytest
 
 from hearthbook.errors import ConfigError, InputError, QualityError
 from hearthbook.operators import bank, cards
-from hearthbook.operators.transactions import first_account_only, recent_transactions
+from hearthbook.operators.transactions import recent_transactions
 from hearthbook.plans import collection
 from hearthbook.schemas import BANK_RUNS, CARD_RUNS, ISSUER_RESPONSES
 from hearthbook.sources.landing import land_runs, read_runs
@@ -62,8 +62,8 @@ def test_a_bank_load_that_stopped_is_finished_by_running_it_again(spark, make_wa
         ("0003", date(2024, 5, 3), 1),
     ]
     assert rejects(warehouse) == [
-        (1, "transaction", 1, "dates"),
-        (2, "account", 0, "credit_limit"),
+        (1, "transaction", 1, "date"),
+        (2, "balance", 0, "amount"),
         (3, "run", 0, "start_date"),
         (4, "run", 0, "unreadable"),
     ]
@@ -165,7 +165,15 @@ def test_issuer_vouchers_are_stored_per_card_and_the_unreadable_are_set_aside(sp
 
     stored = values(warehouse.issuer_statements.read(), "account_number", "txns.identifier", "txns.installment_total")
     assert stored == [("004", [2, 17], [3, None])]
-    assert rejects(warehouse) == [(1, "voucher", 1, "identifier"), (2, "response", 0, "dashboard_unreadable")]
+    assert rejects(warehouse) == [(1, "transaction", 1, "identifier"), (2, "run", 0, "unreadable")]
+
+
+def test_a_card_index_counts_as_the_number_that_its_digits_spell(spark, make_warehouse):
+    listed = [{"cardIndex": index, "cardNumber": index, "billingDate": "02/06/2024"} for index in ("01", "x", "+1")]
+    vouchers = {"1": [voucher("000000001")], "01": [voucher("000000002")], "x": [voucher("000000003")]}
+    warehouse = make_warehouse()
+    collection.load_issuer_statements(frame(spark, ISSUER_RESPONSES, [issuer_response(1, vouchers, listed)]), warehouse)
+    assert values(warehouse.issuer_statements.read(), "account_number", "txns.identifier") == [("01", [1])]
 
 
 def test_strict_quality_checks_stop_after_storing_the_failures(spark, make_warehouse):
@@ -184,9 +192,9 @@ def test_landed_runs_are_read_back_unchanged(spark, tmp_path):
     assert values(read_runs(spark, str(tmp_path), CARD_RUNS)) == values(runs)
 
 
-def test_options_keep_the_first_account_and_every_installment(spark):
+def test_every_installment_stays_unless_they_are_combined(spark):
     later_payment = txn(2, type="installments", installments={"number": 2, "total": 3})
     payload = accounts(account("0001", txn(1), later_payment), account("0002", txn(3)))
-    reported = cards.transactions(first_account_only(cards.parse_runs(frame(spark, CARD_RUNS, [run(1, payload)]))))
+    reported = cards.transactions(cards.parse_runs(frame(spark, CARD_RUNS, [run(1, payload)])))
     recent = recent_transactions(reported, date(2024, 5, 3), combine_installments=False)
-    assert values(recent, "identifier") == ["1", "2"]
+    assert values(recent, "identifier") == ["1", "2", "3"]

@@ -2,20 +2,23 @@ import json
 from dataclasses import replace
 from functools import partial
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from hearthbook.config import Cleaning, Config, Training
 from hearthbook.errors import ConfigError, InputError
 from hearthbook.operators import rules as rules_module
-from hearthbook.operators.enrichment import SEARCH, ask_provider
+from hearthbook.operators import similarity
+from hearthbook.operators.enrichment import PLACES, SEARCH, ask_provider, place_cache_status
+from hearthbook.operators.examples import SCORING_COLUMNS
 from hearthbook.operators.features import with_features
 from hearthbook.operators.merchants import with_normalized_name
-from hearthbook.operators.similarity import semantic_category_match
-from hearthbook.plans.enrichment import fill_search_cache
+from hearthbook.operators.similarity import nearest_category, semantic_category_match
+from hearthbook.plans.enrichment import fill_cache
 from hearthbook.sources.catalog import Catalog
 from tests.builders import CATEGORIES, cached_answer, graph, ledger_row, response, rules
-from tests.support import values
+from tests.support import frame, values
 
 
 def features_of(warehouse, config=Config()):
@@ -73,12 +76,28 @@ def test_steps_and_features_are_chosen_by_name(make_warehouse):
     assert "place_name" not in row
 
 
+def test_steps_over_several_columns_are_chosen_by_name_too(make_warehouse):
+    ledger = [ledger_row(n, "Pizza Roma", f"2023-01-{n:02}", category=5) for n in (1, 9)]
+    warehouse = make_warehouse(credit_transaction=[*ledger, ledger_row("refund", "pizza 24", charged_amount=5.0)])
+    several = {"cadence": ["account_number", "normalized", "date"], "semantic_class": ["normalized", "type"]}
+    features = ["purchase_count", "gap_bin", "spent_bin", "semantic_class"]
+    changes = {"extractors": several | Config().extractors, "training": {"features": features}}
+    config = Config.from_mapping(Config().to_mapping() | changes)
+    derived = with_features(warehouse.ledger.read().select(*SCORING_COLUMNS), warehouse.lookups(), config)
+    assert values(derived, "id", *features) == [
+        ("1", 1, "MISSING", 0, None),
+        ("9", 2, "7-14", 0, None),
+        ("refund", 0, "MISSING", None, 5),
+    ]
+
+
 @pytest.mark.parametrize(
     "change",
     [
         {"extractors": {"horoscope": "date"}},
         {"enrichers": {"calendar": "date"}},
         {"extractors": {}},
+        {"extractors": {**Config().extractors, "cadence": "date"}},
         {"cleaning": Cleaning(exclude_columns=["weekday"])},
     ],
 )
@@ -129,12 +148,49 @@ def test_filling_the_cache_asks_once_and_lists_what_stays_open(make_warehouse):
 
     fetch = partial(ask_provider, provider=SEARCH, client=client, parallel_calls=2)
     for _ in range(2):
-        unanswered = fill_search_cache(warehouse, fetch)
+        unanswered = fill_cache(warehouse, SEARCH, fetch)
         assert values(unanswered, "query") == ["nowhere"]
         cache = values(warehouse.feature_cache.read(), "cache_key", "knowledge_graph.title", "year(update_date) > 2024")
         assert cache == [("cached", None, False), ("new ", "NEW ", True)]
 
 
+def test_places_are_cached_by_their_exact_text_and_only_once(make_warehouse):
+    answers = [(2, "Cafe 7", "first"), (3, "Cafe 7", "second"), (4, "cached", "newer"), (5, "unused", "unused")]
+    warehouse = make_warehouse(
+        credit_transaction=[ledger_row(None, text) for text in ("Cafe 7", "Cafe 7", "cafe 7", "cached")],
+        feature_cache=[cached_answer("cached", PLACES), cached_answer("Cafe 7", SEARCH)],
+        provider_responses=[response(n, key, provider=PLACES, place_results=graph(t, None)) for n, key, t in answers],
+    )
+    for _ in range(2):
+        assert values(fill_cache(warehouse, PLACES), "query") == ["cafe 7"]
+        assert warehouse.feature_cache.read().count() == 3
+        assert values(place_cache_status(warehouse.ledger.read(), warehouse.feature_cache.read())) == [
+            ("Cafe 7", "added", 2, "first", None, 2),
+            ("cached", "cached", None, None, None, 1),
+            ("cafe 7", "unanswered", None, None, None, 1),
+        ]
+
+
+def test_the_nearest_of_over_ten_thousand_categories_equals_a_plain_search(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_ITEMS", 4000)
+    points = np.random.default_rng(3).normal(size=(12_000, 6)).astype(np.float32).astype(float)
+    labels, sums = np.arange(len(points)) % 10_050, np.zeros((10_050, 6))
+    np.add.at(sums, labels, points)
+    directions = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    rows = list(zip(range(len(points)), labels.tolist(), points.tolist()))
+    found = nearest_category(frame(spark, "vec_id long, label int, embedding array<float>", rows), size=6)
+    expected = [int((directions @ point).argmax()) for point in points]
+    assert values(found, "vec_id", "nearest_label") == list(enumerate(expected))
+
+
+@pytest.mark.parametrize("own_label", [17, 20])
+def test_a_cut_off_name_is_matched_whatever_its_own_label(make_warehouse, own_label):
+    ledger = [ledger_row(None, "pizzeria roma", category=5), ledger_row(None, "la pizzer", category=own_label)]
+    warehouse = make_warehouse(credit_transaction=ledger, categories=CATEGORIES)
+    matches = semantic_category_match(warehouse.ledger.read(), warehouse.categories, warehouse.lookups())
+    assert values(matches.where("normalized = 'la pizzer'"), "category_id", "similarity") == [(5, 1)]
+
+
 def test_merchants_are_matched_by_their_words_their_type_or_a_category_name(make_warehouse):
     labelled = [ledger_row(None, "pizza roma", category=5), ledger_row(None, "north station", category=17)]
     unlabelled = [ledger_row(None, text) for text in ("Pizza 24", "zed", "travel desk", "xyz", "")]

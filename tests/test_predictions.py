@@ -1,11 +1,13 @@
 import pytest
 
+from hearthbook.config import Scoring
 from hearthbook.operators import evaluation, predictions
 from hearthbook.operators.rules import Rule, RuleBook
 from hearthbook.plans.scoring import store_outside_predictions
+from hearthbook.queries.predictions import spend_with_predicted_categories
 from hearthbook.schemas import CATEGORIES as CATEGORY_SCHEMA
 from hearthbook.schemas import LEDGER, MODEL_SCORES
-from tests.builders import CATEGORIES, ledger_row, rules, score
+from tests.builders import CATEGORIES, HOUSEHOLDS, ledger_row, rules, score
 from tests.support import frame, values
 
 CASES = "id string, true_class bigint, predicted_class bigint, proba double"
@@ -38,6 +40,48 @@ def test_how_rules_and_withholding_combine(spark):
     assert values(final, *scored.columns, "predicted_category", "proba", "overruled") == outcomes
 
 
+@pytest.mark.parametrize(
+    ("scoring", "expected"),
+    [
+        (Scoring(), [("bakery", None), ("cash", 5)]),
+        (Scoring(use_rules=False), [("bakery", None), ("cash", 20)]),
+        (Scoring(use_rules=False, withheld_classes=[20]), [("bakery", 10), ("cash", None)]),
+    ],
+)
+def test_rules_and_withheld_classes_follow_the_configuration(spark, scoring, expected):
+    scored = frame(spark, "id string, model_class long", [("bakery", 10), ("cash", 20)])
+    scored = scored.selectExpr("*", "0.9D AS model_probability", "id AS normalized", "'{}' AS features")
+    final = predictions.final_predictions(scored, rule_book(name_class=[("cash point", 5)]), scoring)
+    assert values(final, "id", "predicted_category") == expected
+
+
+def test_spending_takes_a_prediction_only_where_a_hand_label_is_missing(spark, make_warehouse):
+    # Id, merchant, amount, hand label and the outside model's class.
+    purchases = [
+        ("labelled", "grocer", -1.0, 20, 17),
+        ("predicted", "grocer", -2.0, None, 20),
+        ("unknown label", "grocer", -4.0, 0, 20),
+        ("ruled", "pumps", -8.0, None, 20),
+        ("withheld", "grocer", -16.0, None, 10),
+        ("investment", "grocer", -32.0, 41, 20),
+        ("refund", "grocer", 64.0, 20, 20),
+    ]
+    ledger = [ledger_row(id, text, charged_amount=amount, category=label) for id, text, amount, label, _ in purchases]
+    warehouse = make_warehouse(
+        credit_transaction=[*ledger, ledger_row("unscored", on="2023-02-01", account_number="9")],
+        model_scores=[score(id, model_class, 0.9) for id, *_, model_class in purchases],
+        domain_rules=rules(name_class=[("pumps and more", 17)]),
+        categories=CATEGORIES,
+        household_accounts=HOUSEHOLDS,
+    )
+    assert values(spend_with_predicted_categories(spark, warehouse.sources.folder)) == [
+        (None, "2023-02", None, 1, 10, 0, 0),
+        (1, "2023-01", None, 1, 16, 0, 0),
+        (1, "2023-01", 17, 1, 8, 1, 8),
+        (1, "2023-01", 20, 3, 7, 2, 6),
+    ]
+
+
 def test_stored_predictions_stay_and_a_negative_probability_stores_nothing(spark, make_warehouse):
     warehouse = make_warehouse(credit_transaction=[ledger_row(id) for id in "abc"])
     store_outside_predictions(frame(spark, MODEL_SCORES, [score("a", 20, 0.9)]), warehouse)
@@ -56,7 +100,7 @@ def test_money_coming_in_is_income_or_a_refund_by_its_category(spark):
     assert values(clean, "transaction_id", "charged", "transaction_type", "category") == [
         ("food", 50, "expense", "Food shopping"),
         ("refund", -20, "expense", "Food shopping"),
-        ("unknown", -5, "income", None),
+        ("unknown", -5, "income", "Uncategorized"),
         ("wage", -900, "income", "Wages"),
     ]
 

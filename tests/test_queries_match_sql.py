@@ -37,6 +37,7 @@ STATEMENTS = {
     collection.issuer_statement_load: collection_sql.ISSUER_STATEMENT_LOAD,
     collection.card_transactions_flatten: collection_sql.CARD_TRANSACTIONS_FLATTEN,
     collection.card_quality_report: collection_sql.CARD_QUALITY_REPORT,
+    collection.quarantine_summary: collection_sql.QUARANTINE_SUMMARY,
     collection.scrape_layout_detect: collection_sql.SCRAPE_LAYOUT_DETECT,
     collection.card_load_audit: collection_sql.CARD_LOAD_AUDIT,
     collection.combined_installments_filter: collection_sql.COMBINED_INSTALLMENTS_FILTER,
@@ -58,6 +59,7 @@ STATEMENTS = {
     budget.budget_progress_messages: budget_sql.BUDGET_PROGRESS_MESSAGES,
     budget.budget_outbox_messages: budget_sql.BUDGET_OUTBOX_MESSAGES,
     budget.theme_drilldown: budget_sql.THEME_DRILLDOWN,
+    budget.theme_drilldown_messages: budget_sql.THEME_DRILLDOWN_MESSAGES,
     budget.budget_weekly_history: budget_sql.BUDGET_WEEKLY_HISTORY,
     merchants.merchant_name_normalize: merchants_sql.MERCHANT_NAME_NORMALIZE,
     merchants.merchant_word_frequencies: merchants_sql.MERCHANT_WORD_FREQUENCIES,
@@ -67,6 +69,7 @@ STATEMENTS = {
     merchants.search_enrichment: merchants_sql.SEARCH_ENRICHMENT,
     merchants.place_enrichment: merchants_sql.PLACE_ENRICHMENT,
     merchants.feature_cache_fill: merchants_sql.FEATURE_CACHE_FILL,
+    merchants.place_cache_fill: merchants_sql.PLACE_CACHE_FILL,
     merchants.business_type_normalize: merchants_sql.BUSINESS_TYPE_NORMALIZE,
     merchants.transaction_features: merchants_sql.TRANSACTION_FEATURES,
     merchants.purchase_cadence: merchants_sql.PURCHASE_CADENCE,
@@ -76,9 +79,11 @@ STATEMENTS = {
     datasets.recent_labelled_extract: datasets_sql.RECENT_LABELLED_EXTRACT,
     datasets.training_set_clean: datasets_sql.TRAINING_SET_CLEAN,
     datasets.feature_drift: datasets_sql.FEATURE_DRIFT,
+    datasets.feature_associations: datasets_sql.FEATURE_ASSOCIATIONS,
     predictions.rule_cascade: predictions_sql.RULE_CASCADE,
     predictions.rule_hit_report: predictions_sql.RULE_HIT_REPORT,
     predictions.rule_fusion: predictions_sql.RULE_FUSION,
+    predictions.rule_switch_comparison: predictions_sql.RULE_SWITCH_COMPARISON,
     predictions.prediction_postprocess: predictions_sql.FINAL_PREDICTIONS,
     predictions.spend_with_predicted_categories: predictions_sql.SPEND_WITH_PREDICTED_CATEGORIES,
     predictions.top_classes: predictions_sql.TOP_CLASSES,
@@ -92,6 +97,7 @@ STATEMENTS = {
     evaluation.confusable_categories: evaluation_sql.CONFUSABLE_CATEGORIES,
     evaluation.confidence_extremes: evaluation_sql.CONFIDENCE_EXTREMES,
     evaluation.segment_performance: evaluation_sql.SEGMENT_PERFORMANCE,
+    evaluation.probability_quality_report: evaluation_sql.PROBABILITY_QUALITY_REPORT,
     evaluation.evaluation_row_index: evaluation_sql.EVALUATION_ROW_INDEX,
     profiling.ledger_column_profile: profiling_sql.LEDGER_COLUMN_PROFILE,
     streams.card_load_stream: streams_sql.STREAMED_CARD_ROWS,

@@ -3,18 +3,24 @@
 import math
 import random
 import re
-from collections import Counter
 from fractions import Fraction
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from hearthbook.config import Config
+from hearthbook.learning import mixture
+from hearthbook.learning.models import fit_model
 from hearthbook.operators import keyed
+from hearthbook.operators.examples import SCORING_COLUMNS
 from hearthbook.operators.ranking import exact_quantiles, number_rows, sort_rows
+from hearthbook.plans.scoring import Scorer
+from hearthbook.plans.training import prepare_examples
 from hearthbook.queries import budget, collection, datasets, evaluation, merchants, predictions
-from hearthbook.workspace import materialize, materialized
-from tests.support import frame, settings, values
+from hearthbook.workspace import job_scratch, materialize, materialized, run_together
+from tests.builders import CATEGORIES, HOUSEHOLDS, cached_answer, expense, graph, ledger_row
+from tests.support import frame, partition_sizes, settings, shuffled_rows, values
 
 # Thresholds under which a few thousand rows behave like a large table.
 LIKE_A_CLUSTER = {
@@ -26,6 +32,7 @@ LIKE_A_CLUSTER = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
     "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
 }
+WITHOUT_SKEW_HANDLING = LIKE_A_CLUSTER | {"spark.sql.adaptive.skewJoin.enabled": False}
 
 
 @pytest.fixture
@@ -70,16 +77,49 @@ def test_quantiles_are_exact(spark, size):
     assert found == [amounts[math.ceil(share * size) - 1] for share in shares if size]
 
 
-@pytest.mark.parametrize("split_values", [1, 1000])
-def test_hot_values_are_joined_in_parts_without_losing_a_row(spark, monkeypatch, split_values):
-    monkeypatch.setattr(keyed, "ROWS_PER_PART", 50)
-    monkeypatch.setattr(keyed, "MAX_SPLIT_VALUES", split_values)
-    text = "CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 25 = 0 THEN NULL ELSE concat('shop ', id % 200) END AS text"
+def test_hot_values_are_joined_in_parts_without_losing_a_row(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "MIN_ROWS_PER_PART", 50)
+    text = "CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 3 = 0 THEN NULL ELSE concat('shop ', id % 200) END AS text"
     rows = spark.range(0, 9000, 1, 32).selectExpr("id", text)
-    with settings(spark, LIKE_A_CLUSTER | {"spark.sql.adaptive.skewJoin.enabled": False}):
+    with settings(spark, WITHOUT_SKEW_HANDLING):
         joined = keyed.join_per_value(rows, "text", lambda texts: texts.withColumn("loud", F.upper("text")))
         assert values(joined, "id", "text", "loud") == values(rows, "id", "text", "upper(text)")
-        assert max(Counter(row[0] for row in values(joined, "spark_partition_id()", "loud")).values()) < 2250
+        assert max(partition_sizes(joined)) < 2250
+
+
+@pytest.fixture
+def skewed_warehouse(make_warehouse, monkeypatch):
+    """Sources of 12,000 rows each, half of which have one account and one merchant."""
+    monkeypatch.setattr(keyed, "MIN_ROWS_PER_PART", 50)
+    owners = [("4417", "market") if n % 2 else (f"a{n % 500}", f"shop {n % 700}") for n in range(12_000)]
+    return make_warehouse(
+        credit_transaction=[ledger_row(None, text, account_number=account, category=20) for account, text in owners],
+        clean_transactions=[expense("2024-06-02", 1, account_number=account) for account, _ in owners],
+        feature_cache=[cached_answer("market", "places", place_results=graph("Market", "Grocer"))],
+        household_accounts=[*HOUSEHOLDS, {"account_number": "4417", "household_id": 9}],
+        categories=CATEGORIES,
+    )
+
+
+@pytest.mark.parametrize("query", ["places", "themes"])
+def test_the_top_merchant_and_account_are_spread_over_partitions(spark, skewed_warehouse, monkeypatch, query):
+    monkeypatch.setattr(budget, "sort_rows", lambda rows, order: rows)
+    run = {"places": merchants.place_enrichment, "themes": budget.mtd_expense_rows}[query]
+    with settings(spark, WITHOUT_SKEW_HANDLING | {"spark.sql.files.maxPartitionBytes": "4k"}):
+        sizes = partition_sizes(run(spark, skewed_warehouse.sources.folder))
+    assert (sum(sizes), len(sizes)) == (12_000, 8)
+    assert max(sizes) < 3000
+
+
+def test_scoring_shuffles_the_rows_only_by_merchant_text_and_account(spark, skewed_warehouse, monkeypatch):
+    # Names and accounts then count as large, and the other signals as small.
+    monkeypatch.setattr(mixture, "BROADCAST_BYTES", 5000)
+    ledger, config = skewed_warehouse.ledger.read(), Config()
+    scorer = Scorer(fit_model(prepare_examples(ledger, skewed_warehouse, config), config), config)
+    with settings(spark, WITHOUT_SKEW_HANDLING | {"spark.sql.files.maxPartitionBytes": "4k"}):
+        predicted = scorer.predict(ledger.select(*SCORING_COLUMNS), skewed_warehouse.lookups())
+        assert [count for count in shuffled_rows(predicted) if count > 1000] == [12_000, 12_000]
+        assert max(partition_sizes(predicted)) < 3000
 
 
 def test_the_join_on_a_hot_key_can_be_split_after_a_grouping(spark, plan_of):
@@ -116,3 +156,12 @@ def test_scratch_space_is_shared_and_only_its_own_folder_is_removed(spark):
     with materialized(spark.range(3)) as rows:
         assert all(str(shared) in file for file in rows.inputFiles())
     assert (set(shared.iterdir()), kept.count()) == (before, 3)
+
+
+def test_a_job_discards_what_it_and_its_threads_stored(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with job_scratch():
+        run_together(spark, lambda: materialize(materialize(spark.range(3))))
+        assert len(set(shared.iterdir()) - before) == 2
+    assert set(shared.iterdir()) == before

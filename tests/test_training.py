@@ -20,7 +20,7 @@ from hearthbook.queries.warehouses import temporary_warehouse
 from hearthbook.schemas import LEDGER
 from hearthbook.sources.warehouse import Warehouse
 from tests.builders import CATEGORIES, ledger_row
-from tests.support import frame, query_duckdb, stop_at_commit, values
+from tests.support import frame, query_duckdb, stop_at_commit, values, write_rows
 
 
 @pytest.fixture(scope="module")
@@ -182,6 +182,23 @@ def test_every_held_out_example_is_explained_by_eight_features(spark, folder, tr
     assert values(explained, "id") == values(training.subset(trained[1].examples, "validation"), "id")
 
 
+def test_both_feature_sets_are_accurate_and_no_held_out_label_reaches_them(spark, folder, labels, ledger, tmp_path):
+    rows = queries.feature_set_comparison(spark, folder).collect()
+    assert {row.id: row.category for row in rows} == labels
+    held_out = [row for row in rows if row.subset == "validation"]
+    for answer in ("base_class", "extended_class"):
+        assert sum(row[answer] == row.category for row in held_out) > 0.88 * len(held_out)
+
+    # Passing the held-out labels on to the next row keeps the same rows trainable.
+    swapped = {row.id: other.category for row, other in zip(held_out, [*held_out[1:], held_out[0]])}
+    relabelled = [row.asDict() | {"category": swapped.get(id, row.category)} for id, row in ledger.items()]
+    write_rows(tmp_path / "credit_transaction.parquet", relabelled, LEDGER)
+    for name in ("domain_rules", "feature_cache", "provider_responses", "categories"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{folder}/{name}.parquet")
+    again = queries.feature_set_comparison(spark, str(tmp_path)).collect()
+    assert {row.id: row[2:] for row in again} == {row.id: row[2:] for row in rows}
+
+
 def test_stored_models_answer_like_their_originals(spark, folder, labels):
     rows = queries.model_registry_roundtrip(spark, folder).collect()
     assert [(row.version, row.scored_count, row.mismatch_count, row.is_latest) for row in rows] == [
