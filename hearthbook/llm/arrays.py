@@ -1,7 +1,6 @@
 """Running vectorized code over Arrow batches of whole texts, a few megabytes at a time."""
 
 import os
-import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from pathlib import Path
@@ -14,15 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from hearthbook.llm.columns import spare_name
+
 # The arrays derived from a chunk take some twenty times its size, so this bounds a Python worker's memory.
 CHUNK_SIZE = 2 * 2**20
 
 
-def spare_name() -> str:
-    """A name for a working column that no caller's table has."""
-    return f"_{uuid.uuid4().int}"
-
-
 def share_package(spark: SparkSession) -> None:
     """Let Python workers import this package from where this process found it, in case it is not installed."""
     root, environment = str(Path(__file__).resolve().parents[2]), spark.sparkContext.environment
@@ -60,11 +56,6 @@ def _as_type(values: object, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
 
-def text_of(column: str = "text") -> Column:
-    """A text column with null read as the empty text."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
-
-
 def chunks(values: pa.Array) -> list[slice]:
     """Cut strings or lists into runs of about `CHUNK_SIZE` bytes or elements. No value is cut."""
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)

@@ -7,6 +7,7 @@ A window is the system turn, a little history, and as many new turns as fit. Pre
 size of any span. Every turn is new in exactly one window, and only there is an assistant's text under the loss mask.
 
 A conversation is cut into sections of so many turn numbers, which are packed apart, so no task holds a whole long one.
+That relies on turn numbers being mostly distinct: rows that share a number, or have none, share a section.
 """
 
 from collections.abc import Callable
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.errors import ConfigError
-from hearthbook.llm.arrays import text_of
+from hearthbook.llm.columns import text_of
 from hearthbook.llm.joins import with_totals
 from hearthbook.llm.spans import SPANS, span
 

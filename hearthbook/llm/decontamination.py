@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.errors import ConfigError
 from hearthbook.llm import arrays
+from hearthbook.llm.columns import text_of
 from hearthbook.llm.joins import identified, lookup, stored, with_results
 from hearthbook.llm.spans import merge_spans
 from hearthbook.llm.words import LETTERS, Words
@@ -85,7 +86,7 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
         found = pa.StructArray.from_arrays([_word_lists(words, starts, size[starts]), shingles], ["words", "shingles"])
         return {"windows": arrays.lists_by_owner(found, words.owners[starts], len(texts))}
 
-    items = arrays.with_computed(benchmark.select("item_id", "text"), cut, WINDOWS, [arrays.text_of()])
+    items = arrays.with_computed(benchmark.select("item_id", "text"), cut, WINDOWS, [text_of()])
     windows = stored(items.select("item_id", F.inline("windows")))
     return windows.select("item_id", "words", F.posexplode("shingles").alias("offset", "shingle"))
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.llm import arrays
+from hearthbook.llm.columns import text_of
 from hearthbook.llm.joins import lookup, stored
 from hearthbook.llm.vocabularies import MULTILINGUAL_RANKS, PIECE_MODEL, Vocabulary, tokenizer_file
 from hearthbook.llm.words import NOT_SPACE, Words, hash_strings, occurrences
@@ -82,7 +83,7 @@ def judge_fertility(docs: DataFrame, vocabularies: Sequence[str | Path] = (), ba
     shared = docs.sparkSession.sparkContext.broadcast([Vocabulary.read(path) for path in paths])
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
     texts = docs.select("doc_id", lang.cast("string").alias("lang"), "text")
-    measured = arrays.with_computed(texts, partial(_measure, shared), MEASURES, [arrays.text_of()]).drop("text")
+    measured = arrays.with_computed(texts, partial(_measure, shared), MEASURES, [text_of()]).drop("text")
     measured = stored(measured.withColumn("base_failed", F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words")))
     grouped = measured.withColumn("peers", F.struct("lang", "script"))
     judged = lookup(grouped, _medians(grouped, len(paths), bands.min_peers), "peers", ["doc_id"])

@@ -29,6 +29,7 @@ from xxhash import xxh3_128_digest
 from hearthbook.errors import ConfigError
 from hearthbook.llm import arrays
 from hearthbook.llm.census import UPPER_COUNTS, Answer, Census
+from hearthbook.llm.columns import spare_name
 from hearthbook.llm.components import smallest_reachable
 from hearthbook.llm.divide_skip import InvertedLists
 from hearthbook.llm.joins import identified, lookup, stored, with_results, with_totals
@@ -62,7 +63,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
     Of repeated rows one stays. Rows without an id or without words link with nothing, so all of them stay.
     """
-    first, number = arrays.spare_name(), arrays.spare_name()
+    first, number = spare_name(), spare_name()
     linked = _linked_documents(docs, shingle_words, percent).where("n_links > 0")
     marked = with_results(docs, linked.select("doc_id", "text_hash", F.expr("doc_id = component_id").alias(first)))
     repeats = Window.partitionBy("doc_id").orderBy("text")

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.llm.arrays import spare_name, text_of
+from hearthbook.llm.columns import spare_name, text_of
 from hearthbook.workspace import materialize, shuffle_partitions
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"

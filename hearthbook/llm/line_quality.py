@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from hearthbook.llm import arrays
+from hearthbook.llm.columns import text_of
 from hearthbook.llm.training import SampleBound, labelled_sample, minimize, sigmoid
 from hearthbook.llm.words import NOT_SPACE, Words, byte_class, hash_strings, occurrences, translated
 
@@ -123,7 +124,7 @@ class LineQualityModel:
             score = np.add.reduceat(good * weights, bounds[:-1]) / arrays.sums(weights, bounds)
             return {"score": score.clip(0, 1), "line_scores": arrays.lists(good, bounds)}
 
-        return arrays.with_computed(docs, compute, "score double, line_scores array<double>", [arrays.text_of()])
+        return arrays.with_computed(docs, compute, "score double, line_scores array<double>", [text_of()])
 
     @classmethod
     def _at(cls, point: np.ndarray) -> "LineQualityModel":

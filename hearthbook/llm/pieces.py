@@ -7,7 +7,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.llm.arrays import text_of, with_computed
+from hearthbook.llm.arrays import with_computed
+from hearthbook.llm.columns import text_of
 from hearthbook.llm.piece_model import PieceModel
 from hearthbook.llm.transducer import Transducer
 from hearthbook.llm.vocabularies import PIECE_MODEL, tokenizer_file

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.errors import ConfigError
-from hearthbook.llm.arrays import text_of
+from hearthbook.llm.columns import text_of
 from hearthbook.llm.joins import lookup, releasing_shuffles
 from hearthbook.llm.spans import replace_spans
 from hearthbook.sources.files import Location

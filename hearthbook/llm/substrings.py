@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from hearthbook.errors import ConfigError
 from hearthbook.llm import arrays
 from hearthbook.llm.census import FIRST_DOCUMENTS, Answer, Census
+from hearthbook.llm.columns import text_of
 from hearthbook.llm.joins import identified, releasing_shuffles, with_results
 from hearthbook.llm.spans import SPANS
 from hearthbook.llm.words import NOT_SPACE, Words, combine, occurrences, sliding
@@ -51,7 +52,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     defaults = {"removed": F.array().cast(SPANS), "longest_repeat": F.lit(0)}
     marked = with_results(docs, found).withColumns({name: F.coalesce(name, value) for name, value in defaults.items()})
     result = "text string, n_words long, n_removed long"
-    return arrays.with_computed(marked, _cut, result, [arrays.text_of(), F.col("removed")])
+    return arrays.with_computed(marked, _cut, result, [text_of(), F.col("removed")])
 
 
 def _repeats(texts: DataFrame, window: int) -> DataFrame:

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from hearthbook.llm import arrays
+from hearthbook.llm.columns import text_of
 from hearthbook.llm.training import SampleBound, labelled_sample, minimize, sigmoid
 from hearthbook.llm.words import LETTERS, Words, hash_strings, occurrences
 
@@ -109,7 +110,7 @@ class ToxicityModel:
             fitted = model.value
             return {"score": sigmoid(_presence(texts, fitted.features).times(fitted.weights) + fitted.bias)}
 
-        return arrays.with_computed(docs, compute, "score double", [arrays.text_of()])
+        return arrays.with_computed(docs, compute, "score double", [text_of()])
 
 
 def _word_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

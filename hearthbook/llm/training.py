@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.llm.arrays import text_of, whole
+from hearthbook.llm.arrays import whole
+from hearthbook.llm.columns import text_of
 from hearthbook.workspace import materialized
 
 
