@@ -60,8 +60,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     )
     n_hit = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     counted = found.withColumn("hit_spans", merge_spans(F.col("hit_spans"))).withColumn("n_hit", n_hit)
-    verdict = F.expr(f"n_hit > 0 AND 100 * n_hit >= {percent} * n_words")
-    return with_results(docs, counted.withColumn("contaminated", verdict))
+    is_contaminated = F.expr(f"n_hit > 0 AND 100 * n_hit >= {percent} * n_words")
+    return with_results(docs, counted.withColumn("contaminated", is_contaminated))
 
 
 def _words(texts: pa.Array) -> Words:

@@ -88,8 +88,8 @@ def judge_fertility(docs: DataFrame, vocabularies: Sequence[str | Path] = (), ba
     grouped = measured.withColumn("peers", F.struct("lang", "script"))
     judged = lookup(grouped, _medians(grouped, len(paths), bands.min_peers), "peers", ["doc_id"])
     outside = F.array_distinct(F.flatten(F.zip_with("fertility", "medians", partial(_outside, bands))))
-    verdict = judged.withColumn("outside", F.coalesce(outside, F.array())).drop("peers", "medians")
-    return verdict.withColumn("kept", F.expr("NOT base_failed AND size(outside) = 0"))
+    marked = judged.withColumn("outside", F.coalesce(outside, F.array())).drop("peers", "medians")
+    return marked.withColumn("kept", F.expr("NOT base_failed AND size(outside) = 0"))
 
 
 def _medians(measured: DataFrame, n_vocabularies: int, min_peers: int) -> DataFrame:

@@ -96,7 +96,7 @@ class MergeGrammar:
 
 
 class Transducer:
-    """The compiled model. It is built once on the driver and takes a few megabytes."""
+    """The compiled model. It is built once and takes a few megabytes."""
 
     def __init__(self, model: PieceModel) -> None:
         self._dummy_prefix, self._squeeze_spaces = model.dummy_prefix, model.squeeze_spaces

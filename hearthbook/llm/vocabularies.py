@@ -1,4 +1,4 @@
-"""Public tokenizer files, read on the driver and handed to the executors as bytes."""
+"""Public tokenizer files, read once and handed to the executors as bytes."""
 
 import base64
 import os
