@@ -53,14 +53,9 @@ def _salted(rows: DataFrame, spread: Sequence[str]) -> tuple[DataFrame, str]:
 
 
 def _join(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    return _join_by(rows, other, {name: F.col(name) for name in key}, how)
-
-
-def _join_by(rows: DataFrame, other: DataFrame, key: dict[str, Column], how: str) -> DataFrame:
-    """Match columns of `other` with expressions over `rows`. Its other columns replace those of the same name."""
+    """Join on equally named columns, where null matches null. The others of `other` replace those of the same name."""
     spare = {name: spare_name() for name in other.columns}
-    matches = [value.eqNullSafe(F.col(spare[name])) for name, value in key.items()]
-    joined = rows.join(other.withColumnsRenamed(spare), matches, how)
+    joined = rows.join(other.withColumnsRenamed(spare), [F.equal_null(name, spare[name]) for name in key], how)
     return joined.withColumns({name: F.col(spare[name]) for name in spare if name not in key}).drop(*spare.values())
 
 
@@ -70,6 +65,11 @@ def identified(docs: DataFrame) -> DataFrame:
 
 
 def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
-    """Add what was found for the `identified` documents to the rows they came from. Other rows get nulls."""
-    key = {"doc_id": F.col("doc_id").cast("long"), "text_hash": F.xxhash64(text_of())}
-    return _join_by(docs, results.dropDuplicates(list(key)), key, "left")
+    """Add what was found for the `identified` documents to the rows they came from. Other rows get nulls.
+
+    Texts are hashed before the join, so they are only shuffled if the caller goes on to read them.
+    """
+    key = doc_id, text_hash = spare_name(), spare_name()
+    keyed = docs.withColumns({doc_id: F.col("doc_id").cast("long"), text_hash: F.xxhash64(text_of())})
+    found = results.withColumnsRenamed({"doc_id": doc_id, "text_hash": text_hash}).dropDuplicates(list(key))
+    return _join(keyed, found, key, "left").drop(*key)
