@@ -31,7 +31,7 @@ from hearthbook.errors import InputError
 from hearthbook.functions.columns import array_literal
 from hearthbook.operators.keyed import join_salted, value_counts
 from hearthbook.operators.rows import require_columns, with_costly_column
-from hearthbook.schemas import INT, LONG, TEXT, record
+from hearthbook.schemas import DOUBLE, FLOAT, INT, LONG, TEXT, record
 from hearthbook.sources.files import Location
 from hearthbook.workspace import collect_bounded, job_scratch, materialize
 
@@ -39,10 +39,13 @@ MAX_CLASSES = 10_000
 # A signal whose measured spreads take no more than this is broadcast. A larger one is joined with salt.
 BROADCAST_BYTES = 8 * 2**20
 
-# `counts` has one entry per class, in the order of the model's classes, and adds up to `support`.
-_SPREADS = record(value=TEXT, support=LONG, counts=ArrayType(LONG), signal=INT)
-# What is looked up per row and signal. `leader` is the index of the largest share, `runner_up` the next largest share.
-_EVIDENCE = ("_trust", "_shares", "_leader", "_runner_up")
+# `shares` has one entry per class, in the order of the model's classes. `leader` is the index of the largest share,
+# `runner_up` is the next largest, and `focus` is the sum of their squares.
+_SPREADS = record(
+    value=TEXT, support=LONG, focus=DOUBLE, leader=INT, runner_up=FLOAT, shares=ArrayType(FLOAT), signal=INT
+)
+# What is looked up per row and signal. `own` is the part of `trust` that stems from examples that are to be left out.
+_EVIDENCE = ("trust", "own", "shares", "leader", "runner_up")
 _MIN_WEIGHT = 1e-9
 
 
@@ -116,11 +119,12 @@ class CountMixture:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `model_class` and `model_probability`. Among equally probable classes the lowest wins."""
-        return self._answer(rows, [self.params.rounds]).select(*self._own(rows), "model_class", "model_probability")
+        answered = self._answer(rows, [self.params.rounds])
+        return answered.select(*self._given_columns(rows), "model_class", "model_probability")
 
     def predict_by_size(self, rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
         """Repeat each row for every size in `rounds`, with the `model_class` of the model of that size."""
-        return self._answer(rows, sizes).selectExpr(*self._own(rows), "_rounds AS rounds", "model_class")
+        return self._answer(rows, sizes).selectExpr(*self._given_columns(rows), "_rounds AS rounds", "model_class")
 
     def likeliest_classes(self, rows: DataFrame, count: int) -> DataFrame:
         """Repeat each row for its `count` most probable classes, each with `place`, `class_id` and `probability`."""
@@ -129,7 +133,7 @@ class CountMixture:
             self._weigh(rows, [self.params.rounds])
             .selectExpr("*", f"posexplode(slice(sort_array({per_class}), 1, {count})) AS (_position, _entry)")
             .selectExpr(
-                *self._own(rows),
+                *self._given_columns(rows),
                 "_position + 1 AS place",
                 "_entry.class_id",
                 "least(1D, -_entry.col1 / _total) AS probability",
@@ -154,7 +158,7 @@ class CountMixture:
             .selectExpr("*", f"int(array_position({_array(self.classes, 'L')}, class_id)) - 1 AS _k")
             .selectExpr("*", f"double({self._prior}[_k]) AS base_value")
             .selectExpr(
-                *self._own(rows),
+                *self._given_columns(rows),
                 "model_class",
                 "class_id",
                 f"least(1D, ({self._mass('_k')}) / _total) AS score",
@@ -170,7 +174,7 @@ class CountMixture:
         """
         lines = ", ".join(f"'{name}', string(`{name}`), `{name}_effect`" for name in self.features)
         return self.attribute(rows).selectExpr(
-            *self._own(rows),
+            *self._given_columns(rows),
             "model_class",
             "score AS model_probability",
             "base_value AS base_probability",
@@ -200,8 +204,8 @@ class CountMixture:
     def _is_small(self, n: int) -> bool:
         return self.sizes[n - 1][1] <= BROADCAST_BYTES
 
-    def _own(self, rows: DataFrame) -> list[str]:
-        working = {f"{name}{n}" for name in _EVIDENCE for n in self._numbers}
+    def _given_columns(self, rows: DataFrame) -> list[str]:
+        working = {f"_{name}{n}" for name in _EVIDENCE for n in self._numbers}
         return [name for name in rows.columns if name not in working]
 
     @property
@@ -211,13 +215,9 @@ class CountMixture:
         return f"CAST({_array([count / total for count in self.class_counts], 'D')} AS array<float>)"
 
     def _spreads_of(self, n: int, left_out: int) -> DataFrame:
-        """A signal's `trust` and `shares` per value, as they are with `left_out` examples fewer of any one class."""
-        others = f"(support - {left_out})"
+        others = f"(support - {left_out} + {self.params.smoothing!r}D)"
         spreads = self.spreads.where(f"signal = {n}").selectExpr(
-            f"value AS _value{n}",
-            f"{others} / ({others} + {self.params.smoothing!r}D) AS trust",
-            f"transform(counts, count -> float((count - {left_out}) / greatest({others}, 1))) AS shares",
-            "aggregate(counts, 0D, (total, count) -> total + pow(count / support, 2)) AS focus",
+            f"value AS _value{n}", f"support / {others} AS trust", f"{left_out} / {others} AS own", "* EXCEPT (value)"
         )
         return F.broadcast(spreads) if self._is_small(n) else spreads
 
@@ -242,15 +242,24 @@ class CountMixture:
         word, spreads = f"_value{n}", self._spreads_of(n, left_out)
         words = names.selectExpr(key, f"explode_outer({_words(key)}) AS {word}")
         known = words.join(spreads, word, "left") if self._is_small(n) else join_salted(words, spreads, word)
-        votes = "sort_array(collect_list(IF(trust > 0, struct(trust * focus AS say, shares), NULL))) AS votes"
-        mean = f"""aggregate(
+        vote = "nvl2(trust, struct(trust * focus AS say, own * focus AS own, shares), NULL)"
+        mean = f"""IF(size(votes) = 1, votes[0].shares, CAST(aggregate(
             votes,
             array_repeat(0D, {len(self.classes)}),
             (sums, vote) -> zip_with(sums, vote.shares, (total, share) -> total + vote.say / trust * share)
-        )"""
-        summed = known.groupBy(key).agg(F.expr(votes))
-        summed = summed.selectExpr("*", "aggregate(votes, 0D, (total, vote) -> total + vote.say) AS trust")
-        return _as_evidence(summed.selectExpr("*", f"CAST({mean} AS array<float>) AS shares"), key, n)
+        ) AS array<float>))"""
+        mixed = (
+            known.groupBy(key)
+            .agg(F.expr(f"sort_array(collect_list({vote})) AS votes"))
+            .selectExpr("*", f"{_sum('votes.say')} AS trust", f"{_sum('votes.own')} AS own")
+            .selectExpr("*", f"{mean} AS shares")
+            .selectExpr(
+                "*",
+                "int(array_position(shares, array_max(shares))) - 1 AS leader",
+                "coalesce(get(sort_array(shares, false), 1), 0F) AS runner_up",
+            )
+        )
+        return _as_evidence(mixed, key, n)
 
     def _leave_one_out(self, examples: DataFrame) -> DataFrame:
         """Per example and signal, how far the other examples trust its value and back its class."""
@@ -259,8 +268,8 @@ class CountMixture:
             numbers = self._numbers_of(feature)
             rows = self._join_evidence(rows, feature, examples, examples, left_out=1).selectExpr(
                 *rows.columns,
-                *[f"float(coalesce(_trust{n}, 0)) AS trust{n}" for n in numbers],
-                *[f"float(coalesce(_trust{n} * _shares{n}[_class], 0)) AS hit{n}" for n in numbers],
+                *[f"float(greatest(_trust{n} - _own{n}, 0)) AS trust{n}" for n in numbers],
+                *[f"float(greatest(_trust{n} * _shares{n}[_class] - _own{n}, 0)) AS hit{n}" for n in numbers],
             )
         return rows.selectExpr("*", "1F AS trust0", f"{self._prior}[_class] AS hit0").drop(*examples.columns)
 
@@ -321,6 +330,10 @@ def _signals(features: StructType, params: ModelParams) -> list[Signal]:
     return signals
 
 
+def _sum(numbers: str) -> str:
+    return f"aggregate({numbers}, 0D, (total, number) -> total + number)"
+
+
 def _words(text: str) -> str:
     return rf"array_distinct(regexp_extract_all({text}, r'\p{{L}}+', 0))"
 
@@ -328,15 +341,21 @@ def _words(text: str) -> str:
 def _count_spreads(examples: DataFrame, signals: Sequence[Signal], class_count: int) -> DataFrame:
     """Store one row per value, each signal apart. Examples are pre-aggregated, so a value gathers a count per class."""
     values = ", ".join(_words(text) if by_word else f"array({text})" for _, text, by_word in signals)
-    counts = f"transform(sequence(0, {class_count - 1}), k -> coalesce(try_element_at(seen, k), 0)) AS counts"
+    described = [
+        "aggregate(map_values(seen), 0D, (total, count) -> total + pow(count / support, 2)) AS focus",
+        "map_keys(seen)[array_position(map_values(seen), array_max(map_values(seen))) - 1] AS leader",
+        "float(coalesce(get(sort_array(map_values(seen), false), 1), 0) / support) AS runner_up",
+        f"transform(sequence(0, {class_count - 1}), k -> float(coalesce(try_element_at(seen, k), 0) / support)) shares",
+    ]
+    seen = "map_from_entries(sort_array(collect_list(struct(_class, count)))) AS seen"
     spreads = (
         examples.selectExpr("_class", f"posexplode(array({values})) AS (position, values)")
         .selectExpr("_class", "position + 1 AS signal", "explode(values) AS value")
         .groupBy("signal", "value", "_class")
         .count()
         .groupBy("signal", "value")
-        .agg(F.expr("sum(count) AS support"), F.expr("map_from_entries(collect_list(struct(_class, count))) AS seen"))
-        .selectExpr("value", "support", counts, "signal")
+        .agg(F.expr("sum(count) AS support"), F.expr(seen))
+        .selectExpr("value", "support", *described, "signal")
     )
     return materialize(spreads, partition_by=["signal"])
 
@@ -349,13 +368,7 @@ def _measure(spreads: DataFrame, signal_count: int, class_count: int) -> list[li
 
 
 def _as_evidence(spreads: DataFrame, key: str, n: int) -> DataFrame:
-    return spreads.selectExpr(
-        key,
-        f"trust AS _trust{n}",
-        f"shares AS _shares{n}",
-        f"int(array_position(shares, array_max(shares))) - 1 AS _leader{n}",
-        f"coalesce(get(sort_array(shares, false), 1), 0F) AS _runner_up{n}",
-    )
+    return spreads.selectExpr(key, *[f"{name} AS _{name}{n}" for name in _EVIDENCE])
 
 
 def _with_weights(rows: DataFrame, weights_by_size: dict[int, Sequence[float]]) -> DataFrame:
