@@ -7,7 +7,7 @@ its new texts, and changing a rule costs only that rule.
 
 import hashlib
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +27,8 @@ LEDGER = "blob_id string, rule_versions array<string>, findings array<struct<ver
 class Rule:
     """Finds the leftmost, non-overlapping matches of a Java regular expression that never matches the empty text.
 
-    A match is a finding if its capture `group` has at least `min_length` characters. The span is the whole match.
+    The secret is the capture `group`, which must end where the match does; what precedes it, such as a variable's name,
+    only locates it. It is a finding if it has at least `min_length` characters.
     """
 
     kind: str
@@ -38,7 +39,7 @@ class Rule:
     @property
     def version(self) -> str:
         """Changes whenever the rule does."""
-        return f"{self.kind}@{hashlib.sha256(repr(astuple(self)).encode()).hexdigest()[:12]}"
+        return f"{self.kind}@{hashlib.sha256(repr(self).encode()).hexdigest()[:12]}"
 
 
 # Values assigned to telling names, cloud access key ids, and long hexadecimal strings.
@@ -54,7 +55,7 @@ FORMAT_RULES = (
     Rule("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     Rule("github_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("url_password", r"://[^\s:/@]++:[^\s/@]++@"),
+    Rule("url_password", r"://[^\s:/@]++:([^\s/@]++)(?=@)", group=1),
 )
 RULES = BASE_RULES + FORMAT_RULES
 
@@ -108,7 +109,8 @@ class SecretLedger:
         placed = scanned.select("blob_id", "rule_versions", F.inline_outer("matches")).withColumn(
             "end", F.sum(F.col("gap") + F.col("size")).over(so_far).cast("int")
         )
-        finding = F.when(F.col("accepted"), F.struct("version", (F.col("end") - F.col("size")).alias("start"), "end"))
+        start = F.col("end") - F.col("secret_size")
+        finding = F.when(F.col("accepted"), F.struct("version", start.alias("start"), "end"))
         return placed.groupBy("blob_id", "rule_versions").agg(F.collect_list(finding).alias("findings"))
 
     def _findings(self) -> DataFrame:
@@ -128,7 +130,7 @@ class SecretLedger:
 
 
 def _matches(rule: Rule) -> Column:
-    """The lengths of a rule's matches and of the gaps before them; null if it is not due or does not match."""
+    """The lengths of a rule's matches, their secrets and the gaps before them; null if it is not due or has none."""
     pattern = F.lit(rule.pattern)
     pieces = F.arrays_zip(
         F.split("text", pattern).alias("gap"),
@@ -142,6 +144,7 @@ def _matches(rule: Rule) -> Column:
             number.alias("number"),
             F.length(piece["gap"]).alias("gap"),
             F.length(piece["match"]).alias("size"),
+            F.length(piece["secret"]).alias("secret_size"),
             (F.length(piece["secret"]) >= rule.min_length).alias("accepted"),
         )
 

@@ -47,7 +47,7 @@ def test_each_stage_takes_effect_and_clean_documents_come_through_whole(spark, f
     result = corpus_pipeline.run(spark, folder)
     assert result.columns == [*read_table(spark, folder, "documents").columns, "token_ids", "n_tokens", "round_trip"]
     assert set(values(result, *EXTRA)) == {EXTRA}
-    redacted = texts[203].replace("password: not-a-real-one", "[REDACTED]")
+    redacted = texts[203].replace("not-a-real-one", "[REDACTED]")
     expected = [(None, prose(-5, 80)), *[(n, texts[n]) for n in range(40)], (203, redacted), (204, texts[204])]
     decoded = PieceCodec(spark).decode(result.where("n_tokens > 0").drop("text"))
     assert values(decoded, "doc_id", "text", "n_chars") == [(key, text, len(text)) for key, text in expected]
