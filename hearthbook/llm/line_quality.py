@@ -55,7 +55,7 @@ class _Lines(NamedTuple):
 def _line_features(lines: pa.Array, texts: np.ndarray) -> np.ndarray:
     """One row of `N_FEATURES` numbers of about unit size per line. `texts` numbers the text that each is from."""
     (data, bounds), words = arrays.bytes_of(lines), Words.of(lines, NOT_SPACE)
-    sizes, word_sizes = np.diff(bounds), pc.binary_length(words.tokens).to_numpy()
+    sizes, word_sizes = np.diff(bounds), words.sizes
 
     def of_bytes(kind: bytes) -> np.ndarray:
         return np.diff(np.searchsorted(np.flatnonzero(translated(data, kind).view(bool)), bounds)) / sizes.clip(1)

@@ -19,6 +19,8 @@ from hearthbook.workspace import scratch_folder
 # The scores from which a text counts as toxic, and as good.
 TOXIC_FROM = 0.5
 GOOD_FROM = 0.3
+# Any run of ASCII white space but a single blank.
+UNEVEN_SPACE = r"\s(?:\s+|(?<! ))"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -93,7 +95,7 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words every document loses to runs of 50 that an earlier one has, and a digest of the words it keeps."""
     kept = remove_repeats(read_table(spark, sf_dir, "documents"))
-    words = F.trim(F.regexp_replace("text", r"[\x09-\x0D\x20]{2,}|[\x09-\x0D]", " "))
+    words = F.trim(F.regexp_replace("text", UNEVEN_SPACE, " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"), "longest_repeat")
 
 

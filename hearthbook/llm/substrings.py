@@ -158,7 +158,9 @@ def _cut(texts: pa.Array, removed: pa.Array) -> dict:
     first, end = (words.bounds[owners] + spans.field(name).to_numpy() for name in ("start", "end"))
     first_bytes = np.append(words.first_bytes, len(data))
     sizes = np.minimum(first_bytes[end], text_bounds[owners + 1]) - first_bytes[first]
-    kept = np.delete(data, arrays.ranges(first_bytes[first], sizes))
+    edges = np.column_stack([first_bytes[first], first_bytes[first] + sizes]).ravel()
+    stretches = np.diff(edges, prepend=0, append=len(data))
+    kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
     return {
         "text": arrays.strings(kept, text_bounds - arrays.bounds_of(sizes)[span_bounds]),
         "n_words": words.counts,

@@ -8,9 +8,8 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_64_intdigest
 
-from hearthbook.llm.arrays import bytes_of, owners_of, run_bounds, strings
+from hearthbook.llm.arrays import bounds_of, bytes_of, owners_of, ranges, run_bounds, strings
 
 
 def byte_class(pattern: bytes) -> bytes:
@@ -25,26 +24,35 @@ def translated(data: np.ndarray, table: bytes) -> np.ndarray:
 # What a word is made of: anything but ASCII white space, or ASCII letters and digits and anything beyond ASCII.
 NOT_SPACE = byte_class(rb"[^\x20\x09-\x0D]")
 LETTERS = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts, end to end. Those of text `i` are `tokens[bounds[i]:bounds[i + 1]]`."""
+    """The words of several texts, end to end. Those of text `i` are `tokens[bounds[i]:bounds[i + 1]]`.
 
-    tokens: pa.Array
-    bounds: np.ndarray
+    A word is `sizes` bytes of `data` from `first_bytes` on. `inside` flags all bytes that are part of one.
+    """
+
+    data: np.ndarray
+    inside: np.ndarray
     first_bytes: np.ndarray
+    sizes: np.ndarray
+    bounds: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array | pa.ChunkedArray, alphabet: bytes) -> "Words":
         data, text_bounds = bytes_of(texts)
         inside = translated(data, alphabet).view(bool)
-        continues = np.concatenate([[False], inside])
-        continues[text_bounds] = False
-        begins = inside & ~continues[:-1]
-        letters, first_bytes = data[inside], np.flatnonzero(begins)
-        tokens = strings(letters, np.append(np.flatnonzero(begins[inside]), len(letters)))
-        return cls(tokens, np.searchsorted(first_bytes, text_bounds), first_bytes)
+        breaks = np.ones(len(data) + 1, bool)
+        breaks[1:-1] = inside[1:] != inside[:-1]
+        breaks[text_bounds] = True
+        first_bytes, last_bytes = np.flatnonzero(inside & breaks[:-1]), np.flatnonzero(inside & breaks[1:])
+        return cls(data, inside, first_bytes, last_bytes + 1 - first_bytes, np.searchsorted(first_bytes, text_bounds))
+
+    @cached_property
+    def tokens(self) -> pa.Array:
+        return strings(self.data[self.inside], bounds_of(self.sizes))
 
     @cached_property
     def counts(self) -> np.ndarray:
@@ -57,7 +65,7 @@ class Words:
     @cached_property
     def remaining(self) -> np.ndarray:
         """For each word, how many words its text has from there on."""
-        return self.bounds[1:][self.owners] - np.arange(len(self.tokens))
+        return np.repeat(self.bounds[1:], self.counts) - np.arange(len(self.sizes))
 
     @cached_property
     def encoded(self) -> pa.DictionaryArray:
@@ -69,7 +77,7 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        return self.per_word(hash_strings)
+        return _hash_bytes(self.data, self.first_bytes, self.sizes)
 
     def windows(self, size: int) -> np.ndarray:
         """The hash of the `size` words from each word on. It is meaningless where fewer are `remaining`."""
@@ -77,13 +85,32 @@ class Words:
 
 
 def hash_strings(values: pa.Array) -> np.ndarray:
-    encoded = values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64, len(values))
+    """The hash of each string, which is the one that it has as a word."""
+    data, bounds = bytes_of(values)
+    return _hash_bytes(data, bounds[:-1], np.diff(bounds))
+
+
+def _hash_bytes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hash stretches of `data` in lanes of eight bytes. Most words have just one.
+
+    Each lane is mixed with the number of bytes left from there on, so the sum of the lanes depends on their order.
+    """
+    lanes = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+
+    def mixed(first: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return combine(combine(lanes[first] & _LOW_BYTES.take(left, mode="clip"), left), left)
+
+    hashes, long = mixed(starts, sizes), np.flatnonzero(sizes > 8)
+    counts = (sizes[long] - 1) // 8
+    owners, offsets = np.repeat(long, counts), 8 * ranges(np.ones_like(counts), counts)
+    np.add.at(hashes, owners, mixed(starts[owners] + offsets, sizes[owners] - offsets))
+    return hashes
 
 
 def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The hashes of ordered pairs of hashes. The multipliers are those of the SplitMix64 generator."""
-    mixed = left * np.uint64(0x9E3779B97F4A7C15) + right.view(np.uint64)
+    mixed = left * np.uint64(0x9E3779B97F4A7C15)
+    mixed += right.view(np.uint64)
     mixed ^= mixed >> np.uint64(32)
     mixed *= np.uint64(0xBF58476D1CE4E5B9)
     mixed ^= mixed >> np.uint64(29)
