@@ -35,6 +35,8 @@ RECORDS = (
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 NO_URL = "about:blank"
+# Spark's writer can only count rows, so a file's size is bounded by handing it this many rows of bounded size.
+PACKS_PER_ARCHIVE = 32
 
 
 def captures_of(pages: DataFrame) -> DataFrame:
@@ -42,12 +44,20 @@ def captures_of(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", F.col("html").cast("string").cast("binary").alias("payload"))
 
 
-def write_archives(captures: DataFrame, folder: Location, min_bytes: int = 1000, at: datetime | None = None) -> None:
+def write_archives(
+    captures: DataFrame,
+    folder: Location,
+    min_bytes: int = 1000,
+    at: datetime | None = None,
+    archive_bytes: int = 32 * 2**20,
+) -> None:
     """Write one record per capture into `.warc.gz` files in a new folder, each record a gzip member of its own.
 
     Of captures with equal payloads of at least `min_bytes`, that with the largest `page_id` is a response and the
     others are revisits of it. Headers are made afresh: ids, digests, lengths, and the date `at`, which defaults to now.
-    Spark's writer commits the files, so retried tasks leave nothing twice.
+    Spark's writer commits the files, so retried tasks leave nothing twice. However large a partition is, a file has
+    at most `archive_bytes`, which bounds what a reading task holds. Only records of over a 32nd of that, which are
+    never cut, can make it larger.
 
     A null payload is empty. Captures that tie for the largest id are all responses, as are those without an id.
     Repeated rows give repeated records. A null or empty URL is read back as null, and characters that a URL may not
@@ -56,9 +66,10 @@ def write_archives(captures: DataFrame, folder: Location, min_bytes: int = 1000,
     spark = captures.sparkSession
     share_package(spark)
     date = (at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    members = _with_originals(captures, min_bytes).mapInArrow(partial(_members, date), "member binary")
+    pack = partial(_packs, date, archive_bytes // PACKS_PER_ARCHIVE)
+    packs = _with_originals(captures, min_bytes).mapInArrow(pack, "pack binary").select(F.col("pack").cast("string"))
     with releasing_shuffles(spark):
-        members.select(F.col("member").cast("string")).write.text(folder.path, compression="none", lineSep="\0")
+        packs.write.option("maxRecordsPerFile", PACKS_PER_ARCHIVE).text(folder.path, compression="none", lineSep="\0")
     for name in folder.child_names():
         if name.startswith("part-"):
             (folder / name).move_to(folder / f"{name.removesuffix('.txt')}.warc.gz")
@@ -79,20 +90,27 @@ def _with_originals(captures: DataFrame, min_bytes: int) -> DataFrame:
     return described.join(revisits, ["page_id", "digest"], "left")
 
 
-def _members(date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in chunks(batch["payload"]):
-            members = [_member(_record(date, **capture)) for capture in batch[part].to_pylist()]
-            yield pa.record_batch({"member": pa.array(members, pa.binary())})
+def _packs(date: str, pack_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of members without their last byte, a zero, which Spark's text writer puts back as the line separator."""
+    captures = (row for batch in batches for part in chunks(batch["payload"]) for row in batch[part].to_pylist())
+    pack = bytearray()
+    for capture in captures:
+        member = _member(_record(date, **capture))
+        if pack and len(pack) + len(member) > pack_bytes:
+            yield pa.record_batch({"pack": [bytes(pack[:-1])]})
+            pack.clear()
+        pack += member
+    if pack:
+        yield pa.record_batch({"pack": [bytes(pack[:-1])]})
 
 
 def _member(record: bytes) -> bytes:
-    """A gzip member without its last byte, a zero, which Spark's text writer puts back as the line separator.
+    """The record as a gzip member that ends in a zero.
 
     A member ends in the top byte of its length. Where that is not zero, from 16 MiB on, an empty member follows.
     """
     member = zlib.compress(record, level=1, wbits=31)
-    return (member + zlib.compress(b"", wbits=31) if member[-1] else member)[:-1]
+    return member + zlib.compress(b"", wbits=31) if member[-1] else member
 
 
 def _record(

@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 import zlib
 from pathlib import Path
@@ -93,3 +94,13 @@ def test_a_foreign_revisit_without_its_response_stays_and_a_cut_off_file_fails(s
     (tmp_path / "b.warc").write_bytes(info[:-5])
     with pytest.raises(PythonException, match="cut-off"):
         resolved(folder)
+
+
+def test_one_large_partition_is_cut_into_archives_of_bounded_size(spark, tmp_path):
+    payloads = [(n, random.Random(n).randbytes(300)) for n in range(400)]
+    captures = frame(spark, "page_id long, payload binary", payloads).selectExpr("*", "NULL AS url").coalesce(1)
+    folder = Location(spark, str(tmp_path / "bounded"))
+    warc.write_archives(captures, folder, archive_bytes=64_000)
+    sizes = [path.stat().st_size for path in (tmp_path / "bounded").glob("*.warc.gz")]
+    assert len(sizes) > 3 and 32_000 < max(sizes) <= 64_000
+    assert values(warc.read_archives(folder), "page_id", "payload") == payloads
