@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPANS = "array<struct<start: int, end: int>>"
+# Finding a code point in UTF-8 means reading all before it, so texts are first cut into blocks of this many.
+BLOCK = 256
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -34,10 +36,18 @@ def merge_spans(spans: Column) -> Column:
 def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
     """Put `replacement` in place of each stretch of code points that the spans cover, in time linear in the text."""
 
-    def kept(merged: Column, signs: Column) -> Column:
+    def kept(merged: Column, blocks: Column) -> Column:
         starts = F.concat(F.array(F.lit(0)), merged["end"])
-        ends = F.concat(merged["start"], F.array(F.size(signs)))
-        return F.zip_with(starts, ends, lambda start, end: F.array_join(F.slice(signs, start + 1, end - start), ""))
+        ends = F.concat(merged["start"], F.array(F.length(text)))
+        return F.zip_with(starts, ends, lambda start, end: _between(blocks, start, end))
 
-    pieces = _let(merge_spans(spans), lambda merged: _let(F.split(text, ""), lambda signs: kept(merged, signs)))
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), 0)
+    pieces = _let(merge_spans(spans), lambda merged: _let(cut, lambda blocks: kept(merged, blocks)))
     return F.when(F.size(spans) > 0, F.array_join(pieces, replacement)).otherwise(text)
+
+
+def _between(blocks: Column, start: Column, end: Column) -> Column:
+    """The code points from `start` up to `end` of a text that was cut into `blocks`."""
+    first = F.floor(start / BLOCK)
+    touched = F.slice(blocks, first + 1, F.ceil(end / BLOCK) - first)
+    return F.substring(F.array_join(touched, ""), start % BLOCK + 1, end - start)
