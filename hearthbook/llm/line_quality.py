@@ -30,8 +30,6 @@ N_FEATURES = len(BYTE_KINDS) + 9
 WEIGHT_DECAY = 0.1
 TRANSITION_DECAY_PER_LINE = 0.002
 STEPS = 60
-# Fitting holds all lines in memory, so the sample ends with the last text that keeps their number within this.
-MAX_TRAINING_LINES = 250_000
 
 
 class _Lines(NamedTuple):
@@ -95,10 +93,9 @@ class LineQualityModel:
         Without any labels all weights are 0, and every text scores 0.5.
         """
         texts, good = labelled_sample(docs, labels, "quality", bound)
-        n_texts = int(np.sum(np.cumsum(pc.count_substring(texts, "\n").to_numpy() + 1) <= MAX_TRAINING_LINES))
-        parts = [_Lines.of(texts[part]) for part in arrays.chunks(texts[:n_texts])]
+        parts = [_Lines.of(texts[part]) for part in arrays.chunks(texts)]
         lines = _Lines(*map(np.concatenate, zip(*parts)))
-        truth = np.repeat(good[:n_texts], lines.counts).astype(int)
+        truth = np.repeat(good, lines.counts).astype(int)
         decay = np.full(3 * N_FEATURES + 5, WEIGHT_DECAY)
         decay[-5:-1] += TRANSITION_DECAY_PER_LINE * len(truth)
 

@@ -25,6 +25,7 @@ class SampleBound:
 
     rows: int = 20_000
     text_bytes: int = 32 * 2**20
+    lines: int = 250_000
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound) -> tuple[pa.Array, np.ndarray]:
@@ -37,9 +38,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: Sampl
     chosen = F.broadcast(ranked.orderBy("rank").limit(bound.rows))
     joined = docs.select("doc_id", text_of().alias("text")).join(chosen, "doc_id")
     with materialized(joined.groupBy("rank", "label").agg(F.max("text").alias("text"))) as sample:
-        fitting = sample.where(F.octet_length("text") <= bound.text_bytes)
-        ranks, sizes = fitting.select("rank", F.octet_length("text")).toArrow().sort_by("rank").columns
-        taken = ranks.to_numpy()[np.cumsum(sizes.to_numpy(), dtype=np.int64) <= bound.text_bytes]
+        size, n_lines = F.octet_length("text"), F.regexp_count("text", F.lit("\n")) + 1
+        fitting = sample.where((size <= bound.text_bytes) & (n_lines <= bound.lines))
+        measured = fitting.select("rank", size, n_lines).toArrow().sort_by("rank")
+        ranks, sizes, lines = (column.to_numpy().astype(np.int64) for column in measured.columns)
+        taken = ranks[(np.cumsum(sizes) <= bound.text_bytes) & (np.cumsum(lines) <= bound.lines)]
         rows = fitting.where(F.col("rank") <= int(taken[-1] if len(taken) else 0)).toArrow().sort_by("rank")
     return whole(rows["text"]), rows["label"].to_numpy().astype(float)
 

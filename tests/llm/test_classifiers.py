@@ -39,10 +39,17 @@ def test_the_sample_is_bounded_and_has_no_held_out_or_unusable_label(spark):
     usable = [n for n in range(100) if zlib.crc32(str(n).encode()) % 5 and n % 5 < 3]
     texts, toxic = labelled_sample(with_clashing(docs, "toxic"), with_clashing(labels, "text"), "toxic", SampleBound())
     assert sorted(zip(texts.to_pylist(), toxic)) == [(f"{n:04}", n % 5 == 0) for n in usable]
-    for bound in (SampleBound(rows=7), SampleBound(text_bytes=30)):
+    for bound in (SampleBound(rows=7), SampleBound(text_bytes=30), SampleBound(lines=7)):
         assert labelled_sample(docs, labels, "toxic", bound)[0] == texts[:7]
 
 
+def test_a_text_that_exceeds_the_bound_by_itself_does_not_end_the_sample(spark):
+    docs = documents(spark, {n: "\n" * 100 if n % 2 else "short" for n in range(40)})
+    labels = frame(spark, LABELS, [(n, 1, 0) for n in range(40)])
+    texts, _ = labelled_sample(docs, labels, "quality", SampleBound(lines=50))
+    assert texts.to_pylist() == ["short" for n in range(0, 40, 2) if zlib.crc32(str(n).encode()) % 5]
+
+
 def test_one_insult_is_enough_at_the_end_of_a_long_text(spark, corpus):
     long = prose(-1, 200_000)
     texts = {1: long, 2: f"{long} DIMWITS!", 3: "you dimwit", 4: prose(-4, 30)}
