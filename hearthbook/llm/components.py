@@ -19,6 +19,11 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     return edges.withColumnRenamed("other", "root")
 
 
+def with_roots(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Give each row the smallest node `root` that the edges connect its `node` with, that node included."""
+    return nodes.join(smallest_reachable(edges), "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
 

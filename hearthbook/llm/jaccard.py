@@ -6,18 +6,15 @@ A document of n shingles can only link with one that has T = ceil(similarity * n
    documents that are left with fewer than T lists, which is nearly all that have no near copy.
 2. Documents of equal size that are on the same lists are *twins*: exact copies, or fillings of one template. One of
    them is searched for all.
-3. The rest is dealt into *cells* of bounded size, similar documents together. Two cells meet if they share one of the
-   rarest shingles of their documents; two documents that link always do.
-4. Where cells meet, one is indexed and the documents of the other are searched in it with DivideSkip. Only link counts
-   and a spanning forest leave the task, never the pairs.
+3. The rest is dealt into `cells` of bounded size, similar documents together, and searched there with DivideSkip.
 
-Counting all links of a large group of different near copies is quadratic work, which is spread over its pairs of
-cells. Shingles are compared by 64-bit hashes.
+Counting all links of a large group of different near copies is quadratic work, spread over many tasks. Dropping near
+duplicates needs only the components, and compares no more once it knows that two cells are connected. Shingles are
+compared by 64-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,21 +25,18 @@ from xxhash import xxh3_128_digest
 
 from hearthbook.errors import ConfigError
 from hearthbook.llm import arrays
+from hearthbook.llm.cells import all_links, connecting_links, share_of
 from hearthbook.llm.census import UPPER_COUNTS, Answer, Census
 from hearthbook.llm.columns import spare_name
-from hearthbook.llm.components import smallest_reachable
-from hearthbook.llm.divide_skip import InvertedLists
-from hearthbook.llm.joins import identified, lookup, stored, with_results, with_totals
+from hearthbook.llm.components import with_roots
+from hearthbook.llm.joins import identified, lookup, stored, with_results
 from hearthbook.llm.words import NOT_SPACE, Words, occurrences
 from hearthbook.workspace import materialize_outcome
 
-# A cell holds about this many shingles. Each document counts for some more, which also bounds their number.
-CELL_SHINGLES = 400_000
-DOCUMENT_WEIGHT = 512
-
 # `shared` has the shingles that other documents have too, rarest first; a link needs one of the first `n_rarest`.
 SETS = "doc_id long, text_hash long, n_shingles long, twins binary, shared array<long>, n_rarest int, anchor long"
-LINKS = "twins binary, node long, other long, n_links long"
+
+LinkSearch = Callable[[DataFrame, int], DataFrame]
 
 
 def jaccard_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -55,7 +49,7 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     share an id are compared separately, but their components may be fused, as ids name them. A row without an id takes
     no part and gets nulls. An empty table stays empty; other columns pass through unless a result has their name.
     """
-    return with_results(docs, _linked_documents(docs, shingle_words, percent))
+    return with_results(docs, _linked_documents(docs, shingle_words, percent, all_links))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -64,27 +58,26 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     Of repeated rows one stays. Rows without an id or without words link with nothing, so all of them stay.
     """
     first, number = spare_name(), spare_name()
-    linked = _linked_documents(docs, shingle_words, percent).where("n_links > 0")
+    linked = _linked_documents(docs, shingle_words, percent, connecting_links).where("n_links > 0")
     marked = with_results(docs, linked.select("doc_id", "text_hash", F.expr("doc_id = component_id").alias(first)))
     repeats = Window.partitionBy("doc_id").orderBy("text")
     firsts = marked.where(F.col(first)).withColumn(number, F.row_number().over(repeats)).where(F.col(number) == 1)
     return marked.where(F.col(first).isNull()).drop(first).union(firsts.drop(first, number))
 
 
-def _linked_documents(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _linked_documents(docs: DataFrame, shingle_words: int, percent: int, search: LinkSearch) -> DataFrame:
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ConfigError("a shingle has at least one word, and the similarity is 1 to 100 percent")
     texts = identified(docs).where("doc_id IS NOT NULL")
-    return materialize_outcome(docs.sparkSession, partial(_link, texts, shingle_words, percent))
+    return materialize_outcome(docs.sparkSession, partial(_link, texts, shingle_words, percent, search))
 
 
-def _link(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _link(texts: DataFrame, shingle_words: int, percent: int, search: LinkSearch) -> DataFrame:
     count, describe = partial(_counted_shingles, shingle_words), partial(_shared_sets, shingle_words, percent)
     sets = stored(Census.sized_for(texts, UPPER_COUNTS).run(texts, count, describe, SETS))
     searched = sets.where("twins IS NOT NULL")
     classes = stored(_one_per_twins(searched))
-    found = stored(_meetings(_cells(classes)).mapInArrow(partial(_search_all, percent), LINKS))
-    linked = lookup(searched, _outcomes(classes, found, percent), "twins", ["doc_id"])
+    linked = lookup(searched, _outcomes(classes, search(classes, percent), percent), "twins", ["doc_id"])
     return linked.unionByName(sets.where("twins IS NULL"), allowMissingColumns=True).select(
         "doc_id",
         "text_hash",
@@ -111,16 +104,11 @@ def _counted_shingles(size: int, block: pa.Table) -> tuple[np.ndarray, np.ndarra
     return hashes, block["doc_id"].to_numpy()[owners]
 
 
-def _share(percent: int, sizes: np.ndarray, of: int = 100) -> np.ndarray:
-    """`percent / of` of the sizes, rounded up."""
-    return -(-percent * sizes // of)
-
-
 def _shared_sets(size: int, percent: int, block: pa.Table, answer: Answer) -> dict:
     hashes, owners = _shingles(size, block["text"])
     counts, bounds = answer(hashes)["count"], np.searchsorted(owners, np.arange(len(block) + 1))
     n_shingles, n_shared = np.diff(bounds), arrays.sums(counts > 1, bounds)
-    n_rarest = n_shared - _share(percent, n_shingles) + 1
+    n_rarest = n_shared - share_of(percent, n_shingles) + 1
     twins, shared, anchors = ([None] * len(block) for _ in range(3))
     for row in np.flatnonzero((n_rarest > 0) & (n_shared > 0)):
         own = slice(bounds[row], bounds[row + 1])
@@ -145,75 +133,9 @@ def _one_per_twins(sets: DataFrame) -> DataFrame:
     return classes.withColumn("n_shared", F.size("shared").cast("long"))
 
 
-def _cells(classes: DataFrame) -> DataFrame:
-    """One row per cell. The documents of one anchor are split over as many cells as their size calls for."""
-    parts = F.ceil(F.sum(F.col("n_shared") + DOCUMENT_WEIGHT) / CELL_SHINGLES).alias("parts")
-    cell = F.xxhash64("anchor", F.pmod(F.xxhash64("twins"), "parts")).alias("cell")
-    members = F.collect_list(F.struct("twins", "node", "copies", "n_shingles", "n_rarest", "shared"))
-    return stored(with_totals(classes, "anchor", ["twins"], parts).groupBy(cell).agg(members.alias("members")))
-
-
-def _meetings(cells: DataFrame) -> DataFrame:
-    """The members of each two cells that meet, as `indexed` and `queries`. A cell meets itself with null queries."""
-    rarest = "array_distinct(flatten(transform(members, member -> slice(member.shared, 1, member.n_rarest))))"
-    postings = cells.select("cell", F.explode(F.expr(rarest)).alias("shingle"))
-    pairs = postings.join(postings.withColumnRenamed("cell", "other"), "shingle").where("cell < other")
-    pairs = stored(pairs.select("cell", "other").distinct())
-    indexed = lookup(pairs, cells.toDF("cell", "indexed"), "cell", ["other"])
-    queries = lookup(pairs, cells.toDF("other", "queries"), "other", ["cell"])
-    within = cells.where("size(members) > 1").selectExpr("members AS indexed")
-    across = indexed.join(queries, ["cell", "other"]).select("indexed", "queries")
-    return across.unionByName(within, allowMissingColumns=True)
-
-
-class _Cell(NamedTuple):
-    twins: pa.Array
-    nodes: np.ndarray
-    copies: np.ndarray
-    sizes: np.ndarray
-    shingles: np.ndarray
-    bounds: np.ndarray
-
-    @classmethod
-    def of(cls, members: pa.StructArray) -> "_Cell":
-        shingles, bounds = arrays.elements_of(members.field("shared"))
-        numbers = [members.field(name).to_numpy() for name in ("node", "copies", "n_shingles")]
-        return cls(members.field("twins"), *numbers, shingles.to_numpy(), bounds)
-
-
-def _search_all(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = []
-        for indexed, queries in zip(batch["indexed"], batch["queries"]):
-            cell = _Cell.of(indexed.values)
-            found.append(_search(percent, cell, _Cell.of(queries.values) if queries.is_valid else cell))
-        yield pa.concat_batches(found)
-
-
-def _search(percent: int, indexed: _Cell, queries: _Cell) -> pa.RecordBatch:
-    """For each member of two cells that has links between them: how many, and the smallest node that they lead to."""
-    cells = [indexed] if queries is indexed else [indexed, queries]
-    nodes = np.concatenate([cell.nodes for cell in cells])
-    n_links, roots, first_query = np.zeros(len(nodes), np.int64), nodes.copy(), len(nodes) - len(queries.nodes)
-    lists = InvertedLists(indexed.shingles, indexed.bounds)
-    with_smallest = _share(percent, queries.sizes + indexed.sizes.min(), 100 + percent)
-    needs = np.maximum(_share(percent, queries.sizes), with_smallest)
-    for query in range(queries is indexed, len(queries.nodes)):
-        shingles = queries.shingles[queries.bounds[query] : queries.bounds[query + 1]]
-        hits, overlaps = lists.search(shingles, int(needs[query]), query if queries is indexed else first_query)
-        hits = hits[100 * overlaps >= percent * (queries.sizes[query] + indexed.sizes[hits] - overlaps)]
-        n_links[hits] += queries.copies[query]
-        n_links[first_query + query] += indexed.copies[hits].sum()
-        joined = np.append(roots[hits], roots[first_query + query])
-        roots[np.isin(roots, joined[joined > joined.min()])] = joined.min()
-    twins = pa.concat_arrays([cell.twins for cell in cells])
-    return pa.record_batch({"twins": twins, "node": nodes, "other": roots, "n_links": n_links}).filter(n_links > 0)
-
-
 def _outcomes(classes: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """The links and component of each class of twins that has any. Twins have just their shared shingles in common."""
     mutual = classes.where(f"copies > 1 AND 100 * n_shared >= {percent} * (2 * n_shingles - n_shared)")
     counts = found.drop("other").unionByName(mutual.selectExpr("twins", "node", "copies - 1 AS n_links"))
     totals = counts.groupBy("twins", "node").agg(F.sum("n_links").alias("n_links"))
-    rooted = totals.join(smallest_reachable(found), "node", "left")
-    return rooted.select("twins", "n_links", F.coalesce("root", "node").alias("component_id"))
+    return with_roots(totals, found).selectExpr("twins", "n_links", "root AS component_id")

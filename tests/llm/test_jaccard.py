@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hearthbook.llm import jaccard
+from hearthbook.llm import cells, jaccard
 from hearthbook.llm.arrays import bounds_of
 from hearthbook.llm.components import smallest_reachable
 from hearthbook.llm.divide_skip import InvertedLists
@@ -35,7 +35,7 @@ def test_components_of_a_long_chain_and_a_star(spark):
 
 @pytest.mark.parametrize(("size", "percent"), [(4, 85), (1, 60)])
 def test_drifting_copies_split_over_many_cells_equal_the_plain_version(spark, monkeypatch, size, percent):
-    monkeypatch.setattr(jaccard, "CELL_SHINGLES", 6000)
+    monkeypatch.setattr(cells, "CELL_SHINGLES", 6000)
     draw, footer = random.Random(size), prose(99, 12).split()
     texts = [prose(seed, draw.randrange(1, 120)).split() + footer for seed in range(12)]
     for _ in range(220):
@@ -44,8 +44,26 @@ def test_drifting_copies_split_over_many_cells_equal_the_plain_version(spark, mo
         words[place : place + draw.randrange(3)] = draw.choices(["THE", "the", f"x{len(texts)}"], k=draw.randrange(3))
         texts.append(words)
     by_id = {key: " ".join(words) for key, words in zip(draw.sample(range(-99, 999), len(texts)), texts)}
-    joined = jaccard.jaccard_join(documents(spark, by_id), size, percent)
-    assert values(joined, *RESULT) == brute_force.jaccard_rows(by_id, size, percent)
+    docs, expected = documents(spark, by_id), brute_force.jaccard_rows(by_id, size, percent)
+    assert values(jaccard.jaccard_join(docs, size, percent), *RESULT) == expected
+    kept = jaccard.drop_near_duplicates(docs, size, percent)
+    assert values(kept, "doc_id") == sorted({component_id for _, _, component_id, _ in expected})
+
+
+def test_dropping_a_large_group_of_near_copies_does_not_compare_all_its_cells(spark, monkeypatch):
+    searches, links = [], cells._links
+
+    def counted(dealt, pairs, percent):
+        searches.append((dealt.count(), pairs.count()))
+        return links(dealt, pairs, percent)
+
+    monkeypatch.setattr(cells, "CELL_SHINGLES", 8000)
+    monkeypatch.setattr(cells, "_links", counted)
+    words = prose(1, 400).split()
+    texts = {n: " ".join([*words[:n], f"edit{n}", *words[n + 1 :]]) for n in range(400)} | {400: prose(2, 400)}
+    assert values(jaccard.drop_near_duplicates(documents(spark, texts)), "doc_id") == [0, 400]
+    n_cells, n_pairs = zip(*searches)
+    assert max(n_cells) > 40 and sum(n_pairs) < 5 * max(n_cells)
 
 
 def test_the_threshold_is_inclusive_and_twins_link_only_if_they_are_similar(spark):
