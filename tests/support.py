@@ -51,6 +51,12 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def selected_parameters(request: pytest.FixtureRequest, name: str) -> list:
+    """The parameter `name` of each selected test that uses the requesting fixture, in that fixture's own module."""
+    tests = [test for test in request.session.items if test.module is request.module]
+    return [test.callspec.params[name] for test in tests if request.fixturename in test.fixturenames]
+
+
 def query_duckdb(folder: Path | str, sql: str) -> tuple[list[str], list[tuple]]:
     """Run a statement alone and on one thread, so that it is executed the same way every time."""
     with _ONE_STATEMENT_AT_A_TIME, duckdb.connect(config={"threads": 1}) as connection:

@@ -24,7 +24,7 @@ from hearthbook.queries import (
 )
 from hearthbook.streaming.runner import replay
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, settings, write_sources
+from tests.support import assert_matches_sql, selected_parameters, settings, write_sources
 
 STATEMENTS = {
     collection.card_load: collection_sql.CARD_LOAD,
@@ -117,9 +117,8 @@ def compare_side_by_side(request, spark, folder):
     def compare(query):
         assert_matches_sql(query(spark, folder), folder, STATEMENTS[query])
 
-    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
     with ThreadPoolExecutor(max_workers=4) as pool:
-        return {query: pool.submit(compare, query) for query in (test.callspec.params["query"] for test in tests)}
+        return {query: pool.submit(compare, query) for query in selected_parameters(request, "query")}
 
 
 @pytest.fixture(scope="module")
