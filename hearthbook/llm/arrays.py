@@ -28,7 +28,11 @@ def share_package(spark: SparkSession) -> None:
 
 
 def with_computed(
-    rows: DataFrame, compute: Callable[..., Mapping[str, object]], schema: str, inputs: Sequence[Column]
+    rows: DataFrame,
+    compute: Callable[..., Mapping[str, object]],
+    schema: str,
+    inputs: Sequence[Column],
+    chunk_size: int = CHUNK_SIZE,
 ) -> DataFrame:
     """Add the columns of `schema`, which `compute` derives from one Arrow array per input, chunk by chunk.
 
@@ -40,7 +44,7 @@ def with_computed(
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in chunks(batch.field(0)):
+            for part in chunks(batch.field(0), chunk_size):
                 found = compute(*batch[part].flatten())
                 columns = [_as_type(found[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
@@ -56,10 +60,10 @@ def _as_type(values: object, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
 
-def chunks(values: pa.Array) -> list[slice]:
-    """Cut strings or lists into runs of about `CHUNK_SIZE` bytes or elements. No value is cut."""
+def chunks(values: pa.Array, size: int = CHUNK_SIZE) -> list[slice]:
+    """Cut strings or lists into runs of about `size` bytes or elements. No value is cut."""
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
-    cuts = np.flatnonzero(np.diff(bounds_of(lengths.fill_null(0).to_numpy())[1:] // CHUNK_SIZE)) + 1
+    cuts = np.flatnonzero(np.diff(bounds_of(lengths.fill_null(0).to_numpy())[1:] // size)) + 1
     return [slice(first, end) for first, end in pairwise([0, *cuts, len(values)])]
 
 

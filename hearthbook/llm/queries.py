@@ -4,13 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.llm import chat, warc
+from hearthbook.llm.alignment import align_tokens
 from hearthbook.llm.decontamination import find_contamination
 from hearthbook.llm.fertility import judge_fertility
+from hearthbook.llm.infill import Infill
 from hearthbook.llm.jaccard import jaccard_join
 from hearthbook.llm.line_quality import LineQualityModel
 from hearthbook.llm.pieces import PieceCodec
 from hearthbook.llm.secrets import BASE_RULES, SecretLedger
 from hearthbook.llm.substrings import remove_repeats
+from hearthbook.llm.token_files import read_tokens, write_tokens
 from hearthbook.llm.toxicity import ToxicityModel
 from hearthbook.llm.training import held_out
 from hearthbook.sources.files import Location
@@ -21,6 +24,8 @@ TOXIC_FROM = 0.5
 GOOD_FROM = 0.3
 # Any run of ASCII white space but a single blank.
 UNEVEN_SPACE = r"\s(?:\s+|(?<! ))"
+# The id that closes each document of a token stream.
+END_ID = 2
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -113,6 +118,34 @@ def fertility_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "script", outside)
 
 
+def infilled_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document is cut for fill-in-the-middle, with digests of its output and of the text rebuilt from it."""
+    infill = Infill()
+    return infill.transform(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How every document's byte-level tokens line up with its SentencePiece tokens, and how usual its links are."""
+    digest = F.expr("IF(groups = '', '', sha2(groups, 256)) AS groups_sha256")
+    aligned = align_tokens(read_table(spark, sf_dir, "documents"), keep=[digest]).documents
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all documents as a compressed token stream, and give each one's place and checksum as it is read back."""
+    folder = scratch_folder(spark)
+    write_tokens(read_table(spark, sf_dir, "documents"), folder, END_ID)
+    return read_tokens(folder, packed=True).selectExpr("doc_id", "start", "n_tokens", "crc32(token_ids) AS ids_crc32")
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, read the windows back, and digest each conversation's turns and the text under its mask.
 

@@ -13,6 +13,7 @@ import tiktoken
 from hearthbook.errors import ConfigError
 from hearthbook.llm.words import TokenMemo
 
+BYTE_LEVEL_BPE = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 # How byte-level vocabularies split a text before merging.

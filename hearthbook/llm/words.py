@@ -24,7 +24,7 @@ def translated(data: np.ndarray, table: bytes) -> np.ndarray:
 # What a word is made of: anything but ASCII white space, or ASCII letters and digits and anything beyond ASCII.
 NOT_SPACE = byte_class(rb"[^\x20\x09-\x0D]")
 LETTERS = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
-_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -90,15 +90,20 @@ def hash_strings(values: pa.Array) -> np.ndarray:
     return _hash_bytes(data, bounds[:-1], np.diff(bounds))
 
 
+def byte_lanes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on as one number, also for a few positions past the end, where all are 0."""
+    return np.ndarray(len(data) + 9, "<u8", np.append(data, np.zeros(16, np.uint8)), strides=1)
+
+
 def _hash_bytes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Hash stretches of `data` in lanes of eight bytes. Most words have just one.
 
     Each lane is mixed with the number of bytes left from there on, so the sum of the lanes depends on their order.
     """
-    lanes = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+    lanes = byte_lanes(data)
 
     def mixed(first: np.ndarray, left: np.ndarray) -> np.ndarray:
-        return combine(combine(lanes[first] & _LOW_BYTES.take(left, mode="clip"), left), left)
+        return combine(combine(lanes[first] & LOW_BYTES.take(left, mode="clip"), left), left)
 
     hashes, long = mixed(starts, sizes), np.flatnonzero(sizes > 8)
     counts = (sizes[long] - 1) // 8

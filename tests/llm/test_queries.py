@@ -1,6 +1,8 @@
 """The ready-made queries on the sample tables, against plain versions and held-out labels."""
 
 import hashlib
+import struct
+import zlib
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +10,7 @@ import sentencepiece
 
 from hearthbook.llm import queries
 from hearthbook.llm.vocabularies import PIECE_MODEL, tokenizer_file
-from tests.llm import brute_force
+from tests.llm import brute_force, plain_tokens
 from tests.llm.brute_force import sha256
 from tests.support import values
 
@@ -94,3 +96,25 @@ def test_classifiers_get_both_classes_of_held_out_documents_right(spark, data_di
     for wanted in (0, 1):
         right = [row.predicted == wanted for row in rows if row.held_out and truth.get(row.doc_id) == wanted]
         assert sum(right) >= 0.9 * len(right) > 0
+
+
+def test_infilled_texts(spark, folder, texts):
+    cuts = {key: plain_tokens.infill(key, text) for key, text in texts.items()}
+    expected = [(key, *cut[:-1], sha256(cut[-1]), sha256(texts[key] or "")) for key, cut in cuts.items()]
+    assert values(queries.infilled_texts(spark, folder)) == expected
+
+
+def test_token_alignments(spark, data_dir):
+    texts = column_by_id(data_dir / "sf0.001", "documents", "text")
+    measures, _ = plain_tokens.alignment(list(texts.values()))
+    expected = [(key, *counts, groups and sha256(groups)) for key, (*counts, groups) in zip(texts, measures)]
+    assert values(queries.token_alignments(spark, data_dir / "sf0.001")) == expected
+
+
+def test_stored_tokens(spark, folder, texts):
+    expected, start = [], 0
+    for key, text in texts.items():
+        ids = [*plain_tokens.byte_level(special_tokens=True).encode(text or "", add_special_tokens=False).ids, 2]
+        expected.append((key, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))))
+        start += len(ids)
+    assert values(queries.stored_tokens(spark, folder)) == expected
