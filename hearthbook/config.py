@@ -9,7 +9,7 @@ from typing import Any
 
 from hearthbook.errors import ConfigError
 
-MAX_ROUNDS = 400
+MAX_ROUNDS, MAX_DEPTH = 400, 10
 
 
 @dataclass(frozen=True)
@@ -53,18 +53,30 @@ class ModelParams:
         rounds: How many fitting rounds are run. Training tries sizes up to this and keeps the best.
         smoothing: How many examples a feature value needs to be trusted halfway.
         name_features: Features that hold merchant names. Their words are used too, for names never seen before.
+        depth: How many splits each of the `BoostedTrees` may make in a row.
+        learning_rate: The weight of every tree after the first.
+        folds: Into how many folds examples are dealt, so that the trees see class shares of the other folds only.
+        combinations: How many pairs of features may get class shares of their own for the trees.
     """
 
     kind: str = "CountMixture"
     rounds: int = 5
     smoothing: float = 1.0
     name_features: Sequence[str] = ("normalized",)
+    depth: int = 3
+    learning_rate: float = 0.3
+    folds: int = 5
+    combinations: int = 3
 
     def __post_init__(self) -> None:
         if not 1 <= self.rounds <= MAX_ROUNDS:
             raise ConfigError(f"model.rounds must lie between 1 and {MAX_ROUNDS}")
         if self.smoothing <= 0:
             raise ConfigError("model.smoothing must be above 0")
+        if not (1 <= self.depth <= MAX_DEPTH and 0 < self.learning_rate <= 1):
+            raise ConfigError(f"model.depth must lie between 1 and {MAX_DEPTH}, and model.learning_rate in (0, 1]")
+        if self.folds < 2 or self.combinations < 0:
+            raise ConfigError("model.folds must be at least 2, and model.combinations at least 0")
 
 
 @dataclass(frozen=True)

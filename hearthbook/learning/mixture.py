@@ -27,15 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FractionalType, StructType
 
 from hearthbook.config import ModelParams, read_section
-from hearthbook.errors import InputError
 from hearthbook.functions.columns import array_literal
+from hearthbook.learning.classifier import Classifier, count_classes
 from hearthbook.operators.keyed import join_salted, value_counts
 from hearthbook.operators.rows import require_columns, with_costly_column
 from hearthbook.schemas import DOUBLE, FLOAT, INT, LONG, TEXT, record
 from hearthbook.sources.files import Location
-from hearthbook.workspace import collect_bounded, job_scratch, materialize
+from hearthbook.workspace import job_scratch, materialize
 
-MAX_CLASSES = 10_000
 # A signal whose measured spreads take no more than this is broadcast. A larger one is joined with salt.
 BROADCAST_BYTES = 8 * 2**20
 
@@ -58,7 +57,7 @@ class Signal(NamedTuple):
 
 
 @dataclass(frozen=True)
-class CountMixture:
+class CountMixture(Classifier):
     """A fitted model.
 
     `history` holds the weights after each round, and predictions use the last. The first weight is that of the
@@ -77,12 +76,8 @@ class CountMixture:
 
     @classmethod
     def fit(cls, examples: DataFrame, label: str, features: Sequence[str], params: ModelParams) -> "CountMixture":
-        """Fit on `examples`. They are read several times, so pass a stored table rather than a long plan."""
         examples = examples.selectExpr(f"`{label}` AS _label", *features).where("_label IS NOT NULL")
-        counted = sorted(collect_bounded(examples.groupBy("_label").count(), MAX_CLASSES, "classes"))
-        if not counted:
-            raise InputError("there are no examples to learn from")
-        classes, class_counts = (list(column) for column in zip(*counted))
+        classes, class_counts = count_classes(examples, "_label")
         signals = _signals(StructType(examples.schema.fields[1:]), params)
         examples = examples.selectExpr(f"int(array_position({_array(classes, 'L')}, _label)) - 1 AS _class", *features)
 
@@ -97,19 +92,12 @@ class CountMixture:
         return replace(model, history=history[1:])
 
     def at_size(self, rounds: int) -> "CountMixture":
-        """The model as it was after fewer rounds."""
         return replace(self, params=replace(self.params, rounds=rounds), history=self.history[:rounds])
 
     def varies(self, feature: str) -> bool:
-        """Whether the model has seen more than one value of a feature."""
         return any(self.sizes[n - 1][0] > 1 for n in self._numbers_of(feature))
 
     def with_evidence(self, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
-        """Add the spreads of those features that `rows` has, in working columns, unless they are there already.
-
-        Predictions do this themselves. Doing it earlier, on a table of distinct merchant texts, spares the single rows
-        those joins. Frequent values are counted in `like`, a cheaper plan for the same rows, if it has the feature.
-        """
         pending = [n for n in self._numbers if f"_trust{n}" not in rows.columns]
         features = dict.fromkeys(self.signals[n - 1].feature for n in sorted(pending, key=self._is_small))
         joined = rows
@@ -118,16 +106,13 @@ class CountMixture:
         return joined
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add `model_class` and `model_probability`. Among equally probable classes the lowest wins."""
         answered = self._answer(rows, [self.params.rounds])
         return answered.select(*self._given_columns(rows), "model_class", "model_probability")
 
     def predict_by_size(self, rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
-        """Repeat each row for every size in `rounds`, with the `model_class` of the model of that size."""
         return self._answer(rows, sizes).selectExpr(*self._given_columns(rows), "_rounds AS rounds", "model_class")
 
     def likeliest_classes(self, rows: DataFrame, count: int) -> DataFrame:
-        """Repeat each row for its `count` most probable classes, each with `place`, `class_id` and `probability`."""
         per_class = f"transform({_array(self.classes, 'L')}, (class_id, k) -> struct(-({self._mass('k')}), class_id))"
         return (
             self._weigh(rows, [self.params.rounds])
@@ -141,11 +126,6 @@ class CountMixture:
         )
 
     def attribute(self, rows: DataFrame, other_classes: Sequence[Column] = ()) -> DataFrame:
-        """Predict, and repeat each row for every trained `class_id` among its `model_class` and `other_classes`.
-
-        Each gets its probability as `score`, the `base_value` of its class and a `<feature>_effect` per feature.
-        The effects are exact: added to the base value, they give the score.
-        """
 
         def effect(feature: str) -> str:
             pushes = [f"coalesce(_say{n} * (_shares{n}[_k] - base_value), 0)" for n in self._numbers_of(feature)]
@@ -167,20 +147,6 @@ class CountMixture:
             )
         )
 
-    def explain(self, rows: DataFrame) -> DataFrame:
-        """Predict, and repeat each row for every `feature` with its `feature_value` and its `contribution`.
-
-        Added to the predicted class's `base_probability`, the contributions give `model_probability`.
-        """
-        lines = ", ".join(f"'{name}', string(`{name}`), `{name}_effect`" for name in self.features)
-        return self.attribute(rows).selectExpr(
-            *self._given_columns(rows),
-            "model_class",
-            "score AS model_probability",
-            "base_value AS base_probability",
-            f"stack({len(self.features)}, {lines}) AS (feature, feature_value, contribution)",
-        )
-
     def save(self, folder: Location) -> None:
         self.spreads.write.partitionBy("signal").parquet((folder / "spreads").path)
         lists = ("features", "signals", "sizes", "classes", "class_counts", "history")

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from hearthbook.config import Config
 from hearthbook.errors import ConfigError, InputError
+from hearthbook.learning.boosting import BoostedTrees
+from hearthbook.learning.classifier import Classifier
 from hearthbook.learning.mixture import CountMixture
 from hearthbook.operators.evaluation import overall_scores
 from hearthbook.operators.examples import LABEL
 from hearthbook.workspace import materialize
 
-# The learners that `model.kind` can name. Another one needs the public methods of `CountMixture`.
-MODEL_KINDS = {"CountMixture": CountMixture}
-
-Model = CountMixture
+# The learners that `model.kind` can name.
+MODEL_KINDS: dict[str, type[Classifier]] = {"CountMixture": CountMixture, "BoostedTrees": BoostedTrees}
 
 
 class SizeScore(NamedTuple):
@@ -28,18 +28,18 @@ class SizeScore(NamedTuple):
 SIZE_SCORE_TYPE = "struct<rounds int, weighted_f1 double, accuracy double>"
 
 
-def model_kind(name: str) -> type[Model]:
+def model_kind(name: str) -> type[Classifier]:
     if name not in MODEL_KINDS:
         raise ConfigError(f"unknown model kind {name!r}; known are {sorted(MODEL_KINDS)}")
     return MODEL_KINDS[name]
 
 
-def fit_model(examples: DataFrame, config: Config) -> Model:
+def fit_model(examples: DataFrame, config: Config) -> Classifier:
     """Learn the label of stored examples from the configured features."""
     return model_kind(config.model.kind).fit(examples, LABEL, config.training.features, config.model)
 
 
-def score_sizes(model: Model, held_out: DataFrame) -> list[SizeScore]:
+def score_sizes(model: Classifier, held_out: DataFrame) -> list[SizeScore]:
     """Score the model at each of its first five sizes, then at doubling ones and at its last, in one pass."""
     last = model.params.rounds
     sizes = sorted({size for size in (1, 2, 3, 4, *(5 * 2**step for step in range(7)), last) if size <= last})
@@ -56,7 +56,17 @@ def best_size(scores: Sequence[SizeScore]) -> int:
     return min(scores, key=lambda score: (-score.weighted_f1, score.rounds)).rounds
 
 
-def feature_importance(model: Model, rows: DataFrame) -> DataFrame:
+def first_and_last_answers(model: Classifier, rows: DataFrame) -> DataFrame:
+    """Replace the features of rows with unique ids by the model's `rounds`, its `first_class` and its `model_class`."""
+    answers = model.predict_by_size(rows, sorted({1, model.params.rounds}))
+    return answers.groupBy(*[name for name in rows.columns if name not in model.features]).agg(
+        F.expr("max(rounds) AS rounds"),
+        F.expr("min_by(model_class, rounds) AS first_class"),
+        F.expr("max_by(model_class, rounds) AS model_class"),
+    )
+
+
+def feature_importance(model: Classifier, rows: DataFrame) -> DataFrame:
     """Each feature's percentage of all that moved the model's predictions on `rows`, and its `place` by that.
 
     If nothing moved them, as with a single class, the features that have several values share equally; if there are
@@ -81,14 +91,14 @@ def feature_importance(model: Model, rows: DataFrame) -> DataFrame:
     )
 
 
-def class_attributions(model: Model, examples: DataFrame, class_id: int) -> DataFrame:
+def class_attributions(model: Classifier, examples: DataFrame, class_id: int) -> DataFrame:
     """Each feature's effect on an example's probability of `class_id`, of its label and of the model's answer."""
     effects = [f"{name}_effect" for name in model.features]
     attributed = model.attribute(examples, [F.lit(class_id), F.col(LABEL)])
     return attributed.select("id", "class_id", LABEL, "model_class", "score", "base_value", *effects)
 
 
-def disagreement(one: Model, other: Model, rows: DataFrame) -> DataFrame:
+def disagreement(one: Classifier, other: Classifier, rows: DataFrame) -> DataFrame:
     """One row that tells on how many of the `scored_count` rows two models give different classes."""
     first_answers = one.predict(rows).withColumnRenamed("model_class", "first_class").drop("model_probability")
     return other.predict(materialize(first_answers)).selectExpr(

@@ -9,7 +9,8 @@ from typing import Any, NamedTuple
 
 from hearthbook.config import Config
 from hearthbook.errors import NotFoundError
-from hearthbook.learning.models import Model, model_kind
+from hearthbook.learning.classifier import Classifier
+from hearthbook.learning.models import model_kind
 from hearthbook.sources.files import Location, VersionLog
 
 
@@ -36,7 +37,7 @@ class ModelRegistry:
 
     location: Location
 
-    def register(self, model: Model, config: Config, dataset_id: str | None = None) -> Registration:
+    def register(self, model: Classifier, config: Config, dataset_id: str | None = None) -> Registration:
         """Store a model. It becomes the latest only once it is written in full."""
         params = json.dumps(asdict(model.params), sort_keys=True)
         artifact_id = hashlib.sha256(params.encode()).hexdigest()
@@ -70,7 +71,7 @@ class ModelRegistry:
             raise NotFoundError(f"no model is registered in {self.location.path}; train one first")
         return Registration(**log.read(number))
 
-    def load(self, location: str | None = None) -> Model:
+    def load(self, location: str | None = None) -> Classifier:
         """The model stored at `location`, or the latest one."""
         folder = Location(self.location.spark, location or self.latest().location)
         if not (folder / "model.json").exists():

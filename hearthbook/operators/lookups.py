@@ -9,6 +9,8 @@ from hearthbook.operators.rules import RuleBook
 
 # What the model sees in place of a null text feature.
 MISSING = "MISSING"
+# The features that together tell merchants apart.
+MERCHANT = ("normalized", "type")
 
 
 @dataclass(frozen=True)

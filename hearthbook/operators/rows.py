@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthbook.errors import InputError
+from hearthbook.functions.columns import array_literal
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -14,6 +15,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
+def constant_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]], row_type: str) -> DataFrame:
+    """A few figures that the driver holds, such as a job's scores, as a table of one partition."""
+    return spark.range(1, numPartitions=1).select(F.inline(array_literal(rows, row_type)))
+
+
 def require_columns(rows: DataFrame, columns: Iterable[str]) -> None:
     """Refuse input that lacks any of `columns`."""
     if missing := [name for name in columns if name not in rows.columns]:

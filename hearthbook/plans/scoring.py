@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.config import Config, Scoring
 from hearthbook.errors import QualityError
-from hearthbook.learning.models import Model
+from hearthbook.learning.classifier import Classifier
 from hearthbook.operators.examples import SCORING_COLUMNS, scoring_extract
 from hearthbook.operators.features import with_features
 from hearthbook.operators.lookups import Lookups
@@ -24,7 +24,7 @@ from hearthbook.workspace import job_scratch, materialize
 class Scorer:
     """A model with the configuration that it was trained under, so that it is served the same features."""
 
-    model: Model
+    model: Classifier
     config: Config
 
     @classmethod

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from hearthbook.config import Config
 from hearthbook.errors import InputError, NotFoundError
-from hearthbook.learning.models import Model, SizeScore, best_size, feature_importance, fit_model, score_sizes
+from hearthbook.learning.classifier import Classifier
+from hearthbook.learning.models import SIZE_SCORE_TYPE, SizeScore, best_size, feature_importance, fit_model, score_sizes
 from hearthbook.learning.registry import Registration
-from hearthbook.operators import evaluation, examples
+from hearthbook.operators import evaluation, examples, leakage
 from hearthbook.operators.examples import LABEL, NO_LABEL, TRAIN, VALIDATION
 from hearthbook.operators.features import with_features
 from hearthbook.operators.predictions import fuse_with_rules
+from hearthbook.operators.rows import constant_rows
 from hearthbook.periods import Period, resolve_period
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.workspace import job_scratch, materialize, materialized, run_together
@@ -36,7 +38,7 @@ class TrainingRun:
 
     examples: DataFrame
     sizes: list[SizeScore]
-    validated: Model
+    validated: Classifier
     registration: Registration
 
 
@@ -88,20 +90,36 @@ def train_on_examples(
 
     With `reports`, the validation results are written to the tables under `model_reports/<version>/`.
     """
-    validation = subset(prepared, VALIDATION)
-    grown = fit_model(subset(prepared, TRAIN), config)
-    sizes = score_sizes(grown, validation)
-    validated = grown.at_size(best_size(sizes))
+    validated, sizes = choose_size(prepared, config)
     final_config = replace(config, model=validated.params)
     actions = [partial(fit_model, prepared, final_config)]
     if reports:
-        actions.append(partial(_write_reports, validated, validation, warehouse))
+        actions.append(partial(_write_reports, validated, sizes, subset(prepared, VALIDATION), warehouse))
     final = run_together(warehouse.spark, *actions)[0]
     return TrainingRun(prepared, sizes, validated, warehouse.models.register(final, final_config, dataset_id))
 
 
+def choose_size(prepared: DataFrame, config: Config) -> tuple[Classifier, list[SizeScore]]:
+    """Grow a model on the train rows, and return it at the size that is best on the others, with every size's score."""
+    grown = fit_model(subset(prepared, TRAIN), config)
+    sizes = score_sizes(grown, subset(prepared, VALIDATION))
+    return grown.at_size(best_size(sizes)), sizes
+
+
+def run_trial(prepared: DataFrame, warehouse: Warehouse, config: Config, name: str) -> Classifier:
+    """Try out a learner or a labelling without registering anything. Each size's score goes to `trials/<name>`."""
+    validated, sizes = choose_size(prepared, config)
+    warehouse.table(f"trials/{name}").replace(_size_report(sizes, warehouse))
+    return validated
+
+
+def _size_report(sizes: list[SizeScore], warehouse: Warehouse) -> DataFrame:
+    scores = constant_rows(warehouse.spark, map(SizeScore._asdict, sizes), SIZE_SCORE_TYPE)
+    return scores.withColumn("chosen", F.col("rounds") == best_size(sizes))
+
+
 @job_scratch()
-def _write_reports(model: Model, validation: DataFrame, warehouse: Warehouse) -> None:
+def _write_reports(model: Classifier, sizes: list[SizeScore], validation: DataFrame, warehouse: Warehouse) -> None:
     """Evaluate the model with the class rules applied, under the version that its refit is about to get."""
     folder, categories = f"model_reports/{warehouse.models.next_version()}", warehouse.categories
 
@@ -113,6 +131,7 @@ def _write_reports(model: Model, validation: DataFrame, warehouse: Warehouse) ->
     with materialized(fused.selectExpr("id", *model.features, *outcome)) as cases:
         run_together(
             warehouse.spark,
+            lambda: write("sizes", _size_report(sizes, warehouse)),
             lambda: write("coverage", evaluation.overall_coverage(cases)),
             lambda: write("classification_report", evaluation.classification_report(cases)),
             lambda: write("confusion_matrix", evaluation.confusion_matrix(cases, categories)),
@@ -128,7 +147,7 @@ def compare_feature_sets(prepared: DataFrame, warehouse: Warehouse, configs: Map
     its classification report on the validation rows is written to `feature_sets/<name>`.
     """
 
-    def try_out(name: str, config: Config) -> tuple[Model, DataFrame]:
+    def try_out(name: str, config: Config) -> tuple[Classifier, DataFrame]:
         model = fit_model(subset(prepared, TRAIN), config)
         answers = materialize(model.predict(prepared).select("id", LABEL, "subset", "model_class"))
         cases = subset(answers, VALIDATION).selectExpr(f"{LABEL} AS true_class", "model_class AS predicted_class")
@@ -143,6 +162,19 @@ def compare_feature_sets(prepared: DataFrame, warehouse: Warehouse, configs: Map
     return compared
 
 
+@job_scratch()
+def audit_split(warehouse: Warehouse, period: Period, config: Config = Config()) -> DataFrame:
+    """Compare the validation rows of the split that training would use with its train rows.
+
+    The findings per example go to `split_audit/examples` and are returned, and their shares to `split_audit/shares`.
+    """
+    features, audit = config.training.features, warehouse.table("split_audit/examples")
+    watched = [name for name in leakage.TEXT_FEATURES if name in features]
+    audit.replace(leakage.audit_split(period_examples(warehouse, period, config), features, watched))
+    warehouse.table("split_audit/shares").replace(leakage.finding_shares(audit.read()))
+    return audit.read()
+
+
 @job_scratch()
 def backtest(warehouse: Warehouse, last_training_day: date, config: Config = Config()) -> DataFrame:
     """Fit on the labelled rows billed through a day, and answer for those billed after it.

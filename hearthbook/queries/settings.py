@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timezone
 
+from hearthbook.config import Config, ModelParams
 from hearthbook.periods import resolve_period
 
 REPORT_DAY = date(2024, 6, 20)
@@ -15,6 +16,7 @@ TRAINING_START, TRAINING_MONTHS = date(2020, 1, 1), 43
 TRAINING_PERIOD = resolve_period(TRAINING_START, TRAINING_MONTHS)
 NEWEST_EXAMPLES = 1000
 BACKTEST_AFTER = date(2022, 2, 1)
+TREE_CONFIG = Config(model=ModelParams(kind="BoostedTrees", rounds=20, depth=2))
 
 SCORING_START, SCORING_MONTHS = date(2023, 8, 1), 5
 SCORING_TODAY = date(2024, 2, 14)

@@ -1,11 +1,13 @@
 """Intermediate results that outlive lost executors, and running independent writes side by side."""
 
+import os
 import re
 import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -92,6 +94,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from where this process found it, in case it is not installed."""
+    root, environment = str(Path(__file__).resolve().parents[1]), spark.sparkContext.environment
+    folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
+    if root not in folders:
+        environment["PYTHONPATH"] = os.pathsep.join([*folders, root])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
