@@ -9,6 +9,9 @@ from hearthbook.schemas import INT, LONG, TEXT, record
 
 REJECTS = record(source=TEXT, run_id=LONG, item=TEXT, position=INT, reason=TEXT, content=TEXT)
 REJECT_KEY = ("source", "run_id", "item", "position", "reason")
+# The same for runs that are known by the path of their file.
+FILE_REJECTS = record(source=TEXT, path=TEXT, item=TEXT, position=INT, reason=TEXT, content=TEXT)
+FILE_REJECT_KEY = ("path", "item", "position", "reason")
 
 # Why a transaction or a balance is set aside: the first of these kinds of value that it needs and lacks.
 # A run is set aside for its 'start_date', as 'unreadable' if it is no JSON, or as 'unusable' if it is the wrong JSON.

@@ -81,6 +81,7 @@ PROVIDER_RESPONSES = record(record(fetch_id=LONG, fetched_at=TIMESTAMP, provider
 MODEL_SCORES = record(transaction_id=TEXT, class_id=LONG, probability=DOUBLE, scored_at=TIMESTAMP)
 HOUSEHOLD_ACCOUNTS = record(account_number=TEXT, household_id=LONG, holder=TEXT)
 CATEGORIES = record(id=LONG, category=TEXT, theme=TEXT)
+CATEGORY_KINDS = record(category_id=LONG, kind=TEXT)
 DOMAIN_RULES = record(rule_id=LONG, rule_set=TEXT, term=TEXT, replacement=TEXT, category_id=LONG)
 EMBEDDINGS = record(vec_id=LONG, embedding=ArrayType(FLOAT), label=INT)
 

@@ -1,22 +1,28 @@
 """The input tables, bound by name."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hearthbook import schemas
-from hearthbook.errors import ConfigError
+from hearthbook.errors import ConfigError, InputError, NotFoundError
 from hearthbook.operators.enrichment import Answers
 from hearthbook.operators.lookups import Lookups
+from hearthbook.operators.rows import require_columns
 from hearthbook.operators.rules import RuleBook
 from hearthbook.sources.files import Location
+from hearthbook.sources.table import IN_CATALOG
 
 SOURCE_SCHEMAS = {
     "bank_balance": schemas.BALANCES,
     "bank_scrapes": schemas.BANK_RUNS,
     "card_scrapes": schemas.CARD_RUNS,
     "categories": schemas.CATEGORIES,
+    "category_kinds": schemas.CATEGORY_KINDS,
     "clean_transactions": schemas.CLEAN_TRANSACTIONS,
     "credit_transaction": schemas.LEDGER,
     "domain_rules": schemas.DOMAIN_RULES,
@@ -29,21 +35,46 @@ SOURCE_SCHEMAS = {
 }
 
 
+def read_relation(spark: SparkSession, name: str, schema: StructType) -> DataFrame:
+    """The columns of `schema` of a table or view in Spark's catalog. It is refused if one is missing or unfit."""
+    try:
+        relation = spark.table(name)
+    except AnalysisException as error:
+        raise NotFoundError(f"{name!r} is no readable table or view") from error
+    require_columns(relation, schema.names)
+    try:
+        return relation.to(schema)
+    except AnalysisException as error:
+        raise InputError(f"the columns of {name} do not fit {schema.simpleString()}") from error
+
+
 @dataclass(frozen=True)
 class Catalog:
-    """A read-only folder in which each table is a Parquet file or folder called `<name>.parquet`."""
+    """A read-only folder in which each table is a Parquet file or folder called `<name>.parquet`.
+
+    `bindings` takes some tables from Spark's catalog instead, by mapping their names to those of tables or views.
+    """
 
     spark: SparkSession
     folder: str
+    bindings: Mapping[str, str] = field(default_factory=dict)
 
     def location(self, name: str) -> Location:
         return Location(self.spark, str(self.folder)) / f"{name}.parquet"
 
+    def address(self, name: str) -> str | None:
+        """Where a table is, in the form that `Table.starts_from` takes, or None if there is no such table."""
+        if name in self.bindings:
+            return IN_CATALOG + self.bindings[name]
+        return self.location(name).uri() if self.location(name).exists() else None
+
     def table(self, name: str, like: str | None = None) -> DataFrame:
         """Read a table with its declared schema, or with that of the known table `like`."""
         kind = like or name
         if kind not in SOURCE_SCHEMAS:
             raise ConfigError(f"unknown source table {kind!r}; known are {sorted(SOURCE_SCHEMAS)}")
+        if name in self.bindings:
+            return read_relation(self.spark, self.bindings[name], SOURCE_SCHEMAS[kind])
         return self.spark.read.schema(SOURCE_SCHEMAS[kind]).parquet(self.location(name).required().path)
 
     @cached_property

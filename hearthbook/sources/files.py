@@ -37,6 +37,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def required(self) -> "Location":
         """This location, which must exist."""
         if not self.exists():

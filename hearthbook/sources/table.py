@@ -17,6 +17,8 @@ from hearthbook.operators.rows import no_rows
 from hearthbook.sources.files import Location, VersionLog
 
 _DATA = "data/"
+# What marks first content as the name of a table or view in Spark's catalog, instead of a path.
+IN_CATALOG = "catalog:"
 
 
 class Batch(NamedTuple):
@@ -31,7 +33,9 @@ class Batch(NamedTuple):
 
 
 @dataclass(frozen=True)
-class _Version:
+class Version:
+    """What a version file says."""
+
     number: int = 0
     schema: dict[str, Any] | None = None
     key: Sequence[str] = ()
@@ -40,6 +44,15 @@ class _Version:
     # Whole folders, and the remaining files of folders that are partly superseded.
     paths: list[str] = field(default_factory=list)
     last_batches: dict[str, Sequence[Any]] = field(default_factory=dict)
+    # Of a bucketed table: its number of buckets, its bucketed writes, and those of them that replace earlier rows.
+    buckets: int = 0
+    changes: Sequence[str] = ()
+    upserts: Sequence[str] = ()
+
+    @classmethod
+    def latest(cls, location: Location) -> "Version":
+        log = VersionLog(location)
+        return cls(**log.read(number)) if (number := log.latest_number()) else cls()
 
     def holds(self, batch: Batch | None) -> bool:
         if batch is None or batch.stream not in self.last_batches:
@@ -66,8 +79,8 @@ class Table:
         key: The columns that identify a row for `insert_new` and `upsert`.
         partition_by: The columns by which the files are laid out.
         sort_by: The columns by which each file is sorted, so that a filter on them skips most of its pages.
-        starts_from: Existing Parquet data that is the table's first content. It is read in place, and columns
-            that it lacks are null.
+        starts_from: Existing Parquet data, or a relation `IN_CATALOG`, that is the table's first content. It is read
+            in place, and columns that it lacks are null.
     """
 
     location: Location
@@ -77,12 +90,14 @@ class Table:
     sort_by: Sequence[str] = ()
     starts_from: str | None = None
 
+    is_bucketed = False
+
     @classmethod
     def open(cls, location: Location) -> "Table":
         """The table that was written at a location, with the columns, key and layout that it was written with."""
-        version = cls(location)._current()
-        if not version.number:
-            raise NotFoundError(f"no table is stored at {location.path}")
+        version = Version.latest(location)
+        if not version.number or bool(version.buckets) != cls.is_bucketed:
+            raise NotFoundError(f"no {'bucketed ' * cls.is_bucketed}table is stored at {location.path}")
         return cls(location, StructType.fromJson(version.schema), version.key, version.partition_by, version.sort_by)
 
     def exists(self) -> bool:
@@ -97,14 +112,11 @@ class Table:
 
     def matching(self, rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
         """The stored rows that agree with one of `rows` in `columns`, by default in the key. `rows` is read twice."""
-        columns = columns or self.key
-        return join_on(sifted(self.read(), rows, columns), rows.select(*columns), columns, "left_semi")
+        return having_keys(self.read(), rows, columns or self.key)
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` whose key is not stored. Their keys are read twice."""
-        if not self.exists():
-            return rows
-        return rows.join(sifted(self.read().select(*self.key), rows, self.key).distinct(), list(self.key), "left_anti")
+        return lacking_keys(rows, sifted(self.read(), rows, self.key), self.key) if self.exists() else rows
 
     def append(
         self, rows: DataFrame, batch: Batch | None = None, check: Callable[[DataFrame], None] | None = None
@@ -165,13 +177,13 @@ class Table:
         files = self._files(sorted(in_use - set(paths)), self.read().schema) - set(paths)
         return [self._path(path) for path in sorted(folders | files)]
 
-    def _current(self) -> _Version:
-        log = VersionLog(self.location)
-        if number := log.latest_number():
-            return _Version(**log.read(number))
-        return _Version(paths=[Location(self.location.spark, self.starts_from).uri()] if self.starts_from else [])
+    def _current(self) -> Version:
+        version, first = Version.latest(self.location), self.starts_from
+        if version.number or not first:
+            return version
+        return Version(paths=[first if first.startswith(IN_CATALOG) else Location(self.location.spark, first).uri()])
 
-    def _commit(self, version: _Version, schema: StructType, batch: Batch | None = None) -> None:
+    def _commit(self, version: Version, schema: StructType, batch: Batch | None = None) -> None:
         batches = version.last_batches | ({batch.stream: batch} if batch else {})
         layout = {"key": self.key, "partition_by": self.partition_by, "sort_by": self.sort_by}
         # Parquet is always read back as nullable, whatever was known about the rows when they were written.
@@ -204,6 +216,9 @@ class Table:
     def _path(self, listed: str) -> str:
         return (self.location / listed).path if listed.startswith(_DATA) else listed
 
+    def _locations(self, paths: list[str]) -> list[Location]:
+        return [Location(self.location.spark, self._path(path)) for path in paths if not path.startswith(IN_CATALOG)]
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.schema.names).to(self.schema) if self.schema else rows
 
@@ -217,11 +232,24 @@ class Table:
     def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
         if not paths:
             return no_rows(self.location.spark, schema)
+        if paths[0].startswith(IN_CATALOG):
+            relation = self.location.spark.table(paths[0].removeprefix(IN_CATALOG))
+            return relation.to(schema).union(self._scan(paths[1:], schema))
         reader, located = self.location.spark.read.schema(schema), [self._path(path) for path in paths]
         if not self.partition_by:
             return reader.parquet(*located)
         return reader.option("basePath", self._path(_DATA)).parquet(*located).select(schema.names)
 
 
+def having_keys(stored: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Those of `stored` that agree with one of `rows` in `columns`. Only they and a few others are shuffled."""
+    return join_on(sifted(stored, rows, columns), rows.select(*columns), columns, "left_semi")
+
+
+def lacking_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Those of `rows` whose key none of `stored` has."""
+    return rows.join(stored.select(*key).distinct(), list(key), "left_anti")
+
+
 def _folder_of(path: str) -> str:
     return _DATA + path.removeprefix(_DATA).partition("/")[0]

@@ -11,7 +11,8 @@ from hearthbook import schemas
 from hearthbook.learning.registry import ModelRegistry
 from hearthbook.operators import bank, cards, enrichment, issuer, mart, predictions, rejects, transactions
 from hearthbook.operators.lookups import Lookups
-from hearthbook.schemas import LONG, TEXT, TIMESTAMP, record
+from hearthbook.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, record
+from hearthbook.sources.bucketed import BucketedTable, open_table
 from hearthbook.sources.catalog import Catalog
 from hearthbook.sources.datasets import DatasetStore
 from hearthbook.sources.files import Location
@@ -19,6 +20,19 @@ from hearthbook.sources.table import Table
 from hearthbook.workspace import scratch_folder
 
 RUN_LOG = record(source=TEXT, scrape_id=LONG, scraped_at=TIMESTAMP, status=TEXT, problem=TEXT)
+COLLECTOR_FILES = record(
+    path=TEXT,
+    modified_at=TIMESTAMP,
+    source=TEXT,
+    scrape_id=LONG,
+    scraped_at=TIMESTAMP,
+    byte_count=LONG,
+    status=TEXT,
+    invalid_count=LONG,
+    inserted_count=LONG,
+    ignored_count=LONG,
+    inserted_total=DOUBLE,
+)
 
 
 @dataclass(frozen=True)
@@ -50,27 +64,28 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The rows of any table that a job has written."""
-        return Table.open(self.location(name)).read()
+        return open_table(self.location(name)).read()
 
     @property
     def ledger(self) -> Table:
-        return self._continued("credit_transaction", transactions.TRACED_LEDGER, ["id"], sort_by=["date"])
+        schema = transactions.TRACED_LEDGER
+        return self._continued(BucketedTable, "credit_transaction", schema, ["id"], sort_by=["date"])
 
     @property
     def balances(self) -> Table:
-        return self._continued("bank_balance", schemas.BALANCES, ["account_number", "date"])
+        return self._continued(Table, "bank_balance", schemas.BALANCES, ["account_number", "date"])
 
     @property
     def feature_cache(self) -> Table:
-        return self._continued("feature_cache", enrichment.TRACED_CACHE, enrichment.CACHE_KEY)
+        return self._continued(BucketedTable, "feature_cache", enrichment.TRACED_CACHE, enrichment.CACHE_KEY)
 
     @property
     def card_archive(self) -> Table:
-        return Table(self.location("card_archive"), cards.ARCHIVE, ["identifier"])
+        return BucketedTable(self.location("card_archive"), cards.ARCHIVE, ["identifier"])
 
     @property
     def bank_documents(self) -> Table:
-        return Table(self.location("bank_documents"), bank.DOCUMENTS, ["document_key"])
+        return BucketedTable(self.location("bank_documents"), bank.DOCUMENTS, ["document_key"])
 
     @property
     def bank_document_runs(self) -> Table:
@@ -88,13 +103,21 @@ class Warehouse:
     def run_log(self) -> Table:
         return Table(self.location("run_log"), RUN_LOG, ["source", "scrape_id"])
 
+    @property
+    def collector_files(self) -> Table:
+        return Table(self.location("collector_files"), COLLECTOR_FILES, ["path"])
+
+    @property
+    def file_quarantine(self) -> Table:
+        return Table(self.location("file_quarantine"), rejects.FILE_REJECTS, rejects.FILE_REJECT_KEY)
+
     @property
     def expense_mart(self) -> Table:
         return Table(self.location("expense_mart"), mart.MART, mart.MART_KEY, partition_by=["yearmonth"])
 
     @property
     def predictions(self) -> Table:
-        return Table(self.location("predictions"), predictions.PREDICTIONS, ["id"])
+        return BucketedTable(self.location("predictions"), predictions.PREDICTIONS, ["id"])
 
     @property
     def datasets(self) -> DatasetStore:
@@ -114,7 +137,7 @@ class Warehouse:
         ledger = self.ledger.read()
         return Lookups(self.sources.rules, answers, ledger, labelled=ledger)
 
-    def _continued(self, name: str, schema: StructType, key: Sequence[str], sort_by: Sequence[str] = ()) -> Table:
-        source = self.sources.location(name)
-        first_content = source.uri() if source.exists() else None
-        return Table(self.location(name), schema, key, sort_by=sort_by, starts_from=first_content)
+    def _continued(
+        self, kind: type[Table], name: str, schema: StructType, key: Sequence[str], sort_by: Sequence[str] = ()
+    ) -> Table:
+        return kind(self.location(name), schema, key, sort_by=sort_by, starts_from=self.sources.address(name))

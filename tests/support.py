@@ -94,12 +94,11 @@ def _same(got: object, wanted: object) -> bool:
     return type(got) is type(wanted) and got == wanted
 
 
-def shuffled_rows(rows: DataFrame) -> list[int]:
-    """Compute `rows`, and give the number of rows that each shuffle of the final plan wrote."""
+def executed_nodes(rows: DataFrame) -> list[Any]:
+    """Compute `rows`, and give the nodes of the final plan."""
 
-    def below(node: Any) -> Iterator[int]:
-        if node.nodeName() == "Exchange":
-            yield node.metrics().apply("shuffleRecordsWritten").value()
+    def below(node: Any) -> Iterator[Any]:
+        yield node
         if node.nodeName() == "AdaptiveSparkPlan":
             yield from below(node.executedPlan())
         elif node.nodeName().endswith("QueryStage"):
@@ -111,6 +110,21 @@ def shuffled_rows(rows: DataFrame) -> list[int]:
     return list(below(rows._jdf.queryExecution().executedPlan()))
 
 
+def _metric(rows: DataFrame, node_name: str, metric: str) -> list[int]:
+    nodes = [node for node in executed_nodes(rows) if node.nodeName().startswith(node_name)]
+    return [node.metrics().apply(metric).value() for node in nodes]
+
+
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """Compute `rows`, and give the number of rows that each shuffle of the final plan wrote."""
+    return _metric(rows, "Exchange", "shuffleRecordsWritten")
+
+
+def scanned_rows(rows: DataFrame) -> list[int]:
+    """Compute `rows`, and give the number of rows that each Parquet scan of the final plan read."""
+    return _metric(rows, "Scan parquet", "numOutputRows")
+
+
 def partition_sizes(rows: DataFrame) -> list[int]:
     """How many rows each partition has, with all columns computed."""
     return list(Counter(row[0] for row in rows.selectExpr("spark_partition_id()", "*").collect()).values())
