@@ -1,6 +1,7 @@
 """Steps that card and bank documents share: flattening, validating and shaping for the ledger.
 
-They start from parsed runs: one row per run with `scrape_id`, `scraped_at` and a nested `accounts` column.
+They start from parsed runs: one row per run with `scrape_id`, `scraped_at` and a nested `accounts` column. Runs that
+were read from files of their own keep their `path` through every step.
 """
 
 from collections.abc import Sequence
@@ -46,8 +47,9 @@ def explode_transactions(parsed: DataFrame, keep_empty_runs: bool = False) -> Da
     `keep_empty_runs`, a run without transactions gives one row whose `txn_index` is null.
     """
     items = numbered_elements(F.expr(_ACCOUNT_TRANSACTIONS), keep_empty_runs).alias("txn_index", "item")
-    return parsed.select("scrape_id", "scraped_at", items).select(
+    return parsed.select("scrape_id", "scraped_at", *_path_of(parsed), items).select(
         *REPORT_ORDER,
+        *_path_of(parsed),
         "item.*",
         parse_timestamp_day("item.txn.date").alias("date"),
         parse_timestamp_day("item.txn.processedDate").alias("processed_date"),
@@ -113,6 +115,7 @@ def ledger_candidates(transactions: DataFrame, loaded_by: str) -> DataFrame:
             "txn.type",
             "loaded_by",
             *REPORT_ORDER,
+            *_path_of(transactions),
         )
     )
 
@@ -132,8 +135,13 @@ def finish_parsing(runs: DataFrame, columns: Sequence[str]) -> DataFrame:
     return runs.selectExpr(
         "scrape_id",
         "scraped_at",
+        *_path_of(runs),
         *columns,
         "problem",
         "IF(problem IS NULL, accounts, NULL) AS accounts",
         "IF(problem IS NULL, NULL, payload) AS rejected_payload",
     )
+
+
+def _path_of(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name == "path"]
