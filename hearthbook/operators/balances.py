@@ -3,8 +3,20 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthbook.operators.as_of import join_as_of
 from hearthbook.operators.keyed import first_per_key
 
+# What a balance says. Of several on one day, the lowest in this order counts.
+READING = ("balance", "credit_limit", "credit_utilization", "balance_currency")
+
+
+def with_last_balance(transactions: DataFrame, balances: DataFrame) -> DataFrame:
+    """Add the account's last known balance on each transaction's `date`, with its `balance_date` and `age_days`."""
+    dated = balances.select("account_number", F.col("date").alias("balance_date"), *READING)
+    joined = join_as_of(transactions, dated, ["account_number"], "date", "balance_date", prefer=READING)
+    age = F.datediff("date", "balance_date").alias("age_days")
+    return joined.select(*transactions.columns, "balance_date", age, *READING)
+
 
 def month_end_balances(balances: DataFrame) -> DataFrame:
     """Each account's last known balance at every month end, from its first month through the table's last.
@@ -16,7 +28,7 @@ def month_end_balances(balances: DataFrame) -> DataFrame:
     closing = first_per_key(
         balances.withColumn("month", F.trunc("date", "month")),
         ["account_number", "month"],
-        [newest_first, "balance", "credit_limit", "credit_utilization", "balance_currency"],
+        [newest_first, *READING],
     )
     next_month = F.lead("month").over(Window.partitionBy("account_number").orderBy("month"))
     last_month = balances.select(F.trunc(F.max("date"), "month")).scalar()

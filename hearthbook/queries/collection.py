@@ -155,3 +155,10 @@ def issuer_installments(spark: SparkSession, sf_dir: str) -> DataFrame:
 def balance_as_of_month_end(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each bank account's last known balance and credit use at every month end."""
     return balances.month_end_balances(Catalog(spark, sf_dir).table("bank_balance"))
+
+
+def transaction_balance_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every ledger transaction with its account's last known balance and credit limit on the day of the purchase."""
+    sources = Catalog(spark, sf_dir)
+    transactions = sources.table("credit_transaction").select("id", "account_number", "date", "charged_amount")
+    return balances.with_last_balance(transactions, sources.table("bank_balance"))

@@ -419,3 +419,14 @@ FROM bank_balance JOIN month_ends ON date <= month_end
 QUALIFY row_number() OVER (PARTITION BY account_number, month_end
                            ORDER BY date DESC, balance, credit_limit, credit_utilization, balance_currency) = 1
 """
+
+TRANSACTION_BALANCE_AS_OF = """
+WITH daily AS (
+    SELECT * FROM bank_balance QUALIFY row_number() OVER (
+        PARTITION BY account_number, date ORDER BY balance, credit_limit, credit_utilization, balance_currency) = 1
+)
+SELECT id, ledger.account_number, ledger.date, charged_amount, daily.date AS balance_date,
+       (ledger.date - daily.date)::INT AS age_days, balance, credit_limit, credit_utilization, balance_currency
+FROM credit_transaction ledger
+ASOF LEFT JOIN daily ON ledger.account_number = daily.account_number AND ledger.date >= daily.date
+"""
