@@ -9,7 +9,9 @@ from hearthbook.operators import cadence, enrichment, merchants, similarity
 from hearthbook.operators.features import with_features
 from hearthbook.operators.keyed import join_per_value
 from hearthbook.plans.enrichment import fill_cache
-from hearthbook.queries.settings import SEARCH_TERM
+from hearthbook.plans.merchants import find_similar_merchants, match_history_rules
+from hearthbook.plans.training import period_examples
+from hearthbook.queries.settings import SEARCH_TERM, TRAINING_PERIOD
 from hearthbook.queries.warehouses import temporary_warehouse
 from hearthbook.sources.catalog import Catalog
 
@@ -103,3 +105,15 @@ def semantic_category_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     sources = Catalog(spark, sf_dir)
     ledger, categories = sources.table("credit_transaction"), sources.table("categories")
     return similarity.semantic_category_match(ledger, categories, sources.lookups)
+
+
+def history_rule_match(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every merchant name's first matching rule, in both directions, among those that the labelled history gives."""
+    warehouse = temporary_warehouse(spark, sf_dir)
+    return match_history_rules(period_examples(warehouse, TRAINING_PERIOD, Config()), warehouse)
+
+
+def merchant_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every merchant with its learned vector and the five labelled merchants that are most like it."""
+    warehouse = temporary_warehouse(spark, sf_dir)
+    return find_similar_merchants(period_examples(warehouse, TRAINING_PERIOD, Config()), warehouse)

@@ -202,3 +202,25 @@ nearest AS (
 SELECT vec_id, best.label AS nearest_label, -best.distance AS similarity
 FROM embeddings LEFT JOIN nearest USING (vec_id)
 """
+
+HISTORY_RULE_MATCH = f"""
+WITH RECURSIVE {NAMES},
+examples AS (
+    SELECT normalized, category FROM credit_transaction JOIN names USING (description)
+    WHERE processed_date BETWEEN DATE '2020-01-01' AND DATE '2023-08-01' AND category IN (SELECT id FROM categories)
+    QUALIFY count(*) OVER (PARTITION BY category) >= 5 AND category NOT IN (41, 47)
+),
+history_rules AS (
+    SELECT normalized AS term, category AS rule_class, count(*) AS support FROM examples
+    WHERE normalized != '' GROUP BY normalized, category
+    QUALIFY 2 * count(*) > sum(count(*)) OVER (PARTITION BY normalized)
+),
+asked AS (
+    SELECT normalized, unnest(['name_in_term', 'term_in_name']) AS direction,
+           sum(transaction_count)::BIGINT AS transaction_count
+    FROM names GROUP BY normalized
+)
+SELECT * FROM asked
+LEFT JOIN history_rules ON IF(direction = 'name_in_term', contains(term, normalized), contains(normalized, term))
+QUALIFY row_number() OVER (PARTITION BY normalized, direction ORDER BY support DESC, term) = 1
+"""

@@ -47,6 +47,7 @@ STATEMENTS = {
     collection.issuer_card_accounts: collection_sql.ISSUER_CARD_ACCOUNTS,
     collection.issuer_installments: collection_sql.ISSUER_INSTALLMENTS,
     collection.balance_as_of_month_end: collection_sql.BALANCE_AS_OF_MONTH_END,
+    collection.transaction_balance_as_of: collection_sql.TRANSACTION_BALANCE_AS_OF,
     budget.expense_staging: budget_sql.EXPENSE_STAGING,
     budget.daily_expenses: budget_sql.DAILY_EXPENSES,
     budget.expense_days: budget_sql.EXPENSE_DAYS,
@@ -74,6 +75,7 @@ STATEMENTS = {
     merchants.transaction_features: merchants_sql.TRANSACTION_FEATURES,
     merchants.purchase_cadence: merchants_sql.PURCHASE_CADENCE,
     merchants.nearest_category: merchants_sql.NEAREST_CATEGORY,
+    merchants.history_rule_match: merchants_sql.HISTORY_RULE_MATCH,
     datasets.scoring_extract: datasets_sql.SCORING_EXTRACT,
     datasets.training_extract_newest: datasets_sql.TRAINING_EXTRACT_NEWEST,
     datasets.recent_labelled_extract: datasets_sql.RECENT_LABELLED_EXTRACT,
