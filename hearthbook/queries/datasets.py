@@ -1,5 +1,7 @@
 """Queries that select, store, clean and split the data of the classifier."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,10 +10,13 @@ from hearthbook.operators import drift, examples
 from hearthbook.operators.associations import associations
 from hearthbook.operators.features import with_features
 from hearthbook.periods import resolve_period
+from hearthbook.plans.training import audit_split
 from hearthbook.queries.settings import BACKTEST_AFTER, NEWEST_EXAMPLES, SCORING_TODAY, TRAINING_PERIOD
 from hearthbook.queries.warehouses import temporary_warehouse
+from hearthbook.schemas import LEDGER
+from hearthbook.sources import exchange
 from hearthbook.sources.catalog import Catalog
-from hearthbook.workspace import materialize
+from hearthbook.workspace import materialize, run_together, scratch_folder
 
 
 def scoring_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -52,6 +57,24 @@ def train_validation_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     return examples.with_subset(labelled.select("id", "category"), Config().training)
 
 
+def split_leakage_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which held-out examples repeat train rows or merchants, and which bring values or labels never trained on."""
+    return audit_split(temporary_warehouse(spark, sf_dir), TRAINING_PERIOD)
+
+
+def ledger_file_exchange(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ledger as it is read back after an export as indexed CSV, and again after one as column-oriented JSON."""
+    ledger, folder = exchange.with_row_index(Catalog(spark, sf_dir).table("credit_transaction")), scratch_folder(spark)
+
+    def through(file_format: str) -> DataFrame:
+        path = (folder / file_format).path
+        exchange.export_rows(ledger, path, file_format)
+        return exchange.import_rows(spark, path, file_format, LEDGER).select(F.lit(file_format).alias("format"), "*")
+
+    from_csv, from_json = run_together(spark, *[partial(through, name) for name in exchange.FORMATS])
+    return from_csv.union(from_json)
+
+
 def feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far each feature has moved since the end of the training period, as a sign that it is time to retrain."""
     sources, config = Catalog(spark, sf_dir), Config()
