@@ -83,8 +83,13 @@ def themed_expense_rows(transactions: DataFrame, budget: Budget, report_day: dat
     """The month's single expenses with household and theme. Unlike the mart, it leaves no category or account out."""
     shown = ["date", "charged", "category", "description", "account_number", "category_id"]
     require_columns(transactions, [*shown, "transaction_type"])
-    expenses = month_to_date(transactions, report_day).where("transaction_type = 'expense'").select(shown)
-    return _themed(join_salted(expenses, budget.accounts, "account_number"), shown, budget)
+    expenses = month_to_date(transactions, report_day).where("transaction_type = 'expense'")
+    return themed_rows(expenses.select(shown), budget)
+
+
+def themed_rows(transactions: DataFrame, budget: Budget) -> DataFrame:
+    """Add `household_id` and `theme` to single transactions. Those of an account without a household stay."""
+    return _themed(join_salted(transactions, budget.accounts, "account_number"), transactions.columns, budget)
 
 
 def _themed(owned: DataFrame, columns: Sequence[str], budget: Budget) -> DataFrame:

@@ -203,28 +203,29 @@ def monthly_spending(categorized: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def as_clean_transactions(categorized: DataFrame, categories: DataFrame) -> DataFrame:
-    """Ledger rows with their best category as the mart's input, in which spending is positive.
-
-    Money coming in is income if it is uncategorized or its category brings in more than it costs. In any other
-    category it is a refund, which lowers that category's expenses. Every row gets a category name, since budget
-    reports leave out rows without one.
+def as_clean_transactions(
+    categorized: DataFrame, categories: DataFrame, kinds: DataFrame, name_all: bool = True
+) -> DataFrame:
+    """Ledger rows with their best category as the mart's input, in which both spending and income are positive.
+
+    A row is 'income' or an 'expense' as its category's kind says, so money coming back in an expense category is a
+    refund and lowers that category's expenses. Without such a kind, the direction of the money decides. Budget reports
+    leave out rows without a category name, so with `name_all` those get a stand-in.
     """
-    earning = (
-        categorized.where("NOT is_predicted")
-        .groupBy("category_id")
-        .agg((F.sum(to_cents("charged_amount")) > 0).alias("is_earning"))
-    )
-    described = categories.selectExpr("id AS category_id", "category AS name").join(earning, "category_id", "left")
-    # One row per category, however large the ledger that `earning` sums up.
+    known_kinds = kinds.where("kind IN ('income', 'expense')")
+    described = categories.selectExpr("id AS category_id", "category AS name").join(known_kinds, "category_id", "full")
+    kind = "coalesce(kind, IF(charged_amount > 0, 'income', 'expense'))"
+    stand_in = f"coalesce(concat('Category ', category_id), '{UNCATEGORIZED}')" if name_all else "NULL"
+    # One row per category, and the category list has a fixed size.
     return categorized.join(F.broadcast(described), "category_id", "left").selectExpr(
         "id AS transaction_id",
         "date",
         "account_number",
         "description",
-        "0 - charged_amount AS charged",
-        "IF(charged_amount > 0 AND (category_id IS NULL OR is_earning), 'income', 'expense') AS transaction_type",
+        f"IF({kind} = 'expense', 0 - charged_amount, charged_amount) AS charged",
+        f"{kind} AS transaction_type",
         "category_id",
-        f"coalesce(name, concat('Category ', category_id), '{UNCATEGORIZED}') AS category",
+        f"coalesce(name, {stand_in}) AS category",
         "current_timestamp() AS loaded_at",
+        "category_id IS NOT NULL AND NOT is_predicted AS hand_labelled",
     )

@@ -4,18 +4,22 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthbook.config import Config
+from hearthbook.functions.money import from_cents
 from hearthbook.learning.models import fit_model
-from hearthbook.operators.budget import DEFAULT_LIMITS
+from hearthbook.operators.budget import DEFAULT_LIMITS, Budget, themed_rows
 from hearthbook.operators.examples import labelled_rows
-from hearthbook.operators.predictions import as_clean_transactions, unlabelled_rows, with_best_category
+from hearthbook.operators.keyed import join_salted, value_counts
+from hearthbook.operators.mart import DAY_KEY
+from hearthbook.operators.predictions import as_clean_transactions, with_best_category
 from hearthbook.plans.budget import build_mart, report_budget
 from hearthbook.plans.collection import run_daily_collection
 from hearthbook.plans.scoring import score_rows
 from hearthbook.plans.training import prepare_examples
 from hearthbook.sources.warehouse import Warehouse
-from hearthbook.workspace import job_scratch, run_together
+from hearthbook.workspace import job_scratch, materialize, run_together
 
 
 def refresh_everything(
@@ -25,11 +29,13 @@ def refresh_everything(
     report_day: date,
     limits: Mapping[str, float] = DEFAULT_LIMITS,
     config: Config = Config(),
+    name_all: bool = True,
 ) -> DataFrame:
-    """Load all new runs, categorize the rows without a hand label, rebuild the mart, and return the budget report.
+    """Load all new runs, score the rows without a prediction, rebuild the mart, and return the budget report.
 
     If no model is registered yet, a first one is fitted on all hand labels. Loads add no labels, so that can
-    happen meanwhile. The mart's input is kept as the table `clean_transactions`.
+    happen meanwhile. The mart's input is kept as the table `clean_transactions`; in it, a hand label beats the
+    prediction. Spending without a category name counts toward the budgets only with `name_all`.
     """
 
     @job_scratch()
@@ -41,9 +47,28 @@ def refresh_everything(
     run_together(warehouse.spark, lambda: run_daily_collection(card_runs, bank_runs, warehouse), ensure_model)
 
     ledger = warehouse.ledger.read()
-    score_rows(unlabelled_rows(ledger, warehouse.categories), warehouse)
+    score_rows(ledger, warehouse)
     categorized = with_best_category(ledger, warehouse.predictions.read(), warehouse.categories)
-    clean = warehouse.table("clean_transactions")
-    clean.replace(as_clean_transactions(categorized, warehouse.categories))
+    clean, kinds = warehouse.table("clean_transactions"), warehouse.sources.table("category_kinds")
+    clean.replace(as_clean_transactions(categorized, warehouse.categories, kinds, name_all))
     build_mart(warehouse, clean.read())
     return report_budget(clean.read(), warehouse, report_day, limits, rebuild_mart=False)
+
+
+def trace_refresh(warehouse: Warehouse, report: DataFrame, report_day: date) -> DataFrame:
+    """Follow every clean transaction through a refresh, to explain where a figure of its report comes from.
+
+    Each gets the model's answer, its day's total in the mart, its household and theme and, if it lies in the month of
+    the report so far, that theme's line of the report.
+    """
+    terms = Budget(warehouse.categories, warehouse.sources.table("household_accounts"))
+    day, line = F.struct(*DAY_KEY).alias("day"), F.struct("household_id", "theme").alias("line")
+    is_reported = F.col("date").between(report_day.replace(day=1), report_day)
+    themed = themed_rows(warehouse.read("clean_transactions"), terms)
+    keyed = materialize(themed.select("*", day, F.when(is_reported, line).alias("line")))
+
+    totals = warehouse.expense_mart.read().select(day, from_cents("month_to_date_cents").alias("month_to_date_expense"))
+    lines = report.select(line, "expense", "budget_limit", "diff")
+    answers = warehouse.predictions.read().selectExpr("id AS transaction_id", "model_class", "model_probability")
+    joined = join_salted(join_salted(keyed, totals, "day"), lines, "line", value_counts(keyed, "line"))
+    return joined.drop("day", "line").join(answers, "transaction_id")

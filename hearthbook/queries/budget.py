@@ -8,7 +8,7 @@ from hearthbook.functions.money import from_cents
 from hearthbook.operators import budget, mart, messages
 from hearthbook.operators.ranking import sort_rows
 from hearthbook.plans.budget import build_mart, refresh_mart, report_budget, report_drilldown
-from hearthbook.plans.refresh import refresh_everything
+from hearthbook.plans.refresh import refresh_everything, trace_refresh
 from hearthbook.queries.settings import FIRST_WEEKLY_REPORT, LAST_WEEKLY_REPORT, REPORT_DAY, SECOND_LOAD_FROM
 from hearthbook.queries.warehouses import temporary_warehouse
 from hearthbook.sources.catalog import Catalog
@@ -82,10 +82,16 @@ def budget_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def scrape_to_budget_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The budget report of the ledger itself, after loading both collectors and categorizing the unlabelled rows."""
+    """Every ledger row after loading both collectors, followed through scoring and the mart to its budget line."""
     warehouse = temporary_warehouse(spark, sf_dir)
     runs = warehouse.sources.table("card_scrapes"), warehouse.sources.table("bank_scrapes")
-    return _with_day_as_text(refresh_everything(*runs, warehouse, REPORT_DAY))
+    report = refresh_everything(*runs, warehouse, REPORT_DAY, name_all=False)
+    return trace_refresh(warehouse, report, REPORT_DAY).select(
+        *("transaction_id", "date", "account_number", "description"),
+        *("model_class", "model_probability", "hand_labelled"),
+        *("category_id", "category", "transaction_type", "charged", "month_to_date_expense"),
+        *("household_id", "theme", "expense", "budget_limit", "diff"),
+    )
 
 
 def budget_totals(spark: SparkSession, sf_dir: str) -> DataFrame:

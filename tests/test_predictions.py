@@ -96,12 +96,22 @@ def test_money_coming_in_is_income_or_a_refund_by_its_category(spark):
     ledger = frame(spark, LEDGER, [ledger_row(id, charged_amount=a, category=c) for id, (a, c) in amounts.items()])
     categories = frame(spark, CATEGORY_SCHEMA, CATEGORIES)
     predicted = frame(spark, "id string, predicted_category long", [("refund", 20), ("food", 5)])
-    clean = predictions.as_clean_transactions(predictions.with_best_category(ledger, predicted, categories), categories)
-    assert values(clean, "transaction_id", "charged", "transaction_type", "category") == [
-        ("food", 50, "expense", "Food shopping"),
-        ("refund", -20, "expense", "Food shopping"),
-        ("unknown", -5, "income", "Uncategorized"),
-        ("wage", -900, "income", "Wages"),
+    kinds = frame(spark, "category_id long, kind string", [(1, "income"), (20, "expense")])
+    categorized = predictions.with_best_category(ledger, predicted, categories)
+    clean = predictions.as_clean_transactions(categorized, categories, kinds)
+    assert values(clean, "transaction_id", "charged", "transaction_type", "category", "hand_labelled") == [
+        ("food", 50, "expense", "Food shopping", True),
+        ("refund", -20, "expense", "Food shopping", False),
+        ("unknown", 5, "income", "Uncategorized", False),
+        ("wage", 900, "income", "Wages", True),
+    ]
+    odd_kinds = frame(spark, kinds.schema, [(1, None), (20, "Expense")])
+    by_direction = predictions.as_clean_transactions(categorized, categories, odd_kinds, name_all=False)
+    assert values(by_direction, "transaction_id", "charged", "transaction_type", "category IS NULL") == [
+        ("food", 50, "expense", False),
+        ("refund", 20, "income", False),
+        ("unknown", 5, "income", True),
+        ("wage", 900, "income", False),
     ]
 
 
