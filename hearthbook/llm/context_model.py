@@ -14,6 +14,8 @@ on integers, so a decoder on any machine repeats it exactly.
 
 import numpy as np
 
+from hearthbook.llm.arrays import run_bounds
+
 BLOCK_IDS = 4096
 MAX_ALPHABET = 2**20
 # Probabilities are shares of this.
@@ -32,37 +34,41 @@ MULTIPLIERS = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B)
 SITUATIONS = 16
 # An outcome has a bit each for: order 1 was right, order 2 was right.
 OUTCOMES = 4
-_PREDICTS = np.array([np.arange(SITUATIONS) >> order & 1 for order in range(2)])[:, None, :]
+_FLAG_VALUES = np.array([[1], [2], [4], [8]], np.uint8)
+_PREDICTS = np.array([np.arange(SITUATIONS) >> order & 1 for order in range(2)])[:, :, None]
 # Lines are counted for as many blocks at a time as have this many ids in their alphabets together.
 _SCRATCH_IDS = 2**20
+_START_SHIFT = MAX_ALPHABET.bit_length() + POSITION_BITS
 
 
 class ContextMixture:
-    """Predicts the ids of several blocks, one position at a time. Row `lane` of `ids` is one block.
+    """Predicts the ids of several blocks, one position at a time. `ids` has a row per position and a *lane* per block.
 
     An encoder passes the real ids, and calls `predict` and `interval` for each position. A decoder passes room for
-    them, and calls `find` in between.
+    them, and calls `find` in between. The lanes of a position or a slot lie side by side in every table, which keeps
+    recent positions and frequent contexts in the processor's cache.
     """
 
     def __init__(self, ids: np.ndarray, alphabet: int, known: bool) -> None:
-        lanes, self._alphabet, self._known, self.ids = np.arange(len(ids)), alphabet, known, ids
+        self.ids, self._alphabet, self._known, n_lanes = ids, alphabet, known, ids.shape[1]
         # Where each position's id lies on the line. The position past the block stands for no prediction.
-        self._starts, self._widths = np.full((len(ids), BLOCK_IDS + 1), -1, np.int32), np.ones(ids.shape[::-1], np.int32)
-        self._starts[:, : ids.shape[1]] = ids
-        # The id, start and width at each rank of the counted ids, after an entry that stands for all new ones.
-        self._ranked = np.zeros((len(ids), 1 if known else RECOUNT_AT[-1] + 1, 3), np.int32)
-        self._ranked[:, 0] = alphabet, alphabet, 1
-        self._counted, self._per_count = 0, np.ones(len(ids), np.int32)
-
-        self._contexts = np.zeros((2, len(ids)), np.uint32)
-        self._slots = np.full(2 * len(ids) << SLOT_BITS, 2**32 - 1, np.uint32)
-        self._tallies = np.zeros((len(ids), SITUATIONS, OUTCOMES), np.int64)
-        self._pending: list[np.ndarray] = []
-        self._was_predicted = np.zeros(len(ids), np.uint8)
-
-        self._slot_rows = np.stack([2 * lanes, 2 * lanes + 1]) << SLOT_BITS
-        self._start_rows, self._situation_rows = lanes * (BLOCK_IDS + 1), lanes * SITUATIONS
-        self._rank_rows = lanes * self._ranked.shape[1] + 1
+        self._starts = np.empty((BLOCK_IDS + 1, n_lanes), np.int32)
+        self._widths = np.empty(ids.shape if known else (1, n_lanes), np.int32)
+        uncounted = slice(min(len(ids), RECOUNT_AT[0]))
+        self._starts[uncounted], self._starts[-1], self._widths[uncounted] = ids[uncounted], -1, 1
+        # The start, id and count at each rank of a lane's counted ids, after an entry that stands for all new ones.
+        self._ranked = np.empty((n_lanes, 1 if known else RECOUNT_AT[-1] + 1), np.int64)
+        self._ranked[:, 0] = _entries(alphabet, alphabet, 0)
+        self._counted, self._per_count = 0, np.ones(n_lanes, np.int32)
+
+        self._contexts = np.zeros((2, n_lanes), np.uint32)
+        self._slots = np.full(2 * n_lanes << SLOT_BITS, 2**32 - 1, np.uint32)
+        self._tallies = np.zeros((OUTCOMES, SITUATIONS, n_lanes), np.int64)
+        self._pending: list[tuple[np.ndarray, np.ndarray]] = []
+        self._flags, self._nowhere = np.zeros((4, n_lanes), bool), np.full_like(self._contexts, BLOCK_IDS)
+
+        self._lanes, self._n_lanes = np.arange(n_lanes, dtype=np.uint32), np.uint32(n_lanes)
+        self._first_slots = np.stack([self._lanes, self._lanes + (n_lanes << SLOT_BITS)])
 
     def predict(self, position: int) -> None:
         """Look up what followed each block's contexts before, and choose the weights."""
@@ -71,13 +77,15 @@ class ContextMixture:
             self._recount()
         if position in RECOUNT_AT or position % REWEIGH_EVERY == 0:
             self._reweigh()
-        slots, checks = self._slot_rows + (self._contexts >> 32 - SLOT_BITS), self._contexts << POSITION_BITS
-        before = np.minimum(self._slots.take(slots) ^ checks, BLOCK_IDS)
+        slots = ((self._contexts >> 32 - SLOT_BITS) * self._n_lanes + self._first_slots).astype(np.intp)
+        checks = self._contexts << POSITION_BITS
+        before = np.minimum(self._slots.take(slots, mode="wrap") ^ checks, self._nowhere)
         self._slots[slots] = checks | position
-        self._predicted = self._starts.take(self._start_rows + before)
-        predicts, agree = (before < BLOCK_IDS).view(np.uint8), np.equal(*self._predicted).view(np.uint8)
-        self._situation = predicts[0] | predicts[1] * 2 | agree * 4 | self._was_predicted * 8
-        weights = self._weights.take(self._situation_rows + self._situation, axis=1)
+        self._predicted = self._starts.take(before * self._n_lanes + self._lanes, mode="wrap")
+        np.less(before, self._nowhere, out=self._flags[:2])
+        np.equal(self._predicted[0], self._predicted[1], out=self._flags[2])
+        self._situation = (self._flags.view(np.uint8) * _FLAG_VALUES).sum(axis=0, dtype=np.uint8)
+        weights = self._weights.take(self._situation * self._n_lanes + self._lanes, axis=1, mode="wrap")
         self._scale, self._boosts = weights[0], weights[1:]
 
     def find(self, targets: np.ndarray) -> None:
@@ -86,35 +94,38 @@ class ContextMixture:
         past_start = targets - self._scale * self._predicted
         past_start[0] -= self._boosts[1] * ~first_leads
         past_start[1] -= self._boosts[0] * first_leads
-        passed = np.minimum(np.maximum(past_start, 0), self._boosts)
+        passed = np.minimum(np.maximum(past_start, np.zeros_like(past_start)), self._boosts)
         points = (targets - passed[0] - passed[1]) // self._scale
-        ranks = np.minimum(np.maximum(points - self._alphabet, -1) // self._per_count, self._counted - 1)
-        ids, starts, widths = self._ranked.reshape(-1, 3).take(self._rank_rows + ranks, axis=0).T
-        self.ids[:, self._position], self._starts[:, self._position] = np.minimum(ids, points), np.minimum(starts, points)
-        self._widths[self._position] = widths
+        ranks = (points - self._alphabet + self._per_count) // self._per_count
+        entries = self._ranked.take(self._lanes * self._ranked.shape[1] + ranks.clip(0, self._counted))
+        starts, ids = (entries >> _START_SHIFT).astype(np.int32), (entries >> POSITION_BITS).astype(np.int32)
+        # A new id is its own point, which is less than anything in its entry. A seen id's point is not.
+        np.minimum(starts, points, out=self._starts[self._position])
+        np.minimum(ids & 2 * MAX_ALPHABET - 1, points, out=self.ids[self._position])
+        np.maximum((entries.astype(np.int32) & BLOCK_IDS - 1) * self._per_count, 1, out=self._widths[0])
 
     def interval(self) -> tuple[np.ndarray, np.ndarray]:
         """The start and size, within `TOTAL`, of each block's id. The model then learns from that id."""
-        start = self._starts[:, self._position].copy()
+        start, width = self._starts[self._position], self._widths[self._position if self._known else 0]
         right = self._predicted == start
         below, own = self._boosts * (self._predicted < start), self._boosts * right
-        first, second = right.view(np.uint8)
-        self._pending.append(self._situation * OUTCOMES | first | second * 2)
-        self._was_predicted = first | second
-        number = self.ids[:, self._position].view(np.uint32) + 1
+        self._pending.append((self._situation, right))
+        np.logical_or(right[0], right[1], out=self._flags[3])
+        number = self.ids[self._position].view(np.uint32) + 1
         np.multiply(self._contexts[0] + number, MULTIPLIERS[1], out=self._contexts[1])
         np.multiply(number, MULTIPLIERS[0], out=self._contexts[0])
-        return self._scale * start + below[0] + below[1], self._scale * self._widths[self._position] + own[0] + own[1]
+        return self._scale * start + below[0] + below[1], self._scale * width + own[0] + own[1]
 
     def _reweigh(self) -> None:
         """Share out `TOTAL` by the tallies. An id that both orders got right counts half for each."""
         if self._pending:
-            cells = np.array(self._pending) + self._situation_rows * OUTCOMES
+            situations, right = (np.array(part).view(np.uint8) for part in zip(*self._pending))
+            cells = (situations | (right[:, 0] | right[:, 1] * 2) * SITUATIONS) * self._n_lanes + self._lanes
             self._tallies += np.bincount(cells.ravel(), minlength=self._tallies.size).reshape(self._tallies.shape)
             self._pending = []
-        neither, first, second, both = np.moveaxis(self._tallies, -1, 0)
-        credits, missed = (2 * np.stack([first, second]) + both + 1) * _PREDICTS, 2 * neither + 4
-        earned, line = credits.sum(axis=0), (self._alphabet + self._counted * self._per_count)[:, None]
+        neither, alone, both = self._tallies[0], self._tallies[1:3], self._tallies[3]
+        credits, missed = (2 * alone + both + 1) * _PREDICTS, 2 * neither + 4
+        earned, line = credits.sum(axis=0), self._alphabet + self._counted * self._per_count
         scale = np.maximum(TOTAL * missed // ((missed + earned) * line), 1)
         boosts = (TOTAL - scale * line) * credits // np.maximum(earned, 1)
         self._weights = np.stack([scale, *boosts]).astype(np.int32).reshape(3, -1)
@@ -122,27 +133,31 @@ class ContextMixture:
     def _recount(self) -> None:
         """Lay the ids so far out on each block's line, and look up all known ids on it."""
         self._counted = counted = self._position
-        end = min(2 * counted, self.ids.shape[1]) if self._known else counted
-        group = min(len(self.ids), _SCRATCH_IDS // self._alphabet)
+        end = min(2 * counted, len(self.ids)) if self._known else counted
+        group = min(len(self._lanes), _SCRATCH_IDS // self._alphabet)
         start_of = np.tile(np.arange(self._alphabet, dtype=np.int32), group)
-        width_of = np.ones_like(start_of)
-        for first in range(0, len(self.ids), group):
+        width_of, first_keys = np.ones_like(start_of), np.arange(group, dtype=np.int32)[:, None] * self._alphabet
+        for first in range(0, len(self._lanes), group):
             lanes = slice(first, first + group)
-            keys = self.ids[lanes, :end] + np.arange(len(self.ids[lanes]), dtype=np.int32)[:, None] * self._alphabet
+            keys = self.ids[:end, lanes].copy().T.copy()
+            keys += first_keys[: len(keys)]
             ordered = np.sort(keys[:, :counted], axis=1).ravel()
-            runs = np.flatnonzero(np.diff(ordered, prepend=np.int32(-1)))
-            seen, counts, (owners, ranks) = ordered[runs], np.diff(runs, append=len(ordered)), np.divmod(runs, counted)
-
-            new = np.maximum(np.bincount(owners[counts == 1], minlength=len(keys)), counted // RAREST_NEW) + 1
-            self._per_count[lanes] = per_count = np.maximum(self._alphabet * (counted + 2 - new) // (new * counted), 1)
-            ids, starts, widths = start_of[seen], self._alphabet + ranks * per_count[owners], counts * per_count[owners]
-            start_of[seen] = starts
-            self._starts[lanes, :end] = start_of.take(keys)
+            runs = run_bounds(ordered)
+            seen, counts, owners = ordered[runs[:-1]].astype(np.intp), np.diff(runs), runs[:-1] // counted
+
+            new = np.maximum(np.bincount(owners, counts == 1).astype(int), counted // RAREST_NEW) + 1
+            self._per_count[lanes] = np.maximum(self._alphabet * (counted + 2 - new) // (new * counted), 1)
+            ids, per_count = seen - owners * self._alphabet, self._per_count[lanes][owners]
+            start_of[seen] = starts = self._alphabet + (runs[:-1] - owners * counted) * per_count
+            self._starts[:end, lanes] = start_of.take(keys).T
             start_of[seen] = ids
             if self._known:
-                width_of[seen] = widths
+                width_of[seen] = counts * per_count
                 self._widths[counted:end, lanes] = width_of.take(keys[:, counted:]).T
                 width_of[seen] = 1
             else:
-                entries = np.stack([ids, starts, widths], axis=1, dtype=np.int32).repeat(counts, axis=0)
-                self._ranked[lanes, 1 : counted + 1] = entries.reshape(-1, counted, 3)
+                self._ranked[lanes, 1 : counted + 1] = _entries(starts, ids, counts).repeat(counts).reshape(-1, counted)
+
+
+def _entries(starts: np.ndarray | int, ids: np.ndarray | int, counts: np.ndarray | int) -> np.ndarray | int:
+    return starts << _START_SHIFT | ids << POSITION_BITS | counts

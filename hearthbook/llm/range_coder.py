@@ -1,7 +1,7 @@
 """Arithmetic coding of token ids in blocks, driven by the predictions of a `ContextMixture`.
 
 Model and coder start afresh in every block, so any block can be decoded alone and damage stays within it. That also
-lets a thousand blocks be coded in step, one array operation for all of them.
+lets thousands of blocks be coded in step, one array operation for all of them.
 
 A block is its number of ids (2 bytes) and the CRC-32 of those ids as unsigned 32-bit integers (4 bytes), followed by
 32-bit words of code. All are little-endian.
@@ -19,8 +19,8 @@ from hearthbook.errors import ConfigError, InputError
 from hearthbook.llm.arrays import bounds_of, ranges
 from hearthbook.llm.context_model import BLOCK_IDS, MAX_ALPHABET, TOTAL, TOTAL_BITS, ContextMixture
 
-# This many blocks are coded in step, in about 100 MB.
-LANES = 1024
+# This many blocks are coded in step, in about 200 MB. A power of two would make their tables collide in the cache.
+LANES = 2000
 HEADER = struct.Struct("<HI")
 
 # The coder's interval has 62 bits. Once it is narrower than `_FLOOR`, its top 32 are settled but for a carry.
@@ -51,12 +51,12 @@ def _encode(blocks: Sequence[np.ndarray], alphabet: int) -> list[bytes]:
     for lane, block in enumerate(blocks):
         ids[lane, : len(block)] = block
         ending_at[len(block) - 1].append(lane)
-    model = ContextMixture(np.asfortranarray(ids), alphabet, known=True)
-    low, width = np.zeros(len(ids), np.int64), np.full(len(ids), _WHOLE)
-    firsts = np.arange(len(ids)) * (ids.shape[1] + 2)
-    words, places, ends = np.zeros(ids.size + 2 * len(ids), np.int64), firsts.copy(), firsts.copy()
+    model = ContextMixture(ids := _transposed(ids), alphabet, known=True)
+    low, width = np.zeros(len(blocks), np.int64), np.full(len(blocks), _WHOLE)
+    firsts = np.arange(len(blocks)) * (len(ids) + 2)
+    words, places, ends = np.empty(ids.size + 2 * len(blocks), np.int64), firsts.copy(), firsts.copy()
 
-    for position in range(ids.shape[1]):
+    for position in range(len(ids)):
         model.predict(position)
         (start, size), step = model.interval(), width >> TOTAL_BITS
         low += step * start
@@ -90,7 +90,7 @@ def _decode(blocks: Sequence[bytes], alphabet: int) -> list[np.ndarray | None]:
     places = bounds_of([len(code) // 4 + 2 for code in codes])[:-1]
     # The offset is that of the coded number within the interval.
     offset, width, words = windows[places], np.full(len(blocks), _WHOLE), windows & (1 << _WORD_BITS) - 1
-    model = ContextMixture(np.zeros((len(blocks), max(lengths)), np.int32, order="F"), alphabet, known=False)
+    model = ContextMixture(np.zeros((max(lengths), len(blocks)), np.int32), alphabet, known=False)
 
     for position in range(max(lengths)):
         model.predict(position)
@@ -104,7 +104,7 @@ def _decode(blocks: Sequence[bytes], alphabet: int) -> list[np.ndarray | None]:
         offset[narrow] = offset[narrow] << _WORD_BITS | words.take(place, mode="clip")
         width[narrow] <<= _WORD_BITS
 
-    decoded = (row[:length] for row, length in zip(np.ascontiguousarray(model.ids), lengths))
+    decoded = (row[:length] for row, length in zip(_transposed(model.ids), lengths))
     return [ids if len(ids) and checksum(ids) == stated else None for ids, stated in zip(decoded, checksums)]
 
 
@@ -114,3 +114,11 @@ def _opened(block: bytes) -> tuple[int, int, bytes]:
     if not code or len(code) % 4 or HEADER.unpack_from(block)[0] > BLOCK_IDS:
         return 0, 0, b""
     return *HEADER.unpack_from(block), code
+
+
+def _transposed(table: np.ndarray) -> np.ndarray:
+    """A transposed copy, made in strips that fit the cache."""
+    turned = np.empty(table.shape[::-1], table.dtype)
+    for first in range(0, len(table), 32):
+        turned[:, first : first + 32] = table[first : first + 32].T
+    return turned
