@@ -17,11 +17,14 @@ from hearthbook.llm.line_quality import LineQualityModel
 from hearthbook.llm.pieces import PieceCodec
 from hearthbook.llm.queries import GOOD_FROM, read_table
 from hearthbook.llm.secrets import SecretLedger, redacted
+from hearthbook.sources.files import Location
 from hearthbook.workspace import materialize_outcome, scratch_folder
 
+LEDGER_SETTING = "spark.hearthbook.secretLedger"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the line classifier, fitted on the folder's labelled documents, rejects. Null counts as empty."""
+    """Drop what the line classifier, fitted on the folder's labelled documents, rejects, blank texts included."""
     model = LineQualityModel.fit(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return model.score(_shielded(docs)).where(F.col("score") >= GOOD_FROM).select("row.*")
 
@@ -38,8 +41,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder and count `n_chars` anew. Rows without any, null texts too, are unchanged."""
-    scanned = SecretLedger(scratch_folder(spark)).scan(_shielded(docs))
+    """Replace secrets by a placeholder and count `n_chars` anew. Rows without any, null texts too, are unchanged.
+
+    Runs that name the same folder in the session setting `LEDGER_SETTING` scan each distinct text only once.
+    """
+    lasting = spark.conf.get(LEDGER_SETTING, None)
+    scanned = SecretLedger(Location(spark, lasting) if lasting else scratch_folder(spark)).scan(_shielded(docs))
     cleaned = scanned.withColumn("clean", redacted(F.col("row.text"), F.col("secrets")))
     row = F.col("row").withField("text", F.col("clean"))
     if "n_chars" in docs.columns:

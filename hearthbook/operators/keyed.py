@@ -76,17 +76,18 @@ def join_per_value(rows: DataFrame, column: str, derive: Callable[[DataFrame], D
     return join_salted(rows.drop(*set(derived.columns) - {column}), derived, column, counts)
 
 
-def sifted(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+def sifted(rows: DataFrame, wanted: DataFrame, key: Sequence[str], rest: bool = False) -> DataFrame:
     """All of `rows` whose key occurs in `wanted`, and a few others, without shuffling `rows`.
 
     The wanted keys set bits in a sieve of fixed size, which is broadcast however many they are. An exact join that
-    follows then costs in proportion to `wanted`.
+    follows then costs in proportion to `wanted`. With `rest`, the result is all the rows that the sieve holds back.
     """
     digest = f"xxhash64({', '.join(f'`{name}`' for name in key)})"
     word, bit = f"pmod(shiftright({digest}, 6), {SIEVE_WORDS})", f"shiftleft(1L, int({digest} & 63))"
     keys = wanted.select([F.col(name).cast(rows.schema[name].dataType) for name in key])
     sieve = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
-    return rows.join(F.broadcast(sieve), F.expr(f"{word} = _word AND (_bits & {bit}) != 0"), "left_semi")
+    passes = F.expr(f"{word} = _word AND (_bits & {bit}) != 0")
+    return rows.join(F.broadcast(sieve), passes, "left_anti" if rest else "left_semi")
 
 
 def updated_rows(stored: DataFrame, updates: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
