@@ -128,7 +128,7 @@ class _Aligner:
 
     @property
     def schema(self) -> str:
-        """Beside its measures, a text has its distinct `pairs`, each as one number, and the `times` that it links each."""
+        """Beside its measures, a text has its distinct `pairs`, each as one number, and the `times` it links each."""
         pair = "int" if self._n_pairs < 2**31 else "long"
         return f"n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<{pair}>, times array<int>"
 

@@ -1,32 +1,23 @@
 """Running vectorized code over Arrow batches of whole texts, a few megabytes at a time."""
 
-import os
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from hearthbook.llm.columns import spare_name
+from hearthbook.workspace import share_package
 
 # The arrays derived from a chunk take some twenty times its size, so this bounds a Python worker's memory.
 CHUNK_SIZE = 2 * 2**20
 
 
-def share_package(spark: SparkSession) -> None:
-    """Let Python workers import this package from where this process found it, in case it is not installed."""
-    root, environment = str(Path(__file__).resolve().parents[2]), spark.sparkContext.environment
-    folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
-    if root not in folders:
-        environment["PYTHONPATH"] = os.pathsep.join([*folders, root])
-
-
 def with_computed(
     rows: DataFrame,
     compute: Callable[..., Mapping[str, object]],

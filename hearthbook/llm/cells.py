@@ -23,6 +23,7 @@ from hearthbook.llm import arrays
 from hearthbook.llm.components import with_roots
 from hearthbook.llm.divide_skip import InvertedLists
 from hearthbook.llm.joins import lookup, stored, with_totals
+from hearthbook.workspace import share_package
 
 # A cell holds about this many shingles. Each set counts for some more, which also bounds their number.
 CELL_SHINGLES = 400_000
@@ -105,7 +106,7 @@ def _open_pairs(cells: DataFrame) -> DataFrame:
 
 def _links(cells: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Search across the `pairs` (`cell`, `other`), and within each cell that is not known to be connected."""
-    arrays.share_package(cells.sparkSession)
+    share_package(cells.sparkSession)
     pairs = stored(pairs)
     indexed = lookup(pairs, cells.selectExpr("cell", "members AS indexed"), "cell", ["other"])
     queries = lookup(pairs, cells.selectExpr("cell AS other", "members AS queries"), "other", ["cell"])

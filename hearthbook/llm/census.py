@@ -1,13 +1,20 @@
 """Finding out which hashes occur in more than one document, when there is one hash for every word of a corpus.
 
-Documents are dealt into blocks of a few megabytes. Each block tallies its own hashes and sends the tallies, packed, to
-buckets of the hash range. A bucket adds them up and answers each block about its repeated hashes only. A hash that a
-third of all documents share is thus one entry per block, and one that occurs once travels one way.
+Documents are dealt into blocks of a few megabytes, and the hash range into as many buckets. Each block tallies its own
+hashes and sends the tallies, packed, toward their buckets. A bucket adds them up and answers about its repeated hashes
+only, so a hash that occurs once travels one way.
+
+Were every block to write to every bucket, the rows would grow with the square of the corpus. Tallies are therefore
+routed through a butterfly network. A node's number is written in base `fan_out`, and each *hop* changes one digit of it
+to that of the bucket. A node merges what it gets before passing it on, and answers return the same way. No node thus
+sends or gets more than `fan_out` rows, even for a hash that every block has. A hundred terabytes take three hops.
 """
 
 import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hearthbook.llm.arrays import binaries, bytes_of, owners_of, positions_in, run_bounds, share_package
-from hearthbook.workspace import shuffle_partitions
+from hearthbook.llm.arrays import binaries, bytes_of, owners_of, positions_in, run_bounds
+from hearthbook.workspace import share_package, shuffle_partitions
 
 BLOCK_BYTES = 3 * 2**20
+MAX_FAN_OUT = 512
 
 Entries = dict[str, np.ndarray]
 # Gives the `count` and, if the layout has it, the `first` of some hashes. A hash that is not repeated has count 1.
@@ -30,21 +38,99 @@ Answer = Callable[[np.ndarray], Entries]
 UPPER_COUNTS = {"key": np.uint32, "count": np.uint32}
 FIRST_DOCUMENTS = {"key": np.uint64, "count": np.uint8, "first": np.int64}
 
+_ADDRESS = ("sender", "receiver")
 _MERGE = {"count": np.add, "first": np.minimum}
 _UNREPEATED = {"count": 1, "first": np.iinfo(np.int64).max}
 
 
+@dataclass(frozen=True)
+class Hop:
+    """One step of the way. A sender's keys lie below `fan_out` * `span`, and each `span` of them goes to one receiver.
+
+    Its rows have a `sender`, a `receiver` and packed entries. Questions and their answers look alike.
+    """
+
+    number: int
+    fan_out: int
+    span: int
+    layout: Mapping[str, type]
+
+    def ask(self, sender: int, entries: Entries) -> pa.Table:
+        """Merge a node's entries, and address them to the nodes that differ from it in this hop's digit."""
+        order, bounds, totals = self._totals(entries)
+        digits, keys = np.divmod(entries["key"][order[bounds[:-1]]], np.uint64(self.span))
+        receivers = sender + (digits.astype(np.int64) - self._digit(sender)) * self.fan_out**self.number
+        return self._pack(totals | {"sender": np.full(len(keys), sender), "receiver": receivers, "key": keys})
+
+    def answer(self, questions: pa.Table, further: Answer | None = None) -> pa.Table:
+        """The totals of the repeated keys among a node's questions, by the next hop or else by the node itself."""
+        entries = self.unpack(questions)
+        if further:
+            entries |= further(entries["key"])
+        else:
+            order, bounds, totals = self._totals(entries)
+            group = np.empty(len(order), np.int64)
+            group[order] = owners_of(bounds)
+            entries |= {name: values[group] for name, values in totals.items()}
+        repeated = np.flatnonzero(entries["count"] > 1)
+        return self._pack({name: values[repeated] for name, values in entries.items()})
+
+    def look_up(self, answers: pa.Table, keys: np.ndarray) -> Entries:
+        """What the answers to a node say about some of its keys."""
+        entries = self.unpack(answers)
+        known = self._digit(entries["receiver"]).astype(np.uint64) * np.uint64(self.span) + entries["key"]
+        found = positions_in(keys, known)
+        return {name: np.append(entries[name], fill)[found] for name, fill in _UNREPEATED.items() if name in entries}
+
+    def unpack(self, rows: pa.Table) -> Entries:
+        sizes = np.diff(bytes_of(rows["key"])[1]) // np.dtype(self.layout["key"]).itemsize
+        address = {name: np.repeat(rows[name].to_numpy(), sizes) for name in _ADDRESS}
+        return address | {name: bytes_of(rows[name])[0].view(kind) for name, kind in self.layout.items()}
+
+    def _pack(self, entries: Entries) -> pa.Table:
+        """One row for each run of entries with the same sender and receiver."""
+        bounds = run_bounds(entries["sender"], entries["receiver"])
+        entries["count"] = np.minimum(entries["count"], np.iinfo(self.layout["count"]).max)
+        address = {name: entries[name][bounds[:-1]].astype(np.int64) for name in _ADDRESS}
+        content = {name: binaries(entries[name].astype(kind), bounds) for name, kind in self.layout.items()}
+        return pa.table(address | {name: values.cast(pa.binary()) for name, values in content.items()})
+
+    def _totals(self, entries: Entries) -> tuple[np.ndarray, np.ndarray, Entries]:
+        """The order that sorts the keys, the bounds of equal keys in it, and the merged entries of each."""
+        order = np.argsort(entries["key"])
+        bounds = run_bounds(entries["key"][order])
+        merged = {
+            name: merge.reduceat(entries[name][order], bounds[:-1], dtype=np.int64)
+            for name, merge in _MERGE.items()
+            if name in self.layout
+        }
+        return order, bounds, merged
+
+    def _digit(self, nodes: np.ndarray | int) -> np.ndarray | int:
+        return nodes // self.fan_out**self.number % self.fan_out
+
+
 @dataclass(frozen=True)
 class Census:
-    """Counts over `blocks` blocks of documents and as many buckets of hashes."""
+    """Counts over `blocks` blocks of documents and at least as many buckets of hashes."""
 
     blocks: int
     layout: Mapping[str, type]
+    max_fan_out: int = MAX_FAN_OUT
 
     @classmethod
     def sized_for(cls, docs: DataFrame, layout: Mapping[str, type]) -> "Census":
         size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        return cls(max(math.ceil(size / BLOCK_BYTES), shuffle_partitions(docs.sparkSession)), layout)
+        return cls(max(math.ceil(size / BLOCK_BYTES), shuffle_partitions(docs.sparkSession)), layout, MAX_FAN_OUT)
+
+    @cached_property
+    def hops(self) -> list[Hop]:
+        """The fewest hops that reach all buckets, with the least fan-out. Only the last can do with short keys."""
+        n_hops = next(n for n in count(1) if self.max_fan_out**n >= self.blocks)
+        fan_out = next(n for n in count(1) if n**n_hops >= self.blocks)
+        width = min(np.iinfo(self.layout["key"]).max, np.iinfo(np.uint64).max // fan_out**n_hops)
+        layouts = [*[{**self.layout, "key": np.uint64}] * (n_hops - 1), self.layout]
+        return [Hop(n, fan_out, width * fan_out ** (n_hops - 1 - n), layout) for n, layout in enumerate(layouts)]
 
     def run(
         self,
@@ -58,70 +144,39 @@ class Census:
         `hashes_of` gives a block's hashes, each once per document, and the `doc_id` of each.
         """
         share_package(rows.sparkSession)
-        result = to_arrow_schema(StructType.fromDDL(schema))
-        packed = ", ".join(["block long", "bucket long", *[f"{name} binary" for name in self.layout]])
+        result, first = to_arrow_schema(StructType.fromDDL(schema)), self.hops[0]
 
         def ask(block: pa.Table) -> pa.Table:
-            return self._tally(block["block"][0].as_py(), *hashes_of(block))
-
-        def add_up(bucket: pa.Table) -> pa.Table:
-            return self._repeated(self._unpack(bucket))
+            hashes, doc_ids = hashes_of(block)
+            entries = {"key": self.keys(hashes), "count": np.ones(len(hashes), np.int8), "first": doc_ids}
+            return first.ask(block["block"][0].as_py(), entries)
 
         def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
-            found = use(block, lambda hashes: self._look_up(self._unpack(answers), hashes))
+            found = use(block, lambda hashes: first.look_up(answers, self.keys(hashes)))
             return pa.table({name: found[name] for name in result.names}).cast(result)
 
         blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(self.blocks))).groupBy("block")
-        answers = blocks.applyInArrow(ask, packed).groupBy("bucket").applyInArrow(add_up, packed)
-        return blocks.cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
-
-    @property
-    def _bucket_width(self) -> np.uint64:
-        return np.uint64(min(np.iinfo(self.layout["key"]).max, np.iinfo(np.uint64).max // self.blocks))
+        answers = self._answers(blocks.applyInArrow(ask, self._packed), *self.hops)
+        return blocks.cogroup(answers.groupBy("sender")).applyInArrow(finish, schema)
 
-    def _places(self, hashes: np.ndarray) -> np.ndarray:
+    def keys(self, hashes: np.ndarray) -> np.ndarray:
         """Where hashes fall in the range that the buckets cover together."""
-        return hashes % (self._bucket_width * np.uint64(self.blocks))
-
-    def _tally(self, block: int, hashes: np.ndarray, doc_ids: np.ndarray) -> pa.Table:
-        places = self._places(hashes)
-        order, bounds, totals = self._totals(places, {"count": np.ones(len(places), np.int8), "first": doc_ids})
-        buckets, keys = np.divmod(places[order[bounds[:-1]]], self._bucket_width)
-        return self._pack(totals | {"block": np.full(len(keys), block), "bucket": buckets, "key": keys})
-
-    def _repeated(self, entries: Entries) -> pa.Table:
-        order, bounds, totals = self._totals(entries["key"], entries)
-        group = np.empty(len(order), np.int64)
-        group[order] = owners_of(bounds)
-        entries |= {name: values[group] for name, values in totals.items()}
-        repeated = np.flatnonzero(entries["count"] > 1)
-        return self._pack({name: values[repeated] for name, values in entries.items()})
+        return hashes % np.uint64(self.hops[0].fan_out * self.hops[0].span)
 
-    def _totals(self, keys: np.ndarray, entries: Entries) -> tuple[np.ndarray, np.ndarray, Entries]:
-        """The order that sorts `keys`, the bounds of equal keys in it, and the merged entries of each."""
-        order = np.argsort(keys)
-        bounds = run_bounds(keys[order])
-        merged = {
-            name: merge.reduceat(entries[name][order], bounds[:-1], dtype=np.int64)
-            for name, merge in _MERGE.items()
-            if name in self.layout
-        }
-        return order, bounds, merged
+    def _answers(self, questions: DataFrame, hop: Hop, following: Hop | None = None, *later: Hop) -> DataFrame:
+        received = questions.groupBy("receiver")
+        if not following:
+            return received.applyInArrow(lambda asked: hop.answer(asked), self._packed)
 
-    def _look_up(self, entries: Entries, hashes: np.ndarray) -> Entries:
-        known = entries["bucket"].astype(np.uint64) * self._bucket_width + entries["key"]
-        found = positions_in(self._places(hashes), known)
-        return {name: np.append(entries[name], fill)[found] for name, fill in _UNREPEATED.items() if name in entries}
+        def pass_on(asked: pa.Table) -> pa.Table:
+            return following.ask(asked["receiver"][0].as_py(), hop.unpack(asked))
 
-    def _pack(self, entries: Entries) -> pa.Table:
-        """One row for each run of entries with the same block and bucket."""
-        bounds = run_bounds(entries["block"], entries["bucket"])
-        entries["count"] = np.minimum(entries["count"], np.iinfo(self.layout["count"]).max)
-        address = {name: entries[name][bounds[:-1]].astype(np.int64) for name in ("block", "bucket")}
-        content = {name: binaries(entries[name].astype(kind), bounds) for name, kind in self.layout.items()}
-        return pa.table(address | {name: values.cast(pa.binary()) for name, values in content.items()})
+        def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+            return hop.answer(asked, lambda keys: following.look_up(answers, keys))
 
-    def _unpack(self, rows: pa.Table) -> Entries:
-        sizes = np.diff(bytes_of(rows["key"])[1]) // np.dtype(self.layout["key"]).itemsize
-        address = {name: np.repeat(rows[name].to_numpy(), sizes) for name in ("block", "bucket")}
-        return address | {name: bytes_of(rows[name])[0].view(kind) for name, kind in self.layout.items()}
+        answers = self._answers(received.applyInArrow(pass_on, self._packed), following, *later)
+        return received.cogroup(answers.groupBy("sender")).applyInArrow(pass_back, self._packed)
+
+    @property
+    def _packed(self) -> str:
+        return ", ".join([*[f"{name} long" for name in _ADDRESS], *[f"{name} binary" for name in self.layout]])

@@ -8,9 +8,8 @@ A document of n shingles can only link with one that has T = ceil(similarity * n
    them is searched for all.
 3. The rest is dealt into `cells` of bounded size, similar documents together, and searched there with DivideSkip.
 
-Counting all links of a large group of different near copies is quadratic work, spread over many tasks. Dropping near
-duplicates needs only the components, and compares no more once it knows that two cells are connected. Shingles are
-compared by 64-bit hashes.
+Counting all links of a large group of different near copies is quadratic work, spread over many tasks. Where only the
+components are needed, cells that are known to be connected are not compared. Shingles are compared by 64-bit hashes.
 """
 
 from collections.abc import Callable
@@ -39,17 +38,20 @@ SETS = "doc_id long, text_hash long, n_shingles long, twins binary, shared array
 LinkSearch = Callable[[DataFrame, int], DataFrame]
 
 
-def jaccard_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+def jaccard_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80, count_links: bool = True) -> DataFrame:
     """Link the documents whose sets of word shingles have a Jaccard similarity of at least `percent` in 100.
 
     Words are separated by ASCII white space, with A-Z lower-cased. A text of fewer words than a shingle is one shingle.
     Adds `n_shingles`, `n_links` and `component_id`, the smallest `doc_id` that links lead to, the row's own included.
+    Without `count_links` there is no `n_links`, and a large group of near copies takes linear work.
 
     A null or blank text has no shingles and no links. Repeated rows are copies that link with each other. Rows that
     share an id are compared separately, but their components may be fused, as ids name them. A row without an id takes
     no part and gets nulls. An empty table stays empty; other columns pass through unless a result has their name.
     """
-    return with_results(docs, _linked_documents(docs, shingle_words, percent, all_links))
+    if count_links:
+        return with_results(docs, _linked_documents(docs, shingle_words, percent, all_links))
+    return with_results(docs, _linked_documents(docs, shingle_words, percent, connecting_links).drop("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

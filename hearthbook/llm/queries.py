@@ -92,7 +92,7 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all pages to deduplicated web archives, and list the records that reading them back gives."""
     folder = scratch_folder(spark) / "archives"
-    warc.write_archives(warc.captures_of(read_table(spark, sf_dir, "pages")), folder)
+    warc.write_archives(warc.captures_of(read_table(spark, sf_dir, "pages")), folder, named=False)
     records = warc.resolve_revisits(warc.read_archives(folder, payloads=False))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
@@ -105,9 +105,9 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's component and links at a Jaccard similarity of 0.85 over shingles of four words."""
-    joined = jaccard_join(read_table(spark, sf_dir, "documents"), shingle_words=4, percent=85)
-    return joined.select("doc_id", "n_shingles", "component_id", "n_links")
+    """Every document's component at a Jaccard similarity of 0.85 over shingles of four words."""
+    joined = jaccard_join(read_table(spark, sf_dir, "documents"), shingle_words=4, percent=85, count_links=False)
+    return joined.select("doc_id", "n_shingles", "component_id")
 
 
 def fertility_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def fertility_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def infilled_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where every document is cut for fill-in-the-middle, with digests of its output and of the text rebuilt from it."""
+    """Where every document is cut for fill-in-the-middle, with digests of its output and the text rebuilt from it."""
     infill = Infill()
     return infill.transform(read_table(spark, sf_dir, "documents")).select(
         "doc_id",

@@ -1,8 +1,8 @@
 """Scanning texts for credentials, each distinct text once per version of a rule. All of it runs in Spark SQL.
 
 A text is a *blob*, addressed by its SHA-256. A ledger remembers which blobs were scanned with which rule versions and
-where they matched, but never the secrets themselves. Scanning the whole history of a collection again thus costs only
-its new texts, and changing a rule costs only that rule.
+where they matched, but never the secrets themselves. Scanning the whole history of a collection again thus shuffles and
+searches only its new texts, and changing a rule costs only that rule.
 """
 
 import hashlib
@@ -16,6 +16,7 @@ from hearthbook.errors import ConfigError
 from hearthbook.llm.columns import text_of
 from hearthbook.llm.joins import lookup, releasing_shuffles
 from hearthbook.llm.spans import replace_spans
+from hearthbook.operators.keyed import sifted
 from hearthbook.sources.files import Location
 from hearthbook.workspace import materialized
 
@@ -84,7 +85,8 @@ class SecretLedger:
         blobs = addressed.select("blob_id", F.xxhash64(*key).alias("holder"), text_of().alias("text"))
         with releasing_shuffles(versions.sparkSession), materialized(self._unseen(blobs)) as unseen:
             if not unseen.isEmpty():
-                self._scanned(blobs.join(unseen, ["blob_id", "holder"])).write.mode("append").parquet(self.folder.path)
+                due = sifted(blobs, unseen, ["holder"]).join(unseen, ["blob_id", "holder"])
+                self._scanned(due).write.mode("append").parquet(self.folder.path)
         found = lookup(addressed, self._findings(), "blob_id", key)
         return found.withColumn("secrets", F.coalesce("secrets", F.array()))
 

@@ -31,6 +31,7 @@ from hearthbook.llm.range_coder import LANES, decode_blocks, encode_blocks
 from hearthbook.llm.vocabularies import BYTE_LEVEL_BPE, tokenizer_file
 from hearthbook.operators.ranking import sort_rows
 from hearthbook.sources.files import Location
+from hearthbook.workspace import share_package
 
 SEGMENTS = (
     "shard int, offset long, n_ids long, first_doc_id long, last_doc_id long, doc_ids array<long>, "
@@ -59,7 +60,7 @@ def write_tokens(
     alphabet = max(len(encoder.sizes), end_id + 1)
     if end_id < 0 or alphabet > MAX_ALPHABET:
         raise ConfigError(f"token ids lie between 0 and {MAX_ALPHABET - 1}")
-    arrays.share_package(spark)
+    share_package(spark)
     schema = to_arrow_schema(StructType.fromDDL(SEGMENTS))
     code = partial(_coded, spark.sparkContext.broadcast(encoder), end_id, alphabet, schema)
 
@@ -84,7 +85,7 @@ def read_tokens(
 
     A damaged block fails the job if `strict`. Otherwise the documents that it has a part of get null for their ids.
     """
-    arrays.share_package(folder.spark)
+    share_package(folder.spark)
     shards, segments = _table(folder, "shards", SHARDS), _table(folder, "segments", SEGMENTS)
     if doc_ids:
         segments = segments.where((F.col("last_doc_id") >= doc_ids[0]) & (F.col("first_doc_id") <= doc_ids[1]))

@@ -8,9 +8,11 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import partial
 from string import punctuation
@@ -18,15 +20,18 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hearthbook.errors import InputError
-from hearthbook.llm.arrays import CHUNK_SIZE, chunks, share_package
+from hearthbook.llm.arrays import CHUNK_SIZE, chunks
 from hearthbook.llm.joins import lookup, releasing_shuffles, stored, with_totals
+from hearthbook.operators.keyed import sifted
 from hearthbook.sources.files import Location
+from hearthbook.workspace import share_package
 
 RECORDS = (
     "archive string, record_id string, record_type string, page_id long, url string, "
@@ -37,6 +42,9 @@ HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nConten
 NO_URL = "about:blank"
 # Spark's writer can only count rows, so a file's size is bounded by handing it this many rows of bounded size.
 PACKS_PER_ARCHIVE = 32
+RENAMING_THREADS = 32
+# Spark hands a file of up to this size to its task in one piece. A larger one is streamed by the task itself.
+WHOLE_FILE_BYTES = 64 * 2**20
 
 
 def captures_of(pages: DataFrame) -> DataFrame:
@@ -50,8 +58,9 @@ def write_archives(
     min_bytes: int = 1000,
     at: datetime | None = None,
     archive_bytes: int = 32 * 2**20,
+    named: bool = True,
 ) -> None:
-    """Write one record per capture into `.warc.gz` files in a new folder, each record a gzip member of its own.
+    """Write one record per capture into compressed archives in a new folder, each record a gzip member of its own.
 
     Of captures with equal payloads of at least `min_bytes`, that with the largest `page_id` is a response and the
     others are revisits of it. Headers are made afresh: ids, digests, lengths, and the date `at`, which defaults to now.
@@ -59,6 +68,9 @@ def write_archives(
     at most `archive_bytes`, which bounds what a reading task holds. Only records of over a 32nd of that, which are
     never cut, can make it larger.
 
+    Spark ends its files' names in `.txt`. `read_archives` takes them as they are, so unless other tools need them
+    `named` `.warc.gz`, the renaming can be left out; on an object store it copies every file.
+
     A null payload is empty. Captures that tie for the largest id are all responses, as are those without an id.
     Repeated rows give repeated records. A null or empty URL is read back as null, and characters that a URL may not
     have are percent-encoded. An empty table gives an empty archive. Other columns are ignored.
@@ -70,13 +82,14 @@ def write_archives(
     packs = _with_originals(captures, min_bytes).mapInArrow(pack, "pack binary").select(F.col("pack").cast("string"))
     with releasing_shuffles(spark):
         packs.write.option("maxRecordsPerFile", PACKS_PER_ARCHIVE).text(folder.path, compression="none", lineSep="\0")
-    for name in folder.child_names():
-        if name.startswith("part-"):
-            (folder / name).move_to(folder / f"{name.removesuffix('.txt')}.warc.gz")
+    if named:
+        stems = [name.removesuffix(".txt") for name in folder.child_names() if name.startswith("part-")]
+        with ThreadPoolExecutor(RENAMING_THREADS) as pool:
+            list(pool.map(lambda stem: (folder / f"{stem}.txt").move_to(folder / f"{stem}.warc.gz"), stems))
 
 
 def _with_originals(captures: DataFrame, min_bytes: int) -> DataFrame:
-    """Describe the payloads, and give each capture that is to be a revisit its `original`."""
+    """Describe the payloads, and give each capture that is to be a revisit its `original`. The others stay put."""
     payload = F.coalesce("payload", F.lit(b""))
     described = captures.select(
         F.col("page_id").cast("long"),
@@ -87,7 +100,8 @@ def _with_originals(captures: DataFrame, min_bytes: int) -> DataFrame:
     headers = stored(described.where(f"length(payload) >= {min_bytes} AND page_id IS NOT NULL").drop("payload"))
     grouped = with_totals(headers, "digest", ["page_id"], F.max(F.struct("page_id", "url")).alias("original"))
     revisits = stored(grouped.where("page_id < original.page_id").drop("url").distinct())
-    return described.join(revisits, ["page_id", "digest"], "left")
+    candidates, others = (sifted(described, revisits, ["page_id"], rest) for rest in (False, True))
+    return candidates.join(revisits, ["page_id", "digest"], "left").unionByName(others, allowMissingColumns=True)
 
 
 def _packs(date: str, pack_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,10 +162,11 @@ def _uri(url: str | None) -> str:
 
 
 def read_archives(folder: Location, payloads: bool = True) -> DataFrame:
-    """The response and revisit records of the `.warc` and `.warc.gz` files in a folder, with the columns `RECORDS`.
+    """The response and revisit records of the archives in a folder, with the columns `RECORDS`.
 
     A response's digest (hex SHA-1) and size are computed from its payload, which is left null unless `payloads`. A
-    revisit has only the digest that it states. A file is read by one task; a malformed one fails the job.
+    revisit has only the digest that it states. A file is read by one task; a malformed one fails the job. Files over
+    `WHOLE_FILE_BYTES` are streamed record by record, and so must be on a file system that Arrow can open.
     """
     share_package(folder.spark)
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
@@ -168,12 +183,25 @@ def read_archives(folder: Location, payloads: bool = True) -> DataFrame:
                         rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    files = folder.spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
-    return files.load(folder.required().path).select("path", "content").mapInArrow(parse, RECORDS)
+    reader = folder.spark.read.format("binaryFile").option("pathGlobFilter", "{*.warc,*.warc.gz,part-*.txt}")
+    files, is_small = reader.load(folder.required().path), F.col("length") <= WHOLE_FILE_BYTES
+    small, large = files.where(is_small).select("path", "content"), files.where(~is_small).select("path")
+    return small.unionByName(large, allowMissingColumns=True).mapInArrow(parse, RECORDS)
+
+
+def _records(path: str, content: bytes | None) -> Iterator[dict]:
+    """The records of a file, which is opened here unless its `content` is given."""
+    with io.BufferedReader(io.BytesIO(content) if content is not None else _opened(path)) as file:
+        yield from _parsed(path, gzip.open(file) if file.peek(2).startswith(b"\x1f\x8b") else file)
+
+
+def _opened(path: str) -> pa.NativeFile:
+    # Arrow knows Hadoop's object store schemes by their plain names.
+    system, name = fs.FileSystem.from_uri(re.sub("^file:|(?<=^s3)[an]", "", path))
+    return system.open_input_stream(name, compression=None)
 
 
-def _records(path: str, content: bytes) -> Iterator[dict]:
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
+def _parsed(path: str, stream: BinaryIO) -> Iterator[dict]:
     for line in stream:
         if not line.strip():
             continue
@@ -223,7 +251,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """
     records = stored(records.select(*StructType.fromDDL(RECORDS).names))
     responses, revisits = (records.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
-    originals = responses.groupBy("payload_digest").agg(
+    referred_to = sifted(responses, revisits, ["payload_digest"])
+    originals = referred_to.groupBy("payload_digest").agg(
         F.max("page_id").alias("refers_to"), *[F.first(name).alias(name) for name in ("payload_bytes", "payload")]
     )
     resolved = lookup(revisits, originals, "payload_digest", ["record_id"])

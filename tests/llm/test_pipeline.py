@@ -7,7 +7,7 @@ import corpus_pipeline
 from hearthbook.llm.pieces import PieceCodec
 from hearthbook.llm.queries import read_table
 from tests.llm.support import prose
-from tests.support import values, write_rows
+from tests.support import settings, values, write_rows
 
 # Named like results and working columns of the stages.
 EXTRA = ("score", "row", "component_id", "contaminated", "secrets", "clean")
@@ -49,7 +49,7 @@ def test_each_stage_takes_effect_and_clean_documents_come_through_whole(spark, f
     assert set(values(result, *EXTRA)) == {EXTRA}
     redacted = texts[203].replace("not-a-real-one", "[REDACTED]")
     expected = [(None, prose(-5, 80)), *[(n, texts[n]) for n in range(40)], (203, redacted), (204, texts[204])]
-    decoded = PieceCodec(spark).decode(result.where("n_tokens > 0").drop("text"))
+    decoded = PieceCodec(spark).decode(result.drop("text"))
     assert values(decoded, "doc_id", "text", "n_chars") == [(key, text, len(text)) for key, text in expected]
 
 
@@ -62,3 +62,11 @@ def test_a_stage_takes_an_empty_table(spark, folder, stage):
 def test_null_and_empty_texts_pass_the_later_stages_unchanged(spark, folder, stage):
     blank = read_table(spark, folder, "documents").where("doc_id >= 300")
     assert values(stage(spark, blank, folder).select(blank.columns)) == values(blank)
+
+
+def test_runs_can_share_a_secret_ledger(spark, folder, tmp_path):
+    docs = read_table(spark, folder, "documents")
+    with settings(spark, {corpus_pipeline.LEDGER_SETTING: str(tmp_path)}):
+        for last in (3, 4):
+            corpus_pipeline.redact_secrets(spark, docs.where(f"doc_id <= {last}"), folder)
+    assert spark.read.parquet(str(tmp_path)).count() == 5

@@ -10,7 +10,7 @@ from pyspark.errors import PythonException
 from hearthbook.llm import warc
 from hearthbook.sources.files import Location
 from tests.llm.support import with_clashing
-from tests.support import frame, values
+from tests.support import frame, settings, shuffled_rows, values
 
 PAGES = "page_id long, url string, html string"
 LARGE, SMALL = "é" * 500, "x" * 999
@@ -81,6 +81,23 @@ def test_odd_rows(archive):
     ]
 
 
+def test_only_the_payloads_of_revisits_are_shuffled(spark):
+    payload = "binary(repeat(string(IF(id % 100 = 0, -1, id)), 1000)) AS payload"
+    captures = spark.range(5000).selectExpr("id AS page_id", "NULL AS url", payload)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        described = warc._with_originals(captures, 1000)
+        assert max(shuffled_rows(described)) <= 55
+    assert values(described, "count(*)", "count(original)") == [(5000, 49)]
+
+
+def test_large_files_are_streamed_under_the_names_that_spark_gave_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "WHOLE_FILE_BYTES", 10_000)
+    payloads, folder = [(n, random.Random(n).randbytes(10**n)) for n in range(6)], Location(spark, f"{tmp_path}/a b")
+    captures = frame(spark, "page_id long, payload binary", payloads).selectExpr("*", "NULL AS url").repartition(6)
+    warc.write_archives(captures, folder, named=False)
+    assert values(warc.read_archives(folder), "page_id", "payload") == payloads
+
+
 def test_an_empty_table_gives_an_empty_archive(archive):
     assert resolved(archive([])).collect() == []
 
