@@ -6,8 +6,9 @@ or what looks like an escaped one, a backslash is put after its `<`. Nothing els
 A window is the system turn, a little history, and as many new turns as fit. Prefix sums of the turns' tokens give the
 size of any span. Every turn is new in exactly one window, and only there is an assistant's text under the loss mask.
 
-A conversation is cut into sections of so many turn numbers, which are packed apart, so no task holds a whole long one.
-That relies on turn numbers being mostly distinct: rows that share a number, or have none, share a section.
+Turn numbers only order the turns. So that no task holds a whole long conversation, the prefix sums are taken over
+sorted ranges, and the turns that begin within one stretch of very many tokens, a *section*, are packed together.
+The last window of a section may thus be short. The next one still has its history.
 """
 
 from collections.abc import Callable
@@ -18,14 +19,12 @@ from pyspark.sql import functions as F
 
 from hearthbook.errors import ConfigError
 from hearthbook.llm.columns import text_of
-from hearthbook.llm.joins import with_totals
+from hearthbook.llm.joins import releasing_shuffles, with_totals
 from hearthbook.llm.spans import SPANS, span
+from hearthbook.operators.ranking import running_sums
 
 OPEN, SAYS, CLOSE = "<turn>", "<says>", "</turn>\n"
-MARKER_TOKENS = 3
 MARKER_NAMES = "(/?turn>|says>)"
-# The stretches that tokenizers split a text into before merging: letters, digits, other signs, and white space.
-WORD_PIECES = r"(?U) ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
 
 
 def escape(text: Column) -> Column:
@@ -36,24 +35,27 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"<\\(\\*){MARKER_NAMES}", "<$1$2")
 
 
-def count_word_pieces(text: Column) -> Column:
-    """A token count that needs no vocabulary. A real tokenizer splits rare words further."""
-    return F.regexp_count(text, F.lit(WORD_PIECES))
-
-
 @dataclass(frozen=True)
 class Budget:
-    """The tokens of a window, and how many turns and tokens of them may be repeated history."""
+    """The tokens of a window, and how many turns and tokens of them may be repeated history.
+
+    A turn costs `count_tokens` of its role and of its text, and `marker_tokens`. By default these are UTF-8 bytes, and
+    one more for a leading space. No byte-level or byte-fallback tokenizer makes more tokens than that, so the budget
+    holds under all of them. For fuller windows under one tokenizer, pass a column function that counts its tokens.
+    """
 
-    tokens: int = 1024
+    tokens: int = 4096
     history_turns: int = 2
-    history_tokens: int = 256
-    section_turns: int = 256
-    count_tokens: Callable[[Column], Column] = count_word_pieces
+    history_tokens: int = 2048
+    section_tokens: int = 2**18
+    count_tokens: Callable[[Column], Column] = F.octet_length
+    marker_tokens: int = len(OPEN + SAYS + CLOSE) + 1
 
     def __post_init__(self) -> None:
-        if self.tokens < 1 or not 0 <= self.history_turns < self.section_turns:
-            raise ConfigError("a window needs at least one token, and a section more turns than the history")
+        if min(self.tokens, self.marker_tokens) < 1 or min(self.history_turns, self.history_tokens) < 0:
+            raise ConfigError("a window and a turn's markers have at least one token, and no history is negative")
+        if self.section_tokens <= self.history_tokens:
+            raise ConfigError("a section must have more tokens than the history")
 
 
 def format_conversations(turns: DataFrame, budget: Budget = Budget()) -> DataFrame:
@@ -64,9 +66,9 @@ def format_conversations(turns: DataFrame, budget: Budget = Budget()) -> DataFra
     all its windows if its role is `system`. Turns are never cut: one that does not fit gets a window to itself, which
     is `over_budget`.
 
-    Null roles and texts are empty. Rows without a turn number come last, and ties are ordered by role and text.
-    Repeated rows are separate turns. Rows without a `conv_id` are one conversation. No turns give no windows, and other
-    columns are ignored.
+    Null roles and texts are empty. Gaps in the turn numbers mean nothing, rows without one come last, and ties are
+    ordered by role and text. Repeated rows are separate turns. Rows without a `conv_id` are one conversation. No turns
+    give no windows, and other columns are ignored.
     """
     sections = _with_system_turn(_sections(turns, budget))
     room = budget.tokens - F.coalesce(F.col("system.tokens"), F.lit(0))
@@ -77,22 +79,24 @@ def format_conversations(turns: DataFrame, budget: Budget = Budget()) -> DataFra
 def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
     """One row per section with its `turns` in order. The first `n_borrowed` are the end of the section before."""
     role, text = escape(text_of("role")), escape(text_of())
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    place, home = F.pmod(number, F.lit(budget.section_turns)), F.floor(number / budget.section_turns)
-    is_lent = (place >= budget.section_turns - budget.history_turns) & F.col("turn").isNotNull()
-    dealt = turns.select(
-        "conv_id",
-        number.alias("number"),
-        role.alias("role"),
-        text.alias("text"),
-        (budget.count_tokens(role) + budget.count_tokens(text) + MARKER_TOKENS).cast("long").alias("tokens"),
-        F.posexplode(F.sequence(home, home + is_lent.cast("int"))).alias("borrowed", "section"),
+    counted = turns.select("conv_id", F.col("turn").cast("long"), role.alias("role"), text.alias("text")).select(
+        "*",
+        sum(map(budget.count_tokens, map(F.col, ("role", "text"))), budget.marker_tokens).cast("long").alias("tokens"),
+        F.monotonically_increasing_id().alias("copy"),
     )
-    so_far = Window.partitionBy("conv_id", "section").orderBy("number", "role", "text")
-    summed = dealt.withColumn("upto", F.sum("tokens").over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
-    sections = summed.groupBy("conv_id", "section").agg(
+    order = [F.asc_nulls_last("turn"), "role", "text", "copy"]
+    with releasing_shuffles(turns.sparkSession):
+        summed = running_sums(counted, ["tokens"], order, ["conv_id"]).withColumnRenamed("tokens_so_far", "upto")
+
+    def section_at(offset: str) -> Column:
+        return F.expr(f"(upto - tokens + {offset}) DIV {budget.section_tokens}")
+
+    # The system turn is retained anyway. Any other turn that could be history in the next section is lent to it.
+    reach = f"IF(upto = tokens AND role = 'system', 0, {budget.history_tokens})"
+    dealt = summed.select("*", F.posexplode(F.sequence(section_at("0"), section_at(reach))).alias("lent", "section"))
+    sections = dealt.groupBy("conv_id", "section").agg(
         F.sort_array(F.collect_list(F.struct("upto", "tokens", "role", "text"))).alias("turns"),
-        F.sum("borrowed").cast("int").alias("n_borrowed"),
+        F.sum("lent").cast("int").alias("n_borrowed"),
     )
     return sections.where("size(turns) > n_borrowed")
 
