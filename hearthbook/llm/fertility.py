@@ -3,12 +3,14 @@
 Junk shows in three measures. Few *characters per token* mean gibberish, symbols or shouting. A high share of *byte
 fallback*, tokens that are bytes rather than characters, means broken encodings. Low *token entropy* means repetition.
 What is normal depends on the language, so the bands lie around the medians of each language and script in the corpus.
+Junk can be common enough to become that norm, so each script also has fixed outer bands that every text must keep.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthbook.functions.columns import array_literal
 from hearthbook.llm import arrays
 from hearthbook.llm.columns import text_of
 from hearthbook.llm.joins import lookup, stored
@@ -38,7 +41,8 @@ SCRIPT_RANGES = (
     ("Han", 0x3400, 0x9FFF),
     ("Hangul", 0xAC00, 0xD7AF),
 )
-SCRIPTS = ("Other", *dict.fromkeys(name for name, _, _ in SCRIPT_RANGES))
+NO_LETTERS = "None"
+SCRIPTS = (NO_LETTERS, "Other", *dict.fromkeys(name for name, _, _ in SCRIPT_RANGES))
 SYMBOLS = r"[#*$%&|<>]"
 REPEAT_WORDS = 5
 # Entropy is stated as a share of the most that a text's length allows, which for prose stops growing about here.
@@ -51,19 +55,40 @@ MEASURES = (
 )
 
 
+class Outer(NamedTuple):
+    """Limits that no prose breaks. The defaults hold even for a script that a vocabulary spells out in bytes."""
+
+    least_chars: float = 0.25
+    most_fallback: float = 1.0
+    most_chars: float = 8.0
+    least_entropy: float = 0.3
+
+
+_OUTER_TYPE = f"struct<{', '.join(f'{name}: double' for name in Outer._fields)}>"
+# The fewest characters per token and the highest fallback share of scripts that general vocabularies of 30,000 to
+# 50,000 ids cover by word pieces, or at least by letters.
+OUTER_BANDS = {
+    **dict.fromkeys(("Latin", "Cyrillic"), Outer(1.0, 0.35)),
+    **dict.fromkeys(("Greek", "Hebrew", "Arabic"), Outer(0.6, 0.5)),
+    **dict.fromkeys(("Thai", "Kana", "Han", "Hangul"), Outer(0.35, 0.9)),
+}
+
+
 @dataclass(frozen=True)
 class Bands:
-    """How far a text may be from the medians of its peers, under every vocabulary.
+    """How far a text may be from the medians of its peers, and the `outer` limits by script, under every vocabulary.
 
-    Peers have its language and script. If fewer than `min_peers` do, they are all texts of its script; if those are too
-    few as well, there is no band. Short texts vary more, so for n words the bands are wider by `slack` / sqrt(n).
+    Peers have its language and script. Their medians are drawn toward those of the whole script, which count as
+    `script_peers` more peers, so a language with few texts is hardly its own norm. Short texts vary more, so for n
+    words the bands around the medians are wider by `slack` / sqrt(n).
     """
 
     chars_per_token: tuple[float, float] = (0.8, 2.0)  # As multiples of the median.
     extra_fallback_share: float = 0.1
     entropy_share: float = 0.9  # As a multiple of the median.
     slack: float = 0.5
-    min_peers: int = 20
+    script_peers: int = 10
+    outer: Mapping[str, Outer] = field(default_factory=lambda: OUTER_BANDS)
 
 
 def judge_fertility(docs: DataFrame, vocabularies: Sequence[str | Path] = (), bands: Bands = Bands()) -> DataFrame:
@@ -73,7 +98,8 @@ def judge_fertility(docs: DataFrame, vocabularies: Sequence[str | Path] = (), ba
     - `n_dup_lines`, lines with a word that equal an earlier one, and `n_repeat_words`, words in runs of five that the
       text has twice or more;
     - `base_failed`: under ten words, or over a fifth of them repeated. Such texts are not kept and are nobody's peers;
-    - `script`, and the `fertility` under each of `vocabularies`, by default two of those in TOKENIZER_DIR;
+    - `script`, which is `NO_LETTERS` if words without any letter prevail. Such texts are never kept;
+    - the `fertility` under each of `vocabularies`, by default two of those in TOKENIZER_DIR;
     - `outside`, the measures that leave their `bands`, and `kept`.
 
     A null text is empty and fails the base. A null or missing `lang` is a language of its own. Every row is judged and
@@ -86,33 +112,42 @@ def judge_fertility(docs: DataFrame, vocabularies: Sequence[str | Path] = (), ba
     measured = arrays.with_computed(texts, partial(_measure, shared), MEASURES, [text_of()]).drop("text")
     measured = stored(measured.withColumn("base_failed", F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words")))
     grouped = measured.withColumn("peers", F.struct("lang", "script"))
-    judged = lookup(grouped, _medians(grouped, len(paths), bands.min_peers), "peers", ["doc_id"])
+    judged = lookup(grouped, _medians(grouped, len(paths), bands.script_peers), "peers", ["doc_id"])
+    limits = array_literal([bands.outer.get(script, Outer())._asdict() for script in SCRIPTS], _OUTER_TYPE)
+    judged = judged.withColumn("outer", limits[F.array_position(array_literal(SCRIPTS, "string"), F.col("script")) - 1])
     outside = F.array_distinct(F.flatten(F.zip_with("fertility", "medians", partial(_outside, bands))))
-    marked = judged.withColumn("outside", F.coalesce(outside, F.array())).drop("peers", "medians")
+    marked = judged.withColumn("outside", F.coalesce(outside, F.array())).drop("peers", "medians", "outer")
     return marked.withColumn("kept", F.expr("NOT base_failed AND size(outside) = 0"))
 
 
-def _medians(measured: DataFrame, n_vocabularies: int, min_peers: int) -> DataFrame:
+def _medians(measured: DataFrame, n_vocabularies: int, script_peers: int) -> DataFrame:
     """The `medians` for each value of `peers`. Measures are rounded, so that a median keeps few distinct values."""
 
     def under(number: int) -> Column:
         return F.struct(*[F.median(F.round(F.col("fertility")[number][name], 2)).alias(name) for name in FERTILITY])
 
-    sound = measured.where("NOT base_failed")
-    medians = F.when(F.count("*") >= min_peers, F.array(*map(under, range(n_vocabularies))))
-    of_peers = sound.groupBy("peers", "script").agg(medians.alias("own"))
+    def blended(own: Column, wider: Column) -> Column:
+        share = F.col("count") / (F.col("count") + script_peers)
+        return F.struct(*[(share * own[name] + (1 - share) * wider[name]).alias(name) for name in FERTILITY])
+
+    sound, medians = measured.where("NOT base_failed"), F.array(*map(under, range(n_vocabularies)))
+    of_peers = sound.groupBy("peers", "script").agg(medians.alias("own"), F.count("*").alias("count"))
     of_script = sound.groupBy("script").agg(medians.alias("wider"))
-    return of_peers.join(of_script, "script").select("peers", F.coalesce("own", "wider").alias("medians"))
+    return of_peers.join(of_script, "script").select("peers", F.zip_with("own", "wider", blended).alias("medians"))
 
 
 def _outside(bands: Bands, own: Column, median: Column) -> Column:
-    slack = bands.slack / F.sqrt(F.greatest("n_words", F.lit(1)))
+    slack, outer = bands.slack / F.sqrt(F.greatest("n_words", F.lit(1))), F.col("outer")
     lowest, highest = bands.chars_per_token
-    usual = median["chars_per_token"]
+    least_chars = F.greatest((lowest - slack) * median["chars_per_token"], outer["least_chars"])
+    most_chars = F.least((highest + slack) * median["chars_per_token"], outer["most_chars"])
+    most_fallback = F.least(median["fallback_share"] + bands.extra_fallback_share + slack, outer["most_fallback"])
+    least_entropy = F.greatest((bands.entropy_share - slack) * median["entropy_share"], outer["least_entropy"])
     broken = {
-        "chars_per_token": ~own["chars_per_token"].between((lowest - slack) * usual, (highest + slack) * usual),
-        "fallback_share": own["fallback_share"] > median["fallback_share"] + bands.extra_fallback_share + slack,
-        "entropy_share": own["entropy_share"] < (bands.entropy_share - slack) * median["entropy_share"],
+        "script": F.col("script") == NO_LETTERS,
+        "chars_per_token": ~own["chars_per_token"].between(least_chars, most_chars),
+        "fallback_share": own["fallback_share"] > most_fallback,
+        "entropy_share": own["entropy_share"] < least_entropy,
     }
     return F.array_compact(F.array(*[F.when(condition, name) for name, condition in broken.items()]))
 
@@ -164,17 +199,24 @@ def _repeated_words(words: Words) -> np.ndarray:
 
 
 def _scripts(words: Words, lengths: np.ndarray) -> pa.Array:
-    """Each text's main script: every word votes with its length for the script of its first character."""
+    """Each text's main script: every word votes with its length for the script of its first letter."""
     names, firsts, lasts = zip(*SCRIPT_RANGES)
     numbers = np.array([*map(SCRIPTS.index, names)])
 
-    def script_of(distinct: pa.Array) -> np.ndarray:
-        initials = arrays.bytes_of(pc.utf8_slice_codeunits(distinct, 0, 1))[0].tobytes()
+    def by_initial(texts: pa.Array) -> np.ndarray:
+        initials = arrays.bytes_of(pc.utf8_slice_codeunits(texts, 0, 1))[0].tobytes()
         points = np.frombuffer(initials.decode().encode("utf-32-le"), "<u4")
         ranges = np.searchsorted(firsts, points, side="right") - 1
-        return np.where((ranges >= 0) & (points <= np.array(lasts)[ranges]), numbers[ranges], 0)
+        return np.where((ranges >= 0) & (points <= np.array(lasts)[ranges]), numbers[ranges], SCRIPTS.index("Other"))
 
-    scripts = words.per_word(script_of)
-    ballots = words.owners * len(SCRIPTS) + scripts
-    votes = np.bincount(ballots, lengths * (scripts > 0), len(words.counts) * len(SCRIPTS))
+    def script_of(distinct: pa.Array) -> np.ndarray:
+        scripts = by_initial(distinct)
+        unclear = np.flatnonzero(scripts == SCRIPTS.index("Other"))
+        letters = pc.extract_regex(distinct.take(unclear), r"(?P<letter>\pL)")
+        scripts[unclear] = SCRIPTS.index(NO_LETTERS)
+        scripts[unclear[np.asarray(letters.is_valid())]] = by_initial(letters.drop_null().field("letter"))
+        return scripts
+
+    ballots = words.owners * len(SCRIPTS) + words.per_word(script_of)
+    votes = np.bincount(ballots, lengths, len(words.counts) * len(SCRIPTS))
     return pa.array(SCRIPTS).take(votes.reshape(-1, len(SCRIPTS)).argmax(axis=1))

@@ -43,7 +43,8 @@ def test_a_text_is_judged_against_its_language_or_else_its_script(spark):
         "entropy_share": " ".join(draw.choices("red blue green white black gold gray pink".split(), k=200)),
     }
     rows = [(n, prose(n, 200), "en") for n in range(30)] + [(n, in_hebrew(prose(n, 200)), "he") for n in range(30, 60)]
-    rows += [(60, prose(60, 200), None), (61, " ".join(f"λ{n}" for n in range(50)), "el")]
+    in_greek = prose(61, 50).translate({ord("a") + n: 0x3B1 + n for n in range(26)})
+    rows += [(60, prose(60, 200), None), (61, in_greek, "el")]
     rows += zip([100, 101, 102], junk.values(), ["en", "xx", "en"])
     judged = judge_fertility(frame(spark, "doc_id long, text string, lang string", rows))
     rejected = values(judged.where("NOT kept"), "doc_id", "base_failed", "outside")
@@ -52,6 +53,26 @@ def test_a_text_is_judged_against_its_language_or_else_its_script(spark):
     assert values(judged.where("doc_id IN (0, 30, 61)"), "script") == ["Greek", "Hebrew", "Latin"]
 
 
+@pytest.mark.parametrize("count", [1, 40])
+def test_junk_is_rejected_even_where_it_is_the_norm(spark, count):
+    draw = random.Random(count)
+
+    def words(letters: str) -> str:
+        return " ".join("".join(draw.choices(letters, k=5)) for _ in range(100))
+
+    # The four kinds of junk are made up for the test.
+    kinds = {"#*$%&|<>": "script", "0123456789": "script", "\ufffd\ue000~": "script", "ab\ue000": "fallback_share"}
+    rows = [(n, words(letters), measure) for letters, measure in kinds.items() for n in range(count)]
+    judged = judge_fertility(frame(spark, "doc_id long, text string, lang string", rows))
+    assert values(judged, "base_failed", "kept", "array_contains(outside, lang)") == [(False, False, True)] * len(rows)
+
+
+def test_quoted_words_and_unlisted_scripts_have_letters(spark):
+    georgian = prose(1, 100).translate({ord("a") + n: 0x10D0 + n for n in range(26)})
+    judged = judge_fertility(documents(spark, {1: georgian, 2: prose(2, 100).replace(" ", " «")}))
+    assert values(judged, "script", "kept") == [("Latin", True), ("Other", True)]
+
+
 def test_odd_rows(spark):
     rows = [(None, prose(0, 10)), (1, None), (2, ""), (3, prose(3, 9)), (3, prose(3, 9)), (4, prose(4, 200_000))]
     docs = with_clashing(documents(spark, [*rows, (5, "x" * 300_000)]), "kept", "script")
