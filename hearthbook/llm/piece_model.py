@@ -42,6 +42,7 @@ class PieceModel:
     dummy_prefix: bool
     squeeze_spaces: bool
     unknown_surface: str
+    character_map: bytes
 
     @classmethod
     def parse(cls, content: bytes) -> "PieceModel":
@@ -51,7 +52,6 @@ class PieceModel:
         pieces = [_piece(_settings(piece)) for piece in message[PIECES]]
         unsupported = {
             "a model type other than BPE or unigram": trainer.get(MODEL_TYPE, UNIGRAM) not in (UNIGRAM, BPE),
-            "a character map": normalizer.get(CHARACTER_MAP),
             "unusual space handling": trainer.get(SPACE_AS_SUFFIX) or not normalizer.get(ESCAPE_SPACES, True),
             "user-defined or unused pieces": any(piece.kind in (Kind.USER_DEFINED, Kind.UNUSED) for piece in pieces),
         }
@@ -64,6 +64,7 @@ class PieceModel:
             dummy_prefix=bool(normalizer.get(DUMMY_PREFIX, True)),
             squeeze_spaces=bool(normalizer.get(SQUEEZE_SPACES, True)),
             unknown_surface=trainer.get(UNKNOWN_SURFACE, " ⁇ ".encode()).decode(),
+            character_map=normalizer.get(CHARACTER_MAP, b""),
         )
 
 

@@ -24,8 +24,8 @@ class PieceCodec:
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add the `token_ids` of each whole text, their number `n_tokens`, and whether they decode to it, `round_trip`.
 
-        The ids are those that SentencePiece gives. With byte fallback and unsqueezed spaces the round trip fails only
-        for a text that has the space mark U+2581, which comes back as a space.
+        The ids are those that SentencePiece gives. With byte fallback, and neither a character map nor squeezed spaces,
+        the round trip fails only for a text that has the space mark U+2581, which comes back as a space.
 
         A null or empty text has no ids. Repeated rows get equal ids, an empty table stays empty, and other columns pass
         through unless a result has their name.

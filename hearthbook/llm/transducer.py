@@ -2,8 +2,8 @@
 
 It is the composition of three machines.
 
-- The *normalizer* reads the space mark as a space, squeezes spaces if the model says so, and emits the dummy prefix.
-  It is deterministic and unweighted, so it is run over whole batches.
+- The *normalizer* applies the model's character map, squeezes spaces if the model says so, reads the space mark as a
+  space, and emits the dummy prefix. It is deterministic and unweighted, so it is run over whole batches.
 - The *lexicon* is the closure of a trie of the pieces, with a fallback arc for each character that is no piece, which
   emits the character's bytes.
 - The *grammar* weighs a piece given the one before. For a unigram model that is its negated score. For BPE, scores are
@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 
 from hearthbook.errors import ConfigError
 from hearthbook.llm import arrays
+from hearthbook.llm.character_map import CharacterMap
 from hearthbook.llm.piece_model import SPACE_MARK, Kind, PieceModel
 from hearthbook.llm.words import TokenMemo
 
@@ -100,6 +101,7 @@ class Transducer:
 
     def __init__(self, model: PieceModel) -> None:
         self._dummy_prefix, self._squeeze_spaces = model.dummy_prefix, model.squeeze_spaces
+        self._character_map = CharacterMap.parse(model.character_map) if model.character_map else None
         self._grammar = MergeGrammar(model) if model.is_bpe else UnigramGrammar(model)
         self._trie: dict = {}
         # Which two bytes can follow each other within a piece or a character. Between others every path ends a piece.
@@ -180,11 +182,14 @@ class Transducer:
         return TokenMemo(lambda stretches: map(self.shortest_path, stretches), capacity=96 * 2**20)
 
     def _normalize(self, texts: pa.Array) -> pa.Array:
-        texts = pc.replace_substring(texts.cast(pa.string()), SPACE_MARK, " ")
+        given = texts.cast(pa.string())
+        texts = self._character_map.apply(given) if self._character_map else given
         if self._squeeze_spaces:
-            texts = pc.replace_substring_regex(pc.ascii_trim(texts, " "), "  +", " ")
+            trimmed = pc.utf8_rtrim(pc.ascii_ltrim(texts, " "), f" {SPACE_MARK}")
+            given = texts = pc.replace_substring_regex(trimmed, "  +", " ")
+        texts = pc.replace_substring(texts, SPACE_MARK, " ")
         if self._dummy_prefix:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+            texts = pc.if_else(pc.equal(given, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
         return texts
 
     def _fallback(self, character: str) -> list[int]:

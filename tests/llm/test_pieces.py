@@ -74,10 +74,21 @@ def test_unigram_ids_are_those_of_sentencepiece(options):
     assert_same_as_sentencepiece(unigram_model(*options), texts)
 
 
+@pytest.mark.parametrize(("rules", "squeeze_spaces"), [("nmt_nfkc", True), ("nmt_nfkc", False), ("nfkc_cf", True)])
+def test_a_character_map_is_applied_as_by_sentencepiece(public_model, rules, squeeze_spaces):
+    normalizer = sentencepiece.SentencePieceNormalizer(rule_name=rules).serialized_model_proto()
+    spaces = {piece_model.DUMMY_PREFIX: 1, piece_model.ESCAPE_SPACES: 1, piece_model.SQUEEZE_SPACES: squeeze_spaces}
+    normalizer += field(piece_model.NORMALIZER, b"".join(field(*setting) for setting in spaces.items()))
+    draw = random.Random(3)
+    parts = [*"aAe  \t\n\x01\0é①ﬁＡｶﾞ㍿ß¨😀▁", "\u0301", "\u0323", "\u1100", "\u1161", "\u11a8", "\u200b", "\u3000"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(5000)]
+    assert_same_as_sentencepiece(public_model.serialized_model_proto() + normalizer, texts)
+
+
 def test_a_model_that_cannot_be_compiled_exactly_is_refused():
-    mapped = field(piece_model.NORMALIZER, field(piece_model.CHARACTER_MAP, b"rules"))
-    with pytest.raises(ConfigError, match="character map"):
-        PieceModel.parse(unigram_model(True, True, True) + mapped)
+    defined = field(piece_model.PIECES, field(1, b"<mask>") + field(3, Kind.USER_DEFINED))
+    with pytest.raises(ConfigError, match="user-defined"):
+        PieceModel.parse(unigram_model(True, True, True) + defined)
 
 
 def test_odd_rows_are_encoded_and_decoded(spark, codec, public_model):
