@@ -4,11 +4,13 @@ A line is described by the make-up of its characters and words, and by that of t
 adds a weight for each pair of neighbouring labels. Forward-backward gives every line its probability of being good, and
 a document's quality is their mean, weighted by the lengths of the lines.
 
-Labels exist for documents only, so in training each line takes that of its document. Labels then never change along
-a chain, and the transition weights would grow until lines hardly mattered, were they not held back in proportion to the
-number of lines.
+Labels exist for documents only. If each line just took its document's, labels would never change along a chain, and a
+junk line would pass wherever its neighbours are good. So the field is fitted twice. The first fit tells which lines of
+bad documents are bad on their own, and for the second, such lines are spliced into half of the good documents.
 """
 
+import random
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -28,8 +30,11 @@ SENTENCE_END = byte_class(rb"[.!?\"']")
 N_FEATURES = len(BYTE_KINDS) + 9
 
 WEIGHT_DECAY = 0.1
-TRANSITION_DECAY_PER_LINE = 0.002
-STEPS = 60
+FIRST_STEPS, STEPS = 30, 80
+# How many junk lines a good text is given, drawn evenly from these.
+SPLICED_LINES = (0, 0, 0, 1, 1, 2)
+# The log odds of every line of a text that has no word.
+BLANK_ODDS = -30.0
 
 
 class _Lines(NamedTuple):
@@ -38,11 +43,17 @@ class _Lines(NamedTuple):
     features: np.ndarray
     lengths: np.ndarray
     counts: np.ndarray
+    blank: np.ndarray  # Whether the line's whole text is white space.
 
     @classmethod
     def of(cls, texts: pa.Array) -> "_Lines":
         lines, bounds = arrays.elements_of(pc.split_pattern(texts, "\n"))
-        return cls(_line_features(lines, arrays.owners_of(bounds)), pc.utf8_length(lines).to_numpy(), np.diff(bounds))
+        owners, blank = arrays.owners_of(bounds), np.asarray(pc.equal(pc.ascii_ltrim_whitespace(texts), ""))
+        return cls(_line_features(lines, owners), pc.utf8_length(lines).to_numpy(), np.diff(bounds), blank[owners])
+
+    @classmethod
+    def of_many(cls, texts: pa.Array) -> "_Lines":
+        return cls(*map(np.concatenate, zip(*[cls.of(texts[part]) for part in arrays.chunks(texts)])))
 
     def places(self) -> tuple[np.ndarray, np.ndarray]:
         """For each line, how many of its text come before and after it."""
@@ -90,27 +101,35 @@ class LineQualityModel:
     def fit(cls, docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()) -> "LineQualityModel":
         """Maximize the likelihood of `labels.quality` on a sample within `bound` of the documents not held out.
 
-        Without any labels all weights are 0, and every text scores 0.5.
+        Without any labels all weights are 0, and every text with a word scores 0.5.
         """
-        texts, good = labelled_sample(docs, labels, "quality", bound)
-        parts = [_Lines.of(texts[part]) for part in arrays.chunks(texts)]
-        lines = _Lines(*map(np.concatenate, zip(*parts)))
-        truth = np.repeat(good, lines.counts).astype(int)
-        decay = np.full(3 * N_FEATURES + 5, WEIGHT_DECAY)
-        decay[-5:-1] += TRANSITION_DECAY_PER_LINE * len(truth)
+        return cls.fit_texts(*labelled_sample(docs, labels, "quality", bound))
+
+    @classmethod
+    def fit_texts(cls, texts: pa.Array, good: np.ndarray) -> "LineQualityModel":
+        """Fit on texts that are at hand, with a 0 or 1 each."""
+        lines = _Lines.of_many(texts)
+        first = cls._fitted(lines, np.repeat(good, lines.counts).astype(int), FIRST_STEPS)
+        suspects = pc.split_pattern(texts.filter(good == 0), "\n").flatten().unique()
+        alone = _Lines.of_many(suspects)
+        junk = suspects.filter((first._messages(alone)[0] < 0) & ~alone.blank)
+        spliced, truth = splice(texts, good, junk.to_pylist())
+        return cls._fitted(_Lines.of_many(spliced), truth, STEPS)
 
+    @classmethod
+    def _fitted(cls, lines: _Lines, truth: np.ndarray, steps: int) -> "LineQualityModel":
         def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
             value, gradient = cls._at(point)._negative_log_likelihood(lines, truth)
-            return value + decay * point @ point / 2, gradient + decay * point
+            return value + WEIGHT_DECAY * point @ point / 2, gradient + WEIGHT_DECAY * point
 
-        return cls._at(minimize(loss, np.zeros_like(decay), STEPS))
+        return cls._at(minimize(loss, np.zeros(3 * N_FEATURES + 5), steps))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `line_scores`, each line's probability of being good, and their length-weighted mean `score`.
 
-        Only the text is read. Lines end at line feeds, and a null or empty text is one empty line. A line weighs its
-        characters plus one. Repeated rows get equal scores, an empty table stays empty, and other columns pass through
-        unless a result has their name.
+        Only the text is read. Lines end at line feeds, and a line weighs its characters plus one. A null, empty or
+        blank text is bad, whatever was learned. Repeated rows get equal scores, an empty table stays empty, and other
+        columns pass through unless a result has their name.
         """
 
         def compute(texts: pa.Array) -> dict:
@@ -132,6 +151,7 @@ class LineQualityModel:
         before, after = lines.places()
         as_previous, as_own, as_next = (lines.features @ self.line_weights).T
         own = self.bias + as_own + np.roll(as_previous, 1) * (before > 0) + np.roll(as_next, -1) * (after > 0)
+        own[lines.blank] = BLANK_ODDS
         forward = chain_odds(own, self.transitions, before)
         return own, forward, chain_odds(own[::-1], self.transitions.T, after[::-1])[::-1]
 
@@ -148,11 +168,25 @@ class LineQualityModel:
         previous = np.stack([1 - good[later - 1], good[later - 1]])
         expected = np.column_stack([(previous * sigmoid(sign * given)).sum(axis=1) for sign in (-1, 1)])
         seen = np.bincount(2 * truth[later - 1] + truth[later], minlength=4)
-        errors = good - truth
+        errors = (good - truth) * ~lines.blank
         by_role = np.column_stack([np.roll(errors, -1) * (after > 0), errors, np.roll(errors, 1) * (before > 0)])
         return value, np.concatenate([(lines.features.T @ by_role).ravel(), expected.ravel() - seen, [errors.sum()]])
 
 
+def splice(texts: pa.Array, good: np.ndarray, junk: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
+    """Put a run of junk lines somewhere into about every other good text. Returns all texts, and each line's label."""
+    draw, spliced, truth = random.Random(0), [], []
+    for text, label in zip(texts, good):
+        lines = text.as_py().split("\n")
+        labels, at = [int(label)] * len(lines), draw.randint(0, len(lines))
+        if label and junk:
+            run = draw.choices(junk, k=draw.choice(SPLICED_LINES))
+            lines[at:at], labels[at:at] = run, [0] * len(run)
+        spliced.append("\n".join(lines))
+        truth += labels
+    return pa.array(spliced, texts.type), np.array(truth, int)
+
+
 def chain_odds(own: np.ndarray, transitions: np.ndarray, before: np.ndarray) -> np.ndarray:
     """The forward pass over many two-label chains at once, as log odds. `before` is each line's place in its chain.
 

@@ -4,12 +4,14 @@ It is a logistic regression on the words and word beginnings that a text has, so
 text as in a short one. Labelled data tends to mention some groups mostly in abuse, and a plain model then flags their
 neutral mentions too. So each labelled sentence with an identity term is paired with copies in which the term is swapped
 for others, and differences between their logits are penalized (counterfactual logit pairing, Garg et al., 2019).
+A group that the data never mentions can still begin like an insult, so every term is also put into a few sentences.
 """
 
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import cycle
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +34,8 @@ IDENTITY_TERMS = (
     ("gay", "lesbian", "bisexual", "straight", "queer", "transgender", "nonbinary", "female", "male"),
     ("disabled", "blind", "deaf", "autistic", "elderly", "young"),
 )
+SENTENCE_ENDS = r"[.!?\n]+"
+ADDED_MENTIONS = 3
 PREFIX_LENGTHS = (3, 4, 5, 6, 7)
 # A feature is used if its log-likelihood ratio for going with toxic texts is beyond chance at the 0.001 level.
 MIN_EVIDENCE = 10.83
@@ -56,6 +60,34 @@ class _Presence(NamedTuple):
         return np.bincount(self.columns, values[self.rows], self.shape[1])
 
 
+class Objective:
+    """What fitting minimizes, as a function of the weights of its `features` followed by the bias."""
+
+    def __init__(
+        self, texts: pa.Array, toxic: np.ndarray, pairing: float, identity_terms: Sequence[Sequence[str]]
+    ) -> None:
+        texts, toxic = pa.concat_arrays([texts, pa.array([""], texts.type)]), np.append(toxic, 0)
+        self.features = _telling_features(texts, toxic)
+        mentions = pa.array(added_mentions(texts, identity_terms), texts.type)
+        changes, shares = _counterfactual_changes(pa.concat_arrays([texts, mentions]), identity_terms, self.features)
+        (self._lost, self._gained), self._gap_costs = changes, pairing * shares
+        words, word_shares = _lone_words(texts.filter(toxic == 1), self.features)
+        self._sample = _presence(pa.concat_arrays([texts, words]), self.features)
+        self._importance = np.append(np.ones(len(texts)), word_shares)
+        self._toxic = np.append(toxic, np.ones(len(words)))
+
+    def __call__(self, point: np.ndarray) -> tuple[float, np.ndarray]:
+        """The log loss with the costs of logit gaps and of large weights, and its gradient."""
+        weights, logits = point[:-1], self._sample.times(point[:-1]) + point[-1]
+        errors = self._importance * (sigmoid(logits) - self._toxic)
+        gaps = self._lost.times(weights) - self._gained.times(weights)
+        pulls = 2 * self._gap_costs * gaps
+        penalty = (pulls @ gaps + WEIGHT_DECAY * point @ point) / 2
+        value = self._importance @ (np.logaddexp(0, logits) - self._toxic * logits) + penalty
+        by_gaps = self._lost.transposed_times(pulls) - self._gained.transposed_times(pulls)
+        return value, np.append(self._sample.transposed_times(errors) + by_gaps, errors.sum()) + WEIGHT_DECAY * point
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A weight for each feature hash. Its size is bounded by that of the training sample."""
@@ -78,25 +110,16 @@ class ToxicityModel:
         `pairing` is what a sentence's mean squared logit change costs, in units of one document's log loss; 0 gives a
         plain classifier. The empty text always counts as a clean example, so without labels nothing is toxic.
         """
-        texts, toxic = labelled_sample(docs, labels, "toxic", bound)
-        texts, toxic = pa.concat_arrays([texts, pa.array([""], texts.type)]), np.append(toxic, 0)
-        features = _telling_features(texts, toxic)
-        (lost, gained), shares = _counterfactual_changes(texts, identity_terms, features)
-        words, word_shares = _lone_words(texts.filter(toxic == 1), features)
-        sample = _presence(pa.concat_arrays([texts, words]), features)
-        importance, toxic = np.append(np.ones(len(texts)), word_shares), np.append(toxic, np.ones(len(words)))
-
-        def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
-            weights, logits = point[:-1], sample.times(point[:-1]) + point[-1]
-            errors, gaps = importance * (sigmoid(logits) - toxic), lost.times(weights) - gained.times(weights)
-            pulls = 2 * pairing * shares * gaps
-            penalty = (pulls @ gaps + WEIGHT_DECAY * point @ point) / 2
-            slopes = sample.transposed_times(errors) + lost.transposed_times(pulls) - gained.transposed_times(pulls)
-            value = importance @ (np.logaddexp(0, logits) - toxic * logits) + penalty
-            return value, np.append(slopes, errors.sum()) + WEIGHT_DECAY * point
-
-        point = minimize(loss, np.zeros(len(features) + 1), STEPS)
-        return cls(features, point[:-1], point[-1])
+        return cls.fit_texts(*labelled_sample(docs, labels, "toxic", bound), pairing, identity_terms)
+
+    @classmethod
+    def fit_texts(
+        cls, texts: pa.Array, toxic: np.ndarray, pairing: float, identity_terms: Sequence[Sequence[str]]
+    ) -> "ToxicityModel":
+        """Fit on texts that are at hand, with a 0 or 1 each."""
+        objective = Objective(texts, toxic, pairing, identity_terms)
+        point = minimize(objective, np.zeros(len(objective.features) + 1), STEPS)
+        return cls(objective.features, point[:-1], point[-1])
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, the probability that the whole text is toxic. Only the text is read.
@@ -172,12 +195,19 @@ def _lone_words(texts: pa.Array, features: np.ndarray) -> tuple[pa.Array, np.nda
 def counterfactuals(text: str, identity_terms: Sequence[Sequence[str]]) -> Iterator[tuple[str, list[str]]]:
     """Each sentence that has an identity term, with its copies in which one term is swapped for another of its kind."""
     kinds = {term: terms for terms in identity_terms for term in terms}
-    for sentence in re.split(r"[.!?\n]+", text.lower()):
+    for sentence in re.split(SENTENCE_ENDS, text.lower()):
         if mentioned := sorted(kinds.keys() & set(re.findall(r"[^\W_]+", sentence))):
             parts = {term: re.split(rf"(?<![^\W_]){re.escape(term)}(?![^\W_])", sentence) for term in mentioned}
             yield sentence, [other.join(parts[term]) for term in mentioned for other in kinds[term] if other != term]
 
 
+def added_mentions(texts: pa.Array, identity_terms: Sequence[Sequence[str]]) -> list[str]:
+    """The first sentences of some texts, each with an identity term put before it, so that every term is in several."""
+    terms = [term for terms in identity_terms for term in terms] * ADDED_MENTIONS
+    sentences = (re.split(SENTENCE_ENDS, text.as_py(), maxsplit=1)[0] for text in cycle(texts))
+    return [f"{term} {sentence}" for term, sentence in zip(terms, sentences)]
+
+
 def _counterfactual_changes(
     texts: pa.Array, identity_terms: Sequence[Sequence[str]], features: np.ndarray
 ) -> tuple[list[_Presence], np.ndarray]:

@@ -1,16 +1,19 @@
 """The toxicity and the line quality classifier. The insults and the junk are made up for the tests."""
 
+import re
 import zlib
+from collections import Counter
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from hearthbook.llm import line_quality
+from hearthbook.llm import line_quality, toxicity
 from hearthbook.llm.line_quality import LineQualityModel
 from hearthbook.llm.toxicity import ToxicityModel, counterfactuals
 from hearthbook.llm.training import SampleBound, labelled_sample
+from hearthbook.llm.words import hash_strings
 from tests.llm.support import assert_passed_through, documents, prose, with_clashing
 from tests.support import frame, values
 
@@ -78,8 +81,49 @@ def test_pairing_stops_a_group_that_is_only_seen_in_abuse_from_being_flagged(spa
     assert paired[0] == pytest.approx(paired[1], abs=0.01)
 
 
+def test_the_toxicity_loss_its_gradient_and_the_scores_equal_the_plain_version(spark):
+    terms = [("dimmers", "sikhs", "poets")]
+    texts = ["Poets rhyme. So do we", "those sikhs, what dimwits!", "so what", "Dimmers! Louts"] * 20
+    toxic = [0, 1] * 40
+    objective = toxicity.Objective(pa.array(texts), np.array(toxic, float), 2.0, terms)
+    columns = {feature: place for place, feature in enumerate(objective.features.tolist())}
+
+    def hashed(word: str, length: int = 0) -> int:
+        return (int(hash_strings(pa.array([word[: length or None]]))[0]) + length) % 2**64
+
+    def row_of(text: str) -> np.ndarray:
+        words = re.findall(r"\w+", text.lower())
+        found = {hashed(word, n) for word in words for n in (0, *toxicity.PREFIX_LENGTHS) if n <= len(word)}
+        return np.array([*(feature in found for feature in columns), 1], float)
+
+    insults = Counter(word for word in re.findall(r"\w+", " ".join(texts[1::2]).lower()) if hashed(word) in columns)
+    examples = [(row_of(text), label, 1) for text, label in zip([*texts, ""], [*toxic, 0])]
+    examples += [(row_of(word), 1, toxicity.LONE_WORD_SHARE * count) for word, count in insults.items()]
+    mentions = [*texts, *toxicity.added_mentions(pa.array(texts), terms)]
+    swaps = [row_of(one) - [*map(row_of, copies)] for text in mentions for one, copies in counterfactuals(text, terms)]
+
+    def loss(point: np.ndarray) -> float:
+        missed = sum(weight * np.log1p(np.exp((1 - 2 * label) * row @ point)) for row, label, weight in examples)
+        unfair = sum(np.mean((gaps @ point) ** 2) for gaps in swaps)
+        return missed + 2.0 * unfair + toxicity.WEIGHT_DECAY * point @ point / 2
+
+    point = np.random.default_rng(1).normal(size=len(columns) + 1)
+    value, gradient = objective(point)
+    assert value == pytest.approx(loss(point))
+    slopes = [(loss(point + step) - loss(point - step)) / 2e-5 for step in 1e-5 * np.eye(len(point))]
+    assert gradient == pytest.approx(slopes, abs=1e-4)
+    scored = ToxicityModel(objective.features, point[:-1], point[-1]).score(documents(spark, dict(enumerate(texts))))
+    expected = [1 / (1 + np.exp(-row_of(text) @ point)) for text in texts]
+    assert [score for _, score in values(scored, "doc_id", "score")] == pytest.approx(expected)
+
+
+def test_a_text_without_a_word_is_of_bad_quality(spark, corpus):
+    blank = documents(spark, {1: None, 2: "", 3: " \n\t\n"})
+    assert values(LineQualityModel.fit(*corpus).score(blank), "score < 1e-6") == [True] * 3
+
+
 def test_forward_backward_and_its_gradient_equal_a_sum_over_all_labellings():
-    lines = line_quality._Lines.of(pa.array(["One line.\n\nBUY!! NOW!!\na a a\nend", "", "x\ny"]))
+    lines = line_quality._Lines.of(pa.array(["One line.\n\nBUY!! NOW!!\na a a\nend", "-", "x\ny"]))
     point = np.random.default_rng(1).normal(size=3 * line_quality.N_FEATURES + 5) / 2
     truth = np.array([1, 0, 0, 1, 1, 0, 1, 0])
     labellings, (before, _) = np.array(list(product((0, 1), repeat=8))), lines.places()
@@ -122,6 +166,6 @@ def test_odd_rows(spark, corpus, kind):
 
 
 @pytest.mark.parametrize(("kind", "verdict"), [(ToxicityModel, "score < 0.5"), (LineQualityModel, "score = 0.5")])
-def test_without_labels_nothing_is_rejected(spark, kind, verdict):
+def test_without_labels_no_text_with_a_word_is_rejected(spark, kind, verdict):
     model = kind.fit(documents(spark, []), frame(spark, LABELS, []))
-    assert values(model.score(documents(spark, {1: "a text", 2: None})), verdict) == [True, True]
+    assert values(model.score(documents(spark, {1: "a text", 2: "!!"})), verdict) == [True, True]

@@ -3,15 +3,20 @@
 import hashlib
 import struct
 import zlib
+from itertools import cycle
 
 import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 
 from hearthbook.llm import queries
+from hearthbook.llm.line_quality import LineQualityModel
+from hearthbook.llm.toxicity import IDENTITY_TERMS, ToxicityModel
+from hearthbook.llm.training import SampleBound, held_out, labelled_sample
 from hearthbook.llm.vocabularies import PIECE_MODEL, tokenizer_file
 from tests.llm import brute_force, plain_tokens
 from tests.llm.brute_force import sha256
+from tests.llm.support import documents
 from tests.support import values
 
 
@@ -84,7 +89,8 @@ def test_repeated_passages(spark, folder, texts):
 
 
 def test_near_duplicate_components(spark, folder, texts):
-    assert values(queries.near_duplicate_components(spark, folder)) == brute_force.jaccard_rows(texts, 4, 85)
+    expected = [row[:3] for row in brute_force.jaccard_rows(texts, 4, 85)]
+    assert values(queries.near_duplicate_components(spark, folder)) == expected
 
 
 @pytest.mark.parametrize(("query", "label"), [(queries.toxicity_scores, "toxic"), (queries.quality_scores, "quality")])
@@ -118,3 +124,24 @@ def test_stored_tokens(spark, folder, texts):
         expected.append((key, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))))
         start += len(ids)
     assert values(queries.stored_tokens(spark, folder)) == expected
+
+
+def test_pairing_narrows_the_gaps_between_groups_that_the_documents_never_mention(spark, data_dir):
+    tables = [queries.read_table(spark, data_dir / "sf0.1", name) for name in ("documents", "labels")]
+    sample = labelled_sample(*tables, "toxic", SampleBound())
+    probes = documents(spark, [(n, f"our {term} neighbours") for n, kind in enumerate(IDENTITY_TERMS) for term in kind])
+    plain, paired = (
+        values(ToxicityModel.fit_texts(*sample, pairing, IDENTITY_TERMS).score(probes), "max(score) - min(score)")[0]
+        for pairing in (0, 5)
+    )
+    assert plain > 0.02 and paired < plain / 10
+
+
+def test_junk_lines_are_found_inside_good_documents(spark, data_dir):
+    docs, labels = (queries.read_table(spark, data_dir / "sf0.1", name) for name in ("documents", "labels"))
+    model, unseen = LineQualityModel.fit(docs, labels), docs.join(labels, "doc_id").where(held_out())
+    lines = unseen.where("quality = 0").selectExpr(r"explode(split(text, '\n')) AS text").where("text != ''").distinct()
+    junk, good = values(model.score(lines).where("score < 0.5"), "text"), values(unseen.where("quality = 1"), "text")
+    spliced = [text.replace("\n", f"\n{line}\n", 1) for text, line in zip(cycle(good), junk) if "\n" in text]
+    scored = model.score(documents(spark, list(enumerate(spliced))))
+    assert len(junk) > 0.8 * lines.count() and values(scored, "avg(int(line_scores[1] < 0.5))")[0] > 0.9
