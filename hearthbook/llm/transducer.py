@@ -124,6 +124,8 @@ class Transducer:
             surfaces.append(surface)
         self._surfaces = pa.array(surfaces, pa.large_binary())
         self._spaced = np.array([kind == Kind.NORMAL and text.startswith(" ") for text, _, kind in model.pieces])
+        sizes = np.array([*map(len, surfaces)])
+        self._shown_first = sizes > (self._spaced & model.squeeze_spaces)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. Texts are cut where all paths meet, and each distinct stretch is searched once."""
@@ -172,9 +174,10 @@ class Transducer:
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown)
         data, byte_bounds = arrays.bytes_of(self._surfaces.take(ids))
         # The dummy prefix is the space that the first piece with any output begins with.
-        firsts = np.searchsorted(byte_bounds, byte_bounds[bounds[:-1]], side="right") - 1
+        shown = np.flatnonzero(np.append(self._shown_first[ids], True))
+        firsts = shown[np.searchsorted(shown, bounds[:-1])]
         skips = np.append(self._spaced[ids], False)[firsts] & (self._dummy_prefix or self._squeeze_spaces)
-        extents = zip((byte_bounds[bounds[:-1]] + skips).tolist(), byte_bounds[bounds[1:]].tolist())
+        extents = zip((byte_bounds[firsts] + skips).tolist(), byte_bounds[bounds[1:]].tolist())
         return pa.array([str(data[start:end], errors="replace") for start, end in extents], pa.string())
 
     @cached_property
