@@ -109,13 +109,14 @@ def first_answers(queries: DataFrame, responses: DataFrame, provider: str) -> Da
     )
 
 
-def place_cache_status(ledger: DataFrame, cache: DataFrame) -> DataFrame:
-    """Per merchant text or cached place: whether it was 'cached' from the start, 'added' since, or is 'unanswered'."""
+def place_cache_status(ledger: DataFrame, cache: DataFrame, before: DataFrame) -> DataFrame:
+    """Per merchant text or cached place: whether it was 'cached' `before` a fill, 'added', or is 'unanswered'."""
     needed = ledger.groupBy(F.col("description").alias("cache_key")).count()
-    return needed.join(cache.where(F.col("provider") == PLACES), "cache_key", "full").selectExpr(
+    marked = cache.join(before.selectExpr(*CACHE_KEY, "true AS was_cached"), list(CACHE_KEY), "left")
+    return needed.join(marked.where(F.col("provider") == PLACES), "cache_key", "full").selectExpr(
         "cache_key",
-        "IF(provider IS NULL, 'unanswered', IF(fetch_count IS NULL, 'cached', 'added')) AS status",
-        "last_fetch_id AS fetch_id",
+        "IF(provider IS NULL, 'unanswered', IF(was_cached, 'cached', 'added')) AS status",
+        "IF(was_cached, NULL, last_fetch_id) AS fetch_id",
         "place_results.title AS place_title",
         "place_results.type AS place_type",
         "coalesce(count, 0) AS transaction_count",

@@ -50,15 +50,17 @@ def value_counts(rows: DataFrame, column: str) -> DataFrame:
 
 
 def join_salted(rows: DataFrame, table: DataFrame, column: str, counts: DataFrame | None = None) -> DataFrame:
-    """Left-join `table`, which has one row per value of `column`, so that no value overfills a shuffle partition.
+    """Left-join `table`, which has few rows per value of `column`, so that no value overfills a shuffle partition.
 
     A value with more rows than one part is dealt over several by its input partition, and each part meets its own
     copy of the table's row. Fewer than `PARTS_PER_PARTITION` values per partition can be that frequent, which bounds
     the list that is broadcast. `counts` spares counting `rows`; it only affects the balance.
     """
     counts = value_counts(rows, column) if counts is None else counts
-    total = counts.agg(F.sum("count")).first()[0] or 0
+    total, largest = counts.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
     part_rows = max(MIN_ROWS_PER_PART, math.ceil(total / (PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))))
+    if largest <= part_rows:
+        return join_on(rows, table, [column])
     parts = counts.where(f"count > {part_rows}").selectExpr(column, f"int(ceil(count / {part_rows})) AS _parts")
 
     def with_part(side: DataFrame, part: str) -> DataFrame:

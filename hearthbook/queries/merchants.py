@@ -72,8 +72,9 @@ def feature_cache_fill(spark: SparkSession, sf_dir: str) -> DataFrame:
 def place_cache_fill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which merchants' map places were cached, added or left unanswered by filling the cache for the ledger."""
     warehouse = temporary_warehouse(spark, sf_dir)
+    before = warehouse.feature_cache.read()
     fill_cache(warehouse, enrichment.PLACES)
-    return enrichment.place_cache_status(warehouse.ledger.read(), warehouse.feature_cache.read())
+    return enrichment.place_cache_status(warehouse.ledger.read(), warehouse.feature_cache.read(), before)
 
 
 def business_type_normalize(spark: SparkSession, sf_dir: str) -> DataFrame:

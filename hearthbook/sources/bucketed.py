@@ -147,10 +147,11 @@ class BucketedTable(Table):
         """Write rows as one more change, unless there are none. The names of changes sort by their rank."""
         version = replace(version, buckets=version.buckets or self._fitting_buckets(version))
         change = f"v{version.number + 1 if rank is None else rank:012d}-{uuid.uuid4().hex}"
-        dealt = self._hashed(self._conform(rows)).repartition(version.buckets, _HASH).withColumn(_CHANGE, F.lit(change))
+        # A bucket gets one file, and a small batch takes few tasks however many buckets there are.
+        bucket = F.pmod(F.hash(_HASH), F.lit(version.buckets))
+        dealt = self._hashed(self._conform(rows)).repartition(bucket).withColumn(_CHANGE, F.lit(change))
         # This begins with the order that Spark's writer needs, which would otherwise sort the rows anew.
-        ordered = dealt.sortWithinPartitions(_CHANGE, F.pmod(F.hash(_HASH), F.lit(version.buckets)), *self.sort_by)
-        ordered.write.insertInto(self._registered(version.buckets))
+        dealt.sortWithinPartitions(_CHANGE, bucket, *self.sort_by).write.insertInto(self._registered(version.buckets))
         return replace(version, changes=[*version.changes, change]) if self._folder(change).exists() else version
 
     def _fitting_buckets(self, version: Version) -> int:

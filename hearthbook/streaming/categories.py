@@ -7,14 +7,16 @@ from hearthbook.operators.enrichment import CACHE_KEY, merge_answers
 from hearthbook.operators.examples import SCORING_COLUMNS
 from hearthbook.plans.scoring import Scorer
 from hearthbook.schemas import PROVIDER_RESPONSES
+from hearthbook.sources.bucketed import BucketedTable
 from hearthbook.sources.table import Batch, Table
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.streaming.runner import start_stream
-from hearthbook.workspace import materialized
+from hearthbook.workspace import materialize
 
 
 def fetch_log(warehouse: Warehouse) -> Table:
-    return Table(warehouse.location("fetch_log"), PROVIDER_RESPONSES, ["fetch_id"])
+    """Every response once, laid out so that the history of a few cache keys can be read without the rest."""
+    return BucketedTable(warehouse.location("fetch_log"), PROVIDER_RESPONSES, CACHE_KEY)
 
 
 def stream_provider_answers(responses: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -26,10 +28,12 @@ def stream_provider_answers(responses: DataFrame, warehouse: Warehouse, interval
     log, cache = fetch_log(warehouse), warehouse.feature_cache
 
     def apply_batch(rows: DataFrame, batch: Batch) -> None:
-        with materialized(_unseen(rows, log)) as fresh:
-            keys = fresh.select(*CACHE_KEY).distinct()
-            cache.upsert(merge_answers(cache.matching(keys), fresh.unionByName(log.matching(keys, CACHE_KEY))), batch)
-            log.append(fresh, batch)
+        logged = materialize(log.matching(rows.select(*CACHE_KEY).distinct()))
+        fresh = materialize(rows.dropDuplicates(["fetch_id"]).join(logged, "fetch_id", "left_anti"))
+        keys = fresh.select(*CACHE_KEY).distinct()
+        history = fresh.unionByName(logged.join(keys, list(CACHE_KEY), "left_semi"))
+        cache.upsert(merge_answers(cache.matching(keys), history), batch)
+        log.append(fresh, batch)
 
     return start_stream(responses, warehouse, "answer_stream", apply_batch, interval)
 
@@ -39,12 +43,7 @@ def stream_predictions(ledger_rows: DataFrame, warehouse: Warehouse, interval: s
     scorer, table = Scorer.latest(warehouse), warehouse.predictions
 
     def apply_batch(rows: DataFrame, batch: Batch) -> None:
-        with materialized(_unseen(rows, table)) as fresh:
-            table.append(scorer.predict(fresh, warehouse.lookups()), batch)
+        fresh = materialize(table.missing(rows.dropDuplicates(["id"])))
+        table.append(scorer.predict(fresh, warehouse.lookups()), batch)
 
     return start_stream(ledger_rows.select(*SCORING_COLUMNS), warehouse, "prediction_stream", apply_batch, interval)
-
-
-def _unseen(rows: DataFrame, table: Table) -> DataFrame:
-    """One row for each key of a batch that the table lacks."""
-    return table.missing(rows).dropDuplicates(list(table.key))

@@ -161,11 +161,12 @@ def test_places_are_cached_by_their_exact_text_and_only_once(make_warehouse):
         feature_cache=[cached_answer("cached", PLACES), cached_answer("Cafe 7", SEARCH)],
         provider_responses=[response(n, key, provider=PLACES, place_results=graph(t, None)) for n, key, t in answers],
     )
-    for _ in range(2):
+    for outcome in (("added", 2), ("cached", None)):
+        before = warehouse.feature_cache.read()
         assert values(fill_cache(warehouse, PLACES), "query") == ["cafe 7"]
         assert warehouse.feature_cache.read().count() == 3
-        assert values(place_cache_status(warehouse.ledger.read(), warehouse.feature_cache.read())) == [
-            ("Cafe 7", "added", 2, "first", None, 2),
+        assert values(place_cache_status(warehouse.ledger.read(), warehouse.feature_cache.read(), before)) == [
+            ("Cafe 7", *outcome, "first", None, 2),
             ("cached", "cached", None, None, None, 1),
             ("cafe 7", "unanswered", None, None, None, 1),
         ]
