@@ -93,7 +93,19 @@ def sifted(rows: DataFrame, wanted: DataFrame, key: Sequence[str], rest: bool =
 
 
 def updated_rows(stored: DataFrame, updates: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The stored rows that `updates` (one per key) changes in `columns`, with the new values. Null overwrites."""
-    offered = updates.select(*key, F.struct(*columns).alias("_new"))
-    changed = stored.join(offered, list(key)).where(F.struct(*columns) != F.col("_new"))
-    return changed.select([f"_new.{name}" if name in columns else name for name in stored.columns])
+    """The stored rows that `updates` (one per key) changes in `columns`, with the new values. Null overwrites.
+
+    The struct `previous` has the values that they had, and `update` is the row of `updates` that changed them.
+    """
+    offered = updates.select(*key, F.struct("*").alias("update"))
+    changed = stored.withColumn("previous", F.struct(*columns)).join(offered, list(key))
+    changed = changed.withColumns({name: F.col("update")[name] for name in columns})
+    return changed.where(F.struct(*columns) != F.col("previous"))
+
+
+def changed_values(updated: DataFrame, *shown: str) -> DataFrame:
+    """From `updated_rows`, each value that changed, as `column_name` and the texts `old_value` and `new_value`."""
+    columns = updated.schema["previous"].dataType.names
+    lines = ", ".join(f"'{name}', string(previous.`{name}`), string(`{name}`)" for name in columns)
+    stacked = updated.selectExpr(*shown, f"stack({len(columns)}, {lines}) AS (column_name, old_value, new_value)")
+    return stacked.where("old_value IS DISTINCT FROM new_value")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hearthbook.operators.examples import LABEL, TRAIN, VALIDATION
 from hearthbook.operators.keyed import join_per_value, join_salted
 from hearthbook.operators.lookups import MERCHANT
+from hearthbook.operators.rows import require_columns
 from hearthbook.workspace import materialize
 
 TEXT_FEATURES = ("account_number", "normalized", "type", "category_raw")
@@ -35,6 +36,7 @@ def audit_split(examples: DataFrame, features: Sequence[str], watched: Sequence[
 
     Train rows are counted per value before they are joined, and frequent values are salted.
     """
+    require_columns(examples, [*features, *watched, *MERCHANT])
     keyed = examples.withColumns({"_twins": F.struct(*features), "_merchant": F.struct(*MERCHANT)})
     train, held_out = (keyed.where(F.col("subset") == name) for name in (TRAIN, VALIDATION))
     by_label = F.map_from_entries(F.collect_list(F.struct(LABEL, "count"))).alias("_by_label")

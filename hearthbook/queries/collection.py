@@ -31,6 +31,16 @@ def card_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.ledger.read().select(LEDGER.names)
 
 
+def card_backfill_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every sector, note and billing day that two successive backfills overwrite, with the run that changed it."""
+    warehouse = temporary_warehouse(spark, sf_dir)
+    runs, is_early = warehouse.sources.table("card_scrapes"), F.col("scraped_at") < SECOND_LOAD_FROM
+    for batch in (runs.where(is_early), runs.where(~is_early)):
+        if not batch.isEmpty():
+            collection.backfill_ledger(batch, warehouse, ["category_raw", "notes", "processed_date"])
+    return warehouse.backfill_log.read()
+
+
 def card_archive_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The archive of raw card transactions after two loads, with each identifier once."""
     warehouse = temporary_warehouse(spark, sf_dir)

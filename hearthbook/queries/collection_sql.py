@@ -150,6 +150,26 @@ SELECT ledger.* REPLACE (IF(report.id IS NULL, ledger.category_raw, report.categ
 FROM credit_transaction ledger LEFT JOIN last_reports report ON ledger.id = report.id
 """
 
+CARD_BACKFILL_AUDIT = f"""
+WITH {CARD_TRANSACTIONS},
+states AS (
+    SELECT id, 0 AS step, NULL AS scrape_id, category_raw, notes, processed_date FROM credit_transaction
+    UNION ALL
+    (SELECT id, IF(timezone('UTC', scraped_at) < '2024-06-01', 1, 2) AS step, scrape_id, category_raw, notes,
+            processed_date
+     FROM valid_cards SEMI JOIN credit_transaction USING (id)
+     QUALIFY row_number() OVER (PARTITION BY id, step ORDER BY scraped_at DESC, scrape_id DESC, txn_index DESC) = 1)
+),
+cells AS (
+    SELECT id, step, scrape_id, unnest(['category_raw', 'notes', 'processed_date']) AS column_name,
+           unnest([category_raw, notes, processed_date::VARCHAR]) AS new_value
+    FROM states
+)
+SELECT id, scrape_id, column_name, lag(new_value) OVER (PARTITION BY id, column_name ORDER BY step) AS old_value,
+       new_value
+FROM cells QUALIFY step > 0 AND old_value IS DISTINCT FROM new_value
+"""
+
 CARD_ARCHIVE_LOAD = f"""
 WITH {CARD_TRANSACTIONS}
 SELECT identifier, scrape_id, account_number, type, status, txn ->> 'date' AS date,

@@ -11,6 +11,7 @@ Three of Spark's own mechanisms keep the cost of a change in proportion to its b
 
 import hashlib
 import math
+import threading
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -37,6 +38,8 @@ _BLOOM_FILTER = {
     "parquet.bloom.filter.adaptive.enabled": "true",
     "parquet.bloom.filter.max.bytes": 2**21,
 }
+# Spark looks for a table and then creates it, so two threads that read the same one could collide.
+_REGISTERING = threading.Lock()
 
 
 def open_table(location: Location) -> Table:
@@ -177,7 +180,8 @@ class BucketedTable(Table):
             PARTITIONED BY ({_CHANGE}) CLUSTERED BY ({_HASH}) INTO {buckets} BUCKETS LOCATION '{folder}'
         """
         name = f"spark_catalog.default.hearthbook_{hashlib.sha256(definition.encode()).hexdigest()[:32]}"
-        self.location.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
+        with _REGISTERING:
+            self.location.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
         return name
 
     def _folder(self, change: str) -> Location:

@@ -20,6 +20,7 @@ from hearthbook.sources.table import Table
 from hearthbook.workspace import scratch_folder
 
 RUN_LOG = record(source=TEXT, scrape_id=LONG, scraped_at=TIMESTAMP, status=TEXT, problem=TEXT)
+BACKFILL_LOG = record(id=TEXT, scrape_id=LONG, column_name=TEXT, old_value=TEXT, new_value=TEXT)
 COLLECTOR_FILES = record(
     path=TEXT,
     modified_at=TIMESTAMP,
@@ -85,7 +86,7 @@ class Warehouse:
 
     @property
     def bank_documents(self) -> Table:
-        return BucketedTable(self.location("bank_documents"), bank.DOCUMENTS, ["document_key"])
+        return BucketedTable(self.location("bank_documents"), bank.DOCUMENTS, ["document_key"], sort_by=["start_date"])
 
     @property
     def bank_document_runs(self) -> Table:
@@ -103,6 +104,10 @@ class Warehouse:
     def run_log(self) -> Table:
         return Table(self.location("run_log"), RUN_LOG, ["source", "scrape_id"])
 
+    @property
+    def backfill_log(self) -> Table:
+        return Table(self.location("backfill_log"), BACKFILL_LOG, ["id", "scrape_id", "column_name"])
+
     @property
     def collector_files(self) -> Table:
         return Table(self.location("collector_files"), COLLECTOR_FILES, ["path"])

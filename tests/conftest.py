@@ -19,7 +19,8 @@ TEST_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    scratch = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch"))}
+    folders = ("spark.checkpoint.dir", "spark.sql.warehouse.dir")
+    scratch = {setting: str(tmp_path_factory.mktemp("scratch")) for setting in folders}
     session = build_session("local[*]", TEST_SETTINGS | scratch)
     session.sparkContext.setLogLevel("OFF")
     return session

@@ -29,6 +29,7 @@ from tests.support import assert_matches_sql, selected_parameters, settings, wri
 STATEMENTS = {
     collection.card_load: collection_sql.CARD_LOAD,
     collection.card_backfill: collection_sql.CARD_BACKFILL,
+    collection.card_backfill_audit: collection_sql.CARD_BACKFILL_AUDIT,
     collection.card_archive_load: collection_sql.CARD_ARCHIVE_LOAD,
     collection.bank_load: collection_sql.BANK_LOAD,
     collection.bank_balance_load: collection_sql.BANK_BALANCE_LOAD,

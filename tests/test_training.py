@@ -164,9 +164,10 @@ def test_retraining_counts_every_example_under_its_label(spark, folder, labels):
     assert sum(row.correct_count for row in rows) > 0.88 * held_out
 
 
-def test_exactly_the_best_of_five_sizes_is_chosen(spark, folder, labels):
+def test_exactly_the_best_of_the_tried_sizes_is_chosen(spark, folder, labels):
     rows = queries.model_size_selection(spark, folder).collect()
-    assert [(row.rounds, row.example_count) for row in rows] == [(size, len(labels)) for size in range(1, 6)]
+    assert [row[:2] for row in rows] == [(size, len(labels)) for size in (1, 2, 3, 4, 5, 10, 20)]
+    assert rows[0].weighted_f1 + 0.005 < rows[-1].weighted_f1
     assert [row for row in rows if row.chosen] == [max(rows, key=lambda row: row.weighted_f1)]
 
 
