@@ -63,8 +63,8 @@ class ModelParams:
     rounds: int = 5
     smoothing: float = 1.0
     name_features: Sequence[str] = ("normalized",)
-    depth: int = 3
-    learning_rate: float = 0.3
+    depth: int = 4
+    learning_rate: float = 0.5
     folds: int = 5
     combinations: int = 3
 

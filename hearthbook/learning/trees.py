@@ -53,6 +53,8 @@ def grow_trees(cases: DataFrame, params: ModelParams) -> list[Tree]:
         stepSize=params.learning_rate,
         maxBins=SPLIT_POINTS,
         minInstancesPerNode=LEAF_CASES,
+        # Were every node offered all inputs, each tree would repeat the strongest splits and never mend the rest.
+        featureSubsetStrategy="sqrt",
         seed=0,
     )
     fitted = learner.fit(cases.select(array_to_vector("inputs").alias("features"), F.expr("double(answer) AS label")))

@@ -16,7 +16,7 @@ TRAINING_START, TRAINING_MONTHS = date(2020, 1, 1), 43
 TRAINING_PERIOD = resolve_period(TRAINING_START, TRAINING_MONTHS)
 NEWEST_EXAMPLES = 1000
 BACKTEST_AFTER = date(2022, 2, 1)
-TREE_CONFIG = Config(model=ModelParams(kind="BoostedTrees", rounds=20, depth=2))
+TREE_CONFIG = Config(model=ModelParams(kind="BoostedTrees", rounds=20))
 
 SCORING_START, SCORING_MONTHS = date(2023, 8, 1), 5
 SCORING_TODAY = date(2024, 2, 14)

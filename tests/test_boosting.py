@@ -20,7 +20,7 @@ from hearthbook.queries.warehouses import temporary_warehouse
 from tests.support import frame, values
 from tests.test_training import assert_beats_lookup
 
-PARAMS = ModelParams(kind="BoostedTrees", rounds=3)
+PARAMS = ModelParams(kind="BoostedTrees", rounds=4)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
@@ -54,7 +54,7 @@ def test_the_kept_trees_answer_as_the_model_that_spark_fitted(spark, monkeypatch
 
     monkeypatch.setattr(GBTClassifier, "fit", fit_and_note)
     grown = trees.grow_trees(cases, PARAMS)
-    (odds,), (start, moved) = trees.log_odds(grown, inputs, [3]), trees.pushes(grown, inputs)
+    (odds,), (start, moved) = trees.log_odds(grown, inputs, [4]), trees.pushes(grown, inputs)
     assert trees.probability(odds) == pytest.approx(expected)
     assert start + moved.sum(axis=1) == pytest.approx(odds)
 
@@ -62,7 +62,7 @@ def test_the_kept_trees_answer_as_the_model_that_spark_fitted(spark, monkeypatch
 def test_two_texts_that_tell_nothing_apart_are_learned_together(spark):
     rows = [(f"c{n % 6}", f"s{n // 6 % 6}", n % 7 / 2, 10 + (n + n // 6) % 3) for n in range(36 * 28)]
     examples = frame(spark, "card string, sector string, amount double, label long", rows)
-    model = BoostedTrees.fit(examples, "label", ["card", "sector", "amount"], PARAMS)
+    model = BoostedTrees.fit(examples, "label", ["card", "sector", "amount"], replace(PARAMS, rounds=6))
     assert [signal.features for signal in model.statistics.signals[3:]] == [("card", "sector")]
     assert values(model.predict(examples), "avg(int(model_class = label))") == [1]
 
@@ -109,7 +109,7 @@ def test_on_the_ledger_the_trees_beat_a_lookup_and_report_their_sizes(trained):
     assert values(sizes.drop("chosen")) == run.sizes
     assert values(sizes.where("chosen"), "rounds") == [len(warehouse.models.load().trees)]
     importance = dict(values(warehouse.read("model_reports/1/feature_importance"), "feature", "importance"))
-    assert sum(importance.values()) == pytest.approx(100) and importance["normalized"] > 10 * importance["weekday"]
+    assert sum(importance.values()) == pytest.approx(100) and importance["normalized"] > 5 * importance["weekday"]
 
 
 def test_the_registered_trees_serve_scoring_and_suggestions(trained):
