@@ -32,5 +32,6 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 def highest(scores: np.ndarray, count: int) -> np.ndarray:
     """The columns of the `count` highest scores of each row, in no order, or all columns if there are no more."""
-    count = min(count, scores.shape[1])
+    if (count := min(count, scores.shape[1])) == 1:
+        return scores.argmax(axis=1)[:, None]
     return np.argpartition(scores, -count, axis=1)[:, -count:]

@@ -75,6 +75,7 @@ def import_rows(spark: SparkSession, location: str, file_format: str, schema: St
 
     Columns are found by name; others are ignored, and missing ones are null. As data frame libraries write them, a
     whole number may end in `.0`, and a date or time may be milliseconds since 1970. Malformed input fails the job.
+    The CSV files of one folder must have the same header.
     """
     _check(file_format, schema)
     path, typed = Location(spark, location).required().path, record(record(**{INDEX: LONG}), schema)

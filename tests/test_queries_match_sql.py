@@ -120,7 +120,7 @@ def compare_side_by_side(request, spark, folder):
     def compare(query):
         assert_matches_sql(query(spark, folder), folder, STATEMENTS[query])
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=6) as pool:
         return {query: pool.submit(compare, query) for query in selected_parameters(request, "query")}
 
 
