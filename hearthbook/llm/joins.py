@@ -1,5 +1,6 @@
 """Joins that stay even when one key holds a large share of the rows, and storing results between steps."""
 
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -11,16 +12,26 @@ from hearthbook.workspace import materialize, shuffle_partitions
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_CLEANUP_LOCK = threading.Lock()
+# What each open block found. Only the first can have found the session's own value.
+_SETTING_BEFORE: list[str] = []
+
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each write in the block as it ends, not at some later garbage collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    """Have Spark free the shuffle files of each write in the block as it ends, not at some later garbage collection.
+
+    The setting is the whole session's, so of blocks that overlap, in any threads, the last to end restores it. A
+    session that is built with the setting is never changed.
+    """
+    with _CLEANUP_LOCK:
+        _SETTING_BEFORE.append(spark.conf.get(SHUFFLE_CLEANUP))
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        with _CLEANUP_LOCK:
+            spark.conf.set(SHUFFLE_CLEANUP, _SETTING_BEFORE.pop())
 
 
 def stored(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from hearthbook.llm.joins import lookup, with_totals
+from hearthbook.llm.joins import SHUFFLE_CLEANUP, lookup, releasing_shuffles, with_totals
 from tests.support import partition_sizes, settings, values
 
 UNAIDED = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
@@ -20,3 +20,12 @@ def test_a_key_with_half_of_the_rows_is_spread_evenly(spark, with_counts):
         counted = with_counts(rows)
         assert values(counted, "id", "count") == [(n, 20 if n % 2 else 4000) for n in range(8000)]
         assert max(partition_sizes(counted)) < 2500
+
+
+def test_overlapping_blocks_leave_the_session_as_it_was(spark):
+    before, first, second = spark.conf.get(SHUFFLE_CLEANUP), releasing_shuffles(spark), releasing_shuffles(spark)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(SHUFFLE_CLEANUP) == "true"
+    assert spark.conf.get(SHUFFLE_CLEANUP) == before
