@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 
 from hearthbook.errors import ConfigError
 from hearthbook.llm.columns import text_of
-from hearthbook.llm.joins import releasing_shuffles, with_totals
+from hearthbook.llm.joins import lookup, stored
 from hearthbook.llm.spans import SPANS, span
+from hearthbook.operators.keyed import sifted
 from hearthbook.operators.ranking import running_sums
 
 OPEN, SAYS, CLOSE = "<turn>", "<says>", "</turn>\n"
 MARKER_NAMES = "(/?turn>|says>)"
+_IS_SYSTEM_TURN = "upto = tokens AND role = 'system'"
 
 
 def escape(text: Column) -> Column:
@@ -70,44 +72,52 @@ def format_conversations(turns: DataFrame, budget: Budget = Budget()) -> DataFra
     ordered by role and text. Repeated rows are separate turns. Rows without a `conv_id` are one conversation. No turns
     give no windows, and other columns are ignored.
     """
-    sections = _with_system_turn(_sections(turns, budget))
+    sections = _sections(turns, budget).withColumn("system", F.when(F.col("has_system"), F.col("turns")[0]))
     room = budget.tokens - F.coalesce(F.col("system.tokens"), F.lit(0))
     windows = sections.withColumn("room", room).select("*", F.posexplode(_spans(budget)).alias("window", "span"))
     return _rendered(windows).withColumn("over_budget", F.col("n_tokens") > budget.tokens)
 
 
 def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
-    """One row per section with its `turns` in order. The first `n_borrowed` are the end of the section before."""
-    role, text = escape(text_of("role")), escape(text_of())
-    counted = turns.select("conv_id", F.col("turn").cast("long"), role.alias("role"), text.alias("text")).select(
-        "*",
-        sum(map(budget.count_tokens, map(F.col, ("role", "text"))), budget.marker_tokens).cast("long").alias("tokens"),
-        F.monotonically_increasing_id().alias("copy"),
-    )
-    order = [F.asc_nulls_last("turn"), "role", "text", "copy"]
-    with releasing_shuffles(turns.sparkSession):
-        summed = running_sums(counted, ["tokens"], order, ["conv_id"]).withColumnRenamed("tokens_so_far", "upto")
+    """One row per section with its `turns` in order, which begin with the system turn if it `has_system`.
 
-    def section_at(offset: str) -> Column:
-        return F.expr(f"(upto - tokens + {offset}) DIV {budget.section_tokens}")
-
-    # The system turn is retained anyway. Any other turn that could be history in the next section is lent to it.
-    reach = f"IF(upto = tokens AND role = 'system', 0, {budget.history_tokens})"
-    dealt = summed.select("*", F.posexplode(F.sequence(section_at("0"), section_at(reach))).alias("lent", "section"))
-    sections = dealt.groupBy("conv_id", "section").agg(
+    The first `n_borrowed` belong to earlier sections. Conversations of one section are shuffled just this once.
+    """
+    role, text = escape(text_of("role")), escape(text_of())
+    tokens = budget.count_tokens(F.col("role")) + budget.count_tokens(F.col("text")) + budget.marker_tokens
+    escaped = turns.select("conv_id", F.col("turn").cast("long"), role.alias("role"), text.alias("text"))
+    counted = escaped.withColumn("tokens", tokens.cast("long"))
+    sizes = counted.groupBy("conv_id").agg(F.sum("tokens").alias("tokens"))
+    long = stored(sizes.where(F.col("tokens") > budget.section_tokens))
+    spanning, single = (sifted(counted, long, ["conv_id"], rest) for rest in (False, True))
+    dealt = _dealt(spanning, budget).union(single.selectExpr("*", "0L AS section", "'own' AS use"))
+
+    so_far = Window.partitionBy("conv_id", "section").orderBy(*_order()).rowsBetween(Window.unboundedPreceding, 0)
+    summed = dealt.withColumn("upto", F.sum("tokens").over(so_far))
+    sections = summed.groupBy("conv_id", "section").agg(
         F.sort_array(F.collect_list(F.struct("upto", "tokens", "role", "text"))).alias("turns"),
-        F.sum("lent").cast("int").alias("n_borrowed"),
+        F.expr("int(count_if(use != 'own')) AS n_borrowed"),
+        F.expr(f"any(use = 'system' OR (section = 0 AND {_IS_SYSTEM_TURN})) AS has_system"),
     )
     return sections.where("size(turns) > n_borrowed")
 
 
-def _with_system_turn(sections: DataFrame) -> DataFrame:
-    """Add the conversation's `system` turn or null, and whether this section `opens` with it."""
-    first = F.min_by(F.struct("section", F.col("turns")[0].alias("turn")), "section").alias("first")
-    has_system = F.col("first.turn.role") == "system"
-    opens = has_system & (F.col("section") == F.col("first.section"))
-    columns = {"system": F.when(has_system, F.col("first.turn")), "opens": opens}
-    return with_totals(sections, "conv_id", ["section"], first).withColumns(columns).drop("first")
+def _order() -> list[Column | str]:
+    return [F.asc_nulls_last("turn"), "role", "text"]
+
+
+def _dealt(counted: DataFrame, budget: Budget) -> DataFrame:
+    """Repeat each turn for every `section` that has a `use` for it: as its 'own', as 'history' or as 'system' turn."""
+    distinct = counted.withColumn("copy", F.monotonically_increasing_id())
+    summed = stored(running_sums(distinct, ["tokens"], [*_order(), "copy"], ["conv_id"]))
+    summed = summed.withColumnRenamed("tokens_so_far", "upto")
+    home, reach = (f"(upto - tokens + {more}) DIV {budget.section_tokens}" for more in (0, budget.history_tokens))
+    own = summed.selectExpr(*counted.columns, f"{home} AS section", "'own' AS use")
+    near_end = summed.where(f"{reach} > {home} AND NOT ({_IS_SYSTEM_TURN})")
+    lent = near_end.selectExpr(*counted.columns, reach, "'history'")
+    later = own.where("section > 0").select("conv_id", "section").distinct()
+    retained = lookup(later, summed.where(_IS_SYSTEM_TURN), "conv_id", ["section"], "inner")
+    return own.union(lent).union(retained.selectExpr(*counted.columns, "section", "'system'"))
 
 
 def _tokens(first: Column, last: Column) -> Column:
@@ -138,14 +148,14 @@ def _spans(budget: Budget) -> Column:
     def closed(spans: Column) -> Column:
         return F.transform(spans, lambda one, n: one.withField("end", F.coalesce(F.get(spans, n + 1)["start"], size)))
 
-    skipped, size = F.col("opens").cast("int"), F.size("turns")
-    first = opened_at(F.col("n_borrowed") + skipped, skipped)
+    skipped, size = F.col("has_system").cast("int"), F.size("turns")
+    first = opened_at(F.greatest("n_borrowed", skipped), skipped)
     return F.aggregate(F.sequence(F.lit(0), size - 1), F.array(first), extend, closed)
 
 
 def _rendered(windows: DataFrame) -> DataFrame:
     since, start, end = (F.col("span")[name] for name in ("since", "start", "end"))
-    repeats_system = F.col("system").isNotNull() & ~(F.col("opens") & (F.col("window") == 0))
+    repeats_system = F.expr("has_system AND (section > 0 OR window > 0)")
     chosen = windows.select(
         "conv_id",
         "section",
