@@ -31,6 +31,8 @@ N_FEATURES = len(BYTE_KINDS) + 9
 
 WEIGHT_DECAY = 0.1
 FIRST_STEPS, STEPS = 30, 80
+# The driver has less memory to spare than a worker, so it describes the sample in chunks of this many bytes.
+FITTING_CHUNK = 2**18
 # How many junk lines a good text is given, drawn evenly from these.
 SPLICED_LINES = (0, 0, 0, 1, 1, 2)
 # The log odds of every line of a text that has no word.
@@ -53,7 +55,11 @@ class _Lines(NamedTuple):
 
     @classmethod
     def of_many(cls, texts: pa.Array) -> "_Lines":
-        return cls(*map(np.concatenate, zip(*[cls.of(texts[part]) for part in arrays.chunks(texts)])))
+        return cls.joined([cls.of(texts[part]) for part in arrays.chunks(texts, FITTING_CHUNK)])
+
+    @classmethod
+    def joined(cls, parts: Sequence["_Lines"]) -> "_Lines":
+        return cls(*map(np.concatenate, zip(*parts)))
 
     def places(self) -> tuple[np.ndarray, np.ndarray]:
         """For each line, how many of its text come before and after it."""
@@ -103,18 +109,29 @@ class LineQualityModel:
 
         Without any labels all weights are 0, and every text with a word scores 0.5.
         """
-        return cls.fit_texts(*labelled_sample(docs, labels, "quality", bound))
+        model = cls.fit_texts(*labelled_sample(docs, labels, "quality", bound))
+        # Arrow would otherwise keep the sample's memory for as long as the driver runs.
+        pa.default_memory_pool().release_unused()
+        return model
 
     @classmethod
     def fit_texts(cls, texts: pa.Array, good: np.ndarray) -> "LineQualityModel":
         """Fit on texts that are at hand, with a 0 or 1 each."""
+        junk, parts, truths = cls._junk_lines(texts, good), [], []
+        for part in arrays.chunks(texts, FITTING_CHUNK):
+            spliced, truth = splice(texts[part], good[part], junk, seed=int(part.start))
+            parts.append(_Lines.of(spliced))
+            truths.append(truth)
+        return cls._fitted(_Lines.joined(parts), np.concatenate(truths), STEPS)
+
+    @classmethod
+    def _junk_lines(cls, texts: pa.Array, good: np.ndarray) -> pa.Array:
+        """The lines of bad texts that a field fitted on whole texts rejects on their own."""
         lines = _Lines.of_many(texts)
         first = cls._fitted(lines, np.repeat(good, lines.counts).astype(int), FIRST_STEPS)
         suspects = pc.split_pattern(texts.filter(good == 0), "\n").flatten().unique()
         alone = _Lines.of_many(suspects)
-        junk = suspects.filter((first._messages(alone)[0] < 0) & ~alone.blank)
-        spliced, truth = splice(texts, good, junk.to_pylist())
-        return cls._fitted(_Lines.of_many(spliced), truth, STEPS)
+        return suspects.filter((first._messages(alone)[0] < 0) & ~alone.blank)
 
     @classmethod
     def _fitted(cls, lines: _Lines, truth: np.ndarray, steps: int) -> "LineQualityModel":
@@ -173,14 +190,14 @@ class LineQualityModel:
         return value, np.concatenate([(lines.features.T @ by_role).ravel(), expected.ravel() - seen, [errors.sum()]])
 
 
-def splice(texts: pa.Array, good: np.ndarray, junk: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
+def splice(texts: pa.Array, good: np.ndarray, junk: pa.Array, seed: int) -> tuple[pa.Array, np.ndarray]:
     """Put a run of junk lines somewhere into about every other good text. Returns all texts, and each line's label."""
-    draw, spliced, truth = random.Random(0), [], []
+    draw, spliced, truth = random.Random(seed), [], []
     for text, label in zip(texts, good):
         lines = text.as_py().split("\n")
         labels, at = [int(label)] * len(lines), draw.randint(0, len(lines))
-        if label and junk:
-            run = draw.choices(junk, k=draw.choice(SPLICED_LINES))
+        if label and len(junk):
+            run = [line.as_py() for line in draw.choices(junk, k=draw.choice(SPLICED_LINES))]
             lines[at:at], labels[at:at] = run, [0] * len(run)
         spliced.append("\n".join(lines))
         truth += labels

@@ -85,7 +85,8 @@ class SecretLedger:
         blobs = addressed.select("blob_id", F.xxhash64(*key).alias("holder"), text_of().alias("text"))
         with releasing_shuffles(versions.sparkSession), materialized(self._unseen(blobs)) as unseen:
             if not unseen.isEmpty():
-                due = sifted(blobs, unseen, ["holder"]).join(unseen, ["blob_id", "holder"])
+                offered = sifted(blobs, unseen, ["holder"]) if self.entries().inputFiles() else blobs
+                due = offered.join(unseen, ["blob_id", "holder"])
                 self._scanned(due).write.mode("append").parquet(self.folder.path)
         found = lookup(addressed, self._findings(), "blob_id", key)
         return found.withColumn("secrets", F.coalesce("secrets", F.array()))
