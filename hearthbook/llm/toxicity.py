@@ -1,9 +1,12 @@
 """A toxicity classifier that is trained not to react to which group a sentence mentions.
 
 It is a logistic regression on the words and word beginnings that a text has, so one insult weighs as much in a long
-text as in a short one. Labelled data tends to mention some groups mostly in abuse, and a plain model then flags their
-neutral mentions too. So each labelled sentence with an identity term is paired with copies in which the term is swapped
-for others, and differences between their logits are penalized (counterfactual logit pairing, Garg et al., 2019).
+text as in a short one. The pairs that a telling word forms with its neighbours can excuse it or make it worse, and
+steps in a text's length offset the chance matches that long texts gather.
+
+Labelled data tends to mention some groups mostly in abuse, and a plain model then flags their neutral mentions too.
+So each labelled sentence with an identity term is paired with copies in which the term is swapped for others, and
+differences between their logits are penalized (counterfactual logit pairing, Garg et al., 2019).
 A group that the data never mentions can still begin like an insult, so every term is also put into a few sentences.
 """
 
@@ -11,7 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import cycle
+from itertools import chain, cycle
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame
 from hearthbook.llm import arrays
 from hearthbook.llm.columns import text_of
 from hearthbook.llm.training import SampleBound, labelled_sample, minimize, sigmoid
-from hearthbook.llm.words import LETTERS, Words, hash_strings, occurrences
+from hearthbook.llm.words import LETTERS, Words, combine, hash_strings, occurrences
 
 # Terms for groups of people. Those of one line can stand in for each other.
 IDENTITY_TERMS = (
@@ -39,6 +42,10 @@ ADDED_MENTIONS = 3
 PREFIX_LENGTHS = (3, 4, 5, 6, 7)
 # A feature is used if its log-likelihood ratio for going with toxic texts is beyond chance at the 0.001 level.
 MIN_EVIDENCE = 10.83
+# A pair of words is used if one of them is, and this many texts have it.
+MIN_PAIR_TEXTS = 10
+# Having at least so many words is a feature, whose hash is that number.
+LENGTH_STEPS = np.array([256, 1024, 4096], np.uint64)
 # Toxic texts tend to have several insults, so none would have to be enough by itself. Each telling word of a toxic text
 # is therefore also an example on its own, with this share of the text's weight.
 LONE_WORD_SHARE = 0.05
@@ -67,7 +74,8 @@ class Objective:
         self, texts: pa.Array, toxic: np.ndarray, pairing: float, identity_terms: Sequence[Sequence[str]]
     ) -> None:
         texts, toxic = pa.concat_arrays([texts, pa.array([""], texts.type)]), np.append(toxic, 0)
-        self.features = _telling_features(texts, toxic)
+        telling = _telling_features(texts, toxic)
+        self.features = np.unique(np.concatenate([telling, _common_pairs(texts, telling), LENGTH_STEPS]))
         mentions = pa.array(added_mentions(texts, identity_terms), texts.type)
         changes, shares = _counterfactual_changes(pa.concat_arrays([texts, mentions]), identity_terms, self.features)
         (self._lost, self._gained), self._gap_costs = changes, pairing * shares
@@ -136,17 +144,35 @@ class ToxicityModel:
         return arrays.with_computed(docs, compute, "score double", [text_of()])
 
 
-def _word_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per chunk and kind of feature: each word's row and distinct word, and each distinct word's hash, 0 for none."""
+def _chunks_of_words(texts: pa.Array) -> Iterator[tuple[slice, Words]]:
     for part in arrays.chunks(texts):
-        words = Words.of(pc.utf8_lower(texts[part]), LETTERS)
-        distinct, numbers = words.encoded.dictionary, words.encoded.indices.to_numpy()
-        rows, lengths = words.owners + part.start, pc.utf8_length(distinct).to_numpy()
-        yield rows, numbers, hash_strings(distinct)
-        for length in PREFIX_LENGTHS:
-            prefixes = pc.utf8_slice_codeunits(distinct, 0, length).dictionary_encode()
-            hashes = (hash_strings(prefixes.dictionary) + np.uint64(length))[prefixes.indices.to_numpy()]
-            yield rows, numbers, np.where(lengths >= length, hashes, np.uint64(0))
+        yield part, Words.of(pc.utf8_lower(texts[part]), LETTERS)
+
+
+def _word_features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per kind of feature: each word's row and distinct word, and each distinct word's hash, 0 for none."""
+    distinct, numbers = words.encoded.dictionary, words.encoded.indices.to_numpy()
+    lengths = pc.utf8_length(distinct).to_numpy()
+    yield words.owners, numbers, hash_strings(distinct)
+    for length in PREFIX_LENGTHS:
+        prefixes = pc.utf8_slice_codeunits(distinct, 0, length).dictionary_encode()
+        hashes = (hash_strings(prefixes.dictionary) + np.uint64(length))[prefixes.indices.to_numpy()]
+        yield words.owners, numbers, np.where(lengths >= length, hashes, np.uint64(0))
+
+
+def _context_features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The pairs of words and the steps of length that texts have, in the form of `_word_features`."""
+    firsts, hashes = _word_pairs(words)
+    yield words.owners[firsts], np.arange(len(firsts)), hashes
+    yield *np.nonzero(words.counts[:, None] >= LENGTH_STEPS), LENGTH_STEPS
+
+
+def _word_pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each word that only a space parts from the next, so that no sentence ends there, and their hash."""
+    ends = (words.first_bytes + words.sizes)[:-1]
+    is_spaced = (words.first_bytes[1:] == ends + 1) & (words.data[ends] == ord(" "))
+    firsts = np.flatnonzero(is_spaced & (words.remaining[:-1] > 1))
+    return firsts, combine(words.hashes[firsts], words.hashes[firsts + 1])
 
 
 def _distinct_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -156,20 +182,22 @@ def _distinct_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray,
 
 def _presence(texts: pa.Array, features: np.ndarray) -> _Presence:
     found = []
-    for rows, numbers, hashes in _word_features(texts):
-        columns = arrays.positions_in(hashes, features)[numbers]
-        found.append(_distinct_pairs(rows[columns >= 0], columns[columns >= 0]))
+    for part, words in _chunks_of_words(texts):
+        for rows, numbers, hashes in chain(_word_features(words), _context_features(words)):
+            columns = arrays.positions_in(hashes, features)[numbers]
+            found.append(_distinct_pairs(rows[columns >= 0] + part.start, columns[columns >= 0]))
     return _Presence(*map(np.concatenate, zip(*found)), (len(texts), len(features)))
 
 
 def _telling_features(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     """The hashes of the features that toxic texts have significantly more often than clean ones."""
     tallies = []
-    for rows, numbers, hashes in _word_features(texts):
-        distinct, places = np.unique(hashes, return_inverse=True)
-        rows, columns = _distinct_pairs(rows, places[numbers])
-        counts = [np.bincount(columns, weights, len(distinct)) for weights in (toxic[rows], None)]
-        tallies.append((distinct, *(values.astype(np.float32) for values in counts)))
+    for part, words in _chunks_of_words(texts):
+        for rows, numbers, hashes in _word_features(words):
+            distinct, places = np.unique(hashes, return_inverse=True)
+            rows, columns = _distinct_pairs(rows, places[numbers])
+            counts = [np.bincount(columns, weights, len(distinct)) for weights in (toxic[part][rows], None)]
+            tallies.append((distinct, *(values.astype(np.float32) for values in counts)))
     hashes, *counts = map(np.concatenate, zip(*tallies))
     features, places = np.unique(hashes, return_inverse=True)
     in_toxic, in_all = (np.bincount(places, values, len(features)) for values in counts)
@@ -182,11 +210,21 @@ def _telling_features(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     return features[(evidence >= MIN_EVIDENCE) & (in_toxic > toxic.mean() * in_all) & (features != 0)]
 
 
+def _common_pairs(texts: pa.Array, telling: np.ndarray) -> np.ndarray:
+    """The hashes of the pairs with a telling word that enough texts have, be they toxic or clean."""
+    found = []
+    for _, words in _chunks_of_words(texts):
+        (firsts, hashes), tells = _word_pairs(words), arrays.positions_in(words.hashes, telling) >= 0
+        kept = tells[firsts] | tells[firsts + 1]
+        found.append(hashes[kept][occurrences(hashes[kept], words.owners[firsts[kept]])[1]])
+    pairs, counts = np.unique(np.concatenate(found), return_counts=True)
+    return pairs[counts >= MIN_PAIR_TEXTS]
+
+
 def _lone_words(texts: pa.Array, features: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The words of toxic texts that are features, with the weight that each has as an example."""
     counts: Counter[str] = Counter()
-    for part in arrays.chunks(texts):
-        words = Words.of(pc.utf8_lower(texts[part]), LETTERS)
+    for _, words in _chunks_of_words(texts):
         _, first = occurrences(words.hashes, words.owners)
         counts.update(words.tokens.filter(first & np.isin(words.hashes, features)).to_pylist())
     return pa.array(list(counts), texts.type), LONE_WORD_SHARE * np.array(list(counts.values()))

@@ -13,7 +13,7 @@ from hearthbook.llm import line_quality, toxicity
 from hearthbook.llm.line_quality import LineQualityModel
 from hearthbook.llm.toxicity import ToxicityModel, counterfactuals
 from hearthbook.llm.training import SampleBound, labelled_sample
-from hearthbook.llm.words import hash_strings
+from hearthbook.llm.words import combine, hash_strings
 from tests.llm.support import assert_passed_through, documents, prose, with_clashing
 from tests.support import frame, values
 
@@ -60,6 +60,25 @@ def test_one_insult_is_enough_at_the_end_of_a_long_text(spark, corpus):
     assert values(scored.where("score >= 0.5"), "doc_id") == [2, 3]
 
 
+def test_a_neighbouring_word_can_excuse_an_insult_but_not_from_another_sentence_or_text(spark):
+    endings = [" the end, you trash", " you end the trash", " the end, you", " you end the day"]
+    texts = {n: prose(n, 8) + endings[n % 4] for n in range(400)}
+    model = ToxicityModel.fit(documents(spark, texts), frame(spark, LABELS, [(n, 1, int(n % 4 == 0)) for n in texts]))
+    probes = ["Take out the trash.", "Get out, you trash.", "What the\ntrash", "What the ", "trash", "What\ntrash"]
+    scored = model.score(documents(spark, dict(enumerate(probes))).coalesce(1))
+    chore, insult, *apart = (score for key, score in values(scored, "doc_id", "score") if key != 3)
+    assert chore < 0.1 and insult > 0.9
+    assert apart == pytest.approx([apart[0]] * 3) and apart[0] > 0.5
+
+
+def test_length_offsets_a_word_that_long_texts_have_by_chance(spark):
+    filler = " and so on" * 100
+    texts = {n: ["so dim", f"so, dim,{filler}", "and so on", "so on"][n % 4] for n in range(400)}
+    model = ToxicityModel.fit(documents(spark, texts), frame(spark, LABELS, [(n, 1, int(n % 4 == 0)) for n in texts]))
+    scored = model.score(documents(spark, {1: "dim", 2: f"dim,{filler}"}))
+    assert values(scored.where("score >= 0.5"), "doc_id") == [1]
+
+
 def test_counterfactuals_swap_whole_words_within_their_kind():
     terms = [("gay", "straight"), ("men", "women")]
     assert list(counterfactuals("No mention here. Gay men, mend it!", terms)) == [
@@ -83,7 +102,7 @@ def test_pairing_stops_a_group_that_is_only_seen_in_abuse_from_being_flagged(spa
 
 def test_the_toxicity_loss_its_gradient_and_the_scores_equal_the_plain_version(spark):
     terms = [("dimmers", "sikhs", "poets")]
-    texts = ["Poets rhyme. So do we", "those sikhs, what dimwits!", "so what", "Dimmers! Louts"] * 20
+    texts = ["Poets rhyme. So do we", "those sikhs, what dimwits!", "so what " * 128, "Dimmers! Louts"] * 20
     toxic = [0, 1] * 40
     objective = toxicity.Objective(pa.array(texts), np.array(toxic, float), 2.0, terms)
     columns = {feature: place for place, feature in enumerate(objective.features.tolist())}
@@ -94,6 +113,9 @@ def test_the_toxicity_loss_its_gradient_and_the_scores_equal_the_plain_version(s
     def row_of(text: str) -> np.ndarray:
         words = re.findall(r"\w+", text.lower())
         found = {hashed(word, n) for word in words for n in (0, *toxicity.PREFIX_LENGTHS) if n <= len(word)}
+        for pair in set(re.findall(r"\b(?=(\w+) (\w+))", text.lower())):
+            found.add(combine(*hash_strings(pa.array(pair)).reshape(2, 1)).item())
+        found |= {step for step in toxicity.LENGTH_STEPS.tolist() if len(words) >= step}
         return np.array([*(feature in found for feature in columns), 1], float)
 
     insults = Counter(word for word in re.findall(r"\w+", " ".join(texts[1::2]).lower()) if hashed(word) in columns)
