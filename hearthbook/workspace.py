@@ -114,8 +114,11 @@ def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
     return fetched
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions at once and return their results. All end before one's error is raised."""
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+def run_together(spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None) -> list[Any]:
+    """Submit independent Spark actions, all or so many `at_once`, and return their results.
+
+    All end before one's error is raised.
+    """
+    with ThreadPoolExecutor(max_workers=at_once or len(actions)) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
