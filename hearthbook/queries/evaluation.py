@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.operators import calibration, evaluation
+from hearthbook.operators.examples import LABEL, NO_LABEL, labelled_rows
+from hearthbook.operators.label_noise import LabelNoise
 from hearthbook.queries.settings import WATCHED_CATEGORIES
 from hearthbook.sources.catalog import Catalog
 
@@ -84,5 +86,13 @@ def probability_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return calibration.probability_quality(*tables)
 
 
+def label_noise_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often each hand label stands for each category, as far as the outside classifier is confident of it."""
+    sources = Catalog(spark, sf_dir)
+    labelled = labelled_rows(sources.table("credit_transaction"), sources.table("categories"))
+    scores = sources.table("model_scores").selectExpr("transaction_id AS id", "class_id", "probability")
+    return LabelNoise.estimate(scores.join(labelled.where(f"{LABEL} != {NO_LABEL}"), "id")).matrix()
+
+
 def _cases(sources: Catalog) -> DataFrame:
     return evaluation.scored_cases(*map(sources.table, ("credit_transaction", "model_scores", "categories")))

@@ -152,3 +152,24 @@ SELECT class_id, sum(outcome)::BIGINT AS positive_count, fsum(p) AS expected_cou
        min(p) FILTER (is_trusted) AS threshold, coalesce(max(at_or_above) FILTER (is_trusted), 0) AS trusted_count
 FROM ranked GROUP BY class_id
 """
+
+LABEL_NOISE_MATRIX = """
+WITH scores AS (
+    SELECT id, category, class_id, probability, floor(probability * 1e9)::HUGEINT AS billionths
+    FROM model_scores JOIN credit_transaction ON id = transaction_id
+    WHERE category != 0 AND category IN (SELECT id FROM categories)
+),
+own AS (SELECT id, category, max(IF(class_id = category, billionths, 0)) AS billionths FROM scores GROUP BY ALL),
+given AS (SELECT category, count(*) AS example_count, sum(billionths) AS total FROM own GROUP BY ALL),
+confident AS (
+    SELECT scores.category, class_id AS likely_class
+    FROM scores JOIN given ON given.category = class_id
+    WHERE total > 0 AND billionths * example_count >= total
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY probability DESC, class_id != scores.category, class_id) = 1
+),
+counted AS (SELECT category, likely_class, count(*) AS confident_count FROM confident GROUP BY ALL)
+SELECT category, likely_class, confident_count,
+       confident_count / sum(confident_count) OVER (PARTITION BY category) AS share,
+       share * example_count AS estimated_count
+FROM counted JOIN given USING (category)
+"""

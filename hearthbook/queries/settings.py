@@ -17,6 +17,8 @@ TRAINING_PERIOD = resolve_period(TRAINING_START, TRAINING_MONTHS)
 NEWEST_EXAMPLES = 1000
 BACKTEST_AFTER = date(2022, 2, 1)
 TREE_CONFIG = Config(model=ModelParams(kind="BoostedTrees", rounds=20))
+# Tried on unseen merchants: whether the words of their names help, and how soon a rare value should be trusted.
+SEARCH_GRID = {"name_features": [(), ("normalized",)], "smoothing": [1.0, 8.0]}
 
 SCORING_START, SCORING_MONTHS = date(2023, 8, 1), 5
 SCORING_TODAY = date(2024, 2, 14)

@@ -102,6 +102,7 @@ STATEMENTS = {
     evaluation.segment_performance: evaluation_sql.SEGMENT_PERFORMANCE,
     evaluation.probability_quality_report: evaluation_sql.PROBABILITY_QUALITY_REPORT,
     evaluation.evaluation_row_index: evaluation_sql.EVALUATION_ROW_INDEX,
+    evaluation.label_noise_matrix: evaluation_sql.LABEL_NOISE_MATRIX,
     profiling.ledger_column_profile: profiling_sql.LEDGER_COLUMN_PROFILE,
     streams.card_load_stream: streams_sql.STREAMED_CARD_ROWS,
     streams.bank_balance_stream: streams_sql.CURRENT_BALANCES,
