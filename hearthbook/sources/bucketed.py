@@ -4,8 +4,8 @@ Three of Spark's own mechanisms keep the cost of a change in proportion to its b
 
 - **Bucketing.** Every change is appended as a partition of one bucketed Spark table, so all versions of a row lie in
   the same bucket. Joins on the key, that which hides replaced rows included, never shuffle what is stored.
-- **Data skipping.** The keys of a small batch are pushed into the scan. Spark then opens only their buckets, and
-  Parquet's Bloom filters only the row groups that have one of them.
+- **Data skipping.** The keys of a batch that is small for its table are pushed into scans, each of a run of buckets.
+  Spark then opens only their buckets, and Parquet's Bloom filters only the row groups that have one of them.
 - **Sorted files.** Within a bucket, rows are in the order of `sort_by`, so a period's scan skips the other row groups.
 """
 
@@ -15,8 +15,10 @@ import threading
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.operators.keyed import sifted
@@ -26,8 +28,10 @@ from hearthbook.workspace import shuffle_partitions
 
 BUCKET_BYTES = 256 * 2**20
 MAX_BUCKETS = 100_000
-# A batch of more keys would hit most row groups anyway, and is sifted instead.
-MAX_PUSHED_KEYS = 5_000
+# Parquet tries all keys of a scan on every row group that it opens, so more than this are dealt over several scans.
+MAX_PUSHED_KEYS, MAX_SCANS = 5_000, 20
+# Several scans pay up to this many keys per bucket. A larger batch would hit most row groups anyway, and is sifted.
+KEYS_PER_BUCKET = 8
 
 _CHANGES, _HASH, _CHANGE = "changes", "_key_hash", "_change"
 # About 40 bits per key, so that thousands of absent keys still rule a row group out.
@@ -131,10 +135,13 @@ class BucketedTable(Table):
 
     def _candidates(self, version: Version, rows: DataFrame) -> DataFrame:
         """All stored versions of the keys of `rows`, and a few other rows."""
-        hashes = [f"{value}L" for (value,) in self._hashed(rows).select(_HASH).distinct().take(MAX_PUSHED_KEYS + 1)]
-        if len(hashes) > MAX_PUSHED_KEYS:
-            return sifted(self._stored(version), self._hashed(rows), [_HASH])
-        return self._stored(version).where(f"{_HASH} IN ({', '.join(hashes)})" if hashes else "false")
+        stored, keys = self._stored(version), self._hashed(rows).select(_bucket(version), _HASH)
+        bound = min(max(KEYS_PER_BUCKET * version.buckets, MAX_PUSHED_KEYS), MAX_SCANS * MAX_PUSHED_KEYS)
+        if len(fetched := keys.distinct().take(bound + 1)) > bound:
+            return sifted(stored, keys, [_HASH])
+        runs = batched((f"{value}L" for _, value in sorted(fetched)), MAX_PUSHED_KEYS)
+        conditions = [f"{_HASH} IN ({', '.join(hashes)})" for hashes in runs]
+        return reduce(DataFrame.union, map(stored.where, conditions or ["false"]))
 
     def _join(self, rows: DataFrame, other: DataFrame, how: str, also: str = "true") -> DataFrame:
         """Join on the hash alone, as buckets require. Comparing the keys by a range keeps them out of the join keys."""
@@ -151,7 +158,7 @@ class BucketedTable(Table):
         version = replace(version, buckets=version.buckets or self._fitting_buckets(version))
         change = f"v{version.number + 1 if rank is None else rank:012d}-{uuid.uuid4().hex}"
         # A bucket gets one file, and a small batch takes few tasks however many buckets there are.
-        bucket = F.pmod(F.hash(_HASH), F.lit(version.buckets))
+        bucket = _bucket(version)
         dealt = self._hashed(self._conform(rows)).repartition(bucket).withColumn(_CHANGE, F.lit(change))
         # This begins with the order that Spark's writer needs, which would otherwise sort the rows anew.
         dealt.sortWithinPartitions(_CHANGE, bucket, *self.sort_by).write.insertInto(self._registered(version.buckets))
@@ -186,3 +193,8 @@ class BucketedTable(Table):
 
     def _folder(self, change: str) -> Location:
         return self.location / _CHANGES / f"{_CHANGE}={change}"
+
+
+def _bucket(version: Version) -> Column:
+    """The bucket into which Spark puts a row."""
+    return F.pmod(F.hash(_HASH), F.lit(version.buckets))
