@@ -1,12 +1,14 @@
-"""Joining each row to the latest earlier state of its key, however many rows or states one key has.
+"""Joining each row to the last, next or nearest state of its key, however many rows or states one key has.
 
 Rows and states are sorted together by key and time, into ranges of even size: a frequent key, even a single instant of
 it, simply spans several ranges. Within a range, the last state is carried forward over the rows that follow it. Rows at
 the start of a range then get the last state of the ranges before, of which there is one per range. Each table is
-shuffled once, and no row meets more than one state.
+shuffled once, and no row meets more than one state. The next state is found by sorting time the other way, and the
+nearest by doing both.
 """
 
 from collections.abc import Iterator, Sequence
+from datetime import timedelta
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,6 +21,8 @@ from hearthbook.operators.ranking import sort_rows
 from hearthbook.operators.rows import require_columns
 from hearthbook.workspace import materialize, share_package
 
+BACKWARD, FORWARD, NEAREST = DIRECTIONS = "backward", "forward", "nearest"
+
 
 def join_as_of(
     rows: DataFrame,
@@ -28,13 +32,20 @@ def join_as_of(
     state_time: str,
     prefer: Sequence[Column | str] = (),
     inclusive: bool = True,
+    direction: str = BACKWARD,
+    tolerance: timedelta | float | None = None,
 ) -> DataFrame:
     """Add to each row the other columns of the latest of `states` that has its `key` and is not later than it.
 
-    `time` and `state_time` name the two tables' times. Unless `inclusive`, a state of the same time does not count yet.
+    In the other `direction`s it is the earliest that is not earlier, or the nearest (ties: the earlier one). A state
+    that is further away than `tolerance` does not count.
+
+    `time` and `state_time` name the two tables' times. Unless `inclusive`, a state of the same time does not count.
     Of several states of one time, the first by the values of `prefer` counts. A null key or time matches nothing, and a
     row without a state gets nulls.
     """
+    if direction not in DIRECTIONS:
+        raise ConfigError(f"unknown direction {direction!r}; known are {list(DIRECTIONS)}")
     require_columns(rows, [*key, time])
     require_columns(states, [*key, state_time])
     added = [name for name in states.columns if name not in key]
@@ -44,12 +55,30 @@ def join_as_of(
     def as_events(table: DataFrame, at: str, content: str, *more: Column) -> DataFrame:
         return table.select(F.struct(*key).alias("key"), F.col(at).alias("at"), F.struct("*").alias(content), *more)
 
+    def distance(state: Column) -> Column:
+        return F.abs(F.col(time) - state[state_time])
+
     preference = F.struct(*map(as_column, prefer or [state_time])).alias("preference")
     known = as_events(states.dropna(subset=[*key, state_time]), state_time, "state", preference)
-    events = known.unionByName(as_events(rows, time, "row"), allowMissingColumns=True)
-    ordered = sort_rows(events, ["key", "at", F.isnull("state" if inclusive else "row"), F.desc("preference")])
+    matched, sides = rows, (BACKWARD, FORWARD) if direction == NEAREST else (direction,)
+    for side in sides:
+        events = known.unionByName(as_events(matched, time, "row"), allowMissingColumns=True)
+        matched = _with_adjacent_state(events, key, side, inclusive)
+
+    state, *others = (F.col(f"_{side}") for side in sides)
+    for other in others:
+        state = F.coalesce(F.when(distance(other) < distance(state), other), state, other)
+    if tolerance is not None:
+        state = F.when(distance(state) <= F.lit(tolerance), state)
+    return matched.select(*rows.columns, *[state[name].alias(name) for name in added])
+
+
+def _with_adjacent_state(events: DataFrame, key: Sequence[str], side: str, inclusive: bool) -> DataFrame:
+    """The rows among the events, each with the closest state on one side of it as the struct `_<side>`."""
+    by_time = F.asc_nulls_first("at") if side == BACKWARD else F.desc_nulls_first("at")
+    ordered = sort_rows(events, ["key", by_time, F.isnull("state" if inclusive else "row"), F.desc("preference")])
     ranged = ordered.select(F.spark_partition_id().alias("range"), "row", "state")
-    share_package(rows.sparkSession)
+    share_package(events.sparkSession)
     filled = materialize(ranged.mapInArrow(_carry_forward, ranged.schema.toNullable()))
 
     # A range is a shuffle partition, so this window and this broadcast hold a setting's worth of rows.
@@ -58,7 +87,7 @@ def join_as_of(
     state = F.coalesce("state", "handed_on")
     has_key = F.struct(*[state[name] for name in key]) == F.struct(*[F.col("row")[name] for name in key])
     matched = filled.where("row IS NOT NULL").join(F.broadcast(handed_on), "range")
-    return matched.select("row.*", *[F.when(has_key, state[name]).alias(name) for name in added])
+    return matched.select("row.*", F.when(has_key, state).alias(f"_{side}"))
 
 
 def _carry_forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

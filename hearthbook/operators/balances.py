@@ -1,9 +1,10 @@
-"""Bank balances as of a date."""
+"""Bank balances as of a date, and how far the ledger explains their changes."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthbook.operators.as_of import join_as_of
+from hearthbook.functions.money import from_cents, to_cents
+from hearthbook.operators.as_of import FORWARD, join_as_of
 from hearthbook.operators.keyed import first_per_key
 
 # What a balance says. Of several on one day, the lowest in this order counts.
@@ -46,3 +47,42 @@ def month_end_balances(balances: DataFrame) -> DataFrame:
             "try_divide(100 * credit_utilization, credit_limit) AS utilization_pct",
         )
     )
+
+
+def reconcile_balances(transactions: DataFrame, balances: DataFrame) -> DataFrame:
+    """For each two successive balances of an account, what was booked between them and what is left unexplained.
+
+    An `unexplained_amount` points to transactions that a collector missed or that were loaded twice. It is null where
+    the currency changed. A balance is dated the day after its last transaction, so a period has those from its
+    `opening_date` up to the day before its `closing_date`. Of several balances on one day the lowest counts.
+    """
+    days = Window.partitionBy("account_number").orderBy("date")
+    periods = first_per_key(balances, ["account_number", "date"], READING).select(
+        "account_number",
+        F.lag("date").over(days).alias("opening_date"),
+        F.col("date").alias("closing_date"),
+        F.lag("balance").over(days).alias("opening_balance"),
+        F.col("balance").alias("closing_balance"),
+        (F.lag("balance_currency").over(days) == F.col("balance_currency")).alias("is_comparable"),
+    )
+    daily = transactions.groupBy("account_number", "date").agg(
+        F.expr("count(*) AS count"), F.sum(to_cents("charged_amount")).alias("cents")
+    )
+    closings = balances.selectExpr("account_number", "date AS closing_date")
+    booked = (
+        join_as_of(daily, closings, ["account_number"], "date", "closing_date", inclusive=False, direction=FORWARD)
+        .groupBy("account_number", "closing_date")
+        .agg(F.expr("sum(count) AS transaction_count"), F.expr("sum(cents) AS cents"))
+    )
+    unexplained = to_cents("closing_balance") - to_cents("opening_balance") - F.col("cents")
+    return (
+        periods.where("opening_date IS NOT NULL")
+        .join(booked, ["account_number", "closing_date"], "left")
+        .fillna(0, ["transaction_count", "cents"])
+        .select(
+            *periods.drop("is_comparable").columns,
+            "transaction_count",
+            from_cents("cents").alias("booked_amount"),
+            F.when(F.col("is_comparable"), from_cents(unexplained)).alias("unexplained_amount"),
+        )
+    )

@@ -1,11 +1,15 @@
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from hearthbook.errors import ConfigError, InputError
 from hearthbook.operators import as_of
-from hearthbook.operators.as_of import join_as_of
+from hearthbook.operators.as_of import BACKWARD, FORWARD, NEAREST, join_as_of
+from hearthbook.operators.balances import reconcile_balances
+from hearthbook.schemas import BALANCES, LEDGER
+from tests.builders import day, ledger_row
 from tests.support import frame, settings, values
 
 ROWS, STATES = "id int, bank string, account int, at int", "bank string, account int, since int, level int"
@@ -16,8 +20,18 @@ MANY_SMALL_RANGES = {
 }
 
 
-@pytest.mark.parametrize("inclusive", [True, False])
-def test_every_row_gets_the_state_that_a_search_of_all_states_finds(spark, inclusive):
+@pytest.mark.parametrize(
+    ("direction", "inclusive", "tolerance"),
+    [
+        (BACKWARD, True, None),
+        (BACKWARD, False, None),
+        (FORWARD, True, 2),
+        (FORWARD, False, None),
+        (NEAREST, True, None),
+        (NEAREST, False, 3),
+    ],
+)
+def test_every_row_gets_the_state_that_a_search_of_all_states_finds(spark, direction, inclusive, tolerance):
     draw = random.Random(1)
 
     def place() -> tuple:
@@ -26,15 +40,20 @@ def test_every_row_gets_the_state_that_a_search_of_all_states_finds(spark, inclu
     rows = [(number, *place()) for number in range(600)]
     states = [(*place(), draw.randrange(9)) for _ in range(40)] + [("a", 1, 20, level) for level in (5, 2, 2, 7)]
 
-    def latest(bank, account, at) -> tuple:
+    def closest(bank, account, at) -> tuple:
         own = [state[2:] for state in states if state[:2] == (bank, account) and None not in (*state, at)]
-        due = [(since, level) for since, level in own if since < at + inclusive]
-        return max(due, key=lambda state: (state[0], -state[1]), default=(None, None))
+        due = [
+            (since, level)
+            for since, level in own
+            if (inclusive if since == at else direction in (NEAREST, BACKWARD if since < at else FORWARD))
+            and (tolerance is None or abs(since - at) <= tolerance)
+        ]
+        return min(due, key=lambda state: (abs(state[0] - at), *state), default=(None, None))
 
     with settings(spark, MANY_SMALL_RANGES):
         tables = frame(spark, ROWS, rows), frame(spark, STATES, states)
-        joined = join_as_of(*tables, ["bank", "account"], "at", "since", ["level"], inclusive)
-    assert values(joined) == [(*row, *latest(*row[1:])) for row in rows]
+        joined = join_as_of(*tables, ["bank", "account"], "at", "since", ["level"], inclusive, direction, tolerance)
+    assert values(joined) == [(*row, *closest(*row[1:])) for row in rows]
 
 
 def test_one_instant_of_one_account_is_spread_over_many_ranges(spark, monkeypatch):
@@ -56,3 +75,27 @@ def test_empty_tables_and_clashing_or_missing_columns(spark):
         join_as_of(rows, states, ["bank"], "at", "since")
     with pytest.raises(InputError, match="until"):
         join_as_of(rows, states, ["bank", "account"], "at", "until")
+    with pytest.raises(ConfigError, match="sideways"):
+        join_as_of(rows, states, ["bank", "account"], "at", "since", direction="sideways")
+
+
+def test_the_tolerance_of_dates_is_a_duration(spark):
+    rows = frame(spark, "account int, at date", [(1, day(f"2024-03-0{number}")) for number in (1, 2, 3)])
+    states = frame(spark, "account int, since date", [(1, day("2024-02-28"))])
+    joined = join_as_of(rows, states, ["account"], "at", "since", tolerance=timedelta(days=3))
+    assert values(joined, "day(at)", "since IS NOT NULL") == [(1, True), (2, True), (3, False)]
+
+
+def test_reconciliation_finds_the_period_that_lacks_a_transaction(spark):
+    readings = [(1, 100.0, "ILS"), (4, 99.7, "ILS"), (4, 500.0, "ILS"), (6, 60.0, "ILS"), (7, 60.0, "ILS")]
+    balances = [("0001", day(f"2024-01-0{n}"), amount, 0.0, 0.0, unit) for n, amount, unit in readings]
+    balances += [(account, day("2024-01-08"), 5.0, 0.0, 0.0, "USD") for account in ("0001", "0002")]
+    charges = [("2023-12-31", -9.0), ("2024-01-01", -0.1), ("2024-01-03", -0.2), ("2024-01-04", -9.7)]
+    ledger = [ledger_row(on=on, charged_amount=amount) for on, amount in [*charges, ("2024-01-08", -1.0)]]
+    periods = reconcile_balances(frame(spark, LEDGER, ledger), frame(spark, BALANCES, balances))
+    assert values(periods, "day(closing_date)", "transaction_count", "booked_amount", "unexplained_amount") == [
+        (4, 2, -0.3, 0.0),
+        (6, 1, -9.7, -30.0),
+        (7, 0, 0.0, 0.0),
+        (8, 0, 0.0, None),
+    ]
