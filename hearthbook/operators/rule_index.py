@@ -77,6 +77,27 @@ def with_first_rule(
     return names.join(first, column, "left")
 
 
+def audit_rules(
+    rules: DataFrame, outcome: str, order: Sequence[Column | str], direction: str = TERM_IN_NAME
+) -> DataFrame:
+    """Add to each rule its `status`, and as the struct `hidden_by` the first rule that takes all its names from it.
+
+    A rule that matches another's term, taken as a name, matches every name that the other does. So a rule is
+    'reachable' exactly if it is the first for its own term, and dropping all others changes no answer. Those are
+    'redundant' if the rule that hides them has the same `outcome`, and else 'contradicted'.
+
+    `order` must have no ties. Rules without a term match nothing and are left out.
+    """
+    own = rules.where("term IS NOT NULL").select(F.col("term").alias("_name"), F.struct("*").alias("_rule"))
+    first = F.struct(*rules.columns)
+    is_hidden, agrees = first != F.col("_rule"), F.col(outcome).eqNullSafe(F.col("_rule")[outcome])
+    return with_first_rule(own, "_name", rules, order, direction).select(
+        "_rule.*",
+        F.when(~is_hidden, "reachable").when(agrees, "redundant").otherwise("contradicted").alias("status"),
+        F.when(is_hidden, first).alias("hidden_by"),
+    )
+
+
 def rules_from_history(examples: DataFrame, name: str, label: str) -> DataFrame:
     """A rule for each non-empty name over half of whose examples have one label: `term`, `rule_class` and `support`."""
     return (

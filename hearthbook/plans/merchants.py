@@ -45,6 +45,23 @@ def match_history_rules(examples: DataFrame, warehouse: Warehouse) -> DataFrame:
     return matches.read()
 
 
+@job_scratch()
+def audit_history_rules(
+    examples: DataFrame, warehouse: Warehouse, direction: str = rule_index.TERM_IN_NAME
+) -> DataFrame:
+    """Find which of the rules from labelled examples can never decide, because a better supported one hides them.
+
+    The contradicted ones are merchants that a shorter name would take into another category. Every rule is written to
+    `history_rule_audit` with its status, and that table is returned.
+    """
+    rules = materialize(rule_index.rules_from_history(examples, "normalized", LABEL))
+    audited = rule_index.audit_rules(rules, "rule_class", rule_index.best_supported_first(), direction)
+    hiding = "hidden_by.term AS hiding_term", "hidden_by.rule_class AS hiding_class"
+    table = warehouse.table("history_rule_audit")
+    table.replace(audited.selectExpr(*rules.columns, "status", *hiding))
+    return table.read()
+
+
 @job_scratch()
 def find_similar_merchants(examples: DataFrame, warehouse: Warehouse, count: int = 5) -> DataFrame:
     """Embed every merchant of the ledger, and list the `count` most similar ones that the examples have labelled.

@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import pytest
 
@@ -7,6 +8,7 @@ from hearthbook.operators.rule_index import (
     DIRECTIONS,
     NAME_IN_TERM,
     TERM_IN_NAME,
+    audit_rules,
     containments,
     rules_from_history,
     with_first_rule,
@@ -68,3 +70,23 @@ def test_only_a_majority_makes_a_rule(spark):
     examples = [("clear", 1), ("clear", 1), ("clear", 2), ("tied", 1), ("tied", 2), ("", 1), (None, 1), ("once", 3)]
     rules = rules_from_history(frame(spark, "name string, label long", examples), "name", "label")
     assert values(rules) == [("clear", 1, 2), ("once", 3, 1)]
+
+
+@pytest.mark.parametrize("direction", DIRECTIONS)
+def test_a_rule_is_reachable_exactly_if_some_name_has_it_first(spark, direction):
+    draw = random.Random(3)
+    terms = ["".join(draw.choices("abc", k=draw.randrange(2, 6))) for _ in range(80)]
+    labels = [draw.choice([1, 2, None]) for _ in terms]
+    names = ("".join(letters) for size in range(7) for letters in product("abc", repeat=size))
+    deciding = {first_rank(name, terms, direction) for name in names}
+
+    def verdict(rank: int) -> tuple:
+        if rank in deciding:
+            return rank, "reachable", None
+        hiding = first_rank(terms[rank], terms, direction)
+        return rank, "redundant" if labels[hiding] == labels[rank] else "contradicted", hiding
+
+    rules = frame(spark, "rank int, term string, label int", [*zip(range(80), terms, labels), (80, None, 1)])
+    audited = values(audit_rules(rules, "label", ["rank"], direction), "rank", "status", "hidden_by.rank")
+    assert audited == [*map(verdict, range(80))]
+    assert {status for _, status, _ in audited} == {"reachable", "redundant", "contradicted"}
