@@ -172,3 +172,9 @@ def transaction_balance_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
     sources = Catalog(spark, sf_dir)
     transactions = sources.table("credit_transaction").select("id", "account_number", "date", "charged_amount")
     return balances.with_last_balance(transactions, sources.table("bank_balance"))
+
+
+def balance_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each change between two balances of an account, with how much of it the ledger's transactions explain."""
+    sources = Catalog(spark, sf_dir)
+    return balances.reconcile_balances(sources.table("credit_transaction"), sources.table("bank_balance"))

@@ -440,13 +440,36 @@ QUALIFY row_number() OVER (PARTITION BY account_number, month_end
                            ORDER BY date DESC, balance, credit_limit, credit_utilization, balance_currency) = 1
 """
 
-TRANSACTION_BALANCE_AS_OF = """
-WITH daily AS (
+_DAILY_BALANCES = """
+daily AS (
     SELECT * FROM bank_balance QUALIFY row_number() OVER (
         PARTITION BY account_number, date ORDER BY balance, credit_limit, credit_utilization, balance_currency) = 1
-)
+)"""
+
+TRANSACTION_BALANCE_AS_OF = f"""
+WITH {_DAILY_BALANCES}
 SELECT id, ledger.account_number, ledger.date, charged_amount, daily.date AS balance_date,
        (ledger.date - daily.date)::INT AS age_days, balance, credit_limit, credit_utilization, balance_currency
 FROM credit_transaction ledger
 ASOF LEFT JOIN daily ON ledger.account_number = daily.account_number AND ledger.date >= daily.date
 """
+
+BALANCE_RECONCILIATION = f"""
+WITH {_DAILY_BALANCES},
+periods AS (
+    SELECT account_number, lag(date) OVER by_day AS opening_date, date AS closing_date,
+           lag(balance) OVER by_day AS opening_balance, balance AS closing_balance,
+           lag(balance_currency) OVER by_day = balance_currency AS is_comparable
+    FROM daily WINDOW by_day AS (PARTITION BY account_number ORDER BY date) QUALIFY opening_date IS NOT NULL
+),
+booked AS (
+    SELECT periods.*, count(id) AS transaction_count, coalesce(sum((100 * charged_amount)::BIGINT), 0) AS cents
+    FROM periods LEFT JOIN credit_transaction ledger
+      ON ledger.account_number = periods.account_number AND date >= opening_date AND date < closing_date
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (is_comparable, cents), cents / 100 AS booked_amount,
+       IF(is_comparable, (100 * closing_balance)::BIGINT - (100 * opening_balance)::BIGINT - cents, NULL) / 100
+           AS unexplained_amount
+FROM booked
+"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.operators import calibration, evaluation
+from hearthbook.operators.bootstrap import Bootstrap
 from hearthbook.operators.examples import LABEL, NO_LABEL, labelled_rows
 from hearthbook.operators.label_noise import LabelNoise
 from hearthbook.queries.settings import WATCHED_CATEGORIES
@@ -25,6 +26,12 @@ def classification_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluation.classification_report(_cases(Catalog(spark, sf_dir)))
 
 
+def classification_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The precision, recall and F1 of each category with 95% intervals, from resampling the merchant texts."""
+    predicted = _cases(Catalog(spark, sf_dir)).where("predicted_class IS NOT NULL")
+    return Bootstrap(by="description").class_intervals(predicted)
+
+
 def prediction_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All wrong predictions, numbered from the most confident one down."""
     sources = Catalog(spark, sf_dir)

@@ -173,3 +173,34 @@ SELECT category, likely_class, confident_count,
        share * example_count AS estimated_count
 FROM counted JOIN given USING (category)
 """
+
+CLASSIFICATION_INTERVALS = f"""
+WITH {_CASES},
+steps AS (SELECT floor(2 ** 32 * sum(exp(-1) / factorial(n::INT)) OVER (ORDER BY n)) AS step FROM range(12) counts(n)),
+draws AS (
+    SELECT bucket, replicate, ('0x' || left(md5(concat_ws(':', 0, bucket, replicate)), 8))::BIGINT AS draw
+    FROM range(1000) buckets(bucket), range(201) replicates(replicate)
+),
+weights AS (SELECT *, IF(replicate = 0, 1, (SELECT count(*) FROM steps WHERE step <= draw)) AS weight FROM draws),
+sides AS (
+    SELECT true_class, predicted_class, unnest(list_distinct([true_class, predicted_class])) AS class_id,
+           ('0x' || left(md5('0:' || description), 8))::BIGINT % 1000 AS bucket
+    FROM predicted
+),
+resampled AS (
+    SELECT class_id, replicate, sum(IF(true_class = class_id, weight, 0)) AS support,
+           sum(IF(predicted_class = class_id, weight, 0)) AS given,
+           sum(IF(predicted_class = true_class, weight, 0)) AS correct
+    FROM sides JOIN weights USING (bucket) GROUP BY ALL
+),
+scores AS (
+    SELECT class_id, replicate, unnest(['precision', 'recall', 'f1']) AS metric,
+           unnest([correct / nullif(given, 0), correct / nullif(support, 0), 2 * correct / nullif(support + given, 0)])
+               AS score
+    FROM resampled
+)
+SELECT class_id, metric, max(score) FILTER (replicate = 0) AS estimate,
+       quantile_cont(score, 0.025) FILTER (replicate > 0) AS low,
+       quantile_cont(score, 0.975) FILTER (replicate > 0) AS high
+FROM scores GROUP BY ALL
+"""

@@ -9,7 +9,7 @@ from hearthbook.operators import cadence, enrichment, merchants, similarity
 from hearthbook.operators.features import with_features
 from hearthbook.operators.keyed import join_per_value
 from hearthbook.plans.enrichment import fill_cache
-from hearthbook.plans.merchants import find_similar_merchants, match_history_rules
+from hearthbook.plans.merchants import audit_history_rules, find_similar_merchants, match_history_rules
 from hearthbook.plans.training import period_examples
 from hearthbook.queries.settings import SEARCH_TERM, TRAINING_PERIOD
 from hearthbook.queries.warehouses import temporary_warehouse
@@ -114,6 +114,12 @@ def history_rule_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     return match_history_rules(period_examples(warehouse, TRAINING_PERIOD, Config()), warehouse)
 
 
+def history_rule_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every rule that the labelled history gives, and which better supported one, if any, hides it."""
+    warehouse = temporary_warehouse(spark, sf_dir)
+    return audit_history_rules(period_examples(warehouse, TRAINING_PERIOD, Config()), warehouse)
+
+
 def merchant_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every merchant with its learned vector and the five labelled merchants that are most like it."""
     warehouse = temporary_warehouse(spark, sf_dir)

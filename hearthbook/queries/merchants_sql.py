@@ -203,8 +203,8 @@ SELECT vec_id, best.label AS nearest_label, -best.distance AS similarity
 FROM embeddings LEFT JOIN nearest USING (vec_id)
 """
 
-HISTORY_RULE_MATCH = f"""
-WITH RECURSIVE {NAMES},
+_HISTORY_RULES = f"""
+{NAMES},
 examples AS (
     SELECT normalized, category FROM credit_transaction JOIN names USING (description)
     WHERE processed_date BETWEEN DATE '2020-01-01' AND DATE '2023-08-01' AND category IN (SELECT id FROM categories)
@@ -214,7 +214,10 @@ history_rules AS (
     SELECT normalized AS term, category AS rule_class, count(*) AS support FROM examples
     WHERE normalized != '' GROUP BY normalized, category
     QUALIFY 2 * count(*) > sum(count(*)) OVER (PARTITION BY normalized)
-),
+)"""
+
+HISTORY_RULE_MATCH = f"""
+WITH RECURSIVE {_HISTORY_RULES},
 asked AS (
     SELECT normalized, unnest(['name_in_term', 'term_in_name']) AS direction,
            sum(transaction_count)::BIGINT AS transaction_count
@@ -224,3 +227,14 @@ SELECT * FROM asked
 LEFT JOIN history_rules ON IF(direction = 'name_in_term', contains(term, normalized), contains(normalized, term))
 QUALIFY row_number() OVER (PARTITION BY normalized, direction ORDER BY support DESC, term) = 1
 """
+
+HISTORY_RULE_AUDIT = f"""
+WITH RECURSIVE {_HISTORY_RULES},
+placed AS (SELECT *, row_number() OVER (ORDER BY support DESC, term) AS place FROM history_rules)
+SELECT own.term, own.rule_class, own.support,
+       CASE WHEN earlier.term IS NULL THEN 'reachable' WHEN earlier.rule_class = own.rule_class THEN 'redundant'
+            ELSE 'contradicted' END AS status,
+       earlier.term AS hiding_term, earlier.rule_class AS hiding_class
+FROM placed own LEFT JOIN placed earlier ON earlier.place < own.place AND contains(own.term, earlier.term)
+QUALIFY row_number() OVER (PARTITION BY own.term ORDER BY earlier.place) = 1
+"""

@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, timezone
 
-from hearthbook.config import Config, ModelParams
+from hearthbook.config import Config, ModelParams, Training
 from hearthbook.periods import resolve_period
 
 REPORT_DAY = date(2024, 6, 20)
@@ -17,6 +17,8 @@ TRAINING_PERIOD = resolve_period(TRAINING_START, TRAINING_MONTHS)
 NEWEST_EXAMPLES = 1000
 BACKTEST_AFTER = date(2022, 2, 1)
 TREE_CONFIG = Config(model=ModelParams(kind="BoostedTrees", rounds=20))
+# A first model that needs no merchant lookups, which the full one then challenges.
+SECTOR_CONFIG = Config(extractors={}, enrichers={}, training=Training(features=("category_raw", "charged_amount")))
 # Tried on unseen merchants: whether the words of their names help, and how soon a rare value should be trusted.
 SEARCH_GRID = {"name_features": [(), ("normalized",)], "smoothing": [1.0, 8.0]}
 

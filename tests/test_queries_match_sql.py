@@ -49,6 +49,7 @@ STATEMENTS = {
     collection.issuer_installments: collection_sql.ISSUER_INSTALLMENTS,
     collection.balance_as_of_month_end: collection_sql.BALANCE_AS_OF_MONTH_END,
     collection.transaction_balance_as_of: collection_sql.TRANSACTION_BALANCE_AS_OF,
+    collection.balance_reconciliation: collection_sql.BALANCE_RECONCILIATION,
     budget.expense_staging: budget_sql.EXPENSE_STAGING,
     budget.daily_expenses: budget_sql.DAILY_EXPENSES,
     budget.expense_days: budget_sql.EXPENSE_DAYS,
@@ -77,6 +78,7 @@ STATEMENTS = {
     merchants.purchase_cadence: merchants_sql.PURCHASE_CADENCE,
     merchants.nearest_category: merchants_sql.NEAREST_CATEGORY,
     merchants.history_rule_match: merchants_sql.HISTORY_RULE_MATCH,
+    merchants.history_rule_audit: merchants_sql.HISTORY_RULE_AUDIT,
     datasets.scoring_extract: datasets_sql.SCORING_EXTRACT,
     datasets.training_extract_newest: datasets_sql.TRAINING_EXTRACT_NEWEST,
     datasets.recent_labelled_extract: datasets_sql.RECENT_LABELLED_EXTRACT,
@@ -93,6 +95,7 @@ STATEMENTS = {
     evaluation.prediction_coverage: evaluation_sql.PREDICTION_COVERAGE,
     evaluation.confusion_matrix: evaluation_sql.CONFUSION_MATRIX,
     evaluation.classification_report: evaluation_sql.CLASSIFICATION_REPORT,
+    evaluation.classification_intervals: evaluation_sql.CLASSIFICATION_INTERVALS,
     evaluation.prediction_errors: evaluation_sql.PREDICTION_ERRORS,
     evaluation.watched_category_errors: evaluation_sql.WATCHED_CATEGORY_ERRORS,
     evaluation.precise_class_coverage: evaluation_sql.PRECISE_CLASS_COVERAGE,
