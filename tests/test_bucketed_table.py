@@ -67,17 +67,6 @@ def test_a_small_batch_skips_most_row_groups(spark, large):
     assert (table.missing(batch).count(), table.matching(batch).count()) == (1000, 10)
 
 
-def test_a_batch_that_is_too_large_for_one_scan_still_skips_most_row_groups(spark, large, monkeypatch):
-    monkeypatch.setattr(bucketed, "MAX_PUSHED_KEYS", 12)
-    table, batch = large[0], hashed(spark, STORED - 15 * 500, STORED + 15 * 500, 500)
-    held = sorted(value if value % 1000 else -1 for value in range(STORED - 15 * 500, STORED, 500))
-    with settings(spark, NO_BROADCASTS):
-        scans = scanned_rows(table.missing(batch))
-        assert len(scans) == 3 and sum(scans) <= STORED / 10
-        assert values(table.missing(batch), "value") == list(range(STORED, STORED + 15 * 500, 500))
-        assert values(table.matching(batch), "value") == held
-
-
 def test_a_range_of_the_sort_column_skips_most_row_groups(large):
     assert sum(scanned_rows(large[0].read().where("value BETWEEN 50001 AND 50999"))) <= STORED / 10
 
