@@ -7,7 +7,7 @@ searches only its new texts, and changing a rule costs only that rule.
 
 import hashlib
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,6 +43,10 @@ class Rule:
         return f"{self.kind}@{hashlib.sha256(repr(self).encode()).hexdigest()[:12]}"
 
 
+class WholeMatchRule(Rule):
+    """A rule whose findings span the whole match. `min_length` still applies to the secret alone."""
+
+
 # Values assigned to telling names, cloud access key ids, and long hexadecimal strings.
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 BASE_RULES = (
@@ -59,6 +63,8 @@ FORMAT_RULES = (
     Rule("url_password", r"://[^\s:/@]++:([^\s/@]++)(?=@)", group=1),
 )
 RULES = BASE_RULES + FORMAT_RULES
+# For reports, which show an assignment from its name on. Redaction uses `RULES`, which leave the name in place.
+REPORT_RULES = tuple(WholeMatchRule(*astuple(rule)) for rule in BASE_RULES) + FORMAT_RULES
 
 
 @dataclass(frozen=True)
@@ -112,7 +118,7 @@ class SecretLedger:
         placed = scanned.select("blob_id", "rule_versions", F.inline_outer("matches")).withColumn(
             "end", F.sum(F.col("gap") + F.col("size")).over(so_far).cast("int")
         )
-        start = F.col("end") - F.col("secret_size")
+        start = F.col("end") - F.col("span_size")
         finding = F.when(F.col("accepted"), F.struct("version", start.alias("start"), "end"))
         return placed.groupBy("blob_id", "rule_versions").agg(F.collect_list(finding).alias("findings"))
 
@@ -134,7 +140,7 @@ class SecretLedger:
 
 def _matches(rule: Rule) -> Column:
     """The lengths of a rule's matches, their secrets and the gaps before them; null if it is not due or has none."""
-    pattern = F.lit(rule.pattern)
+    pattern, spanned = F.lit(rule.pattern), "match" if isinstance(rule, WholeMatchRule) else "secret"
     pieces = F.arrays_zip(
         F.split("text", pattern).alias("gap"),
         F.regexp_extract_all("text", pattern, 0).alias("match"),
@@ -147,7 +153,7 @@ def _matches(rule: Rule) -> Column:
             number.alias("number"),
             F.length(piece["gap"]).alias("gap"),
             F.length(piece["match"]).alias("size"),
-            F.length(piece["secret"]).alias("secret_size"),
+            F.length(piece[spanned]).alias("span_size"),
             (F.length(piece["secret"]) >= rule.min_length).alias("accepted"),
         )
 

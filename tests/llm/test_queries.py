@@ -44,7 +44,7 @@ def test_piece_encoding_equals_the_public_tokenizer(spark, folder, texts):
 def test_secret_findings(spark, folder, texts):
     expected = []
     for key, text in texts.items():
-        found = brute_force.base_secrets(text)
+        found = brute_force.base_secrets(text, whole_match=True)
         counts = [sum(secret[0] == kind for secret in found) for kind in ("assign", "access", "hex")]
         expected.append((key, *counts, sha256(",".join(f"{kind}:{start}:{end}" for kind, start, end in found))))
     assert values(queries.secret_findings(spark, folder).drop("spans")) == expected
