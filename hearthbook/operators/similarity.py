@@ -121,7 +121,8 @@ def _closest_labels(merchants: DataFrame, voters: DataFrame, more_votes: DataFra
     """The `category_id` and `similarity` of those `merchants` that share a term with another of the `voters`."""
     term = F.explode(_terms("normalized", "type")).alias("term")
     votes = voters.where("label IS NOT NULL").select("normalized", "label", term)
-    uses = materialize(merchants.select("*", term).join(votes, ["normalized", "term"], "left"))
+    # Spark takes the terms for no larger than the stored names that they come from, and would broadcast them all.
+    uses = materialize(merchants.select("*", term).join(votes.hint("merge"), ["normalized", "term"], "left"))
     vectors = (
         (votes.unionByName(more_votes, allowMissingColumns=True) if more_votes else votes)
         .groupBy("term", "label")
@@ -133,7 +134,7 @@ def _closest_labels(merchants: DataFrame, voters: DataFrame, more_votes: DataFra
     share = "(count - int(label <=> category_id)) / (uses - int(label IS NOT NULL) + 1)"
     weight = f"IF(startswith(term, ' '), 1, {FRAGMENT_WEIGHT})"
     return (
-        join_salted(uses, vectors, "term")
+        join_salted(uses, vectors.hint("merge"), "term")
         .select("*", F.inline_outer("axes"))
         .where(f"{share} > 0")
         .groupBy("normalized", "type", "category_id")
