@@ -135,6 +135,8 @@ def _closest_labels(merchants: DataFrame, voters: DataFrame, more_votes: DataFra
     weight = f"IF(startswith(term, ' '), 1, {FRAGMENT_WEIGHT})"
     return (
         join_salted(uses, vectors.hint("merge"), "term")
+        # A merchant's terms meet before their axes become rows, which are then added up without a shuffle.
+        .repartition("normalized", "type")
         .select("*", F.inline_outer("axes"))
         .where(f"{share} > 0")
         .groupBy("normalized", "type", "category_id")

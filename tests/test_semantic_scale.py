@@ -32,3 +32,9 @@ def test_the_semantic_class_is_found_without_broadcasting_terms(spark, warehouse
     classed = similarity.with_semantic_class(rows, warehouse.lookups(), "normalized", "type")
     assert not broadcast_columns(classed) & {"term", "axes"}
     assert classed.first().semantic_class == 20
+
+
+def test_categories_are_suggested_without_broadcasting_terms(warehouse, broadcast_columns):
+    matches = similarity.semantic_category_match(warehouse.ledger.read(), warehouse.categories, warehouse.lookups())
+    assert not broadcast_columns(matches) & {"term", "axes"}
+    assert [row.category_id for row in matches.collect()] == [20, 20]
