@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -35,6 +36,19 @@ def test_the_probes_follow_the_data_and_reach_the_recall(spark, monkeypatch, spr
     assert search.probes <= most_probed * search.lists
 
 
+def test_a_comparison_holds_only_one_slice_of_cosines_at_a_time(monkeypatch):
+    monkeypatch.setattr(neighbours, "SLICE_COSINES", 2**15)
+    vectors = np.random.default_rng(1).normal(size=(2000, 8))
+    tracemalloc.start()
+    try:
+        nearest = neighbours._nearest(vectors, vectors, 6)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * 2**20
+    assert (np.sort(nearest) == np.sort(np.argsort(vectors @ vectors.T)[:, -6:])).all()
+
+
 def test_a_mass_of_copies_is_indexed_as_a_few(spark):
     rows = spark.range(20_000).selectExpr("id", "array(1D, IF(id < 3, id + 1, 0)) AS vector")
     pairs = nearest_neighbours(rows, rows).pairs
