@@ -1,5 +1,6 @@
 """The tree learner: its statistics against plain counts, its trees against Spark's own, and its held-out accuracy."""
 
+import math
 import random
 from collections import Counter
 from dataclasses import replace
@@ -67,6 +68,21 @@ def test_two_texts_that_tell_nothing_apart_are_learned_together(spark):
     assert values(model.predict(examples), "avg(int(model_class = label))") == [1]
 
 
+def test_pairs_are_judged_by_numbers_with_the_gain_that_their_texts_give(spark):
+    draw, groups = random.Random(1), [["card"], ["card", "shop"]]
+    rows = [dict(card=draw.choice("abc"), shop=draw.choice("abc"), _class=draw.randrange(2)) for _ in range(90)]
+    examples = frame(spark, "card string, shop string, _class int", rows)
+    hashed = class_statistics._hashed(examples, {"card": "card", "shop": "shop"}, groups)
+    assert dict(hashed.dtypes)["value"] == "bigint"
+
+    def gain(row, group):
+        others = [other["_class"] for other in rows if other is not row and all(other[n] == row[n] for n in group)]
+        return math.log((others.count(row["_class"]) / 0.5 + 1) / (len(others) + 1))
+
+    expected = [sum(gain(row, group) for row in rows) for group in groups]
+    assert class_statistics._information(hashed, [0.5, 0.5], 1.0) == pytest.approx(expected, abs=1e-3)
+
+
 def test_accuracy_grows_with_the_rounds(spark):
     points = np.random.default_rng(2).uniform(-1, 1, (4000, 3)).tolist()
     rows = frame(spark, "x double, y double, z double, label long", [(x, y, z, int(x * y > z)) for x, y, z in points])
