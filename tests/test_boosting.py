@@ -11,14 +11,14 @@ from pyspark.ml.classification import GBTClassifier
 
 from hearthbook.config import ModelParams
 from hearthbook.errors import ConfigError
-from hearthbook.learning import class_statistics, trees
+from hearthbook.learning import boosting, class_statistics, trees
 from hearthbook.learning.boosting import BoostedTrees
 from hearthbook.learning.class_statistics import ClassStatistics, Signal, count_values
 from hearthbook.learning.models import disagreement
 from hearthbook.plans import scoring, training
 from hearthbook.queries.settings import SCORING_START, TRAINING_MONTHS, TRAINING_START, TREE_CONFIG
 from hearthbook.queries.warehouses import temporary_warehouse
-from tests.support import frame, values
+from tests.support import frame, partition_sizes, values
 from tests.test_training import assert_beats_lookup
 
 PARAMS = ModelParams(kind="BoostedTrees", rounds=4)
@@ -103,6 +103,15 @@ def test_one_class_and_unseen_or_missing_values_are_no_error(spark):
     assert (model.varies("normalized"), model.varies("amount")) == (True, False)
 
 
+def test_no_task_holds_more_than_its_share_of_the_cases(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(boosting, "CASES_PER_TASK", 100)
+    monkeypatch.setattr(boosting, "grow_trees", lambda cases, params: sizes.extend(partition_sizes(cases)))
+    examples = spark.range(1000, numPartitions=1).selectExpr("id", "'cafe' AS shop", "id % 2 AS label")
+    BoostedTrees.fit(examples, "label", ["shop"], PARAMS)
+    assert sum(sizes) == 2000 and max(sizes) <= 100
+
+
 @pytest.mark.parametrize("option", [{"depth": 0}, {"learning_rate": 1.5}, {"folds": 1}, {"combinations": -1}])
 def test_impossible_parameters_are_refused(option):
     with pytest.raises(ConfigError):
