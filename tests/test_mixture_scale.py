@@ -5,6 +5,7 @@ import random
 import pytest
 
 from hearthbook.config import ModelParams
+from hearthbook.learning import models
 from hearthbook.learning.mixture import CountMixture
 from hearthbook.workspace import materialize
 from tests.support import executed_nodes, frame, values
@@ -31,3 +32,10 @@ def test_all_sizes_are_answered_at_once_as_each_would_answer_alone(model, rows):
     assert model.predict_by_size(rows.where("id < 0"), [1]).isEmpty()
     # Spark interprets a lambda anew for every class of every row.
     assert "lambdafunction" not in executed_nodes(answers)[0].toString()
+
+
+def test_comparing_models_carries_only_their_features(model, rows, monkeypatch):
+    stored = []
+    monkeypatch.setattr(models, "materialize", lambda answers: stored.extend(answers.columns) or materialize(answers))
+    assert values(models.disagreement(model, model, rows)) == [(400, 0)]
+    assert stored == ["shop", "sector", "first_class"]
