@@ -47,7 +47,11 @@ ENRICHERS: dict[str, Step] = {
 
 
 def with_features(
-    rows: DataFrame, lookups: Lookups, config: Config, annotate: Callable[..., DataFrame] | None = None
+    rows: DataFrame,
+    lookups: Lookups,
+    config: Config,
+    annotate: Callable[..., DataFrame] | None = None,
+    answer: Callable[..., DataFrame] | None = None,
 ) -> DataFrame:
     """Add the configured features, and `features`, a JSON record of them that is stored with predictions.
 
@@ -55,6 +59,7 @@ def with_features(
     Null text in derived columns and features becomes `MISSING`, but the JSON record shows the input's own nulls.
 
     `annotate` is a model's `with_evidence`. It is applied to each table of distinct texts and then to the rows.
+    `answer` is its `predict`, which then takes its place for the rows.
     """
     steps_by_columns, features = _steps_by_columns(config), list(config.training.features)
     is_learned = ~F.col("category").isin(*config.cleaning.excluded_labels)
@@ -74,8 +79,8 @@ def with_features(
     if unknown := [name for name in features if name not in derived.columns]:
         raise ConfigError(f"no configured step provides the features {unknown}")
     derived = derived.withColumn("features", F.struct(*features)).fillna(MISSING, features)
-    if annotate:
-        derived = annotate(derived, like=rows.fillna(MISSING))
+    if finish := answer or annotate:
+        derived = finish(derived, like=rows.fillna(MISSING))
     return derived.withColumn("features", json_record("features"))
 
 

@@ -11,7 +11,7 @@ from hearthbook.functions.money import from_cents
 from hearthbook.learning.models import fit_model
 from hearthbook.operators.budget import DEFAULT_LIMITS, Budget, themed_rows
 from hearthbook.operators.examples import labelled_rows
-from hearthbook.operators.keyed import join_salted, value_counts
+from hearthbook.operators.keyed import join_on, join_salted
 from hearthbook.operators.mart import DAY_KEY
 from hearthbook.operators.predictions import as_clean_transactions, with_best_category
 from hearthbook.plans.budget import build_mart, report_budget
@@ -21,6 +21,9 @@ from hearthbook.plans.training import prepare_examples
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.workspace import job_scratch, materialize, run_together
 
+# Kept with each clean transaction, so that tracing it needs no second join with all predictions.
+MODEL_ANSWER = ("model_class", "model_probability")
+
 
 def refresh_everything(
     card_runs: DataFrame,
@@ -48,11 +51,12 @@ def refresh_everything(
 
     ledger = warehouse.ledger.read()
     score_rows(ledger, warehouse)
-    categorized = with_best_category(ledger, warehouse.predictions.read(), warehouse.categories)
+    categorized = with_best_category(ledger, warehouse.predictions.read(), warehouse.categories, MODEL_ANSWER)
     clean, kinds = warehouse.table("clean_transactions"), warehouse.sources.table("category_kinds")
-    clean.replace(as_clean_transactions(categorized, warehouse.categories, kinds, name_all))
-    build_mart(warehouse, clean.read())
-    return report_budget(clean.read(), warehouse, report_day, limits, rebuild_mart=False)
+    clean.replace(as_clean_transactions(categorized, warehouse.categories, kinds, name_all, MODEL_ANSWER))
+    transactions = clean.read().drop(*MODEL_ANSWER)
+    build_mart(warehouse, transactions)
+    return report_budget(transactions, warehouse, report_day, limits, rebuild_mart=False)
 
 
 def trace_refresh(warehouse: Warehouse, report: DataFrame, report_day: date) -> DataFrame:
@@ -62,13 +66,12 @@ def trace_refresh(warehouse: Warehouse, report: DataFrame, report_day: date) ->
     the report so far, that theme's line of the report.
     """
     terms = Budget(warehouse.categories, warehouse.sources.table("household_accounts"))
-    day, line = F.struct(*DAY_KEY).alias("day"), F.struct("household_id", "theme").alias("line")
-    is_reported = F.col("date").between(report_day.replace(day=1), report_day)
-    themed = themed_rows(warehouse.read("clean_transactions"), terms)
-    keyed = materialize(themed.select("*", day, F.when(is_reported, line).alias("line")))
+    clean, line = warehouse.read("clean_transactions"), F.struct("household_id", "theme").alias("line")
+    is_reported = F.coalesce(F.col("date").between(report_day.replace(day=1), report_day), F.lit(False))
+    # Only the rows of the report's month have a line, so the others are not shuffled to look for one.
+    reported = materialize(themed_rows(clean.where(is_reported), terms).select("*", line))
+    lined = join_salted(reported, report.select(line, "expense", "budget_limit", "diff"), "line").drop("line")
+    themed = lined.unionByName(themed_rows(clean.where(~is_reported), terms), allowMissingColumns=True)
 
-    totals = warehouse.expense_mart.read().select(day, from_cents("month_to_date_cents").alias("month_to_date_expense"))
-    lines = report.select(line, "expense", "budget_limit", "diff")
-    answers = warehouse.predictions.read().selectExpr("id AS transaction_id", "model_class", "model_probability")
-    joined = join_salted(join_salted(keyed, totals, "day"), lines, "line", value_counts(keyed, "line"))
-    return joined.drop("day", "line").join(answers, "transaction_id")
+    total = from_cents("month_to_date_cents").alias("month_to_date_expense")
+    return join_on(themed, warehouse.expense_mart.read().select(*DAY_KEY, total), DAY_KEY)

@@ -36,16 +36,15 @@ class Scorer:
 
     def predict(self, rows: DataFrame, lookups: Lookups) -> DataFrame:
         """Final predictions for ledger rows: the model's answer, corrected by rules and withheld where unreliable."""
-        return final_predictions(self.model.predict(self._prepared(rows, lookups)), lookups.rules, self.config.scoring)
+        scored = with_features(rows, lookups, self.config, self.model.with_evidence, answer=self.model.predict)
+        return final_predictions(scored, lookups.rules, self.config.scoring)
 
     def suggest(self, rows: DataFrame, lookups: Lookups, count: int = 5) -> DataFrame:
         """The model's most probable categories for each ledger row, for a person to choose from."""
-        suggestions = self.model.likeliest_classes(self._prepared(rows, lookups), count)
+        prepared = with_features(rows, lookups, self.config, self.model.with_evidence)
+        suggestions = self.model.likeliest_classes(prepared, count)
         return suggestions.select("id", "description", "place", "class_id", "probability")
 
-    def _prepared(self, rows: DataFrame, lookups: Lookups) -> DataFrame:
-        return with_features(rows, lookups, self.config, annotate=self.model.with_evidence)
-
 
 def score_period(
     warehouse: Warehouse,

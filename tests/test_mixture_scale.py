@@ -5,10 +5,10 @@ import random
 import pytest
 
 from hearthbook.config import ModelParams
-from hearthbook.learning import models
+from hearthbook.learning import mixture, models
 from hearthbook.learning.mixture import CountMixture
 from hearthbook.workspace import materialize
-from tests.support import executed_nodes, frame, values
+from tests.support import executed_nodes, frame, settings, values
 
 
 @pytest.fixture(scope="module")
@@ -39,3 +39,15 @@ def test_comparing_models_carries_only_their_features(model, rows, monkeypatch):
     monkeypatch.setattr(models, "materialize", lambda answers: stored.extend(answers.columns) or materialize(answers))
     assert values(models.disagreement(model, model, rows)) == [(400, 0)]
     assert stored == ["shop", "sector", "first_class"]
+
+
+def test_no_row_carries_class_shares_through_a_shuffle(spark, model, rows, monkeypatch):
+    expected = values(model.predict(rows), "id", "model_class", "model_probability")
+    monkeypatch.setattr(mixture, "BROADCAST_BYTES", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        answers = model.predict(rows)
+        shuffled = [node.schema().fieldNames() for node in executed_nodes(answers) if node.nodeName() == "Exchange"]
+        found = values(answers, "id", "model_class", "model_probability")
+    carried = [list(names) for names in shuffled if "id" in list(names)]
+    assert len(carried) == 2 and not any(name.startswith("_shares") for names in carried for name in names)
+    assert found == [(id, label, pytest.approx(probability, abs=1e-12)) for id, label, probability in expected]
