@@ -54,17 +54,41 @@ class Folds:
         with job_scratch():
             return score_sizes(*self._fit_without(number, config))
 
-    def probabilities(self, config: Config) -> DataFrame:
-        """Each example's `id` and label, with the `probability` of every `class_id` that the other folds suggest."""
+    def probabilities(self, config: Config, telling_only: bool = False) -> DataFrame:
+        """Each example's `id` and label, with the `probability` of every `class_id` that the other folds suggest.
+
+        With `telling_only`, a class other than the label is left out where it is certain to be less probable than it is
+        on average among its own examples. Most classes are, and the rest is all that `LabelNoise` looks at. Ids must
+        then be unique.
+        """
         spark = self.examples.sparkSession
 
-        def answer(number: int) -> DataFrame:
+        def answers(number: int) -> DataFrame:
             model, held_out = self._fit_without(number, config)
-            return model.likeliest_classes(held_out, len(model.classes)).select("id", LABEL, "class_id", "probability")
+            return model.class_probabilities(held_out).select("id", LABEL, "class_id", "probability")
+
+        def telling(number: int) -> DataFrame:
+            scores = first if number == self.numbers[0] else answers(number)
+            is_telling = f"class_id = {LABEL} OR probability >= coalesce(floor, 0)"
+            return scores.join(F.broadcast(floors), "class_id", "left").where(is_telling).select(scores.columns)
 
-        jobs = [partial(materialize_outcome, spark, partial(answer, number)) for number in self.numbers]
+        if telling_only:
+            first = answers(self.numbers[0])
+            floors = self._floors(first)
+        job = telling if telling_only else answers
+        jobs = [partial(materialize_outcome, spark, partial(job, number)) for number in self.numbers]
         return reduce(DataFrame.union, run_together(spark, *jobs, at_once=FITS_AT_ONCE))
 
+    def _floors(self, scores: DataFrame) -> DataFrame:
+        """Per `class_id`, a `floor` under its mean probability among its own examples, from the `scores` of some.
+
+        The others count as 0, and a millionth is taken off for rounding.
+        """
+        own = scores.where(f"class_id = {LABEL} AND id IS NOT NULL")
+        sums = own.groupBy(LABEL).agg(F.expr("sum(probability) AS sum"))
+        counted = sums.join(self.examples.groupBy(LABEL).count(), LABEL)
+        return materialize(counted.selectExpr(f"{LABEL} AS class_id", "sum / count - 1e-6 AS floor"))
+
     def _fit_without(self, number: int, config: Config) -> tuple[Classifier, DataFrame]:
         is_held_out = F.col("fold") == number
         return fit_model(self.examples.where(~is_held_out), config), self.examples.where(is_held_out)

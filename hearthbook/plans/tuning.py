@@ -12,6 +12,7 @@ from hearthbook.errors import ConfigError
 from hearthbook.learning.folds import Folds
 from hearthbook.learning.models import fit_model
 from hearthbook.learning.search import TRIAL_FIELDS, parameter_grid, race, simplest_good_trial
+from hearthbook.operators.keyed import sifted
 from hearthbook.operators.label_noise import LabelNoise
 from hearthbook.operators.rows import constant_rows
 from hearthbook.sources.warehouse import Warehouse
@@ -60,10 +61,11 @@ def review_labels(
     They go to `label_review/suspects` with their features and are returned. `label_review/noise` estimates how often
     each label stands for each class.
     """
-    noise = LabelNoise.estimate(_deal(examples, config, folds, ["id"]).probabilities(config))
+    noise = LabelNoise.estimate(_deal(examples, config, folds, ["id"]).probabilities(config, telling_only=True))
     warehouse.table("label_review/noise").replace(noise.matrix())
     suspects = warehouse.table("label_review/suspects")
-    suspects.replace(noise.suspects().join(examples.select("id", *config.training.features), "id"))
+    described = sifted(examples.select("id", *config.training.features), noise.suspects(), ["id"])
+    suspects.replace(noise.suspects().join(described, "id"))
     return suspects.read()
 
 

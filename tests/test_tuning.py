@@ -14,6 +14,7 @@ from hearthbook.errors import ConfigError, InputError
 from hearthbook.learning.folds import Folds
 from hearthbook.learning.models import SizeScore
 from hearthbook.learning.search import Trial, parameter_grid, race, simplest_good_trial
+from hearthbook.operators.label_noise import LabelNoise
 from hearthbook.plans import tuning
 from tests.support import frame, values
 
@@ -51,6 +52,17 @@ def test_no_example_is_answered_by_a_model_that_has_seen_its_group(spark):
     assert totals == pytest.approx({key: 1 for key, *_ in rows})
 
 
+def test_leaving_out_improbable_classes_changes_no_finding(spark):
+    draw = random.Random(2)
+    rows = [(str(n), f"shop{n % 20}", n % 20 if draw.random() < 0.9 else draw.randrange(21)) for n in range(600)]
+    folds = Folds.deal(frame(spark, EXAMPLES, rows), 2)
+    scores = [folds.probabilities(CONFIG, telling_only) for telling_only in (False, True)]
+    assert scores[1].count() < scores[0].count() / 4
+    whole, telling = map(LabelNoise.estimate, scores)
+    assert values(telling.labels) == values(whole.labels)
+    assert values(telling.confident) == values(whole.confident) and not telling.suspects().isEmpty()
+
+
 def test_each_fold_halves_the_field_until_the_finalists_meet_the_rest(spark):
     met = Counter()
 
