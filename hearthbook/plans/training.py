@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hearthbook.config import Config
 from hearthbook.errors import InputError, NotFoundError
 from hearthbook.learning.classifier import Classifier
-from hearthbook.learning.models import SIZE_SCORE_TYPE, SizeScore, best_size, feature_importance, fit_model, score_sizes
+from hearthbook.learning.models import SIZE_SCORE_TYPE, SizeScore, best_size, fit_model, importance_of, score_sizes
 from hearthbook.learning.registry import Registration
 from hearthbook.operators import evaluation, examples, leakage
 from hearthbook.operators.examples import LABEL, NO_LABEL, TRAIN, VALIDATION
@@ -126,9 +126,13 @@ def _write_reports(model: Classifier, sizes: list[SizeScore], validation: DataFr
     def write(name: str, report: DataFrame) -> None:
         warehouse.table(f"{folder}/{name}").replace(report)
 
-    fused = fuse_with_rules(model.predict(validation), warehouse.sources.rules)
+    # One lookup of the evidence gives both the answers and what moved them.
+    attributed = model.attribute(validation).withColumnRenamed("score", "model_probability")
+    fused = fuse_with_rules(attributed, warehouse.sources.rules)
+    effects = [f"{name}_effect" for name in model.features]
     outcome = (f"{LABEL} AS true_class", "fused_class AS predicted_class", "proba")
-    with materialized(fused.selectExpr("id", *model.features, *outcome)) as cases:
+    with materialized(fused.selectExpr("id", *model.features, *outcome, *effects)) as explained:
+        cases = explained.drop(*effects)
         run_together(
             warehouse.spark,
             lambda: write("sizes", _size_report(sizes, warehouse)),
@@ -136,7 +140,7 @@ def _write_reports(model: Classifier, sizes: list[SizeScore], validation: DataFr
             lambda: write("classification_report", evaluation.classification_report(cases)),
             lambda: write("confusion_matrix", evaluation.confusion_matrix(cases, categories)),
             lambda: write("errors", evaluation.ranked_errors(cases, categories)),
-            lambda: write("feature_importance", feature_importance(model, validation)),
+            lambda: write("feature_importance", importance_of(model, explained)),
         )
 
 

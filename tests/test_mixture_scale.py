@@ -4,9 +4,10 @@ import random
 
 import pytest
 
-from hearthbook.config import ModelParams
+from hearthbook.config import Config, ModelParams, Training
 from hearthbook.learning import mixture, models
 from hearthbook.learning.mixture import CountMixture
+from hearthbook.plans import training
 from hearthbook.workspace import materialize
 from tests.support import executed_nodes, frame, settings, values
 
@@ -51,3 +52,15 @@ def test_no_row_carries_class_shares_through_a_shuffle(spark, model, rows, monke
     carried = [list(names) for names in shuffled if "id" in list(names)]
     assert len(carried) == 2 and not any(name.startswith("_shares") for names in carried for name in names)
     assert found == [(id, label, pytest.approx(probability, abs=1e-12)) for id, label, probability in expected]
+
+
+def test_the_reports_share_one_lookup_of_the_evidence(rows, make_warehouse, monkeypatch):
+    config = Config(training=Training(features=("shop", "sector")), model=ModelParams(rounds=1))
+    examples = rows.selectExpr("*", "label AS category", "IF(id < 200, 'train', 'validation') AS subset")
+    warehouse, weighed, weigh = make_warehouse(), [], CountMixture._weigh
+    monkeypatch.setattr(CountMixture, "_weigh", lambda *given: weighed.append(given) or weigh(*given))
+    run = training.train_on_examples(examples, warehouse, config)
+    assert len(weighed) == 1
+    alone = dict(values(models.feature_importance(run.validated, rows.where("id >= 200")), "feature", "importance"))
+    written = dict(values(warehouse.read("model_reports/1/feature_importance"), "feature", "importance"))
+    assert written == pytest.approx(alone)
