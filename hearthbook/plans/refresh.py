@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from hearthbook.config import Config
 from hearthbook.functions.money import from_cents
-from hearthbook.learning.models import fit_model
 from hearthbook.operators.budget import DEFAULT_LIMITS, Budget, themed_rows
 from hearthbook.operators.examples import labelled_rows
 from hearthbook.operators.keyed import join_on, join_salted
@@ -17,9 +16,9 @@ from hearthbook.operators.predictions import as_clean_transactions, with_best_ca
 from hearthbook.plans.budget import build_mart, report_budget
 from hearthbook.plans.collection import run_daily_collection
 from hearthbook.plans.scoring import score_rows
-from hearthbook.plans.training import prepare_examples
+from hearthbook.plans.training import register_fit
 from hearthbook.sources.warehouse import Warehouse
-from hearthbook.workspace import job_scratch, materialize, run_together
+from hearthbook.workspace import materialize, run_together
 
 # Kept with each clean transaction, so that tracing it needs no second join with all predictions.
 MODEL_ANSWER = ("model_class", "model_probability")
@@ -41,11 +40,9 @@ def refresh_everything(
     prediction. Spending without a category name counts toward the budgets only with `name_all`.
     """
 
-    @job_scratch()
     def ensure_model() -> None:
         if warehouse.models.is_empty():
-            examples = prepare_examples(labelled_rows(warehouse.ledger.read(), warehouse.categories), warehouse, config)
-            warehouse.models.register(fit_model(examples, config), config)
+            register_fit(labelled_rows(warehouse.ledger.read(), warehouse.categories), warehouse, config)
 
     run_together(warehouse.spark, lambda: run_daily_collection(card_runs, bank_runs, warehouse), ensure_model)
 

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from hearthbook.config import Config
 from hearthbook.errors import InputError, NotFoundError
 from hearthbook.learning.classifier import Classifier
-from hearthbook.learning.models import SIZE_SCORE_TYPE, SizeScore, best_size, fit_model, importance_of, score_sizes
+from hearthbook.learning.models import (
+    SIZE_SCORE_TYPE,
+    SizeScore,
+    best_size,
+    fit_model,
+    importance_of,
+    model_kind,
+    score_sizes,
+)
 from hearthbook.learning.registry import Registration
 from hearthbook.operators import evaluation, examples, leakage
 from hearthbook.operators.examples import LABEL, NO_LABEL, TRAIN, VALIDATION
@@ -79,6 +87,15 @@ def prepare_examples(extract: DataFrame, warehouse: Warehouse, config: Config) -
     return materialize(examples.with_subset(derived, config.training))
 
 
+def register_fit(extract: DataFrame, warehouse: Warehouse, config: Config) -> Registration:
+    """Fit a model on all examples of an extract and register it. Only what the learner reads is shuffled and stored."""
+    with job_scratch():
+        derived = examples.training_examples(extract, warehouse.lookups(), config)
+        also = model_kind(config.model.kind).also_reads
+        stored = materialize(derived.select(*dict.fromkeys([*also, LABEL, *config.training.features])))
+        return warehouse.models.register(fit_model(stored, config), config)
+
+
 def subset(prepared: DataFrame, name: str) -> DataFrame:
     return prepared.where(f"subset = '{name}'")
 

@@ -9,6 +9,7 @@ from hearthbook.learning import mixture, models
 from hearthbook.learning.mixture import CountMixture
 from hearthbook.plans import training
 from hearthbook.workspace import materialize
+from tests.builders import CATEGORIES, ledger_row
 from tests.support import executed_nodes, frame, settings, values
 
 
@@ -64,3 +65,13 @@ def test_the_reports_share_one_lookup_of_the_evidence(rows, make_warehouse, monk
     alone = dict(values(models.feature_importance(run.validated, rows.where("id >= 200")), "feature", "importance"))
     written = dict(values(warehouse.read("model_reports/1/feature_importance"), "feature", "importance"))
     assert written == pytest.approx(alone)
+
+
+def test_a_fit_for_scoring_stores_only_labels_and_features(make_warehouse, monkeypatch):
+    ledger = [ledger_row(None, f"shop {n % 3}", category=20) for n in range(9)]
+    warehouse, stored = make_warehouse(credit_transaction=ledger, categories=CATEGORIES), []
+    config = Config(training=Training(features=("normalized",)), model=ModelParams(rounds=1))
+    monkeypatch.setattr(training, "materialize", lambda rows: stored.extend(rows.columns) or materialize(rows))
+    training.register_fit(warehouse.ledger.read(), warehouse, config)
+    assert stored == ["category", "normalized"]
+    assert values(warehouse.models.load().spreads.where("signal = 1"), "support") == [3, 3, 3]
